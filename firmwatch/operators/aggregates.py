@@ -1,0 +1,45 @@
+"""Grouped sums and rankings that reduce each group before it is shuffled."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from firmwatch.operators.skew import splittable
+
+
+def distinct_sum(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group, the sum of its distinct values, in the type of ``value``.
+
+    Rows sent twice count once, but so do different rows that happen to have equal values.
+    """
+    total = F.sum_distinct(value).cast(rows.schema[value].dataType)
+    return rows.groupBy(*keys).agg(total.alias(value))
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
+) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1 in ``place``.
+
+    Spark applies the limit in every task before the shuffle, so no task gets a whole group.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
+
+
+def rank_by_count(rows: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+    """Add ``place``: 1 plus the number of rows in the group with a greater ``count``.
+
+    The window runs over the distinct counts, which are few however large the group is.
+    """
+    greater = (
+        Window.partitionBy(*keys).orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    place = (F.zeroifnull(F.sum("_rows").over(greater)) + 1).cast("int")
+    places = (
+        rows.groupBy(*keys, count)
+        .agg(F.expr("count(*) AS _rows"))
+        .select(*keys, count, place.alias("place"))
+    )
+    return rows.join(splittable(places), [*keys, count])
