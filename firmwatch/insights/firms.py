@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firmwatch.functions.times import START_OF_TIME, seconds, timestamp
 from firmwatch.operators.graphs import connected_components, follow_chains, links_through
 from firmwatch.operators.history import live, with_previous
-from firmwatch.operators.intervals import BOUNDS, merge_periods
+from firmwatch.operators.intervals import BOUNDS, merge_periods, spells
 from firmwatch.operators.skew import splittable
 from firmwatch.operators.temporal import overlap_join, valid_time_join
 from firmwatch.plans.registers import valid_licenses
@@ -19,10 +19,11 @@ def _from_start_of_time(intervals: DataFrame) -> DataFrame:
         timestamp(START_OF_TIME).alias("effective_from"),
         (F.min("effective_from") - seconds(1)).alias("effective_to"),
     )
+    lead_in = lead_in.where("effective_from <= effective_to")
     return intervals.unionByName(lead_in, allowMissingColumns=True)
 
 
-def timeline(companies: DataFrame, curators: DataFrame, category_spells: DataFrame) -> DataFrame:
+def timeline(companies: DataFrame, curators: DataFrame, ratings: DataFrame) -> DataFrame:
     """The longest periods in which a firm's name, curator and category all stayed the same.
 
     Each of the three is first compacted on its own. Every bound is then a real change, so their
@@ -36,7 +37,8 @@ def timeline(companies: DataFrame, curators: DataFrame, category_spells: DataFra
         *BOUNDS,
     )
     assignments = merge_periods(_from_start_of_time(assigned), ["inn", "curator", "department"])
-    categories = _from_start_of_time(category_spells.select("inn", "category", *BOUNDS))
+    rated = materialize(_from_start_of_time(ratings), "ratings")
+    categories = spells(rated, ["inn"], "category")
     states = overlap_join(identities, assignments, ["inn"], ["curator", "department"], "left")
     states = overlap_join(splittable(states), categories, ["inn"], ["category"], "left")
     return states.selectExpr(

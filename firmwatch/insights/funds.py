@@ -12,24 +12,14 @@ from firmwatch.operators.skew import GREATEST, running, splittable
 from firmwatch.operators.temporal import valid_time_join
 from firmwatch.plans.indicators import dated_after, with_earlier_reading
 from firmwatch.plans.report import threshold
-from firmwatch.rules import TOTAL_LINE, Rules
+from firmwatch.rules import Rules
 
 # Two reporting dates are a quarter apart if more than 88 and less than 93 days lie between them.
 QUARTER_GAP_DAYS = (88, 93)
 
 
-def ever_total_lines(line_snapshots: DataFrame) -> DataFrame:
-    """The lines that bore the caption of the total in any load."""
-    return line_snapshots.where(F.col("line_name") == TOTAL_LINE).select("line_id").distinct()
-
-
 def lines_that_moved_most(
-    flags: DataFrame,
-    own_funds: DataFrame,
-    total_lines: DataFrame,
-    forms: DataFrame,
-    companies: DataFrame,
-    count: int = 3,
+    flags: DataFrame, details: DataFrame, companies: DataFrame, count: int = 3
 ) -> DataFrame:
     """For each firm and month with an own-funds trigger, the detail lines that changed most."""
     cases = flags.where("trig = 1").select("inn", month_start("dates").alias("month")).distinct()
@@ -38,14 +28,8 @@ def lines_that_moved_most(
     wanted = cases.join(live(companies).select("id", "inn", *BOUNDS), "inn").withColumn(
         "filed_in", F.expr("explode(array(add_months(month, -1), month))")
     )
-    details = own_funds.where("line_id IS NOT NULL AND value != 0").join(
-        splittable(total_lines), "line_id", "left_anti"
-    )
-    filed = (
-        splittable(details.join(splittable(forms), "form_id", "left_semi"))
-        .select("id", "form_id", "line_id", "value", "dates")
-        .distinct()
-        .withColumns({"filed_in": month_start("dates"), "value": F.col("value").cast(AMOUNT_SUM)})
+    filed = details.distinct().withColumns(
+        {"filed_in": month_start("dates"), "value": F.col("value").cast(AMOUNT_SUM)}
     )
     changes = (
         valid_time_join(filed, wanted, ["id", "filed_in"], "dates", ["inn", "month"])
@@ -73,7 +57,7 @@ def unnoticed_declines(readings: DataFrame, flags: DataFrame, rules: Rules) -> D
         .withColumn("threshold", threshold(rules))
         .where("otn_ch <= -threshold")
     )
-    checked = flags.where("inn IS NOT NULL").groupBy("inn", "dates").agg(F.max("trig").alias("trig"))
+    checked = flags.dropna(subset="inn").groupBy("inn", "dates").agg(F.expr("max(trig) AS trig"))
     raised_on = F.expr("IF(trig = 1, dates, NULL)")
     last_raised = running(
         checked, by_time(["inn"], "dates"), "last_raised", GREATEST, raised_on, with_current=True

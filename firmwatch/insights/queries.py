@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from firmwatch.concurrency import in_parallel
 from firmwatch.insights import firms, funds, market, revisions, summaries, suppliers
 from firmwatch.operators.history import field_changes, scd2_init
-from firmwatch.operators.intervals import BOUNDS, spells
+from firmwatch.operators.intervals import spells
 from firmwatch.operators.membership import exclude_members
 from firmwatch.plans.registers import (
     COMPANY_HISTORY,
@@ -18,7 +18,7 @@ from firmwatch.plans.registers import (
 )
 from firmwatch.plans.supervision import Supervision, report_history
 from firmwatch.sources.fixes import CorrectedSource
-from firmwatch.sources.schemas import COMPANIES, CREDIT_ORGS, LINES, OWN_FUNDS, RATINGS
+from firmwatch.sources.schemas import COMPANIES, CREDIT_ORGS, LICENSES, RATINGS
 from firmwatch.sources.source import LoadLog, table_location
 from firmwatch.storage.scratch import materialize
 
@@ -75,13 +75,11 @@ def trigger_line_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each own-funds trigger with the three form lines that moved most since the month before."""
     supervision = Supervision.over(spark, source_dir)
     two_months_earlier = supervision.rules.cut_off - timedelta(days=63)
-    return funds.lines_that_moved_most(
-        supervision.monthly_flags(supervision.recent_own_funds()),
-        supervision.facts(OWN_FUNDS, two_months_earlier),
-        funds.ever_total_lines(supervision.source.raw(LINES)),
-        supervision.forms_in_force(),
-        supervision.history(COMPANY_HISTORY),
+    readings, details = in_parallel(
+        spark, supervision.recent_own_funds, partial(supervision.detail_lines, two_months_earlier)
     )
+    flags, companies = supervision.monthly_flags(readings), supervision.history(COMPANY_HISTORY)
+    return funds.lines_that_moved_most(flags, details, companies)
 
 
 def quarter_drift_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -89,7 +87,8 @@ def quarter_drift_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     supervision = Supervision.over(spark, source_dir)
     since = supervision.rules.cut_off - timedelta(days=max(funds.QUARTER_GAP_DAYS))
     readings = materialize(supervision.own_funds(since), "own_funds")
-    return funds.unnoticed_declines(readings, supervision.monthly_flags(readings), supervision.rules)
+    flags = supervision.monthly_flags(readings)
+    return funds.unnoticed_declines(readings, flags, supervision.rules)
 
 
 def market_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -120,20 +119,15 @@ def non_credit_firms(spark: SparkSession, source_dir: str) -> DataFrame:
 def category_spells(spark: SparkSession, source_dir: str) -> DataFrame:
     """The real changes of each firm's size category, with what it moved from."""
     ratings = ratings_in_force(LoadLog(spark, source_dir).rows(RATINGS))
-    return spells(materialize(ratings, "ratings"), ["inn"], "category").selectExpr(
-        "inn", "spell_no", "category", "previous AS previous_category", *BOUNDS, "intervals AS ratings"
-    )
+    compacted = spells(materialize(ratings, "ratings"), ["inn"], "category")
+    return compacted.withColumnsRenamed({"previous": "previous_category", "intervals": "ratings"})
 
 
 def firm_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     """The register, curator and category histories combined into one timeline per firm."""
     supervision = Supervision.over(spark, source_dir)
-    histories, categories = in_parallel(
-        spark,
-        partial(supervision.histories, COMPANY_HISTORY, CURATOR_HISTORY),
-        lambda: materialize(category_spells(spark, source_dir), "spells"),
-    )
-    return firms.timeline(*histories, categories)
+    histories = supervision.histories(COMPANY_HISTORY, CURATOR_HISTORY)
+    return firms.timeline(*histories, ratings_in_force(supervision.facts(RATINGS)))
 
 
 def license_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -144,7 +138,7 @@ def license_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 def firm_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """The register numbers that are tied together, however remotely, by tax number or license."""
     source = LoadLog(spark, source_dir)
-    return firms.identity_groups(source.raw(COMPANIES), source.raw(LICENSE_HISTORY.table))
+    return firms.identity_groups(source.raw(COMPANIES), source.raw(LICENSES))
 
 
 def license_succession(spark: SparkSession, source_dir: str) -> DataFrame:

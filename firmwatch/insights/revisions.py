@@ -14,6 +14,7 @@ from firmwatch.operators.membership import differences
 from firmwatch.operators.skew import splittable
 from firmwatch.plans.indicators import counted_clients, indicator_clients
 from firmwatch.plans.report import threshold, trigger_flag
+from firmwatch.plans.runs import in_single_run
 from firmwatch.plans.supervision import Supervision
 from firmwatch.rules import FUNDS, STANDARD_BANDS, STANDARD_RULES, Rules
 from firmwatch.sources.fixes import CorrectedSource
@@ -57,7 +58,7 @@ def triggers_known_at(report_history: DataFrame, moment: datetime) -> DataFrame:
 
 def restatements(report_history: DataFrame) -> DataFrame:
     """Per run and indicator, the report rows added, restated, withdrawn and brought back."""
-    figures_differ = "trg_wasvalue != previous.trg_wasvalue OR trg_nowvalue != previous.trg_nowvalue"
+    new_figures = "trg_wasvalue != previous.trg_wasvalue OR trg_nowvalue != previous.trg_nowvalue"
     counted = {
         "added": "step = 'new'",
         "restated": "step = 'changed'",
@@ -65,7 +66,7 @@ def restatements(report_history: DataFrame) -> DataFrame:
         "returned": "step = 'returned'",
         "raised": "step = 'changed' AND trig > previous.trig",
         "cleared": "step = 'changed' AND trig < previous.trig",
-        "figures_changed": f"step = 'changed' AND ({figures_differ})",
+        "figures_changed": f"step = 'changed' AND ({new_figures})",
     }
     return (
         with_previous(report_history, "trg_num", ["trig", "trg_wasvalue", "trg_nowvalue"])
@@ -77,7 +78,8 @@ def restatements(report_history: DataFrame) -> DataFrame:
 def flipped_outcomes(flags: DataFrame, amendments: Mapping[str, Rules]) -> DataFrame:
     """One row per report row and named ``amendment`` under which its flag would be ``new_trig``."""
     for name, rules in amendments.items():
-        flags = flags.withColumn("threshold", threshold(rules)).withColumn(name, trigger_flag(rules))
+        flags = flags.withColumn("threshold", threshold(rules))
+        flags = flags.withColumn(name, trigger_flag(rules))
     shown = ["trg_num", "dates", "trg_wasvalue", "trg_nowvalue", "otn_ch"]
     return (
         flags.unpivot([*shown, "trig"], list(amendments), "amendment", "new_trig")
@@ -97,7 +99,7 @@ def rows_altered_by_fixes(corrected: CorrectedSource, rules: Rules = STANDARD_RU
 
     def reported(source: Source) -> DataFrame:
         counts = source.rows(CLIENT_COUNTS).join(splittable(fixed_firms), "inn", "left_semi")
-        readings = indicator_clients(counted_clients(splittable(counts)), names, supervision.runs)
+        readings = indicator_clients(in_single_run(counted_clients(splittable(counts))), names)
         flags = supervision.monthly_flags(materialize(readings, "clients"))
         return flags.select("trg_num", "dates", "trg_wasvalue", "trg_nowvalue", "otn_ch", "trig")
 

@@ -7,6 +7,6 @@ WITH monthly AS (
     GROUP BY ALL
 )
 SELECT *, rank() OVER (PARTITION BY month, department ORDER BY trigger_count DESC)::INT AS place,
-       sum(trigger_count) OVER (PARTITION BY department, curator, year(month) ORDER BY month)::BIGINT
-           AS year_to_date
+       sum(trigger_count) OVER (PARTITION BY department, curator, year(month)
+                                ORDER BY month)::BIGINT AS year_to_date
 FROM monthly

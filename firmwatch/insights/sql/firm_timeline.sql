@@ -9,12 +9,14 @@ WITH cuts AS (
 ), pieces AS (
     SELECT f.id, moment,
            least(f.effective_to,
-                 lead(moment) OVER (PARTITION BY f.id ORDER BY moment) - INTERVAL 1 SECOND) AS until,
+                 lead(moment) OVER (PARTITION BY f.id ORDER BY moment) - INTERVAL 1 SECOND)
+               AS until,
            {inn: f.inn, name: name, curator: curator, department: department, category: category}
                AS state
     FROM cuts
     JOIN live_companies f ON f.id = cuts.id AND moment BETWEEN f.effective_from AND f.effective_to
-    LEFT JOIN live_curators u ON u.inn = f.inn AND moment BETWEEN u.effective_from AND u.effective_to
+    LEFT JOIN live_curators u
+           ON u.inn = f.inn AND moment BETWEEN u.effective_from AND u.effective_to
     LEFT JOIN category_intervals g
            ON g.inn = f.inn AND moment BETWEEN g.effective_from AND g.effective_to
 ), marked AS (

@@ -67,7 +67,8 @@ def workload(report: DataFrame) -> DataFrame:
             F.expr("count_if(is_referred) AS referred"),
         )
     )
-    ranked = rank_by_count(materialize(monthly, "workload"), ["month", "department"], "trigger_count")
+    monthly = materialize(monthly, "workload")
+    ranked = rank_by_count(monthly, ["month", "department"], "trigger_count")
     year_so_far = Window.partitionBy("department", "curator", F.year("month")).orderBy("month")
     return ranked.select(
         *monthly.columns, "place", F.sum("trigger_count").over(year_so_far).alias("year_to_date")

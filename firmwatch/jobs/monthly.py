@@ -15,7 +15,13 @@ from itertools import batched
 from pyspark.sql import DataFrame
 
 from firmwatch.concurrency import in_parallel
-from firmwatch.jobs.histories import mark_histories, merge_snapshots, merged_loads, read_history
+from firmwatch.jobs.histories import (
+    OPEN,
+    mark_histories,
+    merge_snapshots,
+    merged_loads,
+    read_history,
+)
 from firmwatch.jobs.staging import StagedSource, drop_earlier_snapshots, stage
 from firmwatch.operators.intervals import BOUNDS
 from firmwatch.plans.registers import (
@@ -69,6 +75,18 @@ def finished_runs(edition: Edition) -> list[datetime]:
     return merged_loads(edition, TRIGGER_HISTORY)
 
 
+def standing_triggers(edition: Edition) -> DataFrame:
+    """The triggers of the report history that are still raised, and since which run."""
+    return (
+        read_history(edition, TRIGGER_HISTORY, [OPEN])
+        .where("is_deleted = 0 AND trig = 1")
+        .select(
+            *("trg_num", "dates", "inn", "department", "curator", "trg_name"),
+            *("trg_wasvalue", "trg_nowvalue", "otn_ch", "effective_from"),
+        )
+    )
+
+
 class _Pass:
     """One or more consecutive runs, computed together and published under the last."""
 

@@ -71,7 +71,9 @@ def _before_latest_run(source: Source) -> Warehouse:
     return warehouse
 
 
-def trigger_report(spark: SparkSession, source_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def trigger_report(
+    spark: SparkSession, source_dir: str, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """The report: per firm, date and indicator, the change, its trigger, and who must look.
 
     ``update_date`` is the time of the latest delivery, never the clock, so a rerun is identical.
@@ -249,7 +251,8 @@ def staging_load(
 ) -> DataFrame:
     """Load a raw spreadsheet delivery into staging and return the ten tables as one."""
     sheet_rows = read_sheet_rows(spark, table_location(source_dir, "sheet_rows"))
-    staged = staging.StagedSource(staging.load_sheets(Warehouse.scratch(spark), sheet_rows, load_ts))
+    edition = staging.load_sheets(Warehouse.scratch(spark), sheet_rows, load_ts)
+    staged = staging.StagedSource(edition)
     tables = (staged.raw(table).withColumn("sheet", F.lit(table.name)) for table in SOURCE_TABLES)
     together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
     return together.selectExpr("row_id", "sheet", *_STAGED_COLUMNS)

@@ -1,7 +1,7 @@
 WITH latest AS (
     SELECT * FROM license_snapshots QUALIFY load_ts = max(load_ts) OVER ()
 ), missing AS (
-    WITH license_snapshots AS (SELECT * FROM license_snapshots QUALIFY load_ts < max(load_ts) OVER ())
+    WITH license_snapshots AS (FROM license_snapshots QUALIFY load_ts < max(load_ts) OVER ())
     SELECT *, (SELECT max(load_ts) FROM latest) AS load_ts
     FROM ($license_history) ANTI JOIN latest USING (lic_id)
 )

@@ -18,6 +18,7 @@ SELECT row_id, sheet,
        cell['address'] AS address, cell['type'] AS type, cell['lic_type'] AS lic_type,
        cell['curator'] AS curator, cell['department'] AS department,
        cell['other_dep'] AS other_dep, cell['line_name'] AS line_name,
-       if(sheet IN ('company_snapshots', 'license_snapshots', 'curator_snapshots', 'line_snapshots'),
+       if(sheet IN ('company_snapshots', 'license_snapshots', 'curator_snapshots',
+                    'line_snapshots'),
           TIMESTAMP '2023-02-15 09:00:00', NULL) AS update_date
 FROM accepted

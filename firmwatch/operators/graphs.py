@@ -73,6 +73,5 @@ def follow_chains(successors: DataFrame) -> DataFrame:
             )
         )
         walks, unfinished = materialize(walks.where("finished").unionByName(doubled), "walks"), left
-    return walks.selectExpr(
-        "node", "successor", "IF(finished, ahead, NULL) AS final", "IF(finished, hops, NULL) AS hops"
-    )
+    ends = "IF(finished, ahead, NULL) AS final", "IF(finished, hops, NULL) AS hops"
+    return walks.selectExpr("node", "successor", *ends)

@@ -135,7 +135,8 @@ def next_versions(
                 "effective_from": F.coalesce("stored_from", start),
             }
         )
-        .select(key, "state.*", "effective_from", end.alias("effective_to"), "is_deleted", "load_ts")
+        .withColumn("effective_to", end)
+        .select(key, "state.*", *VALIDITY, "load_ts")
     )
 
 

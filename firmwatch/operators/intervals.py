@@ -55,10 +55,11 @@ def intervals_from_snapshots(
     numbered = events.dropna(subset=[*keys, at]).withColumn("_row", F.monotonically_increasing_id())
     numbered = materialize(numbered, "events")
     ends = holding_intervals(numbered, keys, at, [*precedence, "_row"])
+    superseded_end = F.col("effective_from") - seconds(1)
     return (
         numbered.withColumnRenamed(at, "effective_from")
         .join(ends.select("_row", "effective_to"), "_row", "left")
-        .withColumn("effective_to", F.coalesce("effective_to", F.col("effective_from") - seconds(1)))
+        .withColumn("effective_to", F.coalesce("effective_to", superseded_end))
         .drop("_row")
     )
 

@@ -29,8 +29,8 @@ def approx_quantiles(
     """
     data_type = rows.schema[value].dataType
     as_double = F.col(value).cast("double")
-    estimate = F.percentile_approx(as_double, list(fractions.values()), ACCURACY).alias("_estimates")
-    groups = materialize(rows.groupBy(*keys).agg(*aggregates, estimate), "quantiles")
+    sketch = F.percentile_approx(as_double, list(fractions.values()), ACCURACY).alias("_estimates")
+    groups = materialize(rows.groupBy(*keys).agg(*aggregates, sketch), "quantiles")
 
     inexact_from = 10 ** (_DIGITS_OF_DOUBLE - data_type.scale)
     group = F.struct(*keys).alias("_group")
@@ -41,9 +41,9 @@ def approx_quantiles(
     exact = splittable(candidates).groupBy("_group").agg(
         *(F.min(F.when(as_double == each, F.col(value))).alias(n) for n, each in estimates.items())
     )
-    quantiles = {name: F.coalesce(name, each.try_cast(data_type)) for name, each in estimates.items()}
+    values = {name: F.coalesce(name, each.try_cast(data_type)) for name, each in estimates.items()}
     found = groups.select("*", group).join(exact, "_group", "left")
-    return found.withColumns(quantiles).drop("_group", "_estimates")
+    return found.withColumns(values).drop("_group", "_estimates")
 
 
 def approx_rank(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -4,7 +4,6 @@ A reading is the ``value`` of an indicator (``trg_name``) for a firm (``inn``, `
 reporting date. A comparison sets its ``now_value`` beside the ``was_value`` it is judged against.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -19,7 +18,7 @@ from firmwatch.operators.aggregates import distinct_sum
 from firmwatch.operators.membership import exclude_known_members
 from firmwatch.operators.skew import splittable
 from firmwatch.operators.temporal import prior_period_join, valid_time_join
-from firmwatch.plans.runs import RUN, rows_per_run
+from firmwatch.plans.runs import RUN
 from firmwatch.rules import ACTIVITIES, BELOW_MINIMUM, FUNDS, MONTH_GAP_DAYS
 
 SUBJECT = (RUN, "dates", "inn", "name", "trg_name")
@@ -109,13 +108,13 @@ def counted_clients(client_counts: DataFrame) -> DataFrame:
     )
 
 
-def indicator_clients(counts: DataFrame, names: DataFrame, runs: Sequence[datetime]) -> DataFrame:
-    """The readings of the client indicators, from ``counted_clients``.
+def indicator_clients(counts: DataFrame, names: DataFrame) -> DataFrame:
+    """The readings of the client indicators, from the ``counted_clients`` of each run.
 
     Counts are totalled per tax number first. Each total then goes to every name under which that
     number was licensed on its date.
     """
-    totals = distinct_sum(rows_per_run(counts, runs), [RUN, "dates", "inn", "trg_name"], "value")
+    totals = distinct_sum(counts, [RUN, "dates", "inn", "trg_name"], "value")
     return valid_time_join(totals, names, ["inn"], "dates", ["name"], known_at=RUN).select(*READING)
 
 

@@ -15,7 +15,7 @@ from firmwatch.plans import indicators, registers
 from firmwatch.plans.indicators import dated_after
 from firmwatch.plans.registers import COMPANY_HISTORY, CURATOR_HISTORY, LICENSE_HISTORY
 from firmwatch.plans.report import enrich
-from firmwatch.plans.runs import AFTER_ALL_LOADS, RUN
+from firmwatch.plans.runs import RUN, in_single_run
 from firmwatch.plans.supervision import Supervision
 from firmwatch.rules import STANDARD_RULES, Rules
 from firmwatch.sources.schemas import COMPANIES, OWN_FUNDS, RATINGS
@@ -59,7 +59,7 @@ def funds_with_firm_at_date(spark: SparkSession, source_dir: str) -> DataFrame:
         partial(supervision.histories, COMPANY_HISTORY, CURATOR_HISTORY),
     )
     lines = supervision.facts(OWN_FUNDS)
-    found = lines.select("id", "dates").distinct().withColumn(RUN, timestamp(*AFTER_ALL_LOADS))
+    found = in_single_run(lines.select("id", "dates").distinct())
     found = valid_time_join(found, companies, ["id"], "dates", ["inn", "name"])
     found = valid_time_join(found, curators, ["inn"], "dates", ["curator"], "left")
     found = categories.attach(splittable(found), "dates", ["category"])

@@ -18,6 +18,11 @@ RUN = "run_ts"
 AFTER_ALL_LOADS = (END_OF_TIME,)
 
 
+def in_single_run(rows: DataFrame) -> DataFrame:
+    """The rows as those of the one run that sees every load."""
+    return rows.withColumn(RUN, timestamp(END_OF_TIME))
+
+
 def rows_per_run(rows: DataFrame, runs: Sequence[datetime]) -> DataFrame:
     """Each row once for every run at or after its load."""
     copies = rows.withColumn(RUN, F.explode(timestamps(runs)))

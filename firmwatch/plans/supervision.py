@@ -5,9 +5,11 @@ from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmwatch.concurrency import computed_once, in_parallel
 from firmwatch.operators.history import scd2_init
+from firmwatch.operators.skew import splittable
 from firmwatch.operators.temporal import IntervalLookup
 from firmwatch.plans import indicators, registers
 from firmwatch.plans.indicators import FundsScope, dated_after
@@ -21,12 +23,20 @@ from firmwatch.plans.registers import (
 )
 from firmwatch.plans.report import Context, flag_changes, measure_changes, report_rows
 from firmwatch.plans.runs import AFTER_ALL_LOADS, RUN, rows_per_run, snapshot_per_run
-from firmwatch.rules import FUNDS, MONTH_GAP_DAYS, STANDARD_RULES, SUPERVISED_LICENSES, Rules
+from firmwatch.rules import (
+    FUNDS,
+    MONTH_GAP_DAYS,
+    STANDARD_RULES,
+    SUPERVISED_LICENSES,
+    TOTAL_LINE,
+    Rules,
+)
 from firmwatch.sources.schemas import (
     CLIENT_COUNTS,
     COMPANIES,
     CREDIT_ORGS,
     FORMS,
+    LINES,
     OWN_FUNDS,
     RATINGS,
     REQUIRED_FUNDS,
@@ -114,6 +124,12 @@ class Supervision:
         parts = self.supervised_firms, self.forms_in_force, self.dealer_only
         return FundsScope(*in_parallel(self.spark, *parts))
 
+    def stored_funds_scope(self) -> FundsScope:
+        """``funds_scope`` computed once, for jobs that use it again and again."""
+        parts = vars(self.funds_scope()).items()
+        stored = (partial(materialize, frame, name) for name, frame in parts)
+        return FundsScope(*in_parallel(self.spark, *stored))
+
     @computed_once
     def categories(self) -> IntervalLookup:
         """Per run, the size category of each tax number over time."""
@@ -131,6 +147,17 @@ class Supervision:
         totals, scope = in_parallel(self.spark, self.total_lines, self.funds_scope)
         return indicators.indicator_own_funds(self.facts(OWN_FUNDS, since), totals, scope)
 
+    def detail_lines(self, since: datetime | None = None) -> DataFrame:
+        """The non-zero lines of the forms in force, but for lines that ever held the total."""
+        totals = self.source.raw(LINES).where(F.col("line_name") == TOTAL_LINE)
+        lines = (
+            self.facts(OWN_FUNDS, since)
+            .where("id IS NOT NULL AND line_id IS NOT NULL AND value != 0")
+            .join(splittable(totals.select("line_id").distinct()), "line_id", "left_anti")
+            .join(splittable(self.forms_in_force()), "form_id", "left_semi")
+        )
+        return splittable(lines).select(*OWN_FUNDS.columns)
+
     def required_funds(self) -> DataFrame:
         """The readings of the required minimum."""
         return indicators.indicator_required(self.facts(REQUIRED_FUNDS), self.funds_scope())
@@ -138,7 +165,8 @@ class Supervision:
     def clients(self, since: datetime | None = None) -> DataFrame:
         """The readings of the three client indicators."""
         counts = indicators.counted_clients(self.facts(CLIENT_COUNTS, since))
-        return indicators.indicator_clients(counts, self.client_serving_names(), self.runs)
+        names = self.client_serving_names()
+        return indicators.indicator_clients(rows_per_run(counts, self.runs), names)
 
     @property
     def horizon(self) -> datetime:

@@ -5,7 +5,8 @@ WITH keyed AS (
     UNION ALL
     SELECT 'license_snapshots', load_ts, lic_id, [id::VARCHAR, lic_type] FROM license_snapshots
     UNION ALL
-    SELECT 'curator_snapshots', load_ts, inn, [curator, department, other_dep] FROM curator_snapshots
+    SELECT 'curator_snapshots', load_ts, inn, [curator, department, other_dep]
+    FROM curator_snapshots
     UNION ALL
     SELECT 'line_snapshots', load_ts, line_id, [line_name] FROM line_snapshots
     UNION ALL

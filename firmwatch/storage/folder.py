@@ -16,10 +16,6 @@ class Folder:
     def _path(self, name: str):
         return self._path_of(f"{self.location}/{name}")
 
-    def exists(self, name: str) -> bool:
-        """Whether a file or folder has this name."""
-        return self._files.exists(self._path(name))
-
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, sorted."""
         escaped = "".join(f"\\{c}" if c in "\\*?[]{}" else c for c in self.location)
@@ -48,9 +44,14 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(unfinished, target):
             raise FileExistsError(f"{self.location}/{name}")
 
+    def create_folder(self, name: str) -> str:
+        """Make a subfolder unless it exists, and return its location."""
+        self._files.mkdirs(self._path(name))
+        return f"{self.location}/{name}"
+
     def create_temporary_folder(self, prefix: str) -> str:
         """Make a new subfolder that goes away with the application, and return its location."""
         name = f"{prefix}-{uuid4().hex}"
-        self._files.mkdirs(self._path(name))
+        location = self.create_folder(name)
         self._files.deleteOnExit(self._path(name))
-        return f"{self.location}/{name}"
+        return location

@@ -17,11 +17,12 @@ def run_sql(sql: str, source_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def _type_name(data_type: pa.DataType) -> str:
+    return f"list<{data_type.value_type}>" if pa.types.is_list(data_type) else str(data_type)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [
-        (field.name, f"list<{field.type.value_type}>" if pa.types.is_list(field.type) else str(field.type))
-        for field in table.schema
-    ]
+    return [(field.name, _type_name(field.type)) for field in table.schema]
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
