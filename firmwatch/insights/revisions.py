@@ -81,8 +81,9 @@ def flipped_outcomes(flags: DataFrame, amendments: Mapping[str, Rules]) -> DataF
         flags = flags.withColumn("threshold", threshold(rules))
         flags = flags.withColumn(name, trigger_flag(rules))
     shown = ["trg_num", "dates", "trg_wasvalue", "trg_nowvalue", "otn_ch"]
+    outcomes = F.map_from_arrays(F.lit(list(amendments)), F.array(*amendments))
     return (
-        flags.unpivot([*shown, "trig"], list(amendments), "amendment", "new_trig")
+        flags.select(*shown, "trig", F.explode(outcomes).alias("amendment", "new_trig"))
         .where("new_trig != trig")
         .select(*shown, "amendment", "trig", "new_trig")
     )

@@ -23,7 +23,7 @@ def extract_since_mark(warehouse: Warehouse, table: str, rows: DataFrame) -> Dat
     draft = warehouse.draft()
     mark = read_mark(draft, table)
     extract = read_since(rows, "load_ts", mark).withColumn("load", load_part())
-    draft.replace_parts(table, extract, "load", [load_part_name(mark)] if mark else [])
+    draft.add_by(table, "load", extract, [load_part_name(mark)] if mark else [])
     first_part = load_part_name(mark or datetime.min)
     copied = draft.read(table, [part for part in draft.parts(table) if part >= first_part])
     advance_marks(draft, {table: high_water_mark(copied, "load_ts")})
@@ -41,7 +41,7 @@ def store_by_month(warehouse: Warehouse, table: str, rows: DataFrame, load_ts: d
     if load_ts in draft.noted_times(table):
         return
     dated = loaded_at(rows, load_ts).withColumn("month", month_part(F.col("dates")))
-    draft.append(table, dated.hint("rebalance", "month"), "month")
+    draft.add_by(table, "month", dated.hint("rebalance", "month"))
     draft.note_times(table, [load_ts])
     draft.publish()
 

@@ -76,7 +76,7 @@ def _store(
     parted = versions.withColumn("part", F.when(is_open(), OPEN).otherwise(CLOSED))
     in_parallel(
         draft.spark,
-        partial(draft.replace_parts, history.name, parted, "part", replaced),
+        partial(draft.add_by, history.name, "part", parted, replaced),
         lambda: draft.append(quarantine_of(history), rejected_rows(delivered, history.tracking)),
     )
     draft.note_times(history.name, loads)

@@ -13,8 +13,10 @@ from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from firmwatch.concurrency import in_parallel
+from firmwatch.functions.times import timestamp
 from firmwatch.jobs.histories import (
     OPEN,
     mark_histories,
@@ -36,7 +38,7 @@ from firmwatch.plans.supervision import Supervision
 from firmwatch.rules import STANDARD_RULES, Rules
 from firmwatch.sources.schemas import COMPANIES, RATINGS, REPORT
 from firmwatch.sources.source import Source
-from firmwatch.storage.parts import load_part, load_part_name
+from firmwatch.storage.parts import load_part_name
 from firmwatch.storage.warehouse import Draft, Edition, Warehouse
 
 CATEGORY_INTERVALS = "category_intervals"
@@ -132,17 +134,20 @@ class _Pass:
     def _report(self) -> None:
         stored_history = partial(read_history, self.draft)
         supervision = Supervision(StagedSource(self.draft), self.rules, self.runs, stored_history)
-        reports = supervision.report().withColumn("run", load_part(RUN))
-        self.draft.replace(REPORT.name, reports.withColumnRenamed(RUN, "update_date"), "run")
+        self.draft.replace(REPORT.name, supervision.report().withColumnRenamed(RUN, "update_date"))
 
     def _merge_report(self) -> None:
-        reports = self.draft.read(REPORT.name).withColumnRenamed("update_date", "load_ts")
-        merge_snapshots(self.draft, TRIGGER_HISTORY, reports, self.runs)
+        reports = self.draft.read(REPORT.name)
+        snapshots = reports.withColumnRenamed("update_date", "load_ts")
+        tasks = [partial(merge_snapshots, self.draft, TRIGGER_HISTORY, snapshots, self.runs)]
+        if len(self.runs) > 1:
+            latest = reports.where(F.col("update_date") == timestamp(self.runs[-1]))
+            tasks.append(partial(self.draft.replace, REPORT.name, latest))
+        in_parallel(self.draft.spark, *tasks)
 
     def _publish(self) -> None:
         mark_histories(self.draft, ALL_HISTORIES, at_least=finished_runs(self.draft)[0])
         drop_earlier_snapshots(self.draft)
-        self.draft.keep_parts(REPORT.name, [load_part_name(self.runs[-1])])
         del self.draft.notes[self.job]
         self.draft.publish(self.runs[-1])
         _log.info("%s: published", self.job)

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from firmwatch.concurrency import computed_once, in_parallel
 from firmwatch.sources.schemas import REGISTERS, SOURCE_TABLES, TEXT, Field, Table
 from firmwatch.sources.sheets import sheet_delivery, validate
-from firmwatch.sources.source import Delivery, Source, loaded_between
-from firmwatch.storage.parts import load_part, load_part_name
+from firmwatch.sources.source import Delivery, Source, loaded_at, loaded_between
+from firmwatch.storage.parts import load_part_name
 from firmwatch.storage.scratch import materialize
 from firmwatch.storage.warehouse import Draft, Edition, Warehouse
 
 REJECTED_SHEET_ROWS = "quarantine/sheet_rows"
 SHEET_VERDICTS = "sheet_verdicts"
 
+_EARLIER = "earlier"
+
 
 def staging_of(table: Table) -> str:
     """The name of a source table's staging table."""
@@ -59,21 +61,31 @@ def _stage_table(
         rows = rows.withColumn("update_date", F.col("load_ts"))
     if table.is_snapshot:
         loads = [load for load in source.loads(table) if (after or datetime.min) < load <= until]
-        snapshots = loaded_between(rows, after, until).withColumn("load", load_part())
-        draft.replace_parts(name, snapshots, "load", [load_part_name(load) for load in loads])
-        draft.note_times(name, loads)
+        _stage_snapshots(draft, name, loaded_between(rows, after, until), loads)
     elif after is None or source.restates(table):
         draft.replace(name, loaded_between(rows, None, until))
     else:
         draft.append(name, loaded_between(rows, after, until))
 
 
+def _stage_snapshots(draft: Draft, name: str, rows: DataFrame, loads: list[datetime]) -> None:
+    """Store the last of the new snapshots as a part of its own, and any others as one more."""
+    if not loads:
+        draft.put_part(name, _EARLIER, rows.limit(0))
+        return
+    *earlier, latest = loads
+    parts = {load_part_name(latest): loaded_at(rows, latest)}
+    if earlier:
+        parts[_EARLIER] = loaded_between(rows, None, earlier[-1])
+    in_parallel(draft.spark, *(partial(draft.put_part, name, *part) for part in parts.items()))
+    draft.note_times(name, loads)
+
+
 def drop_earlier_snapshots(draft: Draft) -> None:
     """Leave only the latest snapshot in each snapshot table."""
     for name in (staging_of(table) for table in SOURCE_TABLES if table.is_snapshot):
-        latest = draft.noted_times(name)[-1:]
-        draft.keep_parts(name, [load_part_name(load) for load in latest])
-        del draft.notes[name][:-1]
+        draft.notes[name] = draft.notes.get(name, [])[-1:]
+        draft.keep_parts(name, [load_part_name(load) for load in draft.noted_times(name)])
 
 
 def load_delivery(draft: Draft, delivery: Delivery) -> None:

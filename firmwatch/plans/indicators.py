@@ -15,7 +15,6 @@ from firmwatch.functions.numbers import or_zero
 from firmwatch.functions.text import recode
 from firmwatch.functions.times import timestamp
 from firmwatch.operators.aggregates import distinct_sum
-from firmwatch.operators.membership import exclude_known_members
 from firmwatch.operators.skew import splittable
 from firmwatch.operators.temporal import prior_period_join, valid_time_join
 from firmwatch.plans.runs import RUN
@@ -30,13 +29,12 @@ COMPARISON = (*SUBJECT, "was_value", "now_value")
 class FundsScope:
     """Whose figures enter the two funds indicators.
 
-    ``firms`` are the licensed periods by id. Per run, ``forms`` are the distinct forms in force
-    and ``excluded`` the tax numbers left out.
+    Per run, ``firms`` are the licensed periods of the firms that are not excluded, and ``forms``
+    the distinct forms in force.
     """
 
     firms: DataFrame
     forms: DataFrame
-    excluded: DataFrame
 
 
 def dated_after(rows: DataFrame, moment: datetime | None) -> DataFrame:
@@ -73,9 +71,9 @@ def _stated_minimums(required_funds: DataFrame, forms: DataFrame) -> DataFrame:
 def _of_supervised_firms(stated: DataFrame, scope: FundsScope) -> DataFrame:
     # A firm repeats its total on the form of every branch; this folds them before the join by id.
     named = valid_time_join(
-        stated.distinct(), scope.firms, ["id"], "dates", ["inn", "name"], known_at=RUN
+        stated.distinct(), scope.firms, [RUN, "id"], "dates", ["inn", "name"], known_at=RUN
     )
-    return exclude_known_members(named.select(*READING).distinct(), "inn", scope.excluded, [RUN])
+    return named.select(*READING).distinct()
 
 
 def indicator_own_funds(own_funds: DataFrame, totals: DataFrame, scope: FundsScope) -> DataFrame:

@@ -14,7 +14,7 @@ from firmwatch.operators.temporal import valid_time_join
 from firmwatch.plans import indicators, registers
 from firmwatch.plans.indicators import dated_after
 from firmwatch.plans.registers import COMPANY_HISTORY, CURATOR_HISTORY, LICENSE_HISTORY
-from firmwatch.plans.report import enrich
+from firmwatch.plans.report import with_defaults
 from firmwatch.plans.runs import RUN, in_single_run
 from firmwatch.plans.supervision import Supervision
 from firmwatch.rules import STANDARD_RULES, Rules
@@ -135,14 +135,6 @@ def trigger_flags(spark: SparkSession, source_dir: str, rules: Rules = STANDARD_
 
 
 def supervision_context(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Who answers for each reported firm on each reporting date, with its category and sign.
-
-    Every reading after the cut-off gives a report row, so the readings name the firms and dates.
-    """
-    supervision = Supervision.over(spark, source_dir)
-    funds, clients, context = in_parallel(
-        spark, supervision.recent_funds, supervision.recent_clients, supervision.context
-    )
-    reported = dated_after(funds.unionByName(clients), supervision.rules.cut_off)
-    enriched = enrich(reported.select(RUN, "inn", "dates").distinct(), context)
-    return enriched.select("inn", "dates", "department", "curator", "category", "sign")
+    """Who answers for each reported firm on each reporting date, with its category and sign."""
+    context = with_defaults(Supervision.over(spark, source_dir).reported_firms())
+    return context.select("inn", "dates", "department", "curator", "category", "sign")

@@ -17,6 +17,8 @@ from firmwatch.plans.runs import RUN
 from firmwatch.rules import BELOW_MINIMUM, FUNDS, INDICATORS, Indicator, Rules
 from firmwatch.sources.schemas import REPORT
 
+_FIRM_DATE = (RUN, "inn", "dates")
+
 
 @dataclass(frozen=True)
 class Context:
@@ -43,11 +45,11 @@ def measure_changes(comparisons: DataFrame) -> DataFrame:
 
 def threshold(rules: Rules) -> Column:
     """The allowed relative change, which tightens as the greater of the two values grows."""
-    first, *others = (
+    by_indicator = (
         F.when(F.col("trg_name") == name, band_threshold(bands, "maximum", "otn_ch"))
         for name, bands in rules.bands.items()
     )
-    return F.coalesce(first, *others)
+    return F.coalesce(*by_indicator)
 
 
 def trigger_flag(rules: Rules) -> Column:
@@ -89,17 +91,26 @@ def flag_changes(changes: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def enrich(rows: DataFrame, context: Context) -> DataFrame:
-    """Add ``department``, ``curator``, ``category`` and ``sign`` by ``inn`` and ``dates``.
+def look_up_context(readings: DataFrame, context: Context) -> DataFrame:
+    """What the registers say about each distinct firm and date of the readings, if anything.
 
-    A firm without a curator falls to the head office, and an unrated one counts as small.
+    These narrow rows go through the three joins by tax number. The report's wide rows then need
+    only one, on a key that spreads a large firm over its dates.
     """
-    assignment = ["curator", "department", "other_dep"]
-    rows = valid_time_join(rows, context.curators, ["inn"], "dates", assignment, "left", RUN)
-    rows = context.categories.attach(splittable(rows), "dates", ["category"])
+    rows = readings.select(*_FIRM_DATE).distinct()
+    rows = context.categories.attach(rows, "dates", ["category"])
     rows = member_flag(splittable(rows), context.credit_orgs, [RUN, "inn"], "is_credit_org")
+    assigned = ["curator", "department", "other_dep"]
+    return valid_time_join(rows, context.curators, ["inn"], "dates", assigned, "left", RUN)
+
+
+def with_defaults(looked_up: DataFrame) -> DataFrame:
+    """Settle ``department``, ``curator``, ``category`` and ``sign``.
+
+    A firm without a curator falls to the head office, and an unrated one counts as small.
+    """
     sign = F.when(F.col("is_credit_org"), labels.CREDIT_ORG).otherwise(labels.NON_CREDIT_ORG)
-    return rows.withColumns(
+    return looked_up.withColumns(
         {
             "department": F.coalesce("department", "other_dep", F.lit(labels.HEAD_OFFICE)),
             "curator": F.coalesce("curator", F.lit(labels.NOT_APPLICABLE)),
@@ -109,7 +120,12 @@ def enrich(rows: DataFrame, context: Context) -> DataFrame:
     ).drop("other_dep", "is_credit_org")
 
 
-def report_rows(flags: DataFrame, context: Context) -> DataFrame:
+def enrich(rows: DataFrame, looked_up: DataFrame) -> DataFrame:
+    """Add who answers for each row's firm on its date, with its category and sign."""
+    return with_defaults(rows.join(splittable(looked_up), list(_FIRM_DATE), "left"))
+
+
+def report_rows(changes: DataFrame, looked_up: DataFrame, rules: Rules) -> DataFrame:
     """The report's columns and ``run_ts``.
 
     The funds indicators of firms that are neither large nor with the head office are referred to
@@ -126,4 +142,5 @@ def report_rows(flags: DataFrame, context: Context) -> DataFrame:
         "ed_izm": recode("trg_name", {indicator.name: indicator.unit for indicator in INDICATORS}),
         "trg_dep": F.when(is_referred, labels.REFERRAL_OFFICE).otherwise(labels.NOT_APPLICABLE),
     }
-    return enrich(flags, context).withColumns(printed).selectExpr(*REPORT.columns, RUN)
+    flags = flag_changes(enrich(changes, looked_up), rules)
+    return flags.withColumns(printed).selectExpr(*REPORT.columns, RUN)

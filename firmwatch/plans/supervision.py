@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from firmwatch.concurrency import computed_once, in_parallel
 from firmwatch.operators.history import scd2_init
+from firmwatch.operators.membership import exclude_known_members
 from firmwatch.operators.skew import splittable
 from firmwatch.operators.temporal import IntervalLookup
 from firmwatch.plans import indicators, registers
@@ -21,7 +22,13 @@ from firmwatch.plans.registers import (
     TRIGGER_HISTORY,
     History,
 )
-from firmwatch.plans.report import Context, flag_changes, measure_changes, report_rows
+from firmwatch.plans.report import (
+    Context,
+    flag_changes,
+    look_up_context,
+    measure_changes,
+    report_rows,
+)
 from firmwatch.plans.runs import AFTER_ALL_LOADS, RUN, rows_per_run, snapshot_per_run
 from firmwatch.rules import (
     FUNDS,
@@ -121,8 +128,10 @@ class Supervision:
 
     def funds_scope(self) -> FundsScope:
         """Whose figures enter the funds indicators."""
-        parts = self.supervised_firms, self.forms_in_force, self.dealer_only
-        return FundsScope(*in_parallel(self.spark, *parts))
+        parts = self.supervised_firms, self.dealer_only, self.forms_in_force
+        firms, excluded, forms = in_parallel(self.spark, *parts)
+        included = exclude_known_members(rows_per_run(firms, self.runs), "inn", excluded, [RUN])
+        return FundsScope(included, forms)
 
     def stored_funds_scope(self) -> FundsScope:
         """``funds_scope`` computed once, for jobs that use it again and again."""
@@ -210,9 +219,18 @@ class Supervision:
         """The changes with their thresholds, keys and trigger flags."""
         return flag_changes(self.changes(), self.rules)
 
+    def reported_firms(self) -> DataFrame:
+        """The firms and dates of the report, with what the registers say about them.
+
+        Every reading after the cut-off gives a report row, so the readings name them all.
+        """
+        parts = self.recent_funds, self.recent_clients, self.context
+        funds, clients, context = in_parallel(self.spark, *parts)
+        return look_up_context(dated_after(funds.unionByName(clients), self.rules.cut_off), context)
+
     def report(self) -> DataFrame:
         """The report of each run."""
-        return report_rows(*in_parallel(self.spark, self.flags, self.context))
+        return report_rows(*in_parallel(self.spark, self.changes, self.reported_firms), self.rules)
 
 
 def report_history(source: Source, rules: Rules = STANDARD_RULES) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from firmwatch.functions.times import month_start, timestamps
 from firmwatch.operators.intervals import at_moments
 from firmwatch.operators.skew import splittable
-from firmwatch.plans.indicators import FundsScope
 
 
 def month_ends(after: datetime, before: datetime | None) -> list[datetime]:
@@ -26,13 +25,12 @@ def month_ends(after: datetime, before: datetime | None) -> list[datetime]:
 
 
 def unfiled_months(
-    own_funds: DataFrame, scope: FundsScope, due_dates: Sequence[datetime]
+    own_funds: DataFrame, obliged: DataFrame, forms: DataFrame, due_dates: Sequence[datetime]
 ) -> DataFrame:
-    """The due dates for which a supervised firm has no line on a form in force that month.
+    """The due dates in its ``obliged`` periods for whose month a firm filed none of ``forms``.
 
     ``last_filed`` is the day of its latest line before that month.
     """
-    obliged = scope.firms.join(scope.excluded, "inn", "left_anti")
     due = at_moments(obliged, due_dates, "due").select(
         "id", month_start("due").alias("month"), F.expr("date(due) AS due_date"), "inn", "name"
     )
@@ -40,7 +38,7 @@ def unfiled_months(
         own_funds.where("id IS NOT NULL AND dates IS NOT NULL")
         .selectExpr("id", "form_id", "date(dates) AS day")
         .distinct()
-        .join(splittable(scope.forms), "form_id", "left_semi")
+        .join(splittable(forms), "form_id", "left_semi")
         .groupBy("id", month_start("day").alias("month"))
         .agg(F.expr("max(day) AS filed"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from firmwatch.concurrency import in_parallel
 from firmwatch.jobs.queries import category_intervals, history_close_all_versions
 from firmwatch.operators.intervals import BOUNDS, audit_intervals
+from firmwatch.operators.skew import splittable
 from firmwatch.plans.registers import COMPANY_HISTORY, LICENSE_HISTORY
 from firmwatch.plans.supervision import Supervision
 from firmwatch.quality import deliveries, filings, rule_effects
@@ -64,8 +65,9 @@ def funds_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month, how many form lines reach the own-funds indicator and what drops the rest."""
     supervision = Supervision.over(spark, source_dir)
     totals, scope = in_parallel(spark, supervision.total_lines, supervision.funds_scope)
-    companies = supervision.history(COMPANY_HISTORY)
-    return rule_effects.funds_outcomes(supervision.facts(OWN_FUNDS), totals, companies, scope)
+    companies, licensed = supervision.history(COMPANY_HISTORY), supervision.supervised_firms()
+    lines = supervision.facts(OWN_FUNDS)
+    return rule_effects.funds_outcomes(lines, totals, companies, licensed, scope)
 
 
 def client_sum_loss(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -78,10 +80,15 @@ def _reported_month_ends(supervision: Supervision) -> list[datetime]:
 
 
 def missing_filings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Licensed firms that filed no own-funds form for a month that the report covers."""
+    """Licensed firms that filed no own-funds form for a month that the report covers.
+
+    A firm without tax number must file too, although the report may leave it out.
+    """
     supervision = Supervision.over(spark, source_dir)
-    own_funds, scope = supervision.source.raw(OWN_FUNDS), supervision.funds_scope()
-    return filings.unfiled_months(own_funds, scope, _reported_month_ends(supervision))
+    excluded, forms = in_parallel(spark, supervision.dealer_only, supervision.forms_in_force)
+    obliged = supervision.supervised_firms().join(splittable(excluded), "inn", "left_anti")
+    lines = supervision.source.raw(OWN_FUNDS)
+    return filings.unfiled_months(lines, obliged, forms, _reported_month_ends(supervision))
 
 
 def filing_delays(spark: SparkSession, source_dir: str) -> DataFrame:

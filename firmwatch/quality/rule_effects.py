@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from firmwatch.functions.numbers import AMOUNT_SUM, or_zero
 from firmwatch.functions.times import month_start, timestamps
 from firmwatch.operators.intervals import at_moments
-from firmwatch.operators.membership import exclude_known_members, member_flag
+from firmwatch.operators.membership import member_flag
 from firmwatch.operators.skew import splittable
 from firmwatch.operators.temporal import valid_time_join
 from firmwatch.plans.indicators import FundsScope
@@ -24,7 +24,11 @@ def _flag_valid(rows: DataFrame, versions: DataFrame, key: str, name: str) -> Da
 
 
 def funds_outcomes(
-    own_funds: DataFrame, totals: DataFrame, companies: DataFrame, scope: FundsScope
+    own_funds: DataFrame,
+    totals: DataFrame,
+    companies: DataFrame,
+    licensed: DataFrame,
+    scope: FundsScope,
 ) -> DataFrame:
     """Per month, the form lines that the own-funds indicator keeps or drops, by the first reason.
 
@@ -36,11 +40,7 @@ def funds_outcomes(
     forms = lines.groupBy("id", "dates", "is_total", "form_id").agg(*sums)
     forms = member_flag(forms, scope.forms, ["form_id"], "in_force")
     firms = forms.groupBy("id", "dates", "is_total", "in_force").agg(*sums)
-    tests = {
-        "registered": companies,
-        "licensed": scope.firms,
-        "included": exclude_known_members(scope.firms, "inn", scope.excluded),
-    }
+    tests = {"registered": companies, "licensed": licensed, "included": scope.firms}
     for name, versions in tests.items():
         firms = _flag_valid(firms, versions, "id", name)
     outcome = """CASE WHEN dates IS NULL THEN 'no_date'

@@ -12,6 +12,7 @@ only folders that no edition lists, and withdrawing a run is publishing an earli
 """
 
 import json
+import threading
 from collections.abc import Collection
 from copy import deepcopy
 from datetime import datetime
@@ -89,38 +90,50 @@ class Edition:
 
 
 class Draft(Edition):
-    """The next edition while it is written. Different tables may be written concurrently."""
+    """The next edition while it is written. Several threads may write to it at once."""
 
-    def replace(self, table: str, rows: DataFrame, by: str | None = None) -> None:
-        """Make ``rows`` the whole table, in one part per value of the text column ``by``."""
-        self.replace_parts(table, rows, by, self.parts(table))
+    _listing = threading.Lock()
 
-    def append(self, table: str, rows: DataFrame, by: str | None = None) -> None:
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self._list(table, rows, None, {_WHOLE: self._write(table, rows)}, self.parts(table))
+
+    def append(self, table: str, rows: DataFrame) -> None:
         """Add ``rows`` to the table without touching what it holds."""
-        self.replace_parts(table, rows, by, ())
+        self._list(table, rows, None, {_WHOLE: self._write(table, rows)}, ())
 
-    def replace_parts(
-        self, table: str, rows: DataFrame, by: str | None, replaced: Collection[str]
-    ) -> None:
-        """Take the parts named in ``replaced`` out of the table and add ``rows``."""
-        written = self._write(table, rows, by)
-        parts = {part: kept for part, kept in self.parts(table).items() if part not in replaced}
-        for part, folder in written.items():
-            parts[part] = [*parts.get(part, []), folder]
-        entry = {"schema": rows.schema.toNullable().jsonValue(), "by": by, "parts": parts}
-        self.content["tables"][table] = entry
-
-    def _write(self, table: str, rows: DataFrame, by: str | None) -> dict[str, str]:
-        """Write to new folders and return the folder of each part that got rows."""
-        write_id = f"w{uuid4().hex}"
-        base, leaf = f"{self.warehouse.root}/{table}", f"{_WRITE}={write_id}"
-        if by is None:
-            rows.write.parquet(f"{base}/{leaf}")
-            return {_WHOLE: leaf}
+    def put_part(self, table: str, part: str, rows: DataFrame) -> None:
+        """Make ``rows`` one named part of the table."""
+        self._list(table, rows, None, {part: self._write(table, rows)}, [part])
+
+    def add_by(self, table: str, by: str, rows: DataFrame, replaced: Collection[str] = ()) -> None:
+        """Empty the ``replaced`` parts, then add each row to the part its column ``by`` names."""
+        write_id, base = _new_write_id(), f"{self.warehouse.root}/{table}"
         tagged = rows.withColumn(_WRITE, F.lit(write_id))
         tagged.write.mode("append").partitionBy(by, _WRITE).parquet(base)
-        folders = Folder(self.spark, base).find(f"{by}=*/{leaf}")
-        return {folder.split("/")[0].removeprefix(f"{by}="): folder for folder in folders}
+        folders = Folder(self.spark, base).find(f"{by}=*/{_WRITE}={write_id}")
+        written = {folder.split("/")[0].removeprefix(f"{by}="): folder for folder in folders}
+        self._list(table, rows, by, written, replaced)
+
+    def _write(self, table: str, rows: DataFrame) -> str:
+        folder = f"{_WRITE}={_new_write_id()}"
+        rows.write.parquet(f"{self.warehouse.root}/{table}/{folder}")
+        return folder
+
+    def _list(
+        self,
+        table: str,
+        rows: DataFrame,
+        by: str | None,
+        written: dict[str, str],
+        replaced: Collection[str],
+    ) -> None:
+        schema = rows.schema.toNullable().jsonValue()
+        with self._listing:
+            parts = {part: kept for part, kept in self.parts(table).items() if part not in replaced}
+            for part, folder in written.items():
+                parts[part] = [*parts.get(part, []), folder]
+            self.content["tables"][table] = {"schema": schema, "by": by, "parts": parts}
 
     def keep_parts(self, table: str, kept: Collection[str]) -> None:
         """Take all other parts out of the table."""
@@ -151,6 +164,10 @@ class Draft(Edition):
         return Edition(self.warehouse, self.number, content)
 
 
+def _new_write_id() -> str:
+    return f"w{uuid4().hex}"
+
+
 def _edition_file(number: int) -> str:
     return f"_editions/{number:08}.json"
 
@@ -199,3 +216,21 @@ class Warehouse:
     def roll_back(self, run_ts: datetime) -> Edition:
         """Withdraw everything published after the run of ``run_ts``. No data is read or moved."""
         return Draft(self, self.published().number + 1, self.published(run_ts).content).publish()
+
+    def unused_folders(self, editions_kept: int) -> list[str]:
+        """The data folders that none of the latest editions lists, for a retention job to clear.
+
+        They include what unfinished jobs have written, so ask only while none is running or
+        waiting to be resumed.
+        """
+        latest = self.published().number
+        editions = map(self._edition, range(latest, max(latest - editions_kept, 0), -1))
+        listed = {
+            f"{table}/{folder}"
+            for edition in editions
+            for table in edition.tables
+            for folders in edition.parts(table).values()
+            for folder in folders
+        }
+        stored = (self.folder.find(f"{'*/' * depth}{_WRITE}=*") for depth in (1, 2, 3))
+        return [f"{self.root}/{name}" for names in stored for name in names if name not in listed]

@@ -60,16 +60,21 @@ def start_publishing(
     """Start a stream that publishes one edition per micro-batch.
 
     The batch's number is published with its tables. If Spark replays it after a stop, the number
-    shows that it has been applied.
+    shows that it has been applied. If the tables were rolled back or the stream's position lost,
+    the stream fails rather than lose or double rows.
     """
     note = f"stream/{name}"
 
     def publish_once(batch: DataFrame, batch_id: int) -> None:
         draft = warehouse.draft()
-        if batch_id != draft.notes.get(note):
-            apply_batch(draft, batch)
-            draft.notes[note] = batch_id
-            draft.publish()
+        applied = draft.notes.get(note, -1)
+        if batch_id == applied:
+            return
+        if batch_id != applied + 1:
+            raise RuntimeError(f"{name} is at batch {batch_id} but its tables are at {applied}")
+        apply_batch(draft, batch)
+        draft.notes[note] = batch_id
+        draft.publish()
 
     return start_batches(stream, warehouse, name, publish_once, every)
 
@@ -121,7 +126,7 @@ class PartedTable:
     def _write(self, draft: Draft, rows: DataFrame, replaced: Sequence[str]) -> None:
         declared = rows.to(StructType.fromDDL(self.schema))
         balanced = self.with_part(declared).hint("rebalance", PART)
-        draft.replace_parts(self.name, balanced, PART, replaced)
+        draft.add_by(self.name, PART, balanced, replaced)
 
 
 def parts_of(rows: DataFrame) -> list[str]:
