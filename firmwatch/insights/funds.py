@@ -47,10 +47,8 @@ def lines_that_moved_most(
 
 def unnoticed_declines(readings: DataFrame, flags: DataFrame, rules: Rules) -> DataFrame:
     """Falls of own funds past their threshold over a quarter in which no trigger was raised."""
-    values = readings.drop("name").distinct()
-    pairs = with_earlier_reading(
-        dated_after(values, rules.cut_off), values.where("value > 0"), QUARTER_GAP_DAYS
-    )
+    current, earlier = dated_after(readings, rules.cut_off), readings.where("value > 0")
+    pairs = with_earlier_reading(current, earlier, QUARTER_GAP_DAYS, repeats_matter=False)
     declines = (
         pairs.where("prior_dates IS NOT NULL")
         .withColumns(change_metrics(F.col("was_value"), F.col("now_value")))

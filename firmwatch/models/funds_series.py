@@ -51,9 +51,7 @@ def _forecast_cases(series: DataFrame) -> DataFrame:
     own_move = F.zeroifnull(F.percentile(F.abs("move"), 0.5).over(last_year))
     typical_move = (moves * own_move + _USUAL_MOVE) / (moves + 1)
     cases = series.withColumns({**pulls, "typical_move": typical_move}).where("move IS NOT NULL")
-    # Parquet refuses dates before 1582, which a mistyped year can give, but not such times.
-    stored = materialize(cases.withColumn("month", F.col("month").cast("timestamp_ntz")), "cases")
-    cases = stored.withColumn("month", F.col("month").cast("date"))
+    cases = materialize(cases, "cases")
     return VectorAssembler(inputCols=list(pulls), outputCol="features").transform(cases)
 
 

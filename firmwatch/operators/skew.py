@@ -6,6 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmwatch.storage.scratch import materialize
+
+# A join group with more pairs than this is cut into slices, told apart by this column.
+PAIRS_PER_SLICE = 4096
+SLICE = "_slice"
+
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
@@ -19,6 +25,41 @@ def splittable(frame: DataFrame) -> DataFrame:
     return frame.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
+def spread_pairs(
+    left: DataFrame, right: DataFrame, on: Sequence[str], *, repeats_matter: bool = True
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Prepare an inner or left many-to-many join: return its two sides and the keys to join on.
+
+    Adaptive execution goes by the bytes that enter a join, so it misses a small group whose pairs
+    are countless. The pairs are therefore counted first, for which both sides should be stored.
+    If no group is crowded nothing changes. Otherwise a crowded group's left rows are dealt into
+    slices that each meet a copy of its right rows, and of the distinct ones only unless
+    ``repeats_matter``.
+    """
+    spark = left.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
+    pairs = F.expr("double(count_if(is_left)) * count_if(NOT is_left)")
+    crowded = (
+        sides.dropna()
+        .groupBy(*on)
+        .agg(F.least(F.ceil(pairs / PAIRS_PER_SLICE), F.lit(4 * tasks)).alias("_slices"))
+        .where("_slices > 1")
+    )
+    if crowded.isEmpty():
+        return left, right, list(on)
+    crowded = materialize(crowded, "crowded")
+
+    def sliced(side: DataFrame, slice_of: Column) -> DataFrame:
+        counted = side.join(crowded, list(on), "left").fillna(1, ["_slices"])
+        return counted.select(*side.columns, slice_of.alias(SLICE))
+
+    keys = [*on, SLICE]
+    dealt = sliced(left, F.pmod(F.xxhash64(*left.columns), "_slices")).repartition(tasks, *keys)
+    partners = right if repeats_matter else right.distinct()
+    return dealt, sliced(partners, F.expr("explode(sequence(0, _slices - 1))")), keys
+
+
 class Accumulation(NamedTuple):
     """An aggregate, and how two of its partial results combine when either may be null."""
 

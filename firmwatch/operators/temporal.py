@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firmwatch.functions.times import OPEN_END, day_number, days, timestamp
 from firmwatch.operators.history import live
 from firmwatch.operators.intervals import BOUNDS, by_time
-from firmwatch.operators.skew import GREATEST, running, splittable
+from firmwatch.operators.skew import GREATEST, SLICE, running, splittable, spread_pairs
 
 # Up to this many intervals per key, testing each of them is cheaper than sorting the facts.
 MOST_INTERVALS_TO_SCAN = 256
@@ -116,13 +116,15 @@ def prior_period_join(
     at: str,
     take: Mapping[str, str],
     gap_days: tuple[int, int],
-    how: str = "left",
+    *,
+    repeats_matter: bool = True,
 ) -> DataFrame:
     """Pair each current row with the earlier rows of its key that lie one period before it.
 
     The gap is strictly between the two ``gap_days``, time of day counting. ``take`` maps columns
-    of the earlier row to their names in the result. Rows meet in slots of a few weeks rather than
-    by key alone, so a long series is spread over tasks and is never compared with itself whole.
+    of the earlier row to their names in the result; they are null for a row without partner. Rows
+    meet in slots of a few weeks rather than by key alone, so a long series is never compared with
+    itself whole, and crowded slots are sliced by ``spread_pairs``.
     """
     shortest, longest = gap_days
     slot_days = 4 * (longest - shortest)
@@ -130,14 +132,17 @@ def prior_period_join(
     def slot(days_later: int) -> Column:
         return F.floor((day_number(at) + days_later) / slot_days)
 
-    now = current.withColumn("_slot", slot(0)).alias("now")
-    before = earlier.withColumn("_slot", F.explode(F.sequence(slot(shortest), slot(longest))))
-    before = before.withColumns(
-        {"_after": F.col(at) + days(shortest), "_until": F.col(at) + days(longest)}
+    offered = earlier.select(
+        *on,
+        *(F.col(column).alias(name) for column, name in take.items()),
+        F.col(at).alias("_then"),
+        F.explode(F.sequence(slot(shortest), slot(longest))).alias("_slot"),
     )
-    in_gap = F.expr(f"now.`{at}` > before._after AND now.`{at}` < before._until")
-    joined = now.join(
-        before.alias("before"), _same_keys([*on, "_slot"], "now", "before") & in_gap, how
+    now, before, keys = spread_pairs(
+        current.withColumn("_slot", slot(0)), offered, [*on, "_slot"], repeats_matter=repeats_matter
     )
-    taken = (f"before.`{column}` AS `{name}`" for column, name in take.items())
-    return joined.selectExpr("now.*", *taken).drop("_slot")
+    later, then = F.col(at), F.col("_then")
+    in_gap = (later > then + days(shortest)) & (later < then + days(longest))
+    matches = _same_keys(keys, "now", "before") & in_gap
+    joined = now.alias("now").join(before.alias("before"), matches, "left")
+    return joined.selectExpr("now.*", *take.values()).drop("_slot", SLICE)

@@ -15,7 +15,7 @@ from firmwatch.functions.numbers import or_zero
 from firmwatch.functions.text import recode
 from firmwatch.functions.times import timestamp
 from firmwatch.operators.aggregates import distinct_sum
-from firmwatch.operators.skew import splittable
+from firmwatch.operators.skew import splittable, spread_pairs
 from firmwatch.operators.temporal import prior_period_join, valid_time_join
 from firmwatch.plans.runs import RUN
 from firmwatch.rules import ACTIVITIES, BELOW_MINIMUM, FUNDS, MONTH_GAP_DAYS
@@ -117,44 +117,46 @@ def indicator_clients(counts: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def with_earlier_reading(
-    current: DataFrame, earlier: DataFrame, gap_days: tuple[int, int] = MONTH_GAP_DAYS
+    current: DataFrame,
+    earlier: DataFrame,
+    gap_days: tuple[int, int] = MONTH_GAP_DAYS,
+    *,
+    repeats_matter: bool = True,
 ) -> DataFrame:
     """Compare each reading with every reading of its tax number one period before it.
 
     ``prior_dates`` is null where there is none. Null and missing values count as 0.
     """
-    take = {"dates": "prior_dates", "value": "was_value"}
-    pairs = prior_period_join(current, earlier, [RUN, "inn", "trg_name"], "dates", take, gap_days)
+    series, take = [RUN, "inn", "trg_name"], {"dates": "prior_dates", "value": "was_value"}
+    pairs = prior_period_join(
+        current, earlier, series, "dates", take, gap_days, repeats_matter=repeats_matter
+    )
     values = {"was_value": or_zero("was_value"), "now_value": or_zero("value")}
     return pairs.withColumns(values).drop("value")
 
 
-def with_own_funds(minimums: DataFrame, own_funds: DataFrame) -> DataFrame:
-    """Compare each required minimum with all own funds of its tax number and date, or with 0."""
-    same_day = [RUN, "inn", "dates"]
-    reported = own_funds.selectExpr(*same_day, "value AS reported")
+def monthly_comparisons(readings: DataFrame, cut_off: datetime) -> DataFrame:
+    """The readings after the cut-off against those of a month before; some may be repeated."""
+    return with_earlier_reading(dated_after(readings, cut_off), readings, repeats_matter=False)
+
+
+def minimum_comparisons(readings: DataFrame, cut_off: datetime) -> DataFrame:
+    """The minimums after the cut-off against the own funds of their tax number and date, or 0.
+
+    Some may be repeated.
+    """
+    recent, same_date = dated_after(readings, cut_off), [RUN, "inn", "dates"]
+    minimums, own_funds, keys = spread_pairs(
+        of_indicator(recent, BELOW_MINIMUM.name),
+        of_indicator(recent, FUNDS.name).selectExpr(*same_date, "value AS reported"),
+        same_date,
+        repeats_matter=False,
+    )
     values = {"was_value": or_zero("value"), "now_value": or_zero("reported")}
-    pairs = minimums.join(splittable(reported), same_day, "left")
-    return splittable(pairs).withColumns(values).select(*COMPARISON)
+    pairs = splittable(minimums.join(own_funds, keys, "left"))
+    return pairs.withColumns(values).select(*COMPARISON)
 
 
 def union_indicators(*comparisons: DataFrame) -> DataFrame:
     """The comparisons of several indicators as one table."""
     return reduce(DataFrame.unionByName, (frame.select(*COMPARISON) for frame in comparisons))
-
-
-def _as_partners(readings: DataFrame) -> DataFrame:
-    """Readings without names, lest a tax number with many names pair each with each."""
-    return readings.drop("name").distinct()
-
-
-def monthly_comparisons(readings: DataFrame, cut_off: datetime) -> DataFrame:
-    """Readings after the cut-off against the distinct values of a month before."""
-    return with_earlier_reading(dated_after(readings, cut_off), _as_partners(readings))
-
-
-def minimum_comparisons(readings: DataFrame, cut_off: datetime) -> DataFrame:
-    """The minimums among the readings after the cut-off against the distinct own funds."""
-    recent = dated_after(readings, cut_off)
-    own_funds = _as_partners(of_indicator(recent, FUNDS.name))
-    return with_own_funds(of_indicator(recent, BELOW_MINIMUM.name), own_funds)

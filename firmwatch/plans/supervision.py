@@ -208,12 +208,12 @@ class Supervision:
         """The changes of all five indicators."""
         funds, clients = in_parallel(self.spark, self.recent_funds, self.recent_clients)
         series = indicators.of_indicator(funds, FUNDS.name).unionByName(clients)
-        return measure_changes(
-            indicators.union_indicators(
-                indicators.monthly_comparisons(series, self.rules.cut_off),
-                indicators.minimum_comparisons(funds, self.rules.cut_off),
-            )
+        comparisons = in_parallel(
+            self.spark,
+            partial(indicators.monthly_comparisons, series, self.rules.cut_off),
+            partial(indicators.minimum_comparisons, funds, self.rules.cut_off),
         )
+        return measure_changes(indicators.union_indicators(*comparisons))
 
     def flags(self) -> DataFrame:
         """The changes with their thresholds, keys and trigger flags."""

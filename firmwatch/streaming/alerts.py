@@ -62,7 +62,7 @@ def keep_shortfall_alerts(
         arrived = funds_indicators(batch.where("is_own"), batch.where("NOT is_own"), totals, scope)
         new = SHORTFALL_READINGS.add_new(draft, arrived.drop(RUN))
         keys = SHORTFALL_ALERTS.with_part(new.select("inn", "dates"))
-        readings = in_single_run(SHORTFALL_READINGS.lookup(draft, keys))
+        readings = materialize(in_single_run(SHORTFALL_READINGS.lookup(draft, keys)), "readings")
         alerts = (
             minimum_comparisons(readings, registers.rules.cut_off)
             .where("round(now_value, 2) < round(was_value, 2)")
@@ -99,8 +99,8 @@ def keep_funds_alerts(
         new = FUNDS_READINGS.add_new(draft, indicator_own_funds(batch, totals, scope).drop(RUN))
         reopened = new.select("inn", _each_month(reach).alias(PART)).distinct()
         needed = reopened.withColumn(PART, _each_month(compared_months))
-        readings = materialize(FUNDS_READINGS.lookup(draft, needed), "readings")
-        raised = registers.monthly_flags(in_single_run(readings)).where("trig = 1")
+        readings = materialize(in_single_run(FUNDS_READINGS.lookup(draft, needed)), "readings")
+        raised = registers.monthly_flags(readings).where("trig = 1")
         alerts = null_safe_join(FUNDS_ALERTS.with_part(raised), reopened, ["inn", PART], "semi")
         FUNDS_ALERTS.upsert(draft, reopened, lambda outdated: alerts)
 
