@@ -33,6 +33,12 @@ def curator_workload(spark: SparkSession, source_dir: str) -> DataFrame:
     return summaries.workload(Supervision.over(spark, source_dir).report())
 
 
+def trigger_handovers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many triggers each curator must hand over because their firms have been reassigned."""
+    supervision = Supervision.over(spark, source_dir)
+    return summaries.handovers(supervision.report(), supervision.history(CURATOR_HISTORY))
+
+
 def trigger_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Firms that raise the same trigger month after month."""
     return summaries.streaks(Supervision.over(spark, source_dir).flags())

@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from firmwatch.functions.times import month_number, month_start
 from firmwatch.operators.aggregates import rank_by_count, top_per_group
-from firmwatch.rules import BELOW_MINIMUM, BROKERAGE, DEPOSITORS, FUNDS, REFERRAL_OFFICE, TRUST
+from firmwatch.operators.history import is_open, live
+from firmwatch.rules import (
+    BELOW_MINIMUM,
+    BROKERAGE,
+    DEPOSITORS,
+    FUNDS,
+    NOT_APPLICABLE,
+    REFERRAL_OFFICE,
+    TRUST,
+)
 from firmwatch.storage.scratch import materialize
 
 SCORECARD_COLUMNS = {
@@ -75,6 +84,28 @@ def workload(report: DataFrame) -> DataFrame:
     )
 
 
+def handovers(report: DataFrame, curators: DataFrame) -> DataFrame:
+    """The triggers addressed to a curator who no longer has the firm, by old and new curator.
+
+    The report names whoever answered for a firm on the reporting date.
+    """
+    today = live(curators).where(is_open()).selectExpr("inn", "curator AS new_curator")
+    return (
+        report.where("trig = 1")
+        .groupBy("inn", "curator")
+        .agg(F.expr("count(DISTINCT trg_num) AS raised"), F.expr("max(dates) AS dates"))
+        .join(today, "inn", "left")
+        .fillna(NOT_APPLICABLE, ["new_curator"])
+        .where("curator != new_curator")
+        .groupBy("curator", "new_curator")
+        .agg(
+            F.expr("count(*) AS firms"),
+            F.expr("sum(raised) AS trigger_count"),
+            F.expr("max(dates) AS last_dates"),
+        )
+    )
+
+
 def streaks(flags: DataFrame, shortest: int = 2) -> DataFrame:
     """The longest runs of consecutive months in which a firm raised the same trigger.
 

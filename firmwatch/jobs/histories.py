@@ -98,7 +98,7 @@ def merge_snapshots(
 def merge_delta(
     draft: Draft, history: History, delta: DataFrame, keys: DataFrame, load_ts: datetime
 ) -> None:
-    """Merge a load that brings only the rows of changed keys, and a list of all keys.
+    """Merge a load of only the changed keys' rows with a list of all keys, and advance the mark.
 
     A key that the list lacks is gone. One in the list but not in the delta stays as it was.
     """
@@ -111,6 +111,7 @@ def merge_delta(
     seen = seen.withColumn("load_ts", timestamp(load_ts))
     versions = next_versions(_open_versions(draft, history), seen, [load_ts], tracking)
     _store(draft, history, versions, [OPEN], delta, [load_ts])
+    mark_histories(draft, [history])
 
 
 def merge_late_snapshot(

@@ -75,7 +75,7 @@ def _standardized(distance: str) -> Column:
 def anomaly_scores(details: DataFrame) -> DataFrame:
     """One row per form among the non-zero detail lines; a high ``score`` is unusual.
 
-    A score near 0 is ordinary and one above 3 deserves a look. A firm's only form has no
+    A score near 0 is ordinary and one above 2 deserves a look. A firm's only form has no
     ``firm_distance`` and is scored against its peers alone.
     """
     distances = materialize(_distances(materialize(_mixes(details), "mixes")), "forms")

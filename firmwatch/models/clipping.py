@@ -3,12 +3,11 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from decimal import Decimal
-from functools import reduce
-from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from firmwatch.storage.scratch import materialize
@@ -78,9 +77,12 @@ def _moments(histogram: DataFrame, keys: Sequence[str]) -> dict[tuple, _Moments]
     }
 
 
-def _in_range(keys: Sequence[str], group: tuple, low: int, high: int) -> Column:
-    in_group = (F.col(key).eqNullSafe(part) for key, part in zip(keys, group))
-    return reduce(and_, in_group, F.col("units").between(Decimal(low), Decimal(high)))
+def _per_group(histogram: DataFrame, keys: Sequence[str], columns: str, rows: list) -> DataFrame:
+    """A few rows of ``keys`` and further ``columns``, through Arrow so their size is known."""
+    schema = StructType([*histogram.select(*keys).schema, *StructType.fromDDL(columns)])
+    named = [dict(zip(schema.names, row)) for row in rows]
+    table = pa.Table.from_pylist(named, to_arrow_schema(schema))
+    return histogram.sparkSession.createDataFrame(table, schema)
 
 
 def clipped_limits(
@@ -101,19 +103,23 @@ def clipped_limits(
     histogram = materialize(counted, "histogram")
 
     passes: dict[tuple, list[_Moments]] = {}
-    remaining = [F.lit(True)]
-    while remaining:
-        unsettled, remaining = histogram.where(reduce(or_, remaining)), []
+    unsettled = histogram
+    while True:
+        ranges = []
         for group, moments in _moments(unsettled, keys).items():
             passes.setdefault(group, []).append(moments)
             low, high = moments.ordinary(deviations)
             if moments.least < low or high < moments.greatest:
-                low, high = max(low, moments.least), min(high, moments.greatest)
-                remaining.append(_in_range(keys, group, low, high))
+                ranges.append((*group, max(low, moments.least), min(high, moments.greatest)))
+        if not ranges:
+            break
+        kept = _per_group(histogram, keys, "low decimal(30), high decimal(30)", ranges)
+        kept = kept.select(F.struct(*keys).alias("group"), "low", "high")
+        unsettled = histogram.join(kept, F.struct(*keys) == F.col("group"))
+        unsettled = unsettled.where("units BETWEEN low AND high")
 
     limits = [
         (*group, each[0].count, each[-1].count, len(each) - 1, *each[-1].limits(deviations, scale))
         for group, each in passes.items()
     ]
-    schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(_LIMITS_SCHEMA)])
-    return rows.sparkSession.createDataFrame(limits, schema)
+    return _per_group(histogram, keys, _LIMITS_SCHEMA, limits)

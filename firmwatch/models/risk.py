@@ -17,24 +17,28 @@ from firmwatch.functions.times import month_start
 from firmwatch.rules import BELOW_MINIMUM
 from firmwatch.storage.scratch import materialize
 
+# Keeps a handful of cases from shifting all risks; it weighs as much as twenty uncertain ones.
+_DRIFT_DAMPING = 5
+
 
 def _firm_months(flags: DataFrame) -> DataFrame:
     """One row per firm and month. ``strain`` is its largest change in units of the threshold."""
     return (
         flags.where("inn IS NOT NULL")
         .withColumn("is_minimum", F.col("trg_name") == BELOW_MINIMUM.name)
+        .selectExpr(
+            "*",
+            "IF(is_minimum, 0, least(try_divide(double(abs(otn_ch)), threshold), 2)) AS strain",
+            "IF(is_minimum OR trg_nowvalue = 0, NULL, trg_name) AS next_base",
+        )
         .groupBy("inn", month_start("dates").alias("month"))
         .agg(
             F.expr("max(trig) AS label"),
             F.expr("max(IF(is_minimum, trig, 0)) AS fell_short"),
             F.expr("min(IF(is_minimum, greatest(least(double(otn_ch), 1), 0), 1)) AS cushion"),
-            F.expr(
-                "max(IF(is_minimum, 0, least(try_divide(double(abs(otn_ch)), threshold), 2)))"
-                " AS strain"
-            ),
-            F.expr(
-                "size(collect_set(IF(is_minimum OR trg_nowvalue = 0, NULL, trg_name))) AS bases"
-            ),
+            F.expr("max(strain) AS strain"),
+            F.expr("int(max(strain) >= 1) AS moved_far"),
+            F.expr("count(DISTINCT next_base) AS bases"),
         )
     )
 
@@ -53,21 +57,29 @@ def _inputs() -> dict[str, Column]:
         return (F.sum(column).over(past) + 0.5) / (months_seen + 1)
 
     return {
-        "last_label": last("label"),
+        "last_moved_far": last("moved_far"),
         "last_fell_short": last("fell_short"),
         "last_cushion": last("cushion"),
         "last_strain": last("strain"),
         "last_bases": last("bases"),
         "lacks_a_base": (last("bases") < F.max("bases").over(past)) | (last("bases") == 0),
-        "usual_label": usual("label"),
+        "usual_moved_far": usual("moved_far"),
         "usual_strain": usual("strain"),
     }
 
 
+def _drift(scored: DataFrame) -> float:
+    """The shift in log-odds that brings the risks of these cases in line with their labels."""
+    risk = vector_to_array(F.col("probability"))[1]
+    newton_step = F.sum(F.col("label") - risk) / (F.sum(risk * (1 - risk)) + _DRIFT_DAMPING)
+    return scored.agg(newton_step).first()[0]
+
+
 def trigger_risks(flags: DataFrame, learn_before: date) -> DataFrame:
     """The ``risk`` and the true ``label`` of each firm and month from ``learn_before`` on.
 
-    A case is a month in which a firm has report rows, as it had in the month before.
+    A case is a month in which a firm has report rows, as it had in the month before. The market's
+    trigger rate drifts, so the model is levelled on the last month that it learns from.
     """
     inputs = _inputs()
     last_month = F.lag("month").over(Window.partitionBy("inn").orderBy("month"))
@@ -81,11 +93,12 @@ def trigger_risks(flags: DataFrame, learn_before: date) -> DataFrame:
     past = cases.where(F.col("month") < learn_before)
     ahead = cases.where(F.col("month") >= learn_before)
 
-    seen, raised = past.selectExpr("count(*)", "count_if(label = 1)").first()
+    seen, raised, latest = past.selectExpr("count(*)", "count_if(label = 1)", "max(month)").first()
     if raised in (0, seen):
         # With one outcome only there is nothing to tell apart; this is the rule of succession.
-        scored = ahead.withColumn("risk", F.lit((raised + 1) / (seen + 2)))
-    else:
-        model = LogisticRegression(regParam=0.001).fit(past)
-        scored = model.transform(ahead).withColumn("risk", vector_to_array(F.col("probability"))[1])
-    return scored.select("inn", "month", "label", "risk")
+        return ahead.select("inn", "month", "label", F.lit((raised + 1) / (seen + 2)).alias("risk"))
+    model = LogisticRegression(regParam=0.001).fit(past)
+    drift = _drift(model.transform(past.where(F.col("month") == latest)))
+    log_odds = vector_to_array(F.col("rawPrediction"))[1] + drift
+    risk = (1 / (1 + F.exp(-log_odds))).alias("risk")
+    return model.transform(ahead).select("inn", "month", "label", risk)

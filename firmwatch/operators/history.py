@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmwatch.functions.times import OPEN_END, seconds, timestamp, timestamps
-from firmwatch.operators.skew import splittable
 
 VALIDITY = ("effective_from", "effective_to", "is_deleted")
 
@@ -82,19 +81,26 @@ def sightings(snapshots: DataFrame, tracking: Tracking) -> DataFrame:
 
 
 def rejected_rows(snapshots: DataFrame, tracking: Tracking) -> DataFrame:
-    """The distinct rows that cannot enter the history, with ``problem`` and ``row_count``."""
-    key = tracking.key
-    rows = snapshots.select(key, *tracking.fields, "load_ts")
-    repeated = rows.groupBy(key, "load_ts").count().where("count > 1")
-    suspects = rows.join(splittable(repeated), [key, "load_ts"], "left_semi")
-    conflicts = sightings(splittable(suspects), tracking).where("state IS NULL")
+    """The distinct rows that cannot enter the history, with ``row_count`` and ``problem``.
+
+    Few keys repeat, so only their rows are compared: one is in conflict if it does not account
+    for all rows of its key.
+    """
+    rows = snapshots.select(tracking.key, *tracking.fields, "load_ts")
+    group, lacks_key = F.struct(tracking.key, "load_ts"), f"`{tracking.key}` IS NULL"
+    suspects = (
+        rows.groupBy(tracking.key, "load_ts")
+        .count()
+        .where(f"count > 1 OR {lacks_key}")
+        .select(group.alias("_suspect"), F.expr("count AS _rows_of_key"))
+    )
     return (
-        splittable(suspects)
-        .join(splittable(conflicts), [key, "load_ts"], "left_semi")
-        .unionByName(rows.where(f"`{key}` IS NULL"))
-        .groupBy(*rows.columns)
+        rows.join(suspects, group == F.col("_suspect"))
+        .groupBy(*rows.columns, "_rows_of_key")
         .agg(F.expr("count(*) AS row_count"))
-        .withColumn("problem", F.expr(f"IF(`{key}` IS NULL, 'null_key', 'conflict')"))
+        .where(f"row_count < _rows_of_key OR {lacks_key}")
+        .withColumn("problem", F.expr(f"IF({lacks_key}, 'null_key', 'conflict')"))
+        .drop("_rows_of_key")
     )
 
 

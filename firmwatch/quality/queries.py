@@ -11,6 +11,7 @@ from firmwatch.concurrency import in_parallel
 from firmwatch.jobs.queries import category_intervals, history_close_all_versions
 from firmwatch.operators.intervals import BOUNDS, audit_intervals
 from firmwatch.operators.skew import splittable
+from firmwatch.plans.indicators import counted_clients
 from firmwatch.plans.registers import COMPANY_HISTORY, LICENSE_HISTORY
 from firmwatch.plans.supervision import Supervision
 from firmwatch.quality import deliveries, filings, rule_effects
@@ -75,6 +76,22 @@ def client_sum_loss(spark: SparkSession, source_dir: str) -> DataFrame:
     return rule_effects.clients_lost_to_equal_counts(LoadLog(spark, source_dir).rows(CLIENT_COUNTS))
 
 
+def unlicensed_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Firms that report clients for an activity for which they held no license on that date."""
+    supervision = Supervision.over(spark, source_dir)
+    histories = supervision.histories(COMPANY_HISTORY, LICENSE_HISTORY)
+    counts = counted_clients(supervision.facts(CLIENT_COUNTS))
+    return rule_effects.clients_without_license(counts, *histories)
+
+
+def zero_base_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The triggers raised against a base of zero, each with the reason why its base was missing."""
+    supervision = Supervision.over(spark, source_dir)
+    funds, clients = in_parallel(spark, supervision.own_funds, supervision.clients)
+    readings = materialize(funds.unionByName(clients), "readings")
+    return rule_effects.causes_of_zero_base(readings, supervision.rules)
+
+
 def _reported_month_ends(supervision: Supervision) -> list[datetime]:
     return filings.month_ends(supervision.rules.cut_off, supervision.source.latest_load(COMPANIES))
 

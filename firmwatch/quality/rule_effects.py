@@ -2,19 +2,21 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmwatch.functions.numbers import AMOUNT_SUM, or_zero
+from firmwatch.functions.numbers import AMOUNT_SUM, change_metrics, or_zero
 from firmwatch.functions.times import month_start, timestamps
-from firmwatch.operators.intervals import at_moments
+from firmwatch.operators.intervals import at_moments, by_time, merge_periods
 from firmwatch.operators.membership import member_flag
-from firmwatch.operators.skew import splittable
+from firmwatch.operators.skew import GREATEST, running, splittable
 from firmwatch.operators.temporal import valid_time_join
-from firmwatch.plans.indicators import FundsScope
+from firmwatch.plans.indicators import FundsScope, monthly_comparisons
 from firmwatch.plans.registers import licensed_firms
-from firmwatch.rules import ACTIVITIES, CLIENT_LICENSES, DEALER_LICENSE
+from firmwatch.plans.report import flag_changes
+from firmwatch.rules import ACTIVITIES, CLIENT_LICENSES, DEALER_LICENSE, LICENSE_FOR, Rules
 
 
 def _flag_valid(rows: DataFrame, versions: DataFrame, key: str, name: str) -> DataFrame:
@@ -93,6 +95,61 @@ def exclusion_mismatches(
     ).where("dealer_only_then != excluded")
 
 
+def clients_without_license(
+    counts: DataFrame, companies: DataFrame, licenses: DataFrame
+) -> DataFrame:
+    """Per firm and indicator, the dates on which it had clients but not the license for them.
+
+    The report accepts any client license for any activity, and drops firms that have none.
+    """
+    permitted = reduce(
+        DataFrame.unionByName,
+        (
+            licensed_firms(companies, licenses, [license_type]).withColumn("trg_name", F.lit(name))
+            for name, license_type in LICENSE_FOR.items()
+        ),
+    )
+    series = ["inn", "trg_name"]
+    served = counts.where("value > 0").groupBy(*series, "dates").agg(F.expr("max(value) AS value"))
+    periods = splittable(merge_periods(permitted, series))
+    return (
+        splittable(valid_time_join(served, periods, series, "dates", how="anti"))
+        .groupBy(*series)
+        .agg(
+            F.expr("count(*) AS date_count"),
+            F.expr("min(dates) AS first_dates"),
+            F.expr("max(dates) AS last_dates"),
+            F.expr("max(value) AS largest_count"),
+        )
+    )
+
+
+def causes_of_zero_base(readings: DataFrame, rules: Rules) -> DataFrame:
+    """Why each trigger that was measured against zero had nothing to be compared with.
+
+    The ``cause`` is ``no_tax_number``, ``zero_reported`` a month earlier, ``first_reading``,
+    ``shifted_date`` (there is a reading in this month or the last, but not a month away) or
+    ``missed_month``. ``last_dates`` is the date of the reading before.
+    """
+    series = ["inn", "trg_name"]
+    reported = readings.select(*series, "dates").dropna().distinct()
+    preceded = running(reported, by_time(series, "dates"), "last_dates", GREATEST, F.col("dates"))
+    metrics = change_metrics(F.col("was_value"), F.col("now_value"))
+    flags = flag_changes(monthly_comparisons(readings, rules.cut_off).withColumns(metrics), rules)
+    raised = (
+        flags.where("trig = 1 AND trg_wasvalue = 0")
+        .groupBy("trg_num", *series, "dates")
+        .agg(F.expr("any(prior_dates IS NOT NULL) AS has_partner"))
+    )
+    cause = """CASE WHEN inn IS NULL THEN 'no_tax_number'
+                    WHEN has_partner THEN 'zero_reported'
+                    WHEN last_dates IS NULL THEN 'first_reading'
+                    WHEN last_day(last_dates) >= add_months(dates, -1) THEN 'shifted_date'
+                    ELSE 'missed_month' END AS cause"""
+    explained = raised.join(preceded, [*series, "dates"], "left")
+    return explained.selectExpr("trg_num", "dates", *series, cause, "last_dates")
+
+
 def ambiguous_keys(flags: DataFrame) -> DataFrame:
     """The business keys with several report rows, and in how many ways those differ.
 

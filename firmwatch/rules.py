@@ -37,6 +37,9 @@ CLIENT_LICENSES = ("PT_BR", "PT_DP", "PT_SC")
 DEALER_LICENSE = "PT_DL"
 SUPERVISED_LICENSES = (*CLIENT_LICENSES, DEALER_LICENSE)
 
+# The license that each kind of client calls for.
+LICENSE_FOR = {BROKERAGE.name: "PT_BR", TRUST.name: "PT_SC", DEPOSITORS.name: "PT_DP"}
+
 # The caption of the form line that holds the total of own funds.
 TOTAL_LINE = "Размер собственных средств"
 

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from firmwatch.functions.times import month_start, timestamp
 from firmwatch.models import funds_series
 from firmwatch.models.anomalies import anomaly_scores
-from firmwatch.models.distributions import month_on_month
-from firmwatch.models.learned_bands import as_bands, learn_bands
+from firmwatch.models.learned_bands import as_bands, learn_bands, ordinary_changes
 from firmwatch.models.queries import LEARN_BEFORE
 from firmwatch.models.risk import trigger_risks
 from firmwatch.plans.report import flag_changes
@@ -133,6 +132,6 @@ def test_learned_bands_keep_their_alert_rate_and_can_replace_the_standard_ones(f
     assert all(own.threshold.is_monotonic_decreasing for _, own in bands.groupby("trg_name"))
     assert bands.past_rate.max() <= 0.051
 
-    later = month_on_month(flags).where(F.col("dates") >= timestamp(LEARN_BEFORE))
+    later = ordinary_changes(flags).where(F.col("dates") >= timestamp(LEARN_BEFORE))
     flagged = flag_changes(later, STANDARD_RULES.with_bands(as_bands(learned)))
     assert flagged.agg(F.avg("trig")).first()[0] == pytest.approx(0.05, abs=0.02)
