@@ -14,18 +14,19 @@ START_OF_TIME = datetime(1, 1, 1)
 END_OF_TIME = datetime(9999, 12, 31, 23, 59, 59)
 
 
-def _literal(moment: datetime | None) -> str:
+def timestamp_sql(moment: datetime | None) -> str:
+    """``timestamp`` as SQL text."""
     return "CAST(NULL AS TIMESTAMP_NTZ)" if moment is None else f"TIMESTAMP_NTZ '{moment}'"
 
 
 def timestamp(moment: datetime | None) -> Column:
     """A literal without time zone; ``lit`` would make a zoned one and shift comparisons."""
-    return F.expr(_literal(moment))
+    return F.expr(timestamp_sql(moment))
 
 
 def timestamps(moments: Iterable[datetime | None]) -> Column:
     """A literal array of moments, in the given order."""
-    return F.expr(f"CAST(array({', '.join(map(_literal, moments))}) AS ARRAY<TIMESTAMP_NTZ>)")
+    return F.expr(f"CAST(array({', '.join(map(timestamp_sql, moments))}) AS ARRAY<TIMESTAMP_NTZ>)")
 
 
 def seconds(count: int) -> Column:

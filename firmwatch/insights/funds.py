@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from firmwatch.functions.numbers import AMOUNT_SUM, change_metrics
 from firmwatch.functions.times import month_start
-from firmwatch.operators.aggregates import top_per_group
 from firmwatch.operators.history import live
 from firmwatch.operators.intervals import BOUNDS, by_time
+from firmwatch.operators.rankings import top_per_group
 from firmwatch.operators.skew import GREATEST, running, splittable
 from firmwatch.operators.temporal import valid_time_join
 from firmwatch.plans.indicators import dated_after, with_earlier_reading

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from firmwatch.functions.numbers import AMOUNT_SUM
 from firmwatch.functions.times import month_start
-from firmwatch.operators.aggregates import top_per_group
+from firmwatch.operators.rankings import top_per_group
 from firmwatch.storage.scratch import materialize
 
 

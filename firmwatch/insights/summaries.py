@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmwatch.functions.times import month_number, month_start
-from firmwatch.operators.aggregates import rank_by_count, top_per_group
 from firmwatch.operators.history import is_open, live
+from firmwatch.operators.rankings import rank_by_count, top_per_group
 from firmwatch.rules import (
     BELOW_MINIMUM,
     BROKERAGE,

@@ -82,6 +82,14 @@ def _store(
     draft.note_times(history.name, loads)
 
 
+def merge_sightings(
+    draft: Draft, history: History, seen: DataFrame, delivered: DataFrame, loads: Sequence[datetime]
+) -> None:
+    """Merge the sightings of new ``loads``, and quarantine the rejects among the ``delivered``."""
+    versions = next_versions(_open_versions(draft, history), seen, loads, history.tracking)
+    _store(draft, history, versions, [OPEN], delivered, loads)
+
+
 def merge_snapshots(
     draft: Draft, history: History, snapshots: DataFrame, loads: Sequence[datetime]
 ) -> None:
@@ -90,9 +98,7 @@ def merge_snapshots(
     if not loads:
         return
     snapshots = snapshots.where(F.col("load_ts").isin(*map(timestamp, loads)))
-    seen = sightings(snapshots, history.tracking)
-    versions = next_versions(_open_versions(draft, history), seen, loads, history.tracking)
-    _store(draft, history, versions, [OPEN], snapshots, loads)
+    merge_sightings(draft, history, sightings(snapshots, history.tracking), snapshots, loads)
 
 
 def merge_delta(
@@ -109,8 +115,7 @@ def merge_delta(
     listed = keys.select(tracking.key).dropna().distinct()
     seen = listed.join(sightings(delta, tracking), tracking.key, "left")
     seen = seen.withColumn("load_ts", timestamp(load_ts))
-    versions = next_versions(_open_versions(draft, history), seen, [load_ts], tracking)
-    _store(draft, history, versions, [OPEN], delta, [load_ts])
+    merge_sightings(draft, history, seen, delta, [load_ts])
     mark_histories(draft, [history])
 
 

@@ -10,16 +10,15 @@ from collections.abc import Sequence
 from datetime import datetime
 from enum import StrEnum
 from functools import partial
-from itertools import batched
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from firmwatch.concurrency import in_parallel
 from firmwatch.functions.times import timestamp
 from firmwatch.jobs.histories import (
     OPEN,
     mark_histories,
+    merge_sightings,
     merge_snapshots,
     merged_loads,
     read_history,
@@ -33,7 +32,7 @@ from firmwatch.plans.registers import (
     History,
     rating_intervals,
 )
-from firmwatch.plans.runs import RUN
+from firmwatch.plans.runs import RUNS, Runs
 from firmwatch.plans.supervision import Supervision
 from firmwatch.rules import STANDARD_RULES, Rules
 from firmwatch.sources.schemas import COMPANIES, RATINGS, REPORT
@@ -43,9 +42,6 @@ from firmwatch.storage.warehouse import Draft, Edition, Warehouse
 
 CATEGORY_INTERVALS = "category_intervals"
 
-# A backfill holds the reports of one pass side by side, and loses at most one pass if it fails.
-RUNS_PER_PASS = 12
-
 _log = logging.getLogger(__name__)
 
 
@@ -92,13 +88,12 @@ def standing_triggers(edition: Edition) -> DataFrame:
 class _Pass:
     """One or more consecutive runs, computed together and published under the last."""
 
-    def __init__(
-        self, source: Source, warehouse: Warehouse, runs: Sequence[datetime], rules: Rules
-    ) -> None:
+    def __init__(self, source: Source, warehouse: Warehouse, runs: Runs, rules: Rules) -> None:
         self.source = source
         self.runs = runs
+        self.last_run = runs.times[-1]
         self.rules = rules
-        self.job = f"run-{load_part_name(runs[0])}-{load_part_name(runs[-1])}"
+        self.job = f"run-{load_part_name(runs.times[0])}-{load_part_name(self.last_run)}"
         self.draft = warehouse.draft(self.job)
 
     def run(self, stop_after: Step | None = None) -> None:
@@ -121,7 +116,7 @@ class _Pass:
 
     def _stage(self) -> None:
         previous = max(finished_runs(self.draft), default=None)
-        stage(self.draft, self.source, previous, self.runs[-1])
+        stage(self.draft, self.source, previous, self.last_run)
 
     def _merge_registers(self) -> None:
         staged = StagedSource(self.draft)
@@ -134,22 +129,28 @@ class _Pass:
     def _report(self) -> None:
         stored_history = partial(read_history, self.draft)
         supervision = Supervision(StagedSource(self.draft), self.rules, self.runs, stored_history)
-        self.draft.replace(REPORT.name, supervision.report().withColumnRenamed(RUN, "update_date"))
+        report = supervision.report().withColumn("update_date", timestamp(self.last_run))
+        self.draft.replace(REPORT.name, report)
 
     def _merge_report(self) -> None:
-        reports = self.draft.read(REPORT.name)
-        snapshots = reports.withColumnRenamed("update_date", "load_ts")
-        tasks = [partial(merge_snapshots, self.draft, TRIGGER_HISTORY, snapshots, self.runs)]
-        if len(self.runs) > 1:
-            latest = reports.where(F.col("update_date") == timestamp(self.runs[-1]))
-            tasks.append(partial(self.draft.replace, REPORT.name, latest))
-        in_parallel(self.draft.spark, *tasks)
+        report = self.draft.read(REPORT.name)
+
+        def keep_history() -> None:
+            seen, sharing_a_key = self.runs.sightings(report, TRIGGER_HISTORY.tracking)
+            merge_sightings(self.draft, TRIGGER_HISTORY, seen, sharing_a_key, self.runs.times)
+
+        def keep_last_report() -> None:
+            if not self.runs.is_single:
+                self.draft.replace(REPORT.name, self.runs.of_last_run(report))
+            self.draft.drop_column(REPORT.name, RUNS)
+
+        in_parallel(self.draft.spark, keep_history, keep_last_report)
 
     def _publish(self) -> None:
         mark_histories(self.draft, ALL_HISTORIES, at_least=finished_runs(self.draft)[0])
         drop_earlier_snapshots(self.draft)
         del self.draft.notes[self.job]
-        self.draft.publish(self.runs[-1])
+        self.draft.publish(self.last_run)
         _log.info("%s: published", self.job)
 
 
@@ -170,7 +171,7 @@ def run_month(
     if run_ts not in finished:
         if finished and run_ts < finished[-1]:
             raise ValueError(f"the warehouse is at {finished[-1]}; roll it back to run {run_ts}")
-        _Pass(source, warehouse, [run_ts], rules).run(stop_after)
+        _Pass(source, warehouse, Runs((run_ts,)), rules).run(stop_after)
     return warehouse.published()
 
 
@@ -192,6 +193,6 @@ def catch_up(
     """Make a run for every load of the register of firms since the warehouse's last run."""
     last = max(finished_runs(warehouse.published()), default=datetime.min)
     pending = [load for load in source.loads(COMPANIES) if last < load <= until]
-    for runs in batched(pending, RUNS_PER_PASS):
+    for runs in Runs.in_passes(pending):
         _Pass(source, warehouse, runs, rules).run()
     return warehouse.published()

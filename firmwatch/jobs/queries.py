@@ -26,7 +26,7 @@ from firmwatch.plans.registers import (
     TRIGGER_HISTORY,
     History,
 )
-from firmwatch.plans.runs import RUN
+from firmwatch.plans.runs import RUNS
 from firmwatch.plans.supervision import Supervision
 from firmwatch.rules import STANDARD_RULES, Rules
 from firmwatch.sources.fixes import CorrectedSource
@@ -79,7 +79,7 @@ def trigger_report(
     ``update_date`` is the time of the latest delivery, never the clock, so a rerun is identical.
     """
     supervision = Supervision.over(spark, source_dir, rules)
-    report = supervision.report().drop(RUN)
+    report = supervision.report().drop(RUNS)
     run_ts = supervision.source.latest_load(COMPANIES)
     return _stored(REPORT.name, report.withColumn("update_date", timestamp(run_ts)))
 

@@ -67,7 +67,7 @@ def forecasts(series: DataFrame, learn_before: date, coverage: float = 0.8) -> D
     if cases.where(is_past & (F.col("move") != 0)).isEmpty():
         predicted, below, above = cases.withColumn("prediction", F.lit(0.0)), -2.0, 2.0
     else:
-        regression = LinearRegression(labelCol="move", loss="huber", regParam=1e-6)
+        regression = LinearRegression(labelCol="move", loss="huber", regParam=1e-6, tol=1e-4)
         predicted = regression.fit(cases.where(is_past)).transform(cases)
         errors = predicted.where(is_past).selectExpr("(move - prediction) / typical_move AS error")
         tail = (1 - coverage) / 2

@@ -14,30 +14,22 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.alias("a").join(right.alias("b"), same, how)
 
 
-def exclude_known_members(
-    rows: DataFrame, column: str, members: DataFrame, within: Sequence[str] = ()
-) -> DataFrame:
-    """``exclude_members`` for lists that hold no null.
-
-    A null value might be any member, so it is dropped unless its list is empty.
-    """
-    barred = members.select(*within, F.expr(f"explode(array(`{column}`, NULL)) AS `{column}`"))
-    return null_safe_join(rows, barred.distinct(), [*within, column], "left_anti")
-
-
 def exclude_members(
     rows: DataFrame, column: str, members: DataFrame, within: Sequence[str] = ()
 ) -> DataFrame:
     """Keep the rows whose ``column`` is certainly not among the members, as ``NOT IN`` does.
 
-    Nothing is certainly absent from a list that holds a null. ``within`` tells apart a few lists,
-    such as one per load. Spark's own ``NOT IN`` broadcasts the list whatever its size; this is an
-    ordinary anti join, and only the names of the lists that hold a null go to every task.
+    Nothing is certainly absent from a list that holds a null, and a null only from an empty list.
+    ``within`` tells apart a few lists, such as one per load.
+
+    Spark's own ``NOT IN`` broadcasts the list whatever its size. This is an ordinary anti join,
+    and only the names of the lists that hold a null go to every task.
     """
     list_name = F.struct(F.lit(0), *within)
     with_null = members.where(f"`{column}` IS NULL").agg(F.collect_set(list_name)).scalar()
     decidable = rows.where(~F.array_contains(with_null, list_name))
-    return exclude_known_members(decidable, column, members, within)
+    barred = members.select(*within, F.expr(f"explode(array(`{column}`, NULL)) AS `{column}`"))
+    return null_safe_join(decidable, barred.distinct(), [*within, column], "left_anti")
 
 
 def member_flag(rows: DataFrame, members: DataFrame, on: Sequence[str], name: str) -> DataFrame:

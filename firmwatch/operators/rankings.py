@@ -1,4 +1,4 @@
-"""Grouped sums and rankings that reduce each group before it is shuffled."""
+"""Rankings within groups that reduce each group before it is shuffled."""
 
 from collections.abc import Sequence
 
@@ -8,15 +8,6 @@ from pyspark.sql import functions as F
 from firmwatch.operators.skew import splittable
 
 
-def distinct_sum(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group, the sum of its distinct values, in the type of ``value``.
-
-    Rows sent twice count once, but so do different rows that happen to have equal values.
-    """
-    total = F.sum_distinct(value).cast(rows.schema[value].dataType)
-    return rows.groupBy(*keys).agg(total.alias(value))
-
-
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmwatch.functions.times import OPEN_END, day_number, days, timestamp
+from firmwatch.functions.times import day_number, days
 from firmwatch.operators.history import live
 from firmwatch.operators.intervals import BOUNDS, by_time
 from firmwatch.operators.skew import GREATEST, SLICE, running, splittable, spread_pairs
@@ -25,23 +25,14 @@ def valid_time_join(
     at: str,
     take: Sequence[str] = (),
     how: str = "inner",
-    known_at: str | None = None,
 ) -> DataFrame:
     """Add to each fact the ``take`` columns of the live version that holds its time ``at``.
 
-    With ``known_at``, each fact sees the history as it stood at the time in that column: later
-    versions do not exist yet, and the version of that time still runs to the open end. One
-    history thus serves the facts of many runs.
-
     A fact is tested against all versions of its key, which in a history are at most one per
     load. For intervals without such a bound, use ``IntervalLookup``.
     """
-    matches = _same_keys(on, "fact", "version")
-    moment = F.col(f"fact.{at}")
-    if known_at is not None:
-        matches &= F.expr(f"version.load_ts <= fact.`{known_at}`") & (moment <= timestamp(OPEN_END))
-        moment = F.least(moment, f"fact.{known_at}")
-    matches &= moment.between(F.col("version.effective_from"), F.col("version.effective_to"))
+    is_valid = F.expr(f"fact.`{at}` BETWEEN version.effective_from AND version.effective_to")
+    matches = _same_keys(on, "fact", "version") & is_valid
     joined = facts.alias("fact").join(live(versions).alias("version"), matches, how)
     return joined.selectExpr("fact.*", *(f"version.`{column}`" for column in take))
 

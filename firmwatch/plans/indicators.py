@@ -1,7 +1,8 @@
 """From delivered facts to *readings*, and from readings to *comparisons*.
 
 A reading is the ``value`` of an indicator (``trg_name``) for a firm (``inn``, ``name``) at a
-reporting date. A comparison sets its ``now_value`` beside the ``was_value`` it is judged against.
+reporting date. A comparison sets its ``now_value`` beside the ``was_value`` it is measured against.
+All inputs and results carry their set of runs.
 """
 
 from dataclasses import dataclass
@@ -14,13 +15,20 @@ from pyspark.sql import functions as F
 from firmwatch.functions.numbers import or_zero
 from firmwatch.functions.text import recode
 from firmwatch.functions.times import timestamp
-from firmwatch.operators.aggregates import distinct_sum
-from firmwatch.operators.skew import splittable, spread_pairs
+from firmwatch.operators.skew import SLICE, splittable, spread_pairs
 from firmwatch.operators.temporal import prior_period_join, valid_time_join
-from firmwatch.plans.runs import RUN
+from firmwatch.plans.runs import (
+    AFTER_ALL_LOADS,
+    PARTNER_RUNS,
+    RUNS,
+    Runs,
+    as_partner,
+    in_shared_runs,
+    united,
+)
 from firmwatch.rules import ACTIVITIES, BELOW_MINIMUM, FUNDS, MONTH_GAP_DAYS
 
-SUBJECT = (RUN, "dates", "inn", "name", "trg_name")
+SUBJECT = (RUNS, "dates", "inn", "name", "trg_name")
 READING = (*SUBJECT, "value")
 COMPARISON = (*SUBJECT, "was_value", "now_value")
 
@@ -29,8 +37,8 @@ COMPARISON = (*SUBJECT, "was_value", "now_value")
 class FundsScope:
     """Whose figures enter the two funds indicators.
 
-    Per run, ``firms`` are the licensed periods of the firms that are not excluded, and ``forms``
-    the distinct forms in force.
+    ``firms`` are the licensed periods of the firms that are not excluded, and ``forms`` the
+    distinct forms in force.
     """
 
     firms: DataFrame
@@ -42,58 +50,51 @@ def dated_after(rows: DataFrame, moment: datetime | None) -> DataFrame:
     return rows if moment is None else rows.where(F.col("dates") > timestamp(moment))
 
 
-def of_indicator(rows: DataFrame, *names: str) -> DataFrame:
-    """The rows of the named indicators."""
-    return rows.where(F.col("trg_name").isin(*names))
+def of_indicator(rows: DataFrame, name: str) -> DataFrame:
+    """The rows of one indicator."""
+    return rows.where(F.col("trg_name") == name)
 
 
-def on_forms_in_force(form_lines: DataFrame, forms: DataFrame) -> DataFrame:
-    """Each form line once for every run that has it and in which its form is in force."""
-    return form_lines.join(splittable(forms), "form_id").where(f"load_ts <= {RUN}")
+def _with_version(facts: DataFrame, versions: DataFrame, key: str, *take: str) -> DataFrame:
+    """The facts for which a version of their key is valid on their date."""
+    joined = valid_time_join(facts, as_partner(versions), [key], "dates", [*take, PARTNER_RUNS])
+    return in_shared_runs(joined)
 
 
-def _stated(form_lines: DataFrame, name: str) -> DataFrame:
-    return form_lines.select(RUN, F.lit(name).alias("trg_name"), "id", "dates", "value")
+def _stated(form_lines: DataFrame, forms: DataFrame, name: str) -> DataFrame:
+    """What the lines on forms in force state for an indicator."""
+    in_force = in_shared_runs(form_lines.join(splittable(as_partner(forms)), "form_id"))
+    return in_force.select(RUNS, F.lit(name).alias("trg_name"), "id", "dates", "value")
 
 
 def _stated_totals(own_funds: DataFrame, totals: DataFrame, forms: DataFrame) -> DataFrame:
-    # Nine lines in ten are details, and this drops them before anything is shuffled.
-    candidates = own_funds.join(totals.select("line_id"), "line_id", "left_semi")
-    in_force = on_forms_in_force(candidates, forms)
-    captioned = valid_time_join(in_force, totals, ["line_id"], "dates", how="semi", known_at=RUN)
-    return _stated(captioned, FUNDS.name)
+    # Nine lines in ten are details, and the few captions drop them before anything is shuffled.
+    return _stated(_with_version(own_funds, totals, "line_id"), forms, FUNDS.name)
 
 
-def _stated_minimums(required_funds: DataFrame, forms: DataFrame) -> DataFrame:
-    return _stated(on_forms_in_force(required_funds, forms), BELOW_MINIMUM.name)
-
-
-def _of_supervised_firms(stated: DataFrame, scope: FundsScope) -> DataFrame:
-    # A firm repeats its total on the form of every branch; this folds them before the join by id.
-    named = valid_time_join(
-        stated.distinct(), scope.firms, [RUN, "id"], "dates", ["inn", "name"], known_at=RUN
-    )
-    return named.select(*READING).distinct()
+def _of_supervised_firms(stated: DataFrame, firms: DataFrame) -> DataFrame:
+    # A firm repeats its total on the form of every branch; these are united before the join by id.
+    return united(_with_version(united(stated), firms, "id", "inn", "name").select(*READING))
 
 
 def indicator_own_funds(own_funds: DataFrame, totals: DataFrame, scope: FundsScope) -> DataFrame:
     """The distinct readings of own funds, by the registers as they were on each date."""
-    return _of_supervised_firms(_stated_totals(own_funds, totals, scope.forms), scope)
+    return _of_supervised_firms(_stated_totals(own_funds, totals, scope.forms), scope.firms)
 
 
 def indicator_required(required_funds: DataFrame, scope: FundsScope) -> DataFrame:
     """The distinct readings of the required minimum, from any line of a form in force."""
-    return _of_supervised_firms(_stated_minimums(required_funds, scope.forms), scope)
+    minimums = _stated(required_funds, scope.forms, BELOW_MINIMUM.name)
+    return _of_supervised_firms(minimums, scope.firms)
 
 
 def funds_indicators(
     own_funds: DataFrame, required_funds: DataFrame, totals: DataFrame, scope: FundsScope
 ) -> DataFrame:
     """The readings of both funds indicators, which share their way through the registers."""
-    stated = _stated_totals(own_funds, totals, scope.forms).unionByName(
-        _stated_minimums(required_funds, scope.forms)
-    )
-    return _of_supervised_firms(stated, scope)
+    minimums = _stated(required_funds, scope.forms, BELOW_MINIMUM.name)
+    stated = _stated_totals(own_funds, totals, scope.forms).unionByName(minimums)
+    return _of_supervised_firms(stated, scope.firms)
 
 
 def counted_clients(client_counts: DataFrame) -> DataFrame:
@@ -106,20 +107,23 @@ def counted_clients(client_counts: DataFrame) -> DataFrame:
     )
 
 
-def indicator_clients(counts: DataFrame, names: DataFrame) -> DataFrame:
-    """The readings of the client indicators, from the ``counted_clients`` of each run.
+def indicator_clients(
+    counts: DataFrame, names: DataFrame, runs: Runs = AFTER_ALL_LOADS
+) -> DataFrame:
+    """The readings of the client indicators, from ``counted_clients``.
 
     Counts are totalled per tax number first. Each total then goes to every name under which that
     number was licensed on its date.
     """
-    totals = distinct_sum(counts, [RUN, "dates", "inn", "trg_name"], "value")
-    return valid_time_join(totals, names, ["inn"], "dates", ["name"], known_at=RUN).select(*READING)
+    totals = runs.distinct_sum(counts, ["dates", "inn", "trg_name"], "value")
+    return _with_version(totals, names, "inn", "name").select(*READING)
 
 
 def with_earlier_reading(
     current: DataFrame,
     earlier: DataFrame,
     gap_days: tuple[int, int] = MONTH_GAP_DAYS,
+    runs: Runs = AFTER_ALL_LOADS,
     *,
     repeats_matter: bool = True,
 ) -> DataFrame:
@@ -127,34 +131,42 @@ def with_earlier_reading(
 
     ``prior_dates`` is null where there is none. Null and missing values count as 0.
     """
-    series, take = [RUN, "inn", "trg_name"], {"dates": "prior_dates", "value": "was_value"}
+    take = {"dates": "prior_dates", "value": "was_value", RUNS: PARTNER_RUNS}
+    series = ["inn", "trg_name"]
     pairs = prior_period_join(
         current, earlier, series, "dates", take, gap_days, repeats_matter=repeats_matter
     )
+    pairs = runs.paired_or_alone(pairs, ["prior_dates", "was_value"])
     values = {"was_value": or_zero("was_value"), "now_value": or_zero("value")}
     return pairs.withColumns(values).drop("value")
 
 
-def monthly_comparisons(readings: DataFrame, cut_off: datetime) -> DataFrame:
+def monthly_comparisons(
+    readings: DataFrame, cut_off: datetime, runs: Runs = AFTER_ALL_LOADS
+) -> DataFrame:
     """The readings after the cut-off against those of a month before; some may be repeated."""
-    return with_earlier_reading(dated_after(readings, cut_off), readings, repeats_matter=False)
+    current = dated_after(readings, cut_off)
+    return with_earlier_reading(current, readings, runs=runs, repeats_matter=False)
 
 
-def minimum_comparisons(readings: DataFrame, cut_off: datetime) -> DataFrame:
+def minimum_comparisons(
+    readings: DataFrame, cut_off: datetime, runs: Runs = AFTER_ALL_LOADS
+) -> DataFrame:
     """The minimums after the cut-off against the own funds of their tax number and date, or 0.
 
     Some may be repeated.
     """
-    recent, same_date = dated_after(readings, cut_off), [RUN, "inn", "dates"]
+    recent, same_date = dated_after(readings, cut_off), ["inn", "dates"]
+    own_funds = as_partner(of_indicator(recent, FUNDS.name))
     minimums, own_funds, keys = spread_pairs(
         of_indicator(recent, BELOW_MINIMUM.name),
-        of_indicator(recent, FUNDS.name).selectExpr(*same_date, "value AS reported"),
+        own_funds.selectExpr(*same_date, "value AS reported", PARTNER_RUNS),
         same_date,
         repeats_matter=False,
     )
+    pairs = runs.paired_or_alone(minimums.join(own_funds, keys, "left").drop(SLICE), ["reported"])
     values = {"was_value": or_zero("value"), "now_value": or_zero("reported")}
-    pairs = splittable(minimums.join(own_funds, keys, "left"))
-    return pairs.withColumns(values).select(*COMPARISON)
+    return splittable(pairs).withColumns(values).select(*COMPARISON)
 
 
 def union_indicators(*comparisons: DataFrame) -> DataFrame:

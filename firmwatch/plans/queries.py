@@ -10,12 +10,12 @@ from firmwatch.concurrency import in_parallel
 from firmwatch.functions.times import timestamp
 from firmwatch.operators.history import scd2_classify, scd2_init
 from firmwatch.operators.skew import splittable
-from firmwatch.operators.temporal import valid_time_join
+from firmwatch.operators.temporal import IntervalLookup, valid_time_join
 from firmwatch.plans import indicators, registers
 from firmwatch.plans.indicators import dated_after
 from firmwatch.plans.registers import COMPANY_HISTORY, CURATOR_HISTORY, LICENSE_HISTORY
 from firmwatch.plans.report import with_defaults
-from firmwatch.plans.runs import RUN, in_single_run
+from firmwatch.plans.runs import RUNS
 from firmwatch.plans.supervision import Supervision
 from firmwatch.rules import STANDARD_RULES, Rules
 from firmwatch.sources.schemas import COMPANIES, OWN_FUNDS, RATINGS
@@ -53,17 +53,18 @@ def funds_with_firm_at_date(spark: SparkSession, source_dir: str) -> DataFrame:
     on a key that spreads even the largest firm over its dates.
     """
     supervision = Supervision.over(spark, source_dir)
+    ratings = registers.ratings_in_force(supervision.facts(RATINGS))
     categories, (companies, curators) = in_parallel(
         spark,
-        supervision.categories,
+        lambda: IntervalLookup(materialize(ratings, "categories"), ["inn"]),
         partial(supervision.histories, COMPANY_HISTORY, CURATOR_HISTORY),
     )
     lines = supervision.facts(OWN_FUNDS)
-    found = in_single_run(lines.select("id", "dates").distinct())
+    found = lines.select("id", "dates").distinct()
     found = valid_time_join(found, companies, ["id"], "dates", ["inn", "name"])
     found = valid_time_join(found, curators, ["inn"], "dates", ["curator"], "left")
     found = categories.attach(splittable(found), "dates", ["category"])
-    firms = materialize(found.drop(RUN).withColumn("registered", F.lit(True)), "firm_dates")
+    firms = materialize(found.withColumn("registered", F.lit(True)), "firm_dates")
     return (
         lines.join(firms, ["id", "dates"], "left")
         .fillna(False, ["registered"])
@@ -117,7 +118,7 @@ def funds_versus_minimum(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def indicator_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """All five indicators with their absolute and relative change, rounded exactly."""
-    return Supervision.over(spark, source_dir).changes().drop(RUN)
+    return Supervision.over(spark, source_dir).changes().drop(RUNS)
 
 
 def indicator_thresholds(

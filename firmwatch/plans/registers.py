@@ -17,7 +17,7 @@ from firmwatch.operators.intervals import (
     merge_periods,
 )
 from firmwatch.operators.temporal import overlap_join
-from firmwatch.plans.runs import RUN
+from firmwatch.plans.runs import RUNS, Runs, only_in
 from firmwatch.sources.schemas import COMPANIES, CURATORS, LICENSES, LINES, REPORT, TIME, Table
 
 
@@ -101,10 +101,12 @@ def total_lines(lines: DataFrame) -> DataFrame:
     return totals.select("line_id", *BOUNDS, "load_ts")
 
 
-def dealer_only(credit_orgs: DataFrame, companies: DataFrame, licenses: DataFrame) -> DataFrame:
-    """Per run, the credit organisations that ever held a dealer license but no client license.
+def dealer_only(
+    credit_orgs: DataFrame, companies: DataFrame, licenses: DataFrame, runs: Runs
+) -> DataFrame:
+    """The credit organisations that ever held a dealer license but no client license.
 
-    All versions known to the run count, closed and deleted ones too. Once a firm without tax
+    All versions known to a run count, closed and deleted ones too. Once a firm without tax
     number has held a client license, it might be any of them, and none is listed.
     """
 
@@ -124,12 +126,11 @@ def dealer_only(credit_orgs: DataFrame, companies: DataFrame, licenses: DataFram
         )
     )
     unknown_serves_since = by_inn.where("inn IS NULL").select("serves_since").scalar()
-    may_serve = F.least("serves_since", unknown_serves_since) <= F.col(RUN)
-    return (
-        credit_orgs.join(by_inn, "inn")
-        .where(F.expr(f"deals_since <= {RUN}") & ~may_serve.eqNullSafe(True))
-        .select(RUN, "inn")
+    known = credit_orgs.join(by_inn, "inn").withColumn(
+        "serves_since", F.least("serves_since", unknown_serves_since)
     )
+    only_deals = runs.since("deals_since").bitwiseAND(F.bitwise_not(runs.since("serves_since")))
+    return only_in(known, only_deals.bitwiseAND(F.col(RUNS))).select("inn", RUNS)
 
 
 def register_as_of(

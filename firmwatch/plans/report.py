@@ -13,16 +13,16 @@ from firmwatch.operators.membership import member_flag
 from firmwatch.operators.skew import splittable
 from firmwatch.operators.temporal import IntervalLookup, valid_time_join
 from firmwatch.plans.indicators import SUBJECT
-from firmwatch.plans.runs import RUN
+from firmwatch.plans.runs import RUN, RUNS, Runs, as_partner, in_shared_runs, united
 from firmwatch.rules import BELOW_MINIMUM, FUNDS, INDICATORS, Indicator, Rules
 from firmwatch.sources.schemas import REPORT
 
-_FIRM_DATE = (RUN, "inn", "dates")
+_FIRM_DATE = ["inn", "dates"]
 
 
 @dataclass(frozen=True)
 class Context:
-    """What tells who answers for a firm: the curator history, and per run the other two."""
+    """What tells who answers for a firm, copied per run."""
 
     curators: DataFrame
     categories: IntervalLookup
@@ -40,7 +40,7 @@ def _has_zero_base() -> Column:
 def measure_changes(comparisons: DataFrame) -> DataFrame:
     """The distinct changes: rounded values, absolute and relative change, and the greater value."""
     metrics = change_metrics(F.col("was_value"), F.col("now_value"))
-    return comparisons.withColumns(metrics).select(*SUBJECT, *metrics).distinct()
+    return united(comparisons.withColumns(metrics).select(*SUBJECT, *metrics))
 
 
 def threshold(rules: Rules) -> Column:
@@ -91,17 +91,19 @@ def flag_changes(changes: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def look_up_context(readings: DataFrame, context: Context) -> DataFrame:
+def look_up_context(readings: DataFrame, context: Context, runs: Runs) -> DataFrame:
     """What the registers say about each distinct firm and date of the readings, if anything.
 
     These narrow rows go through the three joins by tax number. The report's wide rows then need
     only one, on a key that spreads a large firm over its dates.
     """
-    rows = readings.select(*_FIRM_DATE).distinct()
+    of_run = [RUN, "inn"]
+    rows = runs.copy_per_run(united(readings.select(*_FIRM_DATE, RUNS)))
     rows = context.categories.attach(rows, "dates", ["category"])
-    rows = member_flag(splittable(rows), context.credit_orgs, [RUN, "inn"], "is_credit_org")
+    rows = member_flag(splittable(rows), context.credit_orgs, of_run, "is_credit_org")
     assigned = ["curator", "department", "other_dep"]
-    return valid_time_join(rows, context.curators, ["inn"], "dates", assigned, "left", RUN)
+    rows = valid_time_join(splittable(rows), context.curators, of_run, "dates", assigned, "left")
+    return runs.gather(rows)
 
 
 def with_defaults(looked_up: DataFrame) -> DataFrame:
@@ -122,7 +124,8 @@ def with_defaults(looked_up: DataFrame) -> DataFrame:
 
 def enrich(rows: DataFrame, looked_up: DataFrame) -> DataFrame:
     """Add who answers for each row's firm on its date, with its category and sign."""
-    return with_defaults(rows.join(splittable(looked_up), list(_FIRM_DATE), "left"))
+    joined = rows.join(splittable(as_partner(looked_up)), _FIRM_DATE, "left")
+    return with_defaults(in_shared_runs(joined))
 
 
 def report_rows(changes: DataFrame, looked_up: DataFrame, rules: Rules) -> DataFrame:
@@ -143,4 +146,4 @@ def report_rows(changes: DataFrame, looked_up: DataFrame, rules: Rules) -> DataF
         "trg_dep": F.when(is_referred, labels.REFERRAL_OFFICE).otherwise(labels.NOT_APPLICABLE),
     }
     flags = flag_changes(enrich(changes, looked_up), rules)
-    return flags.withColumns(printed).selectExpr(*REPORT.columns, RUN)
+    return flags.withColumns(printed).selectExpr(*REPORT.columns, RUNS)

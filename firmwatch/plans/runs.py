@@ -1,43 +1,191 @@
 """Computing the reports of several monthly runs in one plan.
 
-Every row on the way to the report carries ``run_ts`` and reflects only what had been loaded by
-then. A backfill thus reads the facts once for all its runs instead of once per run.
+Each run restates all earlier months, and nearly all of those rows come out as before. So instead
+of one copy per run, every row on the way to the report carries in ``runs`` the *set of runs* in
+which it exists, as a number with one bit per run. A join keeps the runs that both rows share, and
+removing duplicates unites their runs. A backfill then costs little more than its last run.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from datetime import datetime
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmwatch.functions.times import END_OF_TIME, timestamp, timestamps
+from firmwatch.functions.times import END_OF_TIME, OPEN_END, timestamp, timestamp_sql, timestamps
+from firmwatch.operators.history import Tracking, live, sightings
+from firmwatch.operators.skew import splittable
+from firmwatch.storage.scratch import materialize
 
+RUNS = "runs"
+# In a join, the runs of the right side; and on a copy of a row for one run, the time of that run.
+PARTNER_RUNS = "partner_runs"
 RUN = "run_ts"
 
-# A single run that sees every load.
-AFTER_ALL_LOADS = (END_OF_TIME,)
+# Expressions grow with the runs of a pass, and a backfill that fails loses at most one pass.
+RUNS_PER_PASS = 24
+
+
+def _set_of(conditions: Iterable[str]) -> Column:
+    """The runs whose condition is true, given one SQL condition per run."""
+    return F.expr(" | ".join(f"IF({test}, {1 << bit}L, 0L)" for bit, test in enumerate(conditions)))
+
+
+def only_in(rows: DataFrame, runs: Column) -> DataFrame:
+    """The rows with these runs, and without those that are left in none."""
+    return rows.withColumn(RUNS, runs).where(f"{RUNS} != 0")
+
+
+def united(rows: DataFrame) -> DataFrame:
+    """The distinct rows, each in all the runs of its duplicates."""
+    others = (column for column in rows.columns if column != RUNS)
+    return rows.groupBy(*others).agg(F.expr(f"bit_or({RUNS}) AS {RUNS}"))
+
+
+def as_partner(rows: DataFrame) -> DataFrame:
+    """The rows as the right side of a join."""
+    return rows.withColumnRenamed(RUNS, PARTNER_RUNS)
+
+
+def in_shared_runs(joined: DataFrame) -> DataFrame:
+    """Each pair of a join in the runs that both its rows are in; a lone row in all its own."""
+    return only_in(joined, F.expr(f"{RUNS} & coalesce({PARTNER_RUNS}, {RUNS})")).drop(PARTNER_RUNS)
+
+
+def exclude_in_runs(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
+    """Take each row out of the runs in which its ``column`` is among the non-null members.
+
+    As with ``NOT IN``, a null might be any member, so it stays only in runs without members.
+    """
+    barred = united(members.selectExpr(f"explode(array(`{column}`, NULL)) AS _barred", RUNS))
+    joined = rows.join(as_partner(barred), F.expr(f"`{column}` <=> _barred"), "left")
+    remaining = F.expr(f"{RUNS} & ~coalesce({PARTNER_RUNS}, 0L)")
+    return only_in(joined, remaining).drop("_barred", PARTNER_RUNS)
 
 
 def in_single_run(rows: DataFrame) -> DataFrame:
-    """The rows as those of the one run that sees every load."""
-    return rows.withColumn(RUN, timestamp(END_OF_TIME))
-
-
-def rows_per_run(rows: DataFrame, runs: Sequence[datetime]) -> DataFrame:
-    """Each row once for every run at or after its load."""
-    copies = rows.withColumn(RUN, F.explode(timestamps(runs)))
-    return copies.where(f"load_ts <= {RUN}")
-
-
-def snapshot_per_run(
-    snapshots: DataFrame, loads: Sequence[datetime], runs: Sequence[datetime]
-) -> DataFrame:
-    """For each run, the rows of the latest snapshot that is not later than it."""
-    latest = [max((load for load in loads if load <= run), default=None) for run in runs]
-    pairs = F.arrays_zip(timestamps(runs), timestamps(latest))
-    return (
-        snapshots.where(F.col("load_ts").isin(*map(timestamp, latest)))
-        .select("*", F.inline(pairs).alias(RUN, "latest_load"))
-        .where("load_ts = latest_load")
-        .drop("load_ts", "latest_load")
-    )
+    """The rows as those of the only run of a pass."""
+    return rows.withColumn(RUNS, F.expr("1L"))
+
+
+@dataclass(frozen=True)
+class Runs:
+    """The runs of one pass, in order. Each sees what had been loaded up to its time."""
+
+    times: tuple[datetime, ...]
+
+    @classmethod
+    def in_passes(cls, times: Sequence[datetime]) -> list["Runs"]:
+        """Any number of runs, cut into passes."""
+        return [cls(each) for each in batched(times, RUNS_PER_PASS)]
+
+    @property
+    def is_single(self) -> bool:
+        """Whether there is only one run, which all rows are then in."""
+        return len(self.times) == 1
+
+    def _each_bit(self, template: str) -> list[str]:
+        return [template.format(bit=bit) for bit in range(len(self.times))]
+
+    def since(self, moment: str) -> Column:
+        """The runs at or after the time that the SQL expression gives; none for null."""
+        return _set_of(f"{moment} <= {timestamp_sql(run)}" for run in self.times)
+
+    def of_growing(self, rows: DataFrame) -> DataFrame:
+        """The rows of a growing table, each in the runs from its load on."""
+        return only_in(rows, self.since("load_ts"))
+
+    def of_snapshots(self, snapshots: DataFrame, loads: Sequence[datetime]) -> DataFrame:
+        """The rows of a snapshot table, each in the runs whose latest snapshot it belongs to."""
+        latest = [max((load for load in loads if load <= run), default=None) for run in self.times]
+        needed = snapshots.where(F.col("load_ts").isin(*map(timestamp, latest)))
+        runs = _set_of(f"load_ts = {timestamp_sql(load)}" for load in latest)
+        return needed.withColumn(RUNS, runs).drop("load_ts")
+
+    def of_history(self, versions: DataFrame) -> DataFrame:
+        """The live versions as the runs knew them.
+
+        A run before the load that closed a version took it to last for ever. For those runs the
+        version has a second row, from just after its true end to the open end.
+        """
+        closing = "effective_to + INTERVAL '1' SECOND"
+        closed_since = F.when(F.col("_presumed"), self.since(closing)).otherwise(0)
+        runs = self.since("load_ts").bitwiseAND(F.bitwise_not(closed_since))
+        both = live(versions).withColumn("_presumed", F.expr("explode(array(false, true))"))
+        bounds = {
+            "effective_from": F.expr(f"IF(_presumed, {closing}, effective_from)"),
+            "effective_to": F.expr(f"IF(_presumed, {timestamp_sql(OPEN_END)}, effective_to)"),
+        }
+        return only_in(both, runs).withColumns(bounds).drop("_presumed", "load_ts")
+
+    def copy_per_run(self, rows: DataFrame) -> DataFrame:
+        """One copy of each row for every run it is in, with the run's time and ``run_no``."""
+        copies = rows.select("*", F.posexplode(timestamps(self.times)).alias("run_no", RUN))
+        return copies.where(f"bit_get({RUNS}, run_no) = 1")
+
+    def gather(self, copies: DataFrame) -> DataFrame:
+        """Undo ``copy_per_run`` for distinct copies, which may have come to differ by run."""
+        rows = copies.withColumn(RUNS, F.expr("shiftleft(1L, run_no)")).drop("run_no", RUN)
+        return rows if self.is_single else united(rows)
+
+    def of_last_run(self, rows: DataFrame) -> DataFrame:
+        """The rows that are in the last run."""
+        return rows.where(f"bit_get({RUNS}, {len(self.times) - 1}) = 1")
+
+    def paired_or_alone(self, joined: DataFrame, taken: Sequence[str]) -> DataFrame:
+        """Settle a left join: in runs without any partner, a row has nulls for the ``taken``."""
+        if self.is_single:
+            return joined.drop(PARTNER_RUNS)
+        own = [column for column in joined.columns if column not in (*taken, PARTNER_RUNS)]
+        unpaired = F.bitwise_not(F.bit_or(PARTNER_RUNS).over(Window.partitionBy(*own)))
+        both = (
+            splittable(joined)
+            .withColumn("_unpaired", unpaired)
+            .withColumn("_alone", F.expr("explode(array(false, true))"))
+            .where(f"_alone OR {PARTNER_RUNS} IS NOT NULL")
+            .withColumn(PARTNER_RUNS, F.expr(f"IF(_alone, _unpaired, {PARTNER_RUNS})"))
+            .withColumns({column: F.expr(f"IF(_alone, NULL, `{column}`)") for column in taken})
+        )
+        return in_shared_runs(both).drop("_unpaired", "_alone")
+
+    def distinct_sum(self, rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+        """Per group and run, the sum of its distinct values, in the type of ``value``.
+
+        Rows sent twice count once, but so do different rows that happen to have equal values.
+        """
+        sums = self._each_bit(f"sum(`{value}`) FILTER (WHERE bit_get({RUNS}, {{bit}}) = 1)")
+        totals = (
+            united(rows.select(*keys, value, RUNS))
+            .groupBy(*keys)
+            .agg(F.expr(f"array({', '.join(sums)}) AS _sums"))
+            .withColumn(value, F.expr("explode(array_distinct(_sums))"))
+        )
+        totals = only_in(totals, _set_of(self._each_bit(f"_sums[{{bit}}] = `{value}`")))
+        return totals.select(*keys, F.col(value).cast(rows.schema[value].dataType), RUNS)
+
+    def sightings(self, rows: DataFrame, tracking: Tracking) -> tuple[DataFrame, DataFrame]:
+        """Stored rows as a snapshot per run: their ``sightings``, and the rows that share a key.
+
+        Only where a key has several rows are they copied per run and compared. A key's sole row
+        brings its state in the first run of a stretch, and after that just stays as it was.
+        """
+        key = tracking.key
+        several = _set_of(self._each_bit(f"sum(bit_get({RUNS}, {{bit}})) > 1")).alias("_several")
+        repeated = materialize(rows.groupBy(key).agg(several).where("_several != 0"), "repeated")
+        marked = rows.join(repeated, key, "left").fillna(0, ["_several"])
+
+        def snapshots(runs: str) -> DataFrame:
+            copies = self.copy_per_run(only_in(marked, F.expr(runs)))
+            return splittable(copies).withColumnRenamed(RUN, "load_ts")
+
+        sharing = snapshots(f"{RUNS} & _several").where("_several != 0")
+        starts = F.expr(f"bit_get(shiftleft({RUNS}, 1), run_no) = 0")
+        state = F.when(starts, tracking.state).alias("state")
+        sole = snapshots(f"{RUNS} & ~_several").select(key, "load_ts", state)
+        return sole.unionByName(sightings(sharing, tracking)), sharing
+
+
+# A single run that sees every load.
+AFTER_ALL_LOADS = Runs((END_OF_TIME,))

@@ -1,15 +1,14 @@
 """Wires the steps of the report to a source."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmwatch.concurrency import computed_once, in_parallel
-from firmwatch.operators.history import scd2_init
-from firmwatch.operators.membership import exclude_known_members
+from firmwatch.operators.history import next_versions, scd2_init
 from firmwatch.operators.skew import splittable
 from firmwatch.operators.temporal import IntervalLookup
 from firmwatch.plans import indicators, registers
@@ -29,7 +28,7 @@ from firmwatch.plans.report import (
     measure_changes,
     report_rows,
 )
-from firmwatch.plans.runs import AFTER_ALL_LOADS, RUN, rows_per_run, snapshot_per_run
+from firmwatch.plans.runs import AFTER_ALL_LOADS, RUN, Runs, exclude_in_runs, united
 from firmwatch.rules import (
     FUNDS,
     MONTH_GAP_DAYS,
@@ -65,7 +64,7 @@ class Supervision:
         self,
         source: Source,
         rules: Rules = STANDARD_RULES,
-        runs: Sequence[datetime] = AFTER_ALL_LOADS,
+        runs: Runs = AFTER_ALL_LOADS,
         stored_history: Callable[[History], DataFrame] | None = None,
     ) -> None:
         self.source = source
@@ -96,42 +95,45 @@ class Supervision:
         return normalize(dated_after(self.source.raw(table), since), table)
 
     def _snapshot(self, table: Table) -> DataFrame:
-        return snapshot_per_run(self.source.rows(table), self.source.loads(table), self.runs)
+        return self.runs.of_snapshots(self.source.rows(table), self.source.loads(table))
+
+    def _growing(self, table: Table, since: datetime | None = None) -> DataFrame:
+        return self.runs.of_growing(self.facts(table, since))
 
     def forms_in_force(self) -> DataFrame:
-        """Per run, the forms that no newer form has replaced."""
-        return self._snapshot(FORMS).where("version = 0").select(RUN, "form_id").distinct()
+        """The forms that no newer form has replaced."""
+        return united(self._snapshot(FORMS).where("version = 0").drop("version"))
 
     def credit_orgs(self) -> DataFrame:
-        """Per run, the tax numbers of the credit organisations."""
-        return self._snapshot(CREDIT_ORGS).where("inn IS NOT NULL").select(RUN, "inn").distinct()
+        """The tax numbers of the credit organisations."""
+        return united(self._snapshot(CREDIT_ORGS).where("inn IS NOT NULL"))
 
     def total_lines(self) -> DataFrame:
         """The line versions that hold the own-funds total."""
-        return registers.total_lines(self.history(LINE_HISTORY))
+        return self.runs.of_history(registers.total_lines(self.history(LINE_HISTORY)))
 
     def supervised_firms(self) -> DataFrame:
         """The periods in which each firm had to report its funds."""
         histories = self.histories(COMPANY_HISTORY, LICENSE_HISTORY)
-        return registers.licensed_firms(*histories, SUPERVISED_LICENSES)
+        return self.runs.of_history(registers.licensed_firms(*histories, SUPERVISED_LICENSES))
 
     def client_serving_names(self) -> DataFrame:
         """The periods in which each tax number and name had to report its clients."""
-        return registers.client_serving_names(*self.histories(COMPANY_HISTORY, LICENSE_HISTORY))
+        histories = self.histories(COMPANY_HISTORY, LICENSE_HISTORY)
+        return self.runs.of_history(registers.client_serving_names(*histories))
 
     def dealer_only(self) -> DataFrame:
-        """Per run, the credit organisations that the funds indicators leave out."""
+        """The credit organisations that the funds indicators leave out."""
         credit_orgs, histories = in_parallel(
             self.spark, self.credit_orgs, partial(self.histories, COMPANY_HISTORY, LICENSE_HISTORY)
         )
-        return registers.dealer_only(credit_orgs, *histories)
+        return registers.dealer_only(credit_orgs, *histories, self.runs)
 
     def funds_scope(self) -> FundsScope:
         """Whose figures enter the funds indicators."""
         parts = self.supervised_firms, self.dealer_only, self.forms_in_force
         firms, excluded, forms = in_parallel(self.spark, *parts)
-        included = exclude_known_members(rows_per_run(firms, self.runs), "inn", excluded, [RUN])
-        return FundsScope(included, forms)
+        return FundsScope(exclude_in_runs(firms, "inn", excluded), forms)
 
     def stored_funds_scope(self) -> FundsScope:
         """``funds_scope`` computed once, for jobs that use it again and again."""
@@ -139,22 +141,26 @@ class Supervision:
         stored = (partial(materialize, frame, name) for name, frame in parts)
         return FundsScope(*in_parallel(self.spark, *stored))
 
-    @computed_once
-    def categories(self) -> IntervalLookup:
-        """Per run, the size category of each tax number over time."""
-        ratings = rows_per_run(self.facts(RATINGS), self.runs)
+    def _categories(self) -> IntervalLookup:
+        ratings = self.runs.copy_per_run(self._growing(RATINGS))
         intervals = materialize(registers.ratings_in_force(ratings, [RUN]), "categories")
         return IntervalLookup(intervals, [RUN, "inn"])
 
+    def _curators(self) -> DataFrame:
+        versions = self.runs.of_history(self.history(CURATOR_HISTORY))
+        copies = self.runs.copy_per_run(versions)
+        # Spark's size estimate does not know that rows were copied, but a stored table's does.
+        return copies if self.runs.is_single else materialize(copies, "curators")
+
     def context(self) -> Context:
         """What tells who answers for a firm."""
-        parts = partial(self.history, CURATOR_HISTORY), self.categories, self.credit_orgs
+        parts = self._curators, self._categories, lambda: self.runs.copy_per_run(self.credit_orgs())
         return Context(*in_parallel(self.spark, *parts))
 
     def own_funds(self, since: datetime | None = None) -> DataFrame:
         """The readings of own funds."""
         totals, scope = in_parallel(self.spark, self.total_lines, self.funds_scope)
-        return indicators.indicator_own_funds(self.facts(OWN_FUNDS, since), totals, scope)
+        return indicators.indicator_own_funds(self._growing(OWN_FUNDS, since), totals, scope)
 
     def detail_lines(self, since: datetime | None = None) -> DataFrame:
         """The non-zero lines of the forms in force, but for lines that ever held the total."""
@@ -169,13 +175,13 @@ class Supervision:
 
     def required_funds(self) -> DataFrame:
         """The readings of the required minimum."""
-        return indicators.indicator_required(self.facts(REQUIRED_FUNDS), self.funds_scope())
+        return indicators.indicator_required(self._growing(REQUIRED_FUNDS), self.funds_scope())
 
     def clients(self, since: datetime | None = None) -> DataFrame:
         """The readings of the three client indicators."""
         counts = indicators.counted_clients(self.facts(CLIENT_COUNTS, since))
         names = self.client_serving_names()
-        return indicators.indicator_clients(rows_per_run(counts, self.runs), names)
+        return indicators.indicator_clients(self.runs.of_growing(counts), names, self.runs)
 
     @property
     def horizon(self) -> datetime:
@@ -191,7 +197,7 @@ class Supervision:
     def recent_funds(self) -> DataFrame:
         """The readings of own funds and of minimums that the report needs, stored."""
         totals, scope = in_parallel(self.spark, self.total_lines, self.funds_scope)
-        own, required = (self.facts(table, self.horizon) for table in (OWN_FUNDS, REQUIRED_FUNDS))
+        own, required = (self._growing(each, self.horizon) for each in (OWN_FUNDS, REQUIRED_FUNDS))
         return materialize(indicators.funds_indicators(own, required, totals, scope), "funds")
 
     @computed_once
@@ -201,7 +207,7 @@ class Supervision:
 
     def monthly_flags(self, readings: DataFrame) -> DataFrame:
         """The flags of those indicators only that ``readings`` holds."""
-        comparisons = indicators.monthly_comparisons(readings, self.rules.cut_off)
+        comparisons = indicators.monthly_comparisons(readings, self.rules.cut_off, self.runs)
         return flag_changes(measure_changes(comparisons), self.rules)
 
     def changes(self) -> DataFrame:
@@ -210,8 +216,8 @@ class Supervision:
         series = indicators.of_indicator(funds, FUNDS.name).unionByName(clients)
         comparisons = in_parallel(
             self.spark,
-            partial(indicators.monthly_comparisons, series, self.rules.cut_off),
-            partial(indicators.minimum_comparisons, funds, self.rules.cut_off),
+            partial(indicators.monthly_comparisons, series, self.rules.cut_off, self.runs),
+            partial(indicators.minimum_comparisons, funds, self.rules.cut_off, self.runs),
         )
         return measure_changes(indicators.union_indicators(*comparisons))
 
@@ -226,15 +232,21 @@ class Supervision:
         """
         parts = self.recent_funds, self.recent_clients, self.context
         funds, clients, context = in_parallel(self.spark, *parts)
-        return look_up_context(dated_after(funds.unionByName(clients), self.rules.cut_off), context)
+        reported = dated_after(funds.unionByName(clients), self.rules.cut_off)
+        return look_up_context(reported, context, self.runs)
 
     def report(self) -> DataFrame:
-        """The report of each run."""
+        """The rows of the report, each with the runs that it is in."""
         return report_rows(*in_parallel(self.spark, self.changes, self.reported_firms), self.rules)
 
 
 def report_history(source: Source, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The versions of every report row over all runs of a source, without keeping a warehouse."""
-    runs = source.loads(COMPANIES)
-    reports = Supervision(source, rules, runs).report().withColumnRenamed(RUN, "load_ts")
-    return scd2_init(reports, runs, TRIGGER_HISTORY.tracking)
+    times, tracking = source.loads(COMPANIES) or AFTER_ALL_LOADS.times, TRIGGER_HISTORY.tracking
+
+    def seen_in(runs: Runs) -> DataFrame:
+        report = materialize(Supervision(source, rules, runs).report(), "report")
+        return runs.sightings(report, tracking)[0]
+
+    seen = reduce(DataFrame.unionByName, map(seen_in, Runs.in_passes(times)))
+    return next_versions(None, seen, times, tracking)

@@ -145,6 +145,11 @@ class Draft(Edition):
         widened = self.read(table, with_part=True).withColumn(name, F.lit(None).cast(data_type))
         self.content["tables"][table]["schema"] = widened.schema.jsonValue()
 
+    def drop_column(self, table: str, name: str) -> None:
+        """Take a column out of the table, without rewriting any rows."""
+        narrowed = self.read(table, with_part=True).drop(name)
+        self.content["tables"][table]["schema"] = narrowed.schema.jsonValue()
+
     def note_times(self, note: str, times: Collection[datetime]) -> None:
         """Add times to those kept under a note."""
         self.notes[note] = [time.isoformat() for time in sorted({*self.noted_times(note), *times})]

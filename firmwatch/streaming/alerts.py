@@ -17,7 +17,7 @@ from firmwatch.plans.indicators import (
     indicator_own_funds,
     minimum_comparisons,
 )
-from firmwatch.plans.runs import RUN, in_single_run
+from firmwatch.plans.runs import RUNS, in_single_run
 from firmwatch.plans.supervision import Supervision
 from firmwatch.rules import MONTH_GAP_DAYS
 from firmwatch.sources.schemas import TIME
@@ -60,8 +60,8 @@ def keep_shortfall_alerts(
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         arrived = funds_indicators(batch.where("is_own"), batch.where("NOT is_own"), totals, scope)
-        new = SHORTFALL_READINGS.add_new(draft, arrived.drop(RUN))
-        keys = SHORTFALL_ALERTS.with_part(new.select("inn", "dates"))
+        new = SHORTFALL_READINGS.add_new(draft, arrived.drop(RUNS))
+        keys = SHORTFALL_ALERTS.with_part(new.select("inn", "dates").distinct())
         readings = materialize(in_single_run(SHORTFALL_READINGS.lookup(draft, keys)), "readings")
         alerts = (
             minimum_comparisons(readings, registers.rules.cut_off)
@@ -69,12 +69,12 @@ def keep_shortfall_alerts(
             .distinct()
             .withColumn("shortfall", F.expr("was_value - now_value"))
         )
-        SHORTFALL_ALERTS.upsert(draft, keys, lambda outdated: alerts)
+        SHORTFALL_ALERTS.put(draft, keys, alerts)
 
     both = own_funds.withColumn("is_own", F.lit(True)).unionByName(
         required_funds.withColumn("is_own", F.lit(False))
     )
-    recent = dated_after(both, registers.rules.cut_off)
+    recent = dated_after(in_single_run(both), registers.rules.cut_off)
     return start_publishing(recent, warehouse, SHORTFALL_ALERTS.name, apply_batch, every)
 
 
@@ -96,13 +96,13 @@ def keep_funds_alerts(
     compared_months = F.expr("sequence(add_months(date(part), -2), date(part), INTERVAL 1 MONTH)")
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        new = FUNDS_READINGS.add_new(draft, indicator_own_funds(batch, totals, scope).drop(RUN))
+        new = FUNDS_READINGS.add_new(draft, indicator_own_funds(batch, totals, scope).drop(RUNS))
         reopened = new.select("inn", _each_month(reach).alias(PART)).distinct()
         needed = reopened.withColumn(PART, _each_month(compared_months))
         readings = materialize(in_single_run(FUNDS_READINGS.lookup(draft, needed)), "readings")
         raised = registers.monthly_flags(readings).where("trig = 1")
         alerts = null_safe_join(FUNDS_ALERTS.with_part(raised), reopened, ["inn", PART], "semi")
-        FUNDS_ALERTS.upsert(draft, reopened, lambda outdated: alerts)
+        FUNDS_ALERTS.put(draft, reopened, alerts)
 
-    recent = dated_after(own_funds, registers.horizon)
+    recent = dated_after(in_single_run(own_funds), registers.horizon)
     return start_publishing(recent, warehouse, FUNDS_ALERTS.name, apply_batch, every)

@@ -98,9 +98,12 @@ class PartedTable:
         return rows.withColumn(PART, self.part())
 
     def lookup(self, edition: Edition, keys: DataFrame) -> DataFrame:
-        """The stored rows with one of the ``keys``, which also name their part. Null is a key."""
+        """The stored rows with one of the distinct ``keys``, which also name their part.
+
+        Null is a key like any other.
+        """
         stored = self.with_part(self.read(edition, parts_of(keys)))
-        return null_safe_join(stored, keys.distinct(), keys.columns, "left_semi").drop(PART)
+        return null_safe_join(stored, keys, keys.columns, "left_semi").drop(PART)
 
     def add_new(self, draft: Draft, rows: DataFrame) -> DataFrame:
         """Append those of the distinct ``rows`` that are not stored yet, and return them."""
@@ -118,11 +121,16 @@ class PartedTable:
         Only parts that held such rows are rewritten; the others just gain a file.
         """
         outdated = materialize(self.lookup(draft, keys), self.name)
-        rewritten = parts_of(self.with_part(outdated))
+        found = self.with_part(outdated).select(*keys.columns)
+        rewritten = parts_of(found)
         stored = self.with_part(self.read(draft, rewritten))
-        kept = null_safe_join(stored, keys.distinct(), keys.columns, "left_anti").drop(PART)
+        kept = null_safe_join(stored, found.distinct(), keys.columns, "left_anti").drop(PART)
         self._write(draft, kept.unionByName(renew(outdated).select(*kept.columns)), rewritten)
 
+    def put(self, draft: Draft, keys: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` the only ones with the ``keys``; a key without any is withdrawn."""
+        self.upsert(draft, keys, lambda outdated: rows)
+
     def _write(self, draft: Draft, rows: DataFrame, replaced: Sequence[str]) -> None:
         declared = rows.to(StructType.fromDDL(self.schema))
         balanced = self.with_part(declared).hint("rebalance", PART)

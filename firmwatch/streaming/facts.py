@@ -1,5 +1,7 @@
 """Streams of facts, which may arrive in any order, in any portions and any number of times."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,6 +48,16 @@ RATING_INTERVALS = PartedTable(
 )
 
 
+def _with_stored_copies(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    line = F.struct(*OWN_FUNDS.columns)
+    known = stored.select(line.alias("line"), F.struct("first_load_ts", "copies").alias("stored"))
+    return arrived.join(known, line == F.col("line"), "left").selectExpr(
+        *OWN_FUNDS.columns,
+        "least(first_load_ts, stored.first_load_ts) AS first_load_ts",
+        "copies + coalesce(stored.copies, 0) AS copies",
+    )
+
+
 def ingest_form_lines(
     own_funds: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
@@ -57,17 +69,16 @@ def ingest_form_lines(
         "id IS NOT NULL AND form_id IS NOT NULL AND line_id IS NOT NULL AND dates IS NOT NULL"
     )
 
-    def counted(lines: DataFrame) -> DataFrame:
-        return lines.groupBy(*OWN_FUNDS.columns).agg(
-            F.expr("min(first_load_ts) AS first_load_ts"), F.expr("sum(copies) AS copies")
-        )
-
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         draft.append(REJECTED_FORM_LINES, batch.where(~is_complete))
-        copies = batch.where(is_complete).selectExpr("*", "load_ts AS first_load_ts", "1 AS copies")
-        arrived = materialize(counted(copies), "arrived")
+        counted = (
+            batch.where(is_complete)
+            .groupBy(*OWN_FUNDS.columns)
+            .agg(F.expr("min(load_ts) AS first_load_ts"), F.expr("count(*) AS copies"))
+        )
+        arrived = materialize(counted, "arrived")
         keys = FORM_LINES.with_part(arrived.select(*OWN_FUNDS.columns))
-        FORM_LINES.upsert(draft, keys, lambda stored: counted(stored.unionByName(arrived)))
+        FORM_LINES.upsert(draft, keys, partial(_with_stored_copies, arrived))
 
     return start_publishing(own_funds, warehouse, FORM_LINES.name, apply_batch, every)
 
@@ -84,9 +95,9 @@ def keep_client_totals(
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         new = DISTINCT_COUNTS.add_new(draft, counted_clients(batch).drop("load_ts").distinct())
-        keys = CLIENT_TOTALS.with_part(new.drop("value"))
+        keys = CLIENT_TOTALS.with_part(new.drop("value").distinct())
         counts = in_single_run(DISTINCT_COUNTS.lookup(draft, keys))
-        CLIENT_TOTALS.upsert(draft, keys, lambda outdated: indicator_clients(counts, names))
+        CLIENT_TOTALS.put(draft, keys, indicator_clients(counts, names))
 
     return start_publishing(client_counts, warehouse, CLIENT_TOTALS.name, apply_batch, every)
 
@@ -104,7 +115,7 @@ def keep_rating_intervals(
             known = stored.selectExpr("inn", "category", "effective_from AS dates", "load_ts")
             return rating_intervals(known.unionByName(batch))
 
-        rated = batch.where("inn IS NOT NULL AND dates IS NOT NULL").select("inn")
+        rated = batch.where("inn IS NOT NULL AND dates IS NOT NULL").select("inn").distinct()
         RATING_INTERVALS.upsert(draft, RATING_INTERVALS.with_part(rated), cut_anew)
 
     return start_publishing(ratings, warehouse, RATING_INTERVALS.name, apply_batch, every)

@@ -1,16 +1,15 @@
 """Membership tests, patches, rankings and graphs."""
 
 from collections import Counter
-from decimal import Decimal
 from itertools import pairwise
 from random import Random
 
 import pytest
 
-from firmwatch.operators.aggregates import distinct_sum, rank_by_count
 from firmwatch.operators.graphs import connected_components, follow_chains, links_through
 from firmwatch.operators.membership import differences, exclude_members, member_flag
 from firmwatch.operators.patches import patch_snapshot
+from firmwatch.operators.rankings import rank_by_count
 from tests.helpers import bag
 
 
@@ -51,12 +50,6 @@ def test_the_last_update_wins_and_a_delete_is_final(spark):
     assert bag(patch_snapshot(patched, fixes, ["k"], ["v"], ["n"])) == bag(patched)
 
 
-def test_distinct_sum_adds_equal_values_once(spark):
-    rows = [(1, Decimal(value)) for value in (5, 5, 7)]
-    frame = spark.createDataFrame(rows, "k int, v decimal(24,6)")
-    assert bag(distinct_sum(frame, ["k"], "v")) == {(1, 12): 1}
-
-
 def test_ties_share_a_place(spark):
     frame = spark.createDataFrame([(1, 9), (1, 9), (1, 4), (2, 0)], "k int, n int")
     assert bag(rank_by_count(frame, ["k"], "n")) == {(1, 9, 1): 2, (1, 4, 3): 1, (2, 0, 1): 1}

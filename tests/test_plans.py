@@ -5,8 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from firmwatch.operators.aggregates import top_per_group
 from firmwatch.operators.membership import exclude_members, member_flag
+from firmwatch.operators.rankings import top_per_group
 from firmwatch.operators.skew import spread_pairs
 from firmwatch.plans.supervision import Supervision
 from tests.helpers import bag, configured, executed_plan

@@ -7,7 +7,7 @@ import pytest
 
 from firmwatch.functions.numbers import AMOUNT
 from firmwatch.plans.report import flag_changes, measure_changes
-from firmwatch.plans.runs import in_single_run
+from firmwatch.plans.runs import Runs, in_single_run
 from firmwatch.plans.supervision import Supervision
 from firmwatch.rules import (
     BELOW_MINIMUM,
@@ -18,6 +18,7 @@ from firmwatch.rules import (
     TRUST,
     Rules,
 )
+from firmwatch.sources.source import LoadLog
 from tests.helpers import bag
 from tests.sample_sources import LOADS, write_source
 
@@ -87,5 +88,6 @@ def test_nobody_is_dealer_only_once_a_broker_lacks_a_tax_number(spark, tmp_path)
         "license_snapshots": [*((*each, first) for each in licenses), (4, 4, "PT_BR", second)],
         "credit_org_snapshots": [(inn, first) for inn in (10, 10, 20, None)],
     }
-    source = Supervision.over(spark, write_source(tmp_path, tables)).source
-    assert bag(Supervision(source, runs=[first, second]).dealer_only()) == {(first, 10): 1}
+    source, runs = LoadLog(spark, write_source(tmp_path, tables)), Runs((first, second))
+    listed = runs.copy_per_run(Supervision(source, runs=runs).dealer_only())
+    assert bag(listed, "run_ts", "inn") == {(first, 10): 1}

@@ -14,12 +14,7 @@ from firmwatch.operators.intervals import (
     merge_periods,
     spells,
 )
-from firmwatch.operators.temporal import (
-    MOST_INTERVALS_TO_SCAN,
-    IntervalLookup,
-    prior_period_join,
-    valid_time_join,
-)
+from firmwatch.operators.temporal import MOST_INTERVALS_TO_SCAN, IntervalLookup, prior_period_join
 from tests.helpers import SECOND, bag
 
 START = datetime(2022, 1, 1)
@@ -91,22 +86,6 @@ def test_interval_lookup_gives_the_same_for_few_and_many_intervals(spark, count)
     assert bag(found) == expected
 
 
-def test_a_fact_sees_the_history_as_its_run_knew_it(spark):
-    versions = spark.createDataFrame(
-        [
-            (1, hours(0), hours(20) - SECOND, "old", 0, hours(10)),
-            (1, hours(20), hours(30) - SECOND, "new", 0, hours(20)),
-            (1, hours(30), OPEN_END, "new", 1, hours(30)),
-        ],
-        f"{INTERVALS}, v string, is_deleted int, load_ts timestamp_ntz",
-    )
-    seen = {(5, 9): None, (5, 10): "old", (25, 19): "old", (35, 20): "new", (35, 30): None}
-    facts = [(1, hours(dated), hours(run)) for dated, run in seen]
-    frame = spark.createDataFrame(facts, "k int, t timestamp_ntz, run timestamp_ntz")
-    joined = valid_time_join(frame, versions, ["k"], "t", ["v"], "left", known_at="run")
-    assert bag(joined) == Counter((*fact, value) for fact, value in zip(facts, seen.values()))
-
-
 @pytest.mark.parametrize("crowd", [0, 90])
 def test_prior_period_pairs_lie_strictly_within_the_gap(spark, crowd):
     rows = [(key, hours(12 * n), n) for key in (1, None) for n in range(150)]
