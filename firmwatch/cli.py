@@ -19,8 +19,8 @@ from firmwatch.session import build_session
 from firmwatch.sources.fixes import CorrectedSource, read_fixes
 from firmwatch.sources.sheets import read_sheet_rows, sheet_delivery
 from firmwatch.sources.source import LoadLog, Source
-from firmwatch.sources.text_files import text_delivery
-from firmwatch.storage.warehouse import Warehouse
+from firmwatch.sources.text_files import DIALECT, text_delivery
+from firmwatch.storage.warehouse import Edition, Warehouse
 from firmwatch.streaming.deliveries import announce_delivery, run_unattended
 
 
@@ -31,7 +31,8 @@ def _warehouse(given: Namespace) -> Warehouse:
 def _delivery(given: Namespace) -> Source:
     spark = build_session()
     if given.text_files:
-        source = text_delivery(spark, given.text_files, given.run_ts, given.delimiter)
+        line_end = "\r\n" if given.crlf else "\n"
+        source = text_delivery(spark, given.text_files, given.run_ts, given.delimiter, line_end)
     elif given.sheet_rows:
         draft = _warehouse(given).draft()
         validated = check_sheets(draft, read_sheet_rows(spark, given.sheet_rows))
@@ -42,21 +43,30 @@ def _delivery(given: Namespace) -> Source:
     return CorrectedSource(source, read_fixes(spark, given.fixes)) if given.fixes else source
 
 
+def _apply_delivery(job: Callable[..., Edition], given: Namespace) -> None:
+    warehouse = _warehouse(given)
+    if given.run_ts not in monthly.finished_runs(warehouse.published()):
+        job(_delivery(given), warehouse, given.run_ts, given.rules, resume=not given.start_over)
+
+
 def _hand_over(result: DataFrame, given: Namespace) -> None:
+    if given.order_by:
+        result = result.orderBy(*given.order_by.split(","))
     if given.output:
-        result.write.format(given.format).option("header", True).save(given.output)
+        options = DIALECT if given.format == "csv" else {}
+        result.write.format(given.format).options(**options).save(given.output)
     else:
         result.show(truncate=False)
 
 
 def bootstrap(given: Namespace) -> None:
     """Set up a warehouse from the first delivery."""
-    monthly.bootstrap(_delivery(given), _warehouse(given), given.run_ts, given.rules)
+    _apply_delivery(monthly.bootstrap, given)
 
 
 def run(given: Namespace) -> None:
     """Apply one monthly delivery, or resume it if it was stopped."""
-    monthly.run_month(_delivery(given), _warehouse(given), given.run_ts, given.rules)
+    _apply_delivery(monthly.run_month, given)
 
 
 def catch_up(given: Namespace) -> None:
@@ -122,6 +132,7 @@ _OPTIONS = {
     "--every": {"help": "keep running and look for deliveries this often, as in '5 minutes'"},
     "--keep": {"type": int, "default": 12, "help": "editions that must stay readable"},
     "--output": {"help": "new folder to write to, instead of showing the first rows"},
+    "--order-by": {"help": "columns to sort by, separated by commas"},
     "--format": {"default": "parquet", "choices": ["parquet", "csv", "json", "orc"]},
 }
 
@@ -132,7 +143,9 @@ def _add_delivery_options(parser: ArgumentParser) -> None:
     formats.add_argument("--text-files", help="folder with the ten files as delimited text")
     formats.add_argument("--sheet-rows", help="Parquet table of raw spreadsheet rows")
     parser.add_argument("--delimiter", default=",", help="delimiter of the text files")
+    parser.add_argument("--crlf", action="store_true", help="their lines end as on Windows")
     parser.add_argument("--fixes", help="Parquet table of manual corrections")
+    parser.add_argument("--start-over", action="store_true", help="do not resume a stopped run")
 
 
 def _parser() -> ArgumentParser:
@@ -153,9 +166,9 @@ def _parser() -> ArgumentParser:
     add(watch, "--source", "--warehouse", "--rules", "--every")
     add(roll_back, "--warehouse", "--run-ts")
     add(status, "--warehouse")
-    add(table, "--warehouse", "--output", "--format").add_argument("name")
+    add(table, "--warehouse", "--output", "--format", "--order-by").add_argument("name")
     add(unused, "--warehouse", "--keep")
-    one_query = add(query, "--source", "--output", "--format")
+    one_query = add(query, "--source", "--output", "--format", "--order-by")
     one_query.add_argument("name", choices=sorted(QUERIES), metavar="name")
     add(queries)
     return parser

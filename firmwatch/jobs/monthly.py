@@ -88,13 +88,15 @@ def standing_triggers(edition: Edition) -> DataFrame:
 class _Pass:
     """One or more consecutive runs, computed together and published under the last."""
 
-    def __init__(self, source: Source, warehouse: Warehouse, runs: Runs, rules: Rules) -> None:
+    def __init__(
+        self, source: Source, warehouse: Warehouse, runs: Runs, rules: Rules, resume: bool = True
+    ) -> None:
         self.source = source
         self.runs = runs
         self.last_run = runs.times[-1]
         self.rules = rules
         self.job = f"run-{load_part_name(runs.times[0])}-{load_part_name(self.last_run)}"
-        self.draft = warehouse.draft(self.job)
+        self.draft = warehouse.draft(self.job if resume else None)
 
     def run(self, stop_after: Step | None = None) -> None:
         actions = {
@@ -159,11 +161,14 @@ def run_month(
     warehouse: Warehouse,
     run_ts: datetime,
     rules: Rules = STANDARD_RULES,
+    *,
     stop_after: Step | None = None,
+    resume: bool = True,
 ) -> Edition:
     """Apply what the source has loaded up to ``run_ts`` as one run; return what readers now see.
 
-    ``stop_after`` ends the run early without publishing, to be resumed by a later call.
+    ``stop_after`` ends the run early without publishing, to be resumed by a later call. If the
+    delivery has been corrected in between, turn ``resume`` off to have it staged anew.
     """
     if run_ts.microsecond or run_ts.tzinfo:
         raise ValueError(f"a run time has whole seconds and no time zone, unlike {run_ts}")
@@ -171,17 +176,22 @@ def run_month(
     if run_ts not in finished:
         if finished and run_ts < finished[-1]:
             raise ValueError(f"the warehouse is at {finished[-1]}; roll it back to run {run_ts}")
-        _Pass(source, warehouse, Runs((run_ts,)), rules).run(stop_after)
+        _Pass(source, warehouse, Runs((run_ts,)), rules, resume).run(stop_after)
     return warehouse.published()
 
 
 def bootstrap(
-    source: Source, warehouse: Warehouse, run_ts: datetime, rules: Rules = STANDARD_RULES
+    source: Source,
+    warehouse: Warehouse,
+    run_ts: datetime,
+    rules: Rules = STANDARD_RULES,
+    *,
+    resume: bool = True,
 ) -> Edition:
     """Set up a warehouse from the first delivery. It must not hold any other run."""
     if finished_runs(warehouse.published()) not in ([], [run_ts]):
         raise ValueError(f"{warehouse.root} is already set up")
-    return run_month(source, warehouse, run_ts, rules)
+    return run_month(source, warehouse, run_ts, rules, resume=resume)
 
 
 def catch_up(

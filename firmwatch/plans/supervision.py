@@ -28,7 +28,7 @@ from firmwatch.plans.report import (
     measure_changes,
     report_rows,
 )
-from firmwatch.plans.runs import AFTER_ALL_LOADS, RUN, Runs, exclude_in_runs, united
+from firmwatch.plans.runs import AFTER_ALL_LOADS, RUN, RUNS, Runs, exclude_in_runs, united
 from firmwatch.rules import (
     FUNDS,
     MONTH_GAP_DAYS,
@@ -102,11 +102,11 @@ class Supervision:
 
     def forms_in_force(self) -> DataFrame:
         """The forms that no newer form has replaced."""
-        return united(self._snapshot(FORMS).where("version = 0").drop("version"))
+        return united(self._snapshot(FORMS).where("version = 0").select("form_id", RUNS))
 
     def credit_orgs(self) -> DataFrame:
         """The tax numbers of the credit organisations."""
-        return united(self._snapshot(CREDIT_ORGS).where("inn IS NOT NULL"))
+        return united(self._snapshot(CREDIT_ORGS).where("inn IS NOT NULL").select("inn", RUNS))
 
     def total_lines(self) -> DataFrame:
         """The line versions that hold the own-funds total."""

@@ -12,7 +12,7 @@ from firmwatch.sources.source import Delivery
 
 # UTF-8 with a header. A quote inside a value is doubled, a backslash is an ordinary character,
 # and nothing is trimmed.
-_DIALECT = {
+DIALECT = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -29,7 +29,7 @@ def load_snapshot(
 
     An unreadable row fails the load: leaving it out would look as if its key had been deleted.
     """
-    options = {**_DIALECT, "sep": delimiter, "lineSep": line_end}
+    options = {**DIALECT, "sep": delimiter, "lineSep": line_end}
     reader = spark.read.schema(table.schema).options(**options, multiLine=True, mode="FAILFAST")
     return reader.csv(location)
 
@@ -50,7 +50,7 @@ def write_text_file(rows: DataFrame, folder: str, table: Table) -> None:
 
     Every value is quoted, since a lone null would otherwise be a blank line, which readers skip.
     """
-    writer = rows.select(*table.columns).write.options(**_DIALECT, quoteAll=True, lineSep="\n")
+    writer = rows.select(*table.columns).write.options(**DIALECT, quoteAll=True, lineSep="\n")
     writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
         f"{folder}/{table.name}.csv"
     )

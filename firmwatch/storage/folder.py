@@ -18,8 +18,7 @@ class Folder:
 
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, sorted."""
-        escaped = "".join(f"\\{c}" if c in "\\*?[]{}" else c for c in self.location)
-        matches = self._files.globStatus(self._path_of(f"{escaped}/{pattern}")) or []
+        matches = self._files.globStatus(self._path(pattern)) or []
         depth = len(pattern.split("/"))
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 

@@ -108,12 +108,20 @@ class Draft(Edition):
 
     def add_by(self, table: str, by: str, rows: DataFrame, replaced: Collection[str] = ()) -> None:
         """Empty the ``replaced`` parts, then add each row to the part its column ``by`` names."""
+        self._list(table, rows, by, self._write_by(table, by, rows), replaced)
+
+    def put_by(self, table: str, by: str, rows: DataFrame) -> list[str]:
+        """Replace just the parts that the column ``by`` names in some row, and return them."""
+        written = self._write_by(table, by, rows)
+        self._list(table, rows, by, written, written)
+        return list(written)
+
+    def _write_by(self, table: str, by: str, rows: DataFrame) -> dict[str, str]:
         write_id, base = _new_write_id(), f"{self.warehouse.root}/{table}"
         tagged = rows.withColumn(_WRITE, F.lit(write_id))
         tagged.write.mode("append").partitionBy(by, _WRITE).parquet(base)
         folders = Folder(self.spark, base).find(f"{by}=*/{_WRITE}={write_id}")
-        written = {folder.split("/")[0].removeprefix(f"{by}="): folder for folder in folders}
-        self._list(table, rows, by, written, replaced)
+        return {folder.split("/")[0].removeprefix(f"{by}="): folder for folder in folders}
 
     def _write(self, table: str, rows: DataFrame) -> str:
         folder = f"{_WRITE}={_new_write_id()}"

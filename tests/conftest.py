@@ -19,7 +19,7 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m -XX:TieredStopAtLevel=1",
         }
     )
     session.sparkContext.setLogLevel("ERROR")

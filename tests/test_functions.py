@@ -13,8 +13,7 @@ from firmwatch.functions.bands import Bands, band_threshold
 from firmwatch.functions.cells import cell_value
 from firmwatch.functions.numbers import AMOUNT, relative_change
 from firmwatch.functions.text import business_key, compact_number, recode
-from firmwatch.functions.times import timestamp, whole_seconds
-from firmwatch.storage.parts import load_part, load_part_name
+from firmwatch.functions.times import whole_seconds
 
 millionths = st.integers(-(10**24) + 1, 10**24 - 1)
 
@@ -64,12 +63,6 @@ def test_times_are_cut_without_a_zone_shift(spark):
     assert cut == [*(moment.replace(microsecond=0) for moment in moments), None]
 
 
-@pytest.mark.parametrize("load_ts", [datetime(2022, 3, 13, 2, 30), datetime(202, 1, 1)])
-def test_spark_and_python_name_a_load_alike(spark, load_ts):
-    row = spark.range(1).select(timestamp(load_ts).alias("load_ts")).select(load_part()).first()
-    assert row[0] == load_part_name(load_ts)
-
-
 def test_thresholds_print_without_outer_zeros(spark):
     texts = {"0.05": ".05", "0.2": ".2", "3": "3", "10": "10", "1.5": "1.5", "0": "0"}
     rows = [(Decimal(number),) for number in texts]

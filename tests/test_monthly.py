@@ -10,10 +10,11 @@ from firmwatch import rules
 from firmwatch.cli import main
 from firmwatch.jobs import monthly
 from firmwatch.jobs.histories import history_status
-from firmwatch.jobs.staging import staging_of, staging_profile
+from firmwatch.jobs.staging import REJECTED_SHEET_ROWS, staging_of, staging_profile
 from firmwatch.plans.registers import ALL_HISTORIES
 from firmwatch.sources.schemas import CURATORS, REPORT, SOURCE_TABLES
 from firmwatch.sources.source import LoadLog
+from firmwatch.sources.text_files import text_delivery
 from firmwatch.sql_specs import sql_spec
 from tests.helpers import bag
 from tests.parity import assert_matches_sql
@@ -126,3 +127,27 @@ def test_announced_stopped_and_resumed_runs_add_up_to_the_whole_history(
     assert_matches_sql(history, sql_spec("trigger_history"), messy_dir)
     assert_matches_sql(monthly.standing_triggers(edition), sql_spec("standing_triggers"), messy_dir)
     assert set(bag(edition.read(REPORT.name), "update_date")) == {(LOADS[-1],)}
+
+
+def test_a_run_from_spreadsheet_rows_quarantines_the_unreadable(spark, warehouse, tmp_path):
+    # The last form is corrupted on purpose.
+    files = {**FIRST_FILES, "form_snapshots": ["1,0", "2.0,0", "2,0", "#REF!,0"]}
+    lines = ((sheet, line) for sheet, own in files.items() for line in own)
+    rows = [(number, sheet, 2, line.split(",")) for number, (sheet, line) in enumerate(lines)]
+    sheet_rows = tmp_path / "sheet_rows.parquet"
+    write_table(sheet_rows, "sheet_rows", rows)
+
+    command("bootstrap", warehouse=warehouse.root, sheet_rows=sheet_rows, run_ts=FEBRUARY)
+    edition = warehouse.published()
+    assert bag(monthly.standing_triggers(edition), "trg_num") == {("ТР_10_2022_1_РСС",): 1}
+    assert bag(edition.read(REJECTED_SHEET_ROWS), "verdict", "bad_position") == {("bad_cell", 1): 1}
+
+
+def test_starting_over_stages_a_corrected_delivery(spark, warehouse, tmp_path):
+    def attempt(folder, files, **options):
+        delivery = text_delivery(spark, str(write_files(tmp_path / folder, files)), FEBRUARY)
+        return monthly.run_month(delivery, warehouse, FEBRUARY, **options)
+
+    attempt("wrong", FIRST_FILES, stop_after=monthly.Step.STAGING)
+    edition = attempt("corrected", SECOND_FILES, resume=False)
+    assert set(bag(edition.read(REPORT.name), "trg_nowvalue")) == {(2,), (990,)}
