@@ -31,9 +31,9 @@ _WHOLE = ""
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows, which the optimizer knows to be empty."""
+    """A table without rows, which the optimizer knows to be empty and so drops from joins."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*columns).limit(0)
+    return spark.range(1).select(*columns).where("false")
 
 
 class Edition:

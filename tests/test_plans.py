@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from firmwatch.operators.membership import exclude_members, member_flag
+from firmwatch.operators.membership import exclude_members, member_flag, null_safe_join
 from firmwatch.operators.rankings import top_per_group
 from firmwatch.operators.skew import spread_pairs
 from firmwatch.plans.supervision import Supervision
+from firmwatch.storage.warehouse import empty_table
 from tests.helpers import bag, configured, executed_plan
 
 # No table is small enough to broadcast, and a few kilobytes make a partition skewed.
@@ -54,6 +55,12 @@ def test_exclusion_does_not_broadcast_its_list(spark, hot_rows):
     assert "Broadcast" not in executed_plan(exclude_members(hot_rows, "k", members))
 
 
+def test_a_table_that_was_never_written_costs_no_join(spark, hot_rows):
+    nothing = empty_table(spark, hot_rows.schema)
+    assert "Join" not in executed_plan(null_safe_join(nothing, hot_rows, ["k"], "left_semi"))
+    assert "Join" not in executed_plan(null_safe_join(hot_rows, nothing, ["k"], "left_anti"))
+
+
 def test_a_hot_key_is_split_when_joined_to_a_grouped_table(hot_rows):
     assert "skew=true" in executed_plan(member_flag(hot_rows, hot_rows, ["k"], "listed"))
 
