@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame
 from firmwatch.catalog import QUERIES
 from firmwatch.jobs import monthly
 from firmwatch.jobs.histories import history_status
-from firmwatch.jobs.staging import check_sheets
 from firmwatch.plans.registers import ALL_HISTORIES
 from firmwatch.rules import STANDARD_RULES, Rules
 from firmwatch.session import build_session
 from firmwatch.sources.fixes import CorrectedSource, read_fixes
-from firmwatch.sources.sheets import read_sheet_rows, sheet_delivery
+from firmwatch.sources.sheets import SheetDelivery, read_sheet_rows
 from firmwatch.sources.source import LoadLog, Source
 from firmwatch.sources.text_files import DIALECT, text_delivery
 from firmwatch.storage.warehouse import Edition, Warehouse
@@ -34,19 +33,14 @@ def _delivery(given: Namespace) -> Source:
         line_end = "\r\n" if given.crlf else "\n"
         source = text_delivery(spark, given.text_files, given.run_ts, given.delimiter, line_end)
     elif given.sheet_rows:
-        draft = _warehouse(given).draft()
-        validated = check_sheets(draft, read_sheet_rows(spark, given.sheet_rows))
-        draft.publish()
-        source = sheet_delivery(validated, given.run_ts)
+        source = SheetDelivery(read_sheet_rows(spark, given.sheet_rows), given.run_ts)
     else:
         source = LoadLog(spark, given.source)
     return CorrectedSource(source, read_fixes(spark, given.fixes)) if given.fixes else source
 
 
 def _apply_delivery(job: Callable[..., Edition], given: Namespace) -> None:
-    warehouse = _warehouse(given)
-    if given.run_ts not in monthly.finished_runs(warehouse.published()):
-        job(_delivery(given), warehouse, given.run_ts, given.rules, resume=not given.start_over)
+    job(_delivery(given), _warehouse(given), given.run_ts, given.rules, resume=not given.start_over)
 
 
 def _hand_over(result: DataFrame, given: Namespace) -> None:

@@ -40,7 +40,7 @@ from firmwatch.sources.schemas import (
     REPORT,
     SOURCE_TABLES,
 )
-from firmwatch.sources.sheets import read_sheet_rows
+from firmwatch.sources.sheets import SheetDelivery, findings_of, read_sheet_rows, validate
 from firmwatch.sources.source import LoadLog, Source, loaded_at, loaded_between, table_location
 from firmwatch.storage.scratch import materialize
 from firmwatch.storage.warehouse import Edition, Warehouse
@@ -241,7 +241,8 @@ def sheet_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check every row of a raw spreadsheet delivery and say why it cannot be loaded, if so."""
     draft = Warehouse.scratch(spark).draft()
     sheet_rows = read_sheet_rows(spark, table_location(source_dir, "sheet_rows"))
-    validated = staging.check_sheets(draft, sheet_rows)
+    validated = materialize(validate(sheet_rows), "sheet_rows")
+    draft.replace_all(findings_of(validated))
     draft.publish()
     return validated.select("row_id", "sheet", "verdict", "bad_position")
 
@@ -251,7 +252,7 @@ def staging_load(
 ) -> DataFrame:
     """Load a raw spreadsheet delivery into staging and return the ten tables as one."""
     sheet_rows = read_sheet_rows(spark, table_location(source_dir, "sheet_rows"))
-    edition = staging.load_sheets(Warehouse.scratch(spark), sheet_rows, load_ts)
+    edition = staging.load_delivery(Warehouse.scratch(spark), SheetDelivery(sheet_rows, load_ts))
     staged = staging.StagedSource(edition)
     tables = (staged.raw(table).withColumn("sheet", F.lit(table.name)) for table in SOURCE_TABLES)
     together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

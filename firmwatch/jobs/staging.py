@@ -8,15 +8,10 @@ from pyspark.sql import functions as F
 
 from firmwatch.concurrency import computed_once, in_parallel
 from firmwatch.sources.schemas import REGISTERS, SOURCE_TABLES, TEXT, Field, Table
-from firmwatch.sources.sheets import sheet_delivery, validate
 from firmwatch.sources.source import Delivery, Source, loaded_at, loaded_between
 from firmwatch.storage.parts import load_part_name
-from firmwatch.storage.scratch import materialize
 from firmwatch.storage.warehouse import Draft, Edition, Warehouse
 
-REJECTED_SHEET_ROWS = "quarantine/sheet_rows"
-SHEET_VERDICTS = "sheet_verdicts"
-
 _EARLIER = "earlier"
 
 
@@ -50,7 +45,7 @@ def stage(draft: Draft, source: Source, after: datetime | None, until: datetime)
     merge; ``drop_earlier_snapshots`` then leaves only the last.
     """
     tasks = (partial(_stage_table, draft, source, table, after, until) for table in SOURCE_TABLES)
-    in_parallel(draft.spark, *tasks)
+    in_parallel(draft.spark, *tasks, partial(draft.replace_all, source.findings()))
 
 
 def _stage_table(
@@ -88,28 +83,11 @@ def drop_earlier_snapshots(draft: Draft) -> None:
         draft.keep_parts(name, [load_part_name(load) for load in draft.noted_times(name)])
 
 
-def load_delivery(draft: Draft, delivery: Delivery) -> None:
-    """Replace all ten staging tables with a delivery, and do nothing else with it."""
+def load_delivery(warehouse: Warehouse, delivery: Delivery) -> Edition:
+    """Replace all ten staging tables with a delivery and publish them, without making a run."""
+    draft = warehouse.draft()
     stage(draft, delivery, None, delivery.load_ts)
     drop_earlier_snapshots(draft)
-
-
-def check_sheets(draft: Draft, sheet_rows: DataFrame) -> DataFrame:
-    """Validate raw spreadsheet rows, quarantine the rejected and count all by sheet and verdict."""
-    validated = materialize(validate(sheet_rows), "sheet_rows")
-    counts = validated.groupBy("sheet", "verdict").agg(F.expr("count(*) AS row_count"))
-    in_parallel(
-        draft.spark,
-        partial(draft.replace, REJECTED_SHEET_ROWS, validated.where("verdict != 'ok'")),
-        partial(draft.replace, SHEET_VERDICTS, counts),
-    )
-    return validated
-
-
-def load_sheets(warehouse: Warehouse, sheet_rows: DataFrame, load_ts: datetime) -> Edition:
-    """Stage the accepted rows of a raw spreadsheet delivery and quarantine the others."""
-    draft = warehouse.draft()
-    load_delivery(draft, sheet_delivery(check_sheets(draft, sheet_rows), load_ts))
     return draft.publish()
 
 

@@ -46,6 +46,9 @@ class CorrectedSource(Source):
     def restates(self, table: Table) -> bool:
         return table == CLIENT_COUNTS or self.source.restates(table)
 
+    def findings(self) -> dict[str, DataFrame]:
+        return self.source.findings()
+
     def fixes_of(self, table: Table) -> DataFrame:
         """The fixes meant for a table."""
         return self.fixes.where(F.col("target") == table.name)

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from firmwatch.functions.cells import cell_text, cell_value, is_unreadable
 from firmwatch.sources.schemas import SHEET_ROWS_SCHEMA, SOURCE_TABLES, TEXT, Table
 from firmwatch.sources.source import Delivery
+from firmwatch.storage.scratch import materialize
+
+REJECTED_ROWS = "quarantine/sheet_rows"
+VERDICT_COUNTS = "sheet_verdicts"
 
 
 def read_sheet_rows(spark: SparkSession, location: str) -> DataFrame:
@@ -64,16 +68,30 @@ def validate(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
-def sheet_delivery(validated: DataFrame, load_ts: datetime) -> Delivery:
+def findings_of(validated: DataFrame) -> dict[str, DataFrame]:
+    """The rejected rows with their raw cells, and the number of rows per sheet and verdict."""
+    return {
+        REJECTED_ROWS: validated.where("verdict != 'ok'"),
+        VERDICT_COUNTS: validated.groupBy("sheet", "verdict").agg(F.expr("count(*) AS row_count")),
+    }
+
+
+def _typed(validated: DataFrame, table: Table) -> DataFrame:
+    values = (
+        cell_value(_cell(index), field.data_type).alias(field.name)
+        for index, field in enumerate(table.fields)
+    )
+    accepted = validated.where("verdict = 'ok'").where(F.col("sheet") == table.name)
+    return accepted.select(*values, "row_id")
+
+
+class SheetDelivery(Delivery):
     """The accepted rows as ten typed files. Each row keeps its ``row_id`` to be traced back."""
 
-    def typed(table: Table) -> DataFrame:
-        values = (
-            cell_value(_cell(index), field.data_type).alias(field.name)
-            for index, field in enumerate(table.fields)
-        )
-        accepted = validated.where("verdict = 'ok'").where(F.col("sheet") == table.name)
-        return accepted.select(*values, "row_id")
+    def __init__(self, sheet_rows: DataFrame, load_ts: datetime) -> None:
+        self.validated = materialize(validate(sheet_rows), "sheet_rows")
+        files = {table: _typed(self.validated, table) for table in SOURCE_TABLES}
+        super().__init__(sheet_rows.sparkSession, files, load_ts)
 
-    files = {table: typed(table) for table in SOURCE_TABLES}
-    return Delivery(validated.sparkSession, files, load_ts)
+    def findings(self) -> dict[str, DataFrame]:
+        return findings_of(self.validated)

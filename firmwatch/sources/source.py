@@ -76,6 +76,10 @@ class Source(ABC):
         """Whether the rows of a growing table may differ from those that were staged earlier."""
         return False
 
+    def findings(self) -> dict[str, DataFrame]:
+        """Named tables about the reading of the delivery, to be stored along with it."""
+        return {}
+
 
 class LoadLog(Source):
     """A folder with one Parquet table per file, holding all loads so far.

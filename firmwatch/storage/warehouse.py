@@ -13,9 +13,10 @@ only folders that no edition lists, and withdrawing a run is publishing an earli
 
 import json
 import threading
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from copy import deepcopy
 from datetime import datetime
+from functools import partial
 from typing import Any
 from uuid import uuid4
 
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from firmwatch.concurrency import in_parallel
 from firmwatch.storage.folder import Folder
 from firmwatch.storage.scratch import scratch_location
 
@@ -98,6 +100,10 @@ class Draft(Edition):
         """Make ``rows`` the whole table."""
         self._list(table, rows, None, {_WHOLE: self._write(table, rows)}, self.parts(table))
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """``replace`` several tables side by side."""
+        in_parallel(self.spark, *(partial(self.replace, *each) for each in tables.items()))
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add ``rows`` to the table without touching what it holds."""
         self._list(table, rows, None, {_WHOLE: self._write(table, rows)}, ())

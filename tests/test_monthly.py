@@ -10,9 +10,10 @@ from firmwatch import rules
 from firmwatch.cli import main
 from firmwatch.jobs import monthly
 from firmwatch.jobs.histories import history_status
-from firmwatch.jobs.staging import REJECTED_SHEET_ROWS, staging_of, staging_profile
+from firmwatch.jobs.staging import staging_of, staging_profile
 from firmwatch.plans.registers import ALL_HISTORIES
 from firmwatch.sources.schemas import CURATORS, REPORT, SOURCE_TABLES
+from firmwatch.sources.sheets import REJECTED_ROWS
 from firmwatch.sources.source import LoadLog
 from firmwatch.sources.text_files import text_delivery
 from firmwatch.sql_specs import sql_spec
@@ -140,7 +141,7 @@ def test_a_run_from_spreadsheet_rows_quarantines_the_unreadable(spark, warehouse
     command("bootstrap", warehouse=warehouse.root, sheet_rows=sheet_rows, run_ts=FEBRUARY)
     edition = warehouse.published()
     assert bag(monthly.standing_triggers(edition), "trg_num") == {("ТР_10_2022_1_РСС",): 1}
-    assert bag(edition.read(REJECTED_SHEET_ROWS), "verdict", "bad_position") == {("bad_cell", 1): 1}
+    assert bag(edition.read(REJECTED_ROWS), "verdict", "bad_position") == {("bad_cell", 1): 1}
 
 
 def test_starting_over_stages_a_corrected_delivery(spark, warehouse, tmp_path):
