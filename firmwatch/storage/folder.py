@@ -1,5 +1,7 @@
 """Small files and listings on whichever file system Spark reads its tables from."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -31,11 +33,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Like ``create_file``, for UTF-8 text."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Make a new file appear with its whole content at once; never replace one."""
         unfinished = self._path(f"_unfinished/{uuid4().hex}")
         stream = self._files.create(unfinished, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         target = self._path(name)
@@ -54,3 +60,13 @@ class Folder:
         location = self.create_folder(name)
         self._files.deleteOnExit(self._path(name))
         return location
+
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[str]:
+        """Make a new subfolder for the length of a block, and yield its location."""
+        name = f"{prefix}-{uuid4().hex}"
+        location = self.create_folder(name)
+        try:
+            yield location
+        finally:
+            self._files.delete(self._path(name), True)

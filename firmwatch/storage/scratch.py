@@ -1,6 +1,9 @@
 """Intermediate tables, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -8,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmwatch.storage.folder import Folder
 
+# The folders of the open ``scratch_scope`` blocks, innermost last.
+_SCOPES: ContextVar[tuple[str, ...]] = ContextVar("scratch_scopes", default=())
+
 
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -24,19 +30,38 @@ def _application_folder(application_id: str, shared: str) -> str:
     return Folder(spark, shared).create_temporary_folder(f"firmwatch-{application_id}")
 
 
-def scratch_location(spark: SparkSession, label: str) -> str:
-    """An unused location under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    folder = _application_folder(spark.sparkContext.applicationId, _shared_folder(spark))
-    return f"{folder}/{label}-{uuid4().hex}"
+def application_folder(spark: SparkSession) -> str:
+    """A folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    return _application_folder(spark.sparkContext.applicationId, _shared_folder(spark))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give the scratch tables made in this block a new folder, and remove it at the end."""
+    with Folder(spark, application_folder(spark)).temporary_folder("scope") as folder:
+        entered = _SCOPES.set((*_SCOPES.get(), folder))
+        try:
+            yield
+        finally:
+            _SCOPES.reset(entered)
+
+
+def scratch_location(spark: SparkSession, label: str, *, outlive_scope: bool = False) -> str:
+    """An unused location that lasts as long as the current scope, or the one around it.
+
+    The outermost scope is the application.
+    """
+    scopes = _SCOPES.get()[:-1] if outlive_scope else _SCOPES.get()
+    return f"{scopes[-1] if scopes else application_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
+def materialize(frame: DataFrame, label: str, *, outlive_scope: bool = False) -> DataFrame:
     """Compute ``frame`` once into a scratch table and return that table.
 
     Besides cutting the lineage, this tells the optimizer the true size of the rows: Spark then
     broadcasts the table only if it is below the session's limit, and shuffles it otherwise.
     """
     spark = frame.sparkSession
-    location = scratch_location(spark, label)
+    location = scratch_location(spark, label, outlive_scope=outlive_scope)
     frame.write.parquet(location)
     return spark.read.schema(frame.schema).parquet(location)
