@@ -92,6 +92,16 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def document_key() -> Column:
+    """What tells documents apart and orders them: by ``doc_id``, null last, then by text.
+
+    Rows that agree in both are the same document.
+    """
+    return F.struct(
+        F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64(whole_text()).alias("text_hash")
+    )
+
+
 def wrapped(frame: DataFrame, **columns: Column) -> DataFrame:
     """All columns of ``frame`` in one struct ``row``, where no working column can clash."""
     named = (column.alias(name) for name, column in columns.items())
