@@ -2,17 +2,28 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmwatch.llm.execution import whole_text
+from firmwatch.llm.licenses import scan_licenses
+from firmwatch.llm.near_duplicates import group_near_duplicates
+from firmwatch.llm.packing import cut_into_pieces, pack_pieces
+from firmwatch.llm.quality import QualityModel, fit_quality_model
+from firmwatch.llm.repeated_passages import remove_repeated_passages
 from firmwatch.llm.sentence_pieces import decode_pieces, encode_pieces
 from firmwatch.llm.sharding import shuffle_into_shards
 from firmwatch.llm.token_counts import count_tokens
+from firmwatch.llm.top_k import quantize, top_k
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 4096
 SHARDS = 8
+SEQUENCE_TOKENS = 2048
+END_OF_DOCUMENT = 0
+NEIGHBOURS = 5
+QUERY_EVERY = 50
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -65,3 +76,53 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, the first document of its group of near duplicates."""
+    return group_near_duplicates(_texts(spark, source_dir))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, its text without the passages of 50 words or more that occurred before."""
+    return remove_repeated_passages(_texts(spark, source_dir))
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def trained_quality_model(spark: SparkSession, source_dir: str) -> QualityModel:
+    """The classifier learned from a source's labels, a third of which it never sees."""
+    labels = read_table(spark, source_dir, "labels").where(~_held_out())
+    return fit_quality_model(read_table(spark, source_dir, "documents"), labels, ["n_chars"])
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, how likely it is to be good, and whether its label was held out."""
+    docs = read_table(spark, source_dir, "documents")
+    scored = trained_quality_model(spark, source_dir).score(docs)
+    predicted = F.expr("int(score >= 0.5) AS predicted")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)
+
+
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """The documents as pieces of token ids that fit a training sequence, each with a checksum."""
+    pieces = cut_into_pieces(docs, tokenizer_file(BYTE_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A manifest of the training sequences: where each piece of each document goes."""
+    return pack_pieces(document_pieces(_texts(spark, source_dir)).drop("ids"), SEQUENCE_TOKENS)
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the greatest integer inner product."""
+    vectors = quantize(read_table(spark, source_dir, "embeddings"))
+    return top_k(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
+
+
+def license_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document, the licenses that it names or quotes."""
+    return scan_licenses(_texts(spark, source_dir))
