@@ -1 +1 @@
-"""Views of the report and the registers for those who follow up on triggers."""
+"""Views of the report and the registers for those who follow up on alerts."""

@@ -29,12 +29,12 @@ def trigger_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def curator_workload(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The curators of each department, ranked by the triggers they must follow up each month."""
+    """The curators of each department, ranked by the alerts they must follow up each month."""
     return summaries.workload(Supervision.over(spark, source_dir).report())
 
 
 def trigger_handovers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many triggers each curator must hand over because their firms have been reassigned."""
+    """How many alerts each curator must hand over because their firms have been reassigned."""
     supervision = Supervision.over(spark, source_dir)
     return summaries.handovers(supervision.report(), supervision.history(CURATOR_HISTORY))
 
@@ -57,8 +57,8 @@ def firm_month_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 def report_as_known(
     spark: SparkSession, source_dir: str, moment: datetime = datetime(2022, 10, 1)
 ) -> DataFrame:
-    """The triggers that supervisors had before them at a moment, and what became of each."""
-    return revisions.triggers_known_at(report_history(LoadLog(spark, source_dir)), moment)
+    """The alerts that supervisors had before them at a moment, and what became of each."""
+    return revisions.alerts_known_at(report_history(LoadLog(spark, source_dir)), moment)
 
 
 def report_restatements(spark: SparkSession, source_dir: str) -> DataFrame:

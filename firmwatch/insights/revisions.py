@@ -35,8 +35,8 @@ PROPOSED_AMENDMENTS = {
 }
 
 
-def triggers_known_at(report_history: DataFrame, moment: datetime) -> DataFrame:
-    """The triggers that stood at ``moment``, with the ``status`` that each has today."""
+def alerts_known_at(report_history: DataFrame, moment: datetime) -> DataFrame:
+    """The alerts that stood at ``moment``, with the ``status`` that each has today."""
     latest_first = Window.partitionBy("trg_num").orderBy(F.desc("effective_from"))
     today = F.first(F.struct("is_deleted", "trig")).over(latest_first)
     status = (

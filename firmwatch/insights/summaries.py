@@ -35,7 +35,7 @@ def _month() -> Column:
 
 
 def rollup(report: DataFrame) -> DataFrame:
-    """Checks, triggers and firms by month, department and indicator, with all subtotals.
+    """Checks, alerts and firms by month, department and indicator, with all subtotals.
 
     A check is a business key, that is a firm, month and indicator. It can fall to two departments
     within a month, so checks are counted distinctly at every level, like firms.
@@ -64,7 +64,7 @@ def rollup(report: DataFrame) -> DataFrame:
 
 
 def workload(report: DataFrame) -> DataFrame:
-    """Per month and curator: firms and triggers, the place in the department and a yearly total."""
+    """Per month and curator: firms and alerts, the place in the department and a yearly total."""
     is_referred = (F.col("trig") == 1) & (F.col("trg_dep") == REFERRAL_OFFICE)
     monthly = (
         report.groupBy(_month(), "department", "curator", "inn", "trg_name")
@@ -85,7 +85,7 @@ def workload(report: DataFrame) -> DataFrame:
 
 
 def handovers(report: DataFrame, curators: DataFrame) -> DataFrame:
-    """The triggers addressed to a curator who no longer has the firm, by old and new curator.
+    """The alerts addressed to a curator who no longer has the firm, by old and new curator.
 
     The report names whoever answered for a firm on the reporting date.
     """
@@ -147,7 +147,7 @@ def largest_moves(flags: DataFrame, count: int = 10) -> DataFrame:
 
 
 def scorecard(flags: DataFrame) -> DataFrame:
-    """Per firm and month, the five outcomes side by side and the triggers of three months."""
+    """Per firm and month, the five outcomes side by side and the alerts of three months."""
     outcomes = (
         F.max(F.when(F.col("trg_name") == indicator.name, F.col("trig"))).alias(column)
         for column, indicator in SCORECARD_COLUMNS.items()

@@ -73,8 +73,8 @@ def finished_runs(edition: Edition) -> list[datetime]:
     return merged_loads(edition, TRIGGER_HISTORY)
 
 
-def standing_triggers(edition: Edition) -> DataFrame:
-    """The triggers of the report history that are still raised, and since which run."""
+def standing_alerts(edition: Edition) -> DataFrame:
+    """The alerts of the report history that are still raised, and since which run."""
     return (
         read_history(edition, TRIGGER_HISTORY, [OPEN])
         .where("is_deleted = 0 AND trig = 1")

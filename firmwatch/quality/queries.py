@@ -85,7 +85,7 @@ def unlicensed_activity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def zero_base_causes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The triggers raised against a base of zero, each with the reason why its base was missing."""
+    """The alerts raised against a base of zero, each with the reason why its base was missing."""
     supervision = Supervision.over(spark, source_dir)
     funds, clients = in_parallel(spark, supervision.own_funds, supervision.clients)
     readings = materialize(funds.unionByName(clients), "readings")

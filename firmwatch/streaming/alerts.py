@@ -85,7 +85,7 @@ def _each_month(moments: Column) -> Column:
 def keep_funds_alerts(
     own_funds: DataFrame, registers: Supervision, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``FUNDS_ALERTS``: the own-funds triggers of the report.
+    """Keep ``FUNDS_ALERTS``: the own-funds alerts of the report.
 
     A month that arrives before its predecessor is compared with 0 at first. The predecessor then
     reopens its own month and every month in which a reading could be compared with it.

@@ -126,7 +126,7 @@ def test_announced_stopped_and_resumed_runs_add_up_to_the_whole_history(
     edition = warehouse.published()
     history = edition.read("trigger_history").drop("load_ts")
     assert_matches_sql(history, sql_spec("trigger_history"), messy_dir)
-    assert_matches_sql(monthly.standing_triggers(edition), sql_spec("standing_triggers"), messy_dir)
+    assert_matches_sql(monthly.standing_alerts(edition), sql_spec("standing_alerts"), messy_dir)
     assert set(bag(edition.read(REPORT.name), "update_date")) == {(LOADS[-1],)}
 
 
@@ -140,7 +140,7 @@ def test_a_run_from_spreadsheet_rows_quarantines_the_unreadable(spark, warehouse
 
     command("bootstrap", warehouse=warehouse.root, sheet_rows=sheet_rows, run_ts=FEBRUARY)
     edition = warehouse.published()
-    assert bag(monthly.standing_triggers(edition), "trg_num") == {("ТР_10_2022_1_РСС",): 1}
+    assert bag(monthly.standing_alerts(edition), "trg_num") == {("ТР_10_2022_1_РСС",): 1}
     assert bag(edition.read(REJECTED_ROWS), "verdict", "bad_position") == {("bad_cell", 1): 1}
 
 
