@@ -1,5 +1,7 @@
 """A firm's life across the registers: its states, its licensed periods and its relatives."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from firmwatch.functions.times import START_OF_TIME, seconds, timestamp
 from firmwatch.operators.graphs import connected_components, follow_chains, links_through
 from firmwatch.operators.history import live, with_previous
 from firmwatch.operators.intervals import BOUNDS, merge_periods, spells
-from firmwatch.operators.skew import splittable
+from firmwatch.operators.skew import splittable, spread_pairs
 from firmwatch.operators.temporal import overlap_join, valid_time_join
 from firmwatch.plans.registers import valid_licenses
 from firmwatch.rules import SUPERVISED_LICENSES
@@ -28,7 +30,8 @@ def timeline(companies: DataFrame, curators: DataFrame, ratings: DataFrame) -> D
     """The longest periods in which a firm's name, curator and category all stayed the same.
 
     Each of the three is first compacted on its own. Every bound is then a real change, so their
-    overlaps need no further merging.
+    overlaps need no further merging. A tax number has at most one curator per load, but any number
+    of firms and of ratings.
     """
     identities = merge_periods(live(companies), ["id", "inn", "name"])
     assigned = curators.selectExpr(
@@ -39,9 +42,10 @@ def timeline(companies: DataFrame, curators: DataFrame, ratings: DataFrame) -> D
     )
     assignments = merge_periods(_from_start_of_time(assigned), ["inn", "curator", "department"])
     rated = materialize(_from_start_of_time(ratings), "ratings")
-    categories = spells(rated, ["inn"], "category")
+    categories = materialize(spells(rated, ["inn"], "category"), "spells")
     states = overlap_join(identities, assignments, ["inn"], ["curator", "department"], "left")
-    states = overlap_join(splittable(states), categories, ["inn"], ["category"], "left")
+    with_category = partial(overlap_join, take=["category"], how="left")
+    states = spread_pairs(materialize(states, "states"), categories, ["inn"], with_category)
     return states.selectExpr(
         "id",
         "effective_from AS valid_from",

@@ -95,7 +95,7 @@ def rows_altered_by_fixes(corrected: CorrectedSource, rules: Rules = STANDARD_RU
     A firm's rows depend on its own counts alone, so only firms with a fix are reported twice.
     """
     supervision = Supervision(corrected.source, rules)
-    names = materialize(supervision.client_serving_names(), "names")
+    names = supervision.client_serving_names()
     fixed_firms = corrected.fixes_of(CLIENT_COUNTS).select("inn").distinct()
 
     def reported(source: Source) -> DataFrame:

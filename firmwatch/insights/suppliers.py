@@ -1,13 +1,11 @@
 """The month-on-month check applied to another fact table: the value that suppliers shipped."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmwatch.functions.bands import Bands, band_threshold
 from firmwatch.functions.numbers import REPORTED_AMOUNT, or_zero, relative_change
-from firmwatch.operators.temporal import prior_period_join
-from firmwatch.rules import MONTH_GAP_DAYS
-from firmwatch.storage.scratch import materialize
+from firmwatch.functions.times import month_number
 
 SHIPMENT_SCHEMA = "l_suppkey bigint, l_extendedprice double, l_shipdate timestamp_ntz"
 
@@ -24,18 +22,16 @@ def shipment_flags(shipments: DataFrame, bands: Bands = SUPPLIER_BANDS) -> DataF
     totals = (
         shipments.where("l_suppkey IS NOT NULL AND l_shipdate IS NOT NULL")
         .where(F.abs("l_extendedprice") < _IMPLAUSIBLE_PRICE)
-        .groupBy("l_suppkey", F.expr("CAST(last_day(l_shipdate) AS TIMESTAMP_NTZ) AS dates"))
+        .groupBy("l_suppkey", F.expr("last_day(l_shipdate) AS month_end"))
         .agg(F.expr("sum(CAST(l_extendedprice AS DECIMAL(15, 2))) AS now_value"))
         .withColumn("now_value", F.col("now_value").cast(REPORTED_AMOUNT))
     )
-    totals = materialize(totals, "shipped")
-    compared = prior_period_join(
-        totals, totals, ["l_suppkey"], "dates", {"now_value": "was_value"}, MONTH_GAP_DAYS
-    )
+    by_month = Window.partitionBy("l_suppkey").orderBy(month_number("month_end"))
+    month_before = by_month.rangeBetween(-1, -1)
+    compared = totals.withColumn("was_value", F.max("now_value").over(month_before))
     was, now = F.col("was_value"), F.col("now_value")
     return (
         compared.withColumn("was_value", or_zero("was_value"))
-        .withColumn("month_end", F.expr("date(dates)"))
         .withColumns({"otn_ch": relative_change(was, now), "maximum": F.greatest(was, now)})
         .withColumn("threshold", band_threshold(bands, "maximum", "otn_ch"))
         .withColumn("trig", F.expr("int(was_value = 0 OR abs(otn_ch) >= threshold)"))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from firmwatch.storage.scratch import materialize
 
-# A join group with more pairs than this is cut into slices, told apart by this column.
-PAIRS_PER_SLICE = 4096
-SLICE = "_slice"
+# A join group is crowded if both sides have more rows than this. Otherwise its pairs are at most
+# that many times its input, whose skew adaptive execution can see.
+MOST_PARTNERS = 64
+_SLICE = "_slice"
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
@@ -25,39 +26,48 @@ def splittable(frame: DataFrame) -> DataFrame:
     return frame.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
+def _large_groups(side: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    return side.groupBy(*keys).agg(F.count("*").alias(name)).where(F.col(name) > MOST_PARTNERS)
+
+
 def spread_pairs(
-    left: DataFrame, right: DataFrame, on: Sequence[str], *, repeats_matter: bool = True
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Prepare an inner or left many-to-many join: return its two sides and the keys to join on.
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    join: Callable[[DataFrame, DataFrame, list[str]], DataFrame],
+) -> DataFrame:
+    """The rows of ``join(left, right, on)``, an inner or left many-to-many join on equal keys.
 
     Adaptive execution goes by the bytes that enter a join, so it misses a small group whose pairs
-    are countless. The pairs are therefore counted first, for which both sides should be stored.
-    If no group is crowded nothing changes. Otherwise a crowded group's left rows are dealt into
-    slices that each meet a copy of its right rows, and of the distinct ones only unless
-    ``repeats_matter``.
+    are countless. Crowded groups are therefore counted first, for which both sides should be
+    stored. Their left rows are dealt into slices that each meet a copy of their right rows. All
+    other groups go through an ordinary join, and rows with a null key through none.
     """
-    spark = left.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sides = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
-    pairs = F.expr("double(count_if(is_left)) * count_if(NOT is_left)")
-    crowded = (
-        sides.dropna()
-        .groupBy(*on)
-        .agg(F.least(F.ceil(pairs / PAIRS_PER_SLICE), F.lit(4 * tasks)).alias("_slices"))
-        .where("_slices > 1")
-    )
-    if crowded.isEmpty():
-        return left, right, list(on)
-    crowded = materialize(crowded, "crowded")
+    on = list(on)
+    has_key = F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in on))
+    many_partners = _large_groups(right.where(has_key), on, "_partners")
+    if many_partners.isEmpty():
+        return join(left, right, on)
+
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = _large_groups(left, on, "_rows").join(many_partners, on)
+    slices = f"least(ceil(_rows / {MOST_PARTNERS**2} * _partners), _rows, {4 * tasks}) AS _slices"
+    crowded = materialize(sizes.selectExpr(*on, slices), "crowded")
+
+    def uncrowded(side: DataFrame) -> DataFrame:
+        return splittable(side.where(has_key).join(crowded, on, "anti").select(*side.columns))
 
     def sliced(side: DataFrame, slice_of: Column) -> DataFrame:
-        counted = side.join(crowded, list(on), "left").fillna(1, ["_slices"])
-        return counted.select(*side.columns, slice_of.alias(SLICE))
+        return side.join(crowded, on).select(*side.columns, slice_of.alias(_SLICE))
 
-    keys = [*on, SLICE]
+    keys = [*on, _SLICE]
     dealt = sliced(left, F.pmod(F.xxhash64(*left.columns), "_slices")).repartition(tasks, *keys)
-    partners = right if repeats_matter else right.distinct()
-    return dealt, sliced(partners, F.expr("explode(sequence(0, _slices - 1))")), keys
+    copies = sliced(right, F.expr("explode(sequence(0, _slices - 1))")).repartition(tasks, *keys)
+    return (
+        join(uncrowded(left), uncrowded(right), on)
+        .unionByName(join(left.where(~has_key), right.where("false"), on))
+        .unionByName(join(dealt, copies, keys).drop(_SLICE))
+    )
 
 
 class Accumulation(NamedTuple):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from firmwatch.functions.times import day_number, days
 from firmwatch.operators.history import live
 from firmwatch.operators.intervals import BOUNDS, by_time
-from firmwatch.operators.skew import GREATEST, SLICE, running, splittable, spread_pairs
+from firmwatch.operators.skew import GREATEST, running, splittable, spread_pairs
 
 # Up to this many intervals per key, testing each of them is cheaper than sorting the facts.
 MOST_INTERVALS_TO_SCAN = 256
@@ -115,7 +115,8 @@ def prior_period_join(
     The gap is strictly between the two ``gap_days``, time of day counting. ``take`` maps columns
     of the earlier row to their names in the result; they are null for a row without partner. Rows
     meet in slots of a few weeks rather than by key alone, so a long series is never compared with
-    itself whole, and crowded slots are sliced by ``spread_pairs``.
+    itself whole, and crowded slots are sliced by ``spread_pairs``. Unless ``repeats_matter``,
+    earlier rows that agree in their key, their time and all that is taken count once.
     """
     shortest, longest = gap_days
     slot_days = 4 * (longest - shortest)
@@ -129,11 +130,14 @@ def prior_period_join(
         F.col(at).alias("_then"),
         F.explode(F.sequence(slot(shortest), slot(longest))).alias("_slot"),
     )
-    now, before, keys = spread_pairs(
-        current.withColumn("_slot", slot(0)), offered, [*on, "_slot"], repeats_matter=repeats_matter
-    )
     later, then = F.col(at), F.col("_then")
     in_gap = (later > then + days(shortest)) & (later < then + days(longest))
-    matches = _same_keys(keys, "now", "before") & in_gap
-    joined = now.alias("now").join(before.alias("before"), matches, "left")
-    return joined.selectExpr("now.*", *take.values()).drop("_slot", SLICE)
+
+    def paired(now: DataFrame, before: DataFrame, keys: list[str]) -> DataFrame:
+        partners = before if repeats_matter else splittable(before.distinct())
+        matches = _same_keys(keys, "now", "before") & in_gap
+        joined = now.alias("now").join(partners.alias("before"), matches, "left")
+        return joined.selectExpr("now.*", *take.values())
+
+    slotted = current.withColumn("_slot", slot(0))
+    return spread_pairs(slotted, offered, [*on, "_slot"], paired).drop("_slot")

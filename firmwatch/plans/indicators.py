@@ -7,7 +7,7 @@ All inputs and results carry their set of runs.
 
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from firmwatch.functions.numbers import or_zero
 from firmwatch.functions.text import recode
 from firmwatch.functions.times import timestamp
-from firmwatch.operators.skew import SLICE, splittable, spread_pairs
+from firmwatch.operators.skew import splittable, spread_pairs
 from firmwatch.operators.temporal import prior_period_join, valid_time_join
 from firmwatch.plans.runs import (
     AFTER_ALL_LOADS,
@@ -113,10 +113,12 @@ def indicator_clients(
     """The readings of the client indicators, from ``counted_clients``.
 
     Counts are totalled per tax number first. Each total then goes to every name under which that
-    number was licensed on its date.
+    number was licensed on its date; ``names`` should be stored, since a number may have many.
     """
     totals = runs.distinct_sum(counts, ["dates", "inn", "trg_name"], "value")
-    return _with_version(totals, names, "inn", "name").select(*READING)
+    with_name = partial(valid_time_join, at="dates", take=["name", PARTNER_RUNS])
+    named = spread_pairs(totals, as_partner(names), ["inn"], with_name)
+    return in_shared_runs(named).select(*READING)
 
 
 def with_earlier_reading(
@@ -158,13 +160,13 @@ def minimum_comparisons(
     """
     recent, same_date = dated_after(readings, cut_off), ["inn", "dates"]
     own_funds = as_partner(of_indicator(recent, FUNDS.name))
-    minimums, own_funds, keys = spread_pairs(
+    joined = spread_pairs(
         of_indicator(recent, BELOW_MINIMUM.name),
         own_funds.selectExpr(*same_date, "value AS reported", PARTNER_RUNS),
         same_date,
-        repeats_matter=False,
+        lambda minimums, funds, keys: minimums.join(splittable(funds.distinct()), keys, "left"),
     )
-    pairs = runs.paired_or_alone(minimums.join(own_funds, keys, "left").drop(SLICE), ["reported"])
+    pairs = runs.paired_or_alone(joined, ["reported"])
     values = {"was_value": or_zero("value"), "now_value": or_zero("reported")}
     return splittable(pairs).withColumns(values).select(*COMPARISON)
 

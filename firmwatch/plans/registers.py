@@ -16,6 +16,7 @@ from firmwatch.operators.intervals import (
     intervals_from_snapshots,
     merge_periods,
 )
+from firmwatch.operators.skew import splittable
 from firmwatch.operators.temporal import overlap_join
 from firmwatch.plans.runs import RUNS, Runs, only_in
 from firmwatch.sources.schemas import COMPANIES, CURATORS, LICENSES, LINES, REPORT, TIME, Table
@@ -146,11 +147,14 @@ def register_as_of(
         .groupBy("id")
         .agg(F.expr("sort_array(collect_set(lic_type)) AS licenses"))
     )
-    return (
+    assigned = (
         as_of(companies, moment)
         .select("id", "inn", "name", "type")
         .join(types, "id", "left")
         .join(as_of(curators, moment).select("inn", "curator", "department"), "inn", "left")
+    )
+    return (
+        splittable(assigned)
         .join(as_of(categories, moment).select("inn", "category"), "inn", "left")
         .withColumn("licenses", F.expr("coalesce(licenses, array())"))
         .select("id", "inn", "name", "type", "licenses", "curator", "department", "category")

@@ -117,10 +117,12 @@ class Supervision:
         histories = self.histories(COMPANY_HISTORY, LICENSE_HISTORY)
         return self.runs.of_history(registers.licensed_firms(*histories, SUPERVISED_LICENSES))
 
+    @computed_once
     def client_serving_names(self) -> DataFrame:
-        """The periods in which each tax number and name had to report its clients."""
+        """The periods in which each tax number and name had to report its clients, stored."""
         histories = self.histories(COMPANY_HISTORY, LICENSE_HISTORY)
-        return self.runs.of_history(registers.client_serving_names(*histories))
+        names = self.runs.of_history(registers.client_serving_names(*histories))
+        return materialize(names, "names")
 
     def dealer_only(self) -> DataFrame:
         """The credit organisations that the funds indicators leave out."""

@@ -44,7 +44,7 @@ def funds_outcomes(
     firms = forms.groupBy("id", "dates", "is_total", "in_force").agg(*sums)
     tests = {"registered": companies, "licensed": licensed, "included": scope.firms}
     for name, versions in tests.items():
-        firms = _flag_valid(firms, versions, "id", name)
+        firms = _flag_valid(splittable(firms), versions, "id", name)
     outcome = """CASE WHEN dates IS NULL THEN 'no_date'
                       WHEN NOT registered THEN 'no_firm'
                       WHEN NOT licensed THEN 'no_license'

@@ -91,7 +91,7 @@ def keep_client_totals(
     Equal counts are added once, so the distinct counts are stored too. Only the totals that get a
     count they have not seen are worked out again.
     """
-    names = materialize(registers.client_serving_names(), "names")
+    names = registers.client_serving_names()
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         new = DISTINCT_COUNTS.add_new(draft, counted_clients(batch).drop("load_ts").distinct())

@@ -5,9 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from firmwatch.insights.firms import timeline
 from firmwatch.operators.membership import exclude_members, member_flag, null_safe_join
 from firmwatch.operators.rankings import top_per_group
 from firmwatch.operators.skew import spread_pairs
+from firmwatch.operators.temporal import prior_period_join
+from firmwatch.plans.indicators import indicator_clients
+from firmwatch.plans.runs import in_single_run
 from firmwatch.plans.supervision import Supervision
 from firmwatch.storage.warehouse import empty_table
 from tests.helpers import bag, configured, executed_plan
@@ -19,9 +23,15 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.maxMetadataStringLength": "1000",
 }
 
+DAY_ONE = "TIMESTAMP_NTZ '2022-01-01'"
+NTH_DAY = f"{DAY_ONE} + make_dt_interval(id)"
+ALWAYS = f"{DAY_ONE} AS effective_from", "TIMESTAMP_NTZ '2999-12-31' AS effective_to"
+ONE_INN = "id DIV 1000 AS inn"
+
 
 @pytest.fixture(autouse=True)
 def as_if_large(spark):
@@ -70,10 +80,63 @@ def test_top_rows_are_cut_before_the_shuffle(hot_rows):
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
+def rows_per_task(frame):
+    """The task sizes in the last stage, with every column computed."""
+    tasks = frame.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max(F.xxhash64("*")))
+    return [size for _, size, _ in bag(tasks)]
+
+
+def left_join(left, right, keys):
+    return left.join(right, keys, "left")
+
+
+def assert_spread(frame, rows):
+    sizes = rows_per_task(frame)
+    assert sum(sizes) == rows
+    assert max(sizes) < rows / 3
+
+
 def test_the_pairs_of_one_small_crowded_group_reach_many_tasks(spark):
     side = spark.range(400).selectExpr("int(id > 1000) AS k", "id")
-    left, right, keys = spread_pairs(side, side.withColumnRenamed("id", "other"), ["k"])
-    per_task = left.join(right, keys).groupBy(F.spark_partition_id()).count()
-    sizes = [size for _, size in bag(per_task)]
-    assert sum(sizes) == 400 * 400
-    assert max(sizes) < sum(sizes) / 3
+    assert_spread(spread_pairs(side, side.toDF("k", "other"), ["k"], left_join), 400 * 400)
+
+
+@pytest.mark.parametrize("hot_key", ["NULL", "-2"])
+def test_a_crowded_group_does_not_pin_other_hot_keys(spark, hot_key):
+    crowd = spark.range(100).selectExpr("id DIV 1000 - 1 AS k", "id AS v")
+    rows = spark.range(0, 90_000, numPartitions=8)
+    left = rows.selectExpr(f"IF(id % 2 = 0, {hot_key}, id) AS k", "xxhash64(id) AS v").union(crowd)
+    right = rows.selectExpr("id AS k", "id AS other").union(crowd)
+    assert_spread(spread_pairs(left, right, ["k"], left_join), 100_000)
+
+
+@pytest.mark.parametrize("repeats_matter", [True, False])
+def test_a_crowded_group_does_not_change_the_rows_of_others(spark, repeats_matter):
+    def rows_of_first_key(crowd):
+        rows = spark.range(6 + 2 * crowd).selectExpr(
+            "int(id >= 6) AS k", f"{DAY_ONE} + make_dt_interval(id % 2 * 30) AS t", "1 AS v"
+        )
+        take, gap = {"v": "was"}, (27, 32)
+        pairs = prior_period_join(rows, rows, ["k"], "t", take, gap, repeats_matter=repeats_matter)
+        return bag(pairs.where("k = 0"), "was")
+
+    expected = {(None,): 3, (1,): 9 if repeats_matter else 3}
+    assert rows_of_first_key(crowd=0) == rows_of_first_key(crowd=100) == expected
+
+
+def test_many_dates_and_names_of_one_tax_number_reach_many_tasks(spark):
+    counts = spark.range(400).selectExpr(f"{NTH_DAY} dates", ONE_INN, "'x' trg_name", "id value")
+    names = spark.range(400).selectExpr(ONE_INN, "string(id) AS name", *ALWAYS)
+    assert_spread(indicator_clients(in_single_run(counts), in_single_run(names)), 400 * 400)
+
+
+def test_many_firms_and_ratings_of_one_tax_number_reach_many_tasks(spark):
+    firms = spark.range(400).selectExpr("id", ONE_INN, "'x' AS name", *ALWAYS, "0 AS is_deleted")
+    curators = firms.limit(0).selectExpr("*", "name AS curator", "name AS department")
+    ratings = spark.range(400).selectExpr(
+        ONE_INN,
+        "string(id) AS category",
+        f"{NTH_DAY} AS effective_from",
+        f"{NTH_DAY} + INTERVAL '86399' SECOND AS effective_to",
+    )
+    assert_spread(timeline(firms, curators, ratings), 400 * 400)
