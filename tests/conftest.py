@@ -29,6 +29,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The folder that holds the sample sources sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder with the sample sources")
     return os.environ["TEST_DATA_DIR"]
 
 

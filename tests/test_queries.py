@@ -1,5 +1,6 @@
 """Every query with an exact result against its SQL statement."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -29,13 +30,13 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def sources(messy_dir, data_dir, tmp_path_factory):
+def sources(messy_dir, tmp_path_factory):
     one_load = {
         name: [row for row in rows if row[-1] == LOADS[3]] for name, rows in messy_tables(2).items()
     }
     return {
         "messy": messy_dir,
-        "sample": f"{data_dir}/sf0.01",
+        "sample": f"{os.environ.get('TEST_DATA_DIR')}/sf0.01",
         "one_load": write_source(tmp_path_factory.mktemp("one_load"), one_load),
         "empty": write_source(tmp_path_factory.mktemp("empty"), {}),
     }
@@ -57,6 +58,8 @@ def comparisons(request, spark, sources):
 
 
 @pytest.mark.parametrize("case", CASES, ids="-".join)
-def test_query_matches_its_sql(case, comparisons):
+def test_query_matches_its_sql(case, comparisons, request):
+    if case[1] == "sample":
+        request.getfixturevalue("data_dir")
     row_count = comparisons[case].result()
     assert row_count > 0 or case[1] in ("one_load", "empty")
