@@ -1,15 +1,18 @@
-"""All queries over a source folder, by name."""
+"""All queries by name. Each reads a source folder, and most can read a warehouse instead."""
 
 import inspect
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firmwatch.insights import queries as insights
 from firmwatch.jobs import queries as jobs
+from firmwatch.jobs.published import PublishedSource
 from firmwatch.models import queries as models
 from firmwatch.plans import queries as plans
 from firmwatch.quality import queries as quality
+from firmwatch.storage.warehouse import Warehouse
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
@@ -17,3 +20,15 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+# The queries that need nothing but the ten tables and what is derived from them.
+WAREHOUSE_QUERIES = sorted(
+    name for name, query in QUERIES.items() if "origin" in inspect.signature(query).parameters
+)
+
+
+def ask_warehouse(name: str, warehouse: Warehouse, run_ts: datetime | None = None) -> DataFrame:
+    """Answer a query from what a warehouse has stored, now or as of one of its runs."""
+    if name not in WAREHOUSE_QUERIES:
+        raise ValueError(f"{name} needs a source folder")
+    return QUERIES[name](warehouse.spark, PublishedSource(warehouse.published(run_ts)))

@@ -1,4 +1,4 @@
-"""Keep a supervisory warehouse, or run one query over a source folder."""
+"""Keep a supervisory warehouse, or run one query over it or over a source folder."""
 
 import inspect
 import logging
@@ -9,13 +9,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from firmwatch.catalog import QUERIES
+from firmwatch.catalog import QUERIES, ask_warehouse
 from firmwatch.jobs import monthly
 from firmwatch.jobs.histories import history_status
 from firmwatch.plans.registers import ALL_HISTORIES
 from firmwatch.rules import STANDARD_RULES, Rules
 from firmwatch.session import build_session
-from firmwatch.sources.fixes import CorrectedSource, read_fixes
+from firmwatch.sources.fixes import read_fixes
+from firmwatch.sources.schemas import COMPANIES
 from firmwatch.sources.sheets import SheetDelivery, read_sheet_rows
 from firmwatch.sources.source import LoadLog, Source
 from firmwatch.sources.text_files import DIALECT, text_delivery
@@ -30,17 +31,27 @@ def _warehouse(given: Namespace) -> Warehouse:
 def _delivery(given: Namespace) -> Source:
     spark = build_session()
     if given.text_files:
-        line_end = "\r\n" if given.crlf else "\n"
-        source = text_delivery(spark, given.text_files, given.run_ts, given.delimiter, line_end)
-    elif given.sheet_rows:
-        source = SheetDelivery(read_sheet_rows(spark, given.sheet_rows), given.run_ts)
-    else:
-        source = LoadLog(spark, given.source)
-    return CorrectedSource(source, read_fixes(spark, given.fixes)) if given.fixes else source
+        return text_delivery(spark, given.text_files, given.run_ts, given.delimiter)
+    if given.sheet_rows:
+        return SheetDelivery(read_sheet_rows(spark, given.sheet_rows), given.run_ts)
+    return LoadLog(spark, given.source)
+
+
+def _fixes(given: Namespace, run_ts: datetime | None) -> monthly.FixesByRun:
+    if given.fixes and run_ts is None:
+        raise ValueError("--fixes needs --fixes-run, the run that they belong to")
+    return {run_ts: read_fixes(build_session(), given.fixes)} if given.fixes else {}
 
 
 def _apply_delivery(job: Callable[..., Edition], given: Namespace) -> None:
-    job(_delivery(given), _warehouse(given), given.run_ts, given.rules, resume=not given.start_over)
+    job(
+        _delivery(given),
+        _warehouse(given),
+        given.run_ts,
+        given.rules,
+        fixes=_fixes(given, given.run_ts).get(given.run_ts),
+        resume=not given.start_over,
+    )
 
 
 def _hand_over(result: DataFrame, given: Namespace) -> None:
@@ -65,8 +76,10 @@ def run(given: Namespace) -> None:
 
 def catch_up(given: Namespace) -> None:
     """Apply every delivery of a source folder that the warehouse lacks."""
-    warehouse = _warehouse(given)
-    monthly.catch_up(LoadLog(warehouse.spark, given.source), warehouse, rules=given.rules)
+    source, fixes = LoadLog(build_session(), given.source), _fixes(given, given.fixes_run)
+    if fixes and given.fixes_run not in source.loads(COMPANIES):
+        raise ValueError(f"{given.source} has no delivery of {given.fixes_run} to correct")
+    monthly.catch_up(source, _warehouse(given), rules=given.rules, fixes=fixes)
 
 
 def announce(given: Namespace) -> None:
@@ -76,7 +89,8 @@ def announce(given: Namespace) -> None:
 
 def watch(given: Namespace) -> None:
     """Apply deliveries as they are announced."""
-    run_unattended(given.source, _warehouse(given), given.rules, given.every).awaitTermination()
+    warehouse, fixes = _warehouse(given), _fixes(given, given.fixes_run)
+    run_unattended(given.source, warehouse, given.rules, given.every, fixes).awaitTermination()
 
 
 def roll_back(given: Namespace) -> None:
@@ -94,7 +108,7 @@ def status(given: Namespace) -> None:
 
 def table(given: Namespace) -> None:
     """Show or export a published table."""
-    _hand_over(_warehouse(given).published().read(given.name), given)
+    _hand_over(_warehouse(given).published(given.as_of).read(given.name), given)
 
 
 def unused(given: Namespace) -> None:
@@ -104,8 +118,13 @@ def unused(given: Namespace) -> None:
 
 
 def query(given: Namespace) -> None:
-    """Show or export a query over a source folder."""
-    _hand_over(QUERIES[given.name](build_session(), given.source), given)
+    """Show or export a query over a source folder or a warehouse."""
+    if given.warehouse:
+        _hand_over(ask_warehouse(given.name, _warehouse(given), given.as_of), given)
+    elif given.as_of:
+        raise ValueError("--as-of needs --warehouse")
+    else:
+        _hand_over(QUERIES[given.name](build_session(), given.source), given)
 
 
 def queries(given: Namespace) -> None:
@@ -123,6 +142,9 @@ _OPTIONS = {
     "--source": {"required": True, "help": "folder with the ten tables as Parquet"},
     "--run-ts": {"required": True, "type": datetime.fromisoformat, "help": "time of the load"},
     "--rules": {"type": _read_rules, "default": STANDARD_RULES, "help": "JSON file of rules"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "read what this earlier run published"},
+    "--fixes": {"help": "Parquet table of manual corrections"},
+    "--fixes-run": {"type": datetime.fromisoformat, "help": "the run that the fixes belong to"},
     "--every": {"help": "keep running and look for deliveries this often, as in '5 minutes'"},
     "--keep": {"type": int, "default": 12, "help": "editions that must stay readable"},
     "--output": {"help": "new folder to write to, instead of showing the first rows"},
@@ -137,8 +159,6 @@ def _add_delivery_options(parser: ArgumentParser) -> None:
     formats.add_argument("--text-files", help="folder with the ten files as delimited text")
     formats.add_argument("--sheet-rows", help="Parquet table of raw spreadsheet rows")
     parser.add_argument("--delimiter", default=",", help="delimiter of the text files")
-    parser.add_argument("--crlf", action="store_true", help="their lines end as on Windows")
-    parser.add_argument("--fixes", help="Parquet table of manual corrections")
     parser.add_argument("--start-over", action="store_true", help="do not resume a stopped run")
 
 
@@ -153,16 +173,19 @@ def _parser() -> ArgumentParser:
             command.add_argument(option, **_OPTIONS[option])
         return command
 
-    _add_delivery_options(add(bootstrap, "--warehouse", "--run-ts", "--rules"))
-    _add_delivery_options(add(run, "--warehouse", "--run-ts", "--rules"))
-    add(catch_up, "--source", "--warehouse", "--rules")
+    _add_delivery_options(add(bootstrap, "--warehouse", "--run-ts", "--rules", "--fixes"))
+    _add_delivery_options(add(run, "--warehouse", "--run-ts", "--rules", "--fixes"))
+    add(catch_up, "--source", "--warehouse", "--rules", "--fixes", "--fixes-run")
     add(announce, "--source", "--run-ts")
-    add(watch, "--source", "--warehouse", "--rules", "--every")
+    add(watch, "--source", "--warehouse", "--rules", "--every", "--fixes", "--fixes-run")
     add(roll_back, "--warehouse", "--run-ts")
     add(status, "--warehouse")
-    add(table, "--warehouse", "--output", "--format", "--order-by").add_argument("name")
+    add(table, "--warehouse", "--as-of", "--output", "--format", "--order-by").add_argument("name")
     add(unused, "--warehouse", "--keep")
-    one_query = add(query, "--source", "--output", "--format", "--order-by")
+    one_query = add(query, "--as-of", "--output", "--format", "--order-by")
+    origins = one_query.add_mutually_exclusive_group(required=True)
+    for option in ("--source", "--warehouse"):
+        origins.add_argument(option, help=_OPTIONS[option]["help"])
     one_query.add_argument("name", choices=sorted(QUERIES), metavar="name")
     add(queries)
     return parser

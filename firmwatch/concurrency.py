@@ -3,6 +3,7 @@
 import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import wraps
 from typing import Any
 
@@ -11,9 +12,10 @@ from pyspark.sql import SparkSession
 
 
 def in_parallel(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
-    """Run the tasks at once, in the caller's job group, and return their results in order."""
+    """Run the tasks at once, in the caller's job group and context; return results in order."""
     with ThreadPoolExecutor(max(len(tasks), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        inheriting = map(inheritable_thread_target(spark), tasks)
+        futures = [pool.submit(copy_context().run, task) for task in inheriting]
         return [future.result() for future in futures]
 
 

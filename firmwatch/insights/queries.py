@@ -1,4 +1,4 @@
-"""The views of the report and the registers as queries over a source folder."""
+"""The views of the report and the registers as queries over a folder or a warehouse."""
 
 from datetime import datetime, timedelta
 from functools import partial
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmwatch.concurrency import in_parallel
 from firmwatch.insights import firms, funds, market, revisions, summaries, suppliers
-from firmwatch.operators.history import field_changes, scd2_init
+from firmwatch.operators.history import field_changes
 from firmwatch.operators.intervals import spells
 from firmwatch.operators.membership import exclude_members
 from firmwatch.plans.registers import (
@@ -19,56 +19,56 @@ from firmwatch.plans.registers import (
 from firmwatch.plans.supervision import Supervision, report_history
 from firmwatch.sources.fixes import CorrectedSource
 from firmwatch.sources.schemas import COMPANIES, CREDIT_ORGS, LICENSES, RATINGS
-from firmwatch.sources.source import LoadLog, table_location
+from firmwatch.sources.source import Origin, open_source, table_location
 from firmwatch.storage.scratch import materialize
 
 
-def trigger_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+def trigger_rollup(spark: SparkSession, origin: Origin) -> DataFrame:
     """The report by month, department and indicator (level 0), up to the grand total (level 3)."""
-    return summaries.rollup(Supervision.over(spark, source_dir).report())
+    return summaries.rollup(Supervision.over(spark, origin).report())
 
 
-def curator_workload(spark: SparkSession, source_dir: str) -> DataFrame:
+def curator_workload(spark: SparkSession, origin: Origin) -> DataFrame:
     """The curators of each department, ranked by the alerts they must follow up each month."""
-    return summaries.workload(Supervision.over(spark, source_dir).report())
+    return summaries.workload(Supervision.over(spark, origin).report())
 
 
-def trigger_handovers(spark: SparkSession, source_dir: str) -> DataFrame:
+def trigger_handovers(spark: SparkSession, origin: Origin) -> DataFrame:
     """How many alerts each curator must hand over because their firms have been reassigned."""
-    supervision = Supervision.over(spark, source_dir)
+    supervision = Supervision.over(spark, origin)
     return summaries.handovers(supervision.report(), supervision.history(CURATOR_HISTORY))
 
 
-def trigger_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+def trigger_streaks(spark: SparkSession, origin: Origin) -> DataFrame:
     """Firms that raise the same trigger month after month."""
-    return summaries.streaks(Supervision.over(spark, source_dir).flags())
+    return summaries.streaks(Supervision.over(spark, origin).flags())
 
 
-def top_movers(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_movers(spark: SparkSession, origin: Origin) -> DataFrame:
     """The ten firms with the largest triggered rise and fall per month and indicator."""
-    return summaries.largest_moves(Supervision.over(spark, source_dir).flags())
+    return summaries.largest_moves(Supervision.over(spark, origin).flags())
 
 
-def firm_month_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+def firm_month_scorecard(spark: SparkSession, origin: Origin) -> DataFrame:
     """The five trigger outcomes of each firm and month, with a count over three months."""
-    return summaries.scorecard(Supervision.over(spark, source_dir).flags())
+    return summaries.scorecard(Supervision.over(spark, origin).flags())
 
 
 def report_as_known(
-    spark: SparkSession, source_dir: str, moment: datetime = datetime(2022, 10, 1)
+    spark: SparkSession, origin: Origin, moment: datetime = datetime(2022, 10, 1)
 ) -> DataFrame:
     """The alerts that supervisors had before them at a moment, and what became of each."""
-    return revisions.alerts_known_at(report_history(LoadLog(spark, source_dir)), moment)
+    return revisions.alerts_known_at(report_history(open_source(spark, origin)), moment)
 
 
-def report_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+def report_restatements(spark: SparkSession, origin: Origin) -> DataFrame:
     """Per run and indicator, how much of the earlier report changed and how many flags flipped."""
-    return revisions.restatements(report_history(LoadLog(spark, source_dir)))
+    return revisions.restatements(report_history(open_source(spark, origin)))
 
 
-def threshold_what_if(spark: SparkSession, source_dir: str) -> DataFrame:
+def threshold_what_if(spark: SparkSession, origin: Origin) -> DataFrame:
     """The report rows whose outcome would flip under the proposed amendments of the rules."""
-    flags = Supervision.over(spark, source_dir).flags()
+    flags = Supervision.over(spark, origin).flags()
     return revisions.flipped_outcomes(flags, revisions.PROPOSED_AMENDMENTS)
 
 
@@ -77,9 +77,9 @@ def report_after_fixes(spark: SparkSession, source_dir: str) -> DataFrame:
     return revisions.rows_altered_by_fixes(CorrectedSource.over(spark, source_dir))
 
 
-def trigger_line_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+def trigger_line_drivers(spark: SparkSession, origin: Origin) -> DataFrame:
     """Each own-funds trigger with the three form lines that moved most since the month before."""
-    supervision = Supervision.over(spark, source_dir)
+    supervision = Supervision.over(spark, origin)
     two_months_earlier = supervision.rules.cut_off - timedelta(days=63)
     readings, details = in_parallel(
         spark, supervision.recent_own_funds, partial(supervision.detail_lines, two_months_earlier)
@@ -88,18 +88,18 @@ def trigger_line_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     return funds.lines_that_moved_most(flags, details, companies)
 
 
-def quarter_drift_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+def quarter_drift_alerts(spark: SparkSession, origin: Origin) -> DataFrame:
     """Own funds that sank past their threshold over a quarter without a monthly trigger."""
-    supervision = Supervision.over(spark, source_dir)
+    supervision = Supervision.over(spark, origin)
     since = supervision.rules.cut_off - timedelta(days=max(funds.QUARTER_GAP_DAYS))
     readings = materialize(supervision.own_funds(since), "own_funds")
     flags = supervision.monthly_flags(readings)
     return funds.unnoticed_declines(readings, flags, supervision.rules)
 
 
-def market_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+def market_concentration(spark: SparkSession, origin: Origin) -> DataFrame:
     """Per month, how concentrated brokerage, trust and depository clients are among the firms."""
-    return market.concentration(Supervision.over(spark, source_dir).clients())
+    return market.concentration(Supervision.over(spark, origin).clients())
 
 
 def supplier_month_flags(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,45 +108,44 @@ def supplier_month_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     return suppliers.shipment_flags(reader.parquet(table_location(source_dir, "lineitem")))
 
 
-def company_field_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+def company_field_changes(spark: SparkSession, origin: Origin) -> DataFrame:
     """The audit trail of the register: which field of which firm changed when, and how."""
-    source, tracking = LoadLog(spark, source_dir), COMPANY_HISTORY.tracking
-    history = scd2_init(source.rows(COMPANIES), source.loads(COMPANIES), tracking)
-    return field_changes(history, tracking)
+    history = Supervision.over(spark, origin).history(COMPANY_HISTORY)
+    return field_changes(history, COMPANY_HISTORY.tracking)
 
 
-def non_credit_firms(spark: SparkSession, source_dir: str) -> DataFrame:
+def non_credit_firms(spark: SparkSession, origin: Origin) -> DataFrame:
     """Per load, the firms that are certainly not on that load's list of credit organisations."""
-    source = LoadLog(spark, source_dir)
+    source = open_source(spark, origin)
     listed = source.raw(COMPANIES).where("id IS NOT NULL").select("load_ts", "id", "inn").distinct()
     return exclude_members(listed, "inn", source.raw(CREDIT_ORGS), within=["load_ts"])
 
 
-def category_spells(spark: SparkSession, source_dir: str) -> DataFrame:
+def category_spells(spark: SparkSession, origin: Origin) -> DataFrame:
     """The real changes of each firm's size category, with what it moved from."""
-    ratings = ratings_in_force(LoadLog(spark, source_dir).rows(RATINGS))
+    ratings = ratings_in_force(open_source(spark, origin).rows(RATINGS))
     compacted = spells(materialize(ratings, "ratings"), ["inn"], "category")
     return compacted.withColumnsRenamed({"previous": "previous_category", "intervals": "ratings"})
 
 
-def firm_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+def firm_timeline(spark: SparkSession, origin: Origin) -> DataFrame:
     """The register, curator and category histories combined into one timeline per firm."""
-    supervision = Supervision.over(spark, source_dir)
+    supervision = Supervision.over(spark, origin)
     histories = supervision.histories(COMPANY_HISTORY, CURATOR_HISTORY)
     return firms.timeline(*histories, ratings_in_force(supervision.facts(RATINGS)))
 
 
-def license_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+def license_coverage(spark: SparkSession, origin: Origin) -> DataFrame:
     """The unbroken periods in which each firm held a supervised license, and its lapses."""
-    return firms.licensed_periods(Supervision.over(spark, source_dir).history(LICENSE_HISTORY))
+    return firms.licensed_periods(Supervision.over(spark, origin).history(LICENSE_HISTORY))
 
 
-def firm_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+def firm_identity_groups(spark: SparkSession, origin: Origin) -> DataFrame:
     """The register numbers that are tied together, however remotely, by tax number or license."""
-    source = LoadLog(spark, source_dir)
+    source = open_source(spark, origin)
     return firms.identity_groups(source.raw(COMPANIES), source.raw(LICENSES))
 
 
-def license_succession(spark: SparkSession, source_dir: str) -> DataFrame:
+def license_succession(spark: SparkSession, origin: Origin) -> DataFrame:
     """Each firm that gave up a license, followed through all transfers to its final successor."""
-    return firms.succession(Supervision.over(spark, source_dir).history(LICENSE_HISTORY))
+    return firms.succession(Supervision.over(spark, origin).history(LICENSE_HISTORY))

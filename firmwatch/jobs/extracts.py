@@ -38,7 +38,7 @@ def store_by_month(warehouse: Warehouse, table: str, rows: DataFrame, load_ts: d
     draft = warehouse.draft()
     if load_ts in draft.noted_times(table):
         return
-    dated = loaded_at(rows, load_ts).withColumn("month", month_part(F.col("dates")))
+    dated = loaded_at(rows, load_ts).withColumn("month", month_part("dates"))
     draft.add_by(table, "month", dated.hint("rebalance", "month"))
     draft.note_times(table, [load_ts])
     draft.publish()

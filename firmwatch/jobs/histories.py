@@ -1,8 +1,9 @@
 """Histories in the warehouse.
 
-A history is stored in two parts. ``open`` has the latest version of each key and is rewritten by
-every merge; ``closed`` only gains rows. A monthly merge therefore costs the same however long the
-history has become. Rejected rows collect in ``quarantine/<history>``, with their counts.
+The part ``closed`` of a history only gains rows. The latest version of each key is in ``open``,
+which for a register is about as large as one snapshot and is rewritten by every merge. The report
+gains keys every month, so it has an open part per month, and a merge rewrites only those in which
+something changed. Rejected rows collect in ``quarantine/<history>``, with their counts.
 """
 
 from collections.abc import Collection, Sequence
@@ -14,21 +15,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmwatch.concurrency import in_parallel
-from firmwatch.functions.times import timestamp
+from firmwatch.functions.times import OPEN_END, timestamp, timestamp_sql
 from firmwatch.jobs.marks import METADATA, advance_marks, high_water_mark
 from firmwatch.operators.history import (
+    DeleteScope,
     is_open,
+    known_at_sql,
     next_versions,
     past_sightings,
     rejected_rows,
     rewind,
+    scd2_apply,
     sightings,
 )
 from firmwatch.plans.registers import History
+from firmwatch.plans.runs import Runs
 from firmwatch.sources.schemas import Field
+from firmwatch.sources.source import loaded_at
+from firmwatch.storage.parts import month_part_sql
+from firmwatch.storage.scratch import materialize
 from firmwatch.storage.warehouse import Draft, Edition, empty_table
 
 OPEN, CLOSED = "open", "closed"
+_PART = "part"
 
 
 def quarantine_of(history: History) -> str:
@@ -50,8 +59,37 @@ def read_history(
     return empty_table(edition.spark, StructType.fromDDL(history.schema))
 
 
-def _open_versions(edition: Edition, history: History) -> DataFrame | None:
-    return read_history(edition, history, [OPEN]) if merged_loads(edition, history) else None
+def _open_parts(edition: Edition, history: History) -> list[str]:
+    return [part for part in edition.parts(history.name) if part != CLOSED]
+
+
+def open_versions(edition: Edition, history: History) -> DataFrame:
+    """The latest stored version of each key."""
+    return read_history(edition, history, _open_parts(edition, history))
+
+
+def _part_sql(history: History, end: str = "effective_to") -> str:
+    month = f" || '-' || {month_part_sql(history.month_of)}" if history.month_of else ""
+    return f"IF({end} = {timestamp_sql(OPEN_END)}, '{OPEN}'{month}, '{CLOSED}')"
+
+
+def _with_part(versions: DataFrame, history: History) -> DataFrame:
+    return versions.withColumn(_PART, F.expr(_part_sql(history)))
+
+
+def replace_history(draft: Draft, history: History, versions: DataFrame) -> None:
+    """Make ``versions`` the whole history."""
+    all_parts = [CLOSED, *_open_parts(draft, history)]
+    draft.add_by(history.name, _PART, _with_part(versions, history), all_parts)
+
+
+def narrow_history(draft: Draft, history: History, until: datetime) -> None:
+    """Show a history and its quarantine as the loads up to ``until`` left them."""
+    if max(merged_loads(draft, history), default=until) > until:
+        opened, end = known_at_sql(until)
+        draft.narrow(history.name, opened, {"effective_to": end, _PART: _part_sql(history, end)})
+        draft.narrow(quarantine_of(history), opened)
+        draft.forget_times(history.name, after=until)
 
 
 def _unmerged(edition: Edition, history: History, loads: Sequence[datetime]) -> list[datetime]:
@@ -73,32 +111,60 @@ def _store(
     delivered: DataFrame,
     loads: Sequence[datetime],
 ) -> None:
-    parted = versions.withColumn("part", F.when(is_open(), OPEN).otherwise(CLOSED))
     in_parallel(
         draft.spark,
-        partial(draft.add_by, history.name, "part", parted, replaced),
+        partial(draft.add_by, history.name, _PART, _with_part(versions, history), replaced),
         lambda: draft.append(quarantine_of(history), rejected_rows(delivered, history.tracking)),
     )
     draft.note_times(history.name, loads)
 
 
+def _changed_months(
+    draft: Draft, history: History, versions: DataFrame, loads: Sequence[datetime]
+) -> tuple[DataFrame, list[str]]:
+    """The merged ``versions`` of just the open parts that the ``loads`` changed, and those parts."""
+    is_change = ~is_open() | (F.col("load_ts") >= timestamp(loads[0]))
+    changes = materialize(versions.where(is_change), "changes")
+    opened_in = _with_part(changes.where(is_open()), history).select(_PART).distinct()
+    parts = [part for (part,) in opened_in.collect()]
+    unchanged = read_history(draft, history, parts).join(changes, history.tracking.key, "anti")
+    return unchanged.unionByName(changes), parts
+
+
 def merge_sightings(
     draft: Draft, history: History, seen: DataFrame, delivered: DataFrame, loads: Sequence[datetime]
 ) -> None:
     """Merge the sightings of new ``loads``, and quarantine the rejects among the ``delivered``."""
-    versions = next_versions(_open_versions(draft, history), seen, loads, history.tracking)
-    _store(draft, history, versions, [OPEN], delivered, loads)
+    stored = open_versions(draft, history) if merged_loads(draft, history) else None
+    versions, replaced = next_versions(stored, seen, loads, history.tracking), [OPEN]
+    if history.month_of and stored is not None:
+        versions, replaced = _changed_months(draft, history, versions, loads)
+    _store(draft, history, versions, replaced, delivered, loads)
 
 
 def merge_snapshots(
-    draft: Draft, history: History, snapshots: DataFrame, loads: Sequence[datetime]
+    draft: Draft,
+    history: History,
+    snapshots: DataFrame,
+    loads: Sequence[datetime],
+    delete_scope: DeleteScope = "open",
 ) -> None:
-    """Merge the full snapshots of ``loads``, all in one pass, skipping those merged before."""
+    """Merge the full snapshots of ``loads``, all in one pass, skipping those merged before.
+
+    Under the older deletion rule, ``all_versions``, each load rewrites the whole history instead.
+    """
     loads = _unmerged(draft, history, loads)
-    if not loads:
-        return
-    snapshots = snapshots.where(F.col("load_ts").isin(*map(timestamp, loads)))
-    merge_sightings(draft, history, sightings(snapshots, history.tracking), snapshots, loads)
+    if delete_scope != "open":
+        if not merged_loads(draft, history):
+            merge_snapshots(draft, history, snapshots, loads[:1])
+        for load_ts in _unmerged(draft, history, loads):
+            snapshot, stored = loaded_at(snapshots, load_ts), read_history(draft, history)
+            versions = scd2_apply(stored, snapshot, load_ts, history.tracking, delete_scope)
+            all_parts = [CLOSED, *_open_parts(draft, history)]
+            _store(draft, history, versions, all_parts, snapshot, [load_ts])
+    elif loads:
+        snapshots = snapshots.where(F.col("load_ts").isin(*map(timestamp, loads)))
+        merge_sightings(draft, history, sightings(snapshots, history.tracking), snapshots, loads)
 
 
 def merge_delta(
@@ -141,7 +207,7 @@ def merge_late_snapshot(
     start = earlier.where(is_open()) if merged[0] < load_ts else None
     replayed = next_versions(start, seen, [load_ts, *later], tracking)
     versions = replayed.unionByName(earlier.where(~is_open()))
-    _store(draft, history, versions, [OPEN, CLOSED], snapshot, [load_ts])
+    _store(draft, history, versions, [CLOSED, *_open_parts(draft, history)], snapshot, [load_ts])
 
 
 def add_field(draft: Draft, history: History, field: Field) -> None:
@@ -150,22 +216,38 @@ def add_field(draft: Draft, history: History, field: Field) -> None:
         draft.add_column(table, field.name, field.data_type)
 
 
-def mark_histories(
-    draft: Draft, histories: Sequence[History], at_least: datetime | None = None
-) -> None:
+def mark_histories(draft: Draft, histories: Sequence[History]) -> None:
     """Set each history's mark to its greatest ``effective_from``.
 
-    The versions of a first load are backdated, so a mark is never below ``at_least``, or without
-    that, below the history's first load.
+    The versions of a first load are backdated, so a mark is never below that load.
     """
 
     def mark(history: History) -> DataFrame:
-        floor = at_least or min(merged_loads(draft, history), default=None)
-        return high_water_mark(read_history(draft, history, [OPEN]), "effective_from", floor)
+        first_load = min(merged_loads(draft, history), default=None)
+        return high_water_mark(open_versions(draft, history), "effective_from", first_load)
 
     advance_marks(draft, {history.name: mark(history) for history in histories})
 
 
+def marks_per_run(
+    draft: Draft, histories: Sequence[History], runs: Runs, at_least: datetime
+) -> DataFrame:
+    """The metadata table as each of the ``runs``, told by ``run_no``, leaves it."""
+    versions = open_versions if runs.is_single else read_history
+    mark = F.greatest("effective_from", timestamp(at_least)).alias("mark")
+    starts = [
+        versions(draft, history).select(F.lit(history.name).alias("name"), mark, "load_ts")
+        for history in histories
+    ]
+    names = F.explode(F.lit([history.name for history in histories])).alias("name")
+    known = draft.spark.range(1, numPartitions=1).select(names, timestamp(at_least).alias("mark"))
+    if METADATA in draft.tables:
+        known = known.unionByName(draft.read(METADATA))
+    everything = reduce(DataFrame.union, starts, known.withColumn("load_ts", timestamp(at_least)))
+    per_run = runs.copy_per_run(runs.of_growing(everything))
+    return per_run.groupBy("run_no", "name").agg(F.max("mark").alias("mark"))
+
+
 def history_status(edition: Edition, histories: Sequence[History]) -> DataFrame:
     """Per history: its versions, its open live versions and tombstones, and its mark."""
     counts = reduce(

@@ -2,28 +2,30 @@
 
 A run publishes all its tables together, so readers see the previous run until it has finished.
 It saves its progress after each step. Started again, a stopped run goes on from the last saved
-step and a finished one does nothing.
+step and a finished one does nothing. Runs that are computed together each get their own edition.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from enum import StrEnum
 from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 
 from firmwatch.concurrency import in_parallel
-from firmwatch.functions.times import timestamp
+from firmwatch.functions.times import timestamp_sql
 from firmwatch.jobs.histories import (
-    OPEN,
-    mark_histories,
+    marks_per_run,
     merge_sightings,
     merge_snapshots,
     merged_loads,
-    read_history,
+    narrow_history,
+    open_versions,
 )
-from firmwatch.jobs.staging import StagedSource, drop_earlier_snapshots, stage
+from firmwatch.jobs.marks import METADATA
+from firmwatch.jobs.staging import StagedSource, keep_latest_snapshots, narrow_facts, stage
 from firmwatch.operators.intervals import BOUNDS
 from firmwatch.plans.registers import (
     ALL_HISTORIES,
@@ -35,12 +37,20 @@ from firmwatch.plans.registers import (
 from firmwatch.plans.runs import RUNS, Runs
 from firmwatch.plans.supervision import Supervision
 from firmwatch.rules import STANDARD_RULES, Rules
+from firmwatch.sources.fixes import CorrectedSource
 from firmwatch.sources.schemas import COMPANIES, RATINGS, REPORT
 from firmwatch.sources.source import Source
 from firmwatch.storage.parts import load_part_name
+from firmwatch.storage.scratch import scratch_scope
 from firmwatch.storage.warehouse import Draft, Edition, Warehouse
 
 CATEGORY_INTERVALS = "category_intervals"
+RULES_NOTE = "rules"
+
+# Manual corrections, by the time of the run that they belong to.
+FixesByRun = Mapping[datetime, DataFrame]
+
+_INTERVAL_COLUMNS = ("inn", "category", *BOUNDS)
 
 _log = logging.getLogger(__name__)
 
@@ -65,7 +75,7 @@ def merge_registers(draft: Draft, source: Source, histories: Sequence[History])
 
 def rebuild_category_intervals(draft: Draft, ratings: DataFrame) -> None:
     """Replace the category intervals. A back-dated rating can split any of them."""
-    draft.replace(CATEGORY_INTERVALS, rating_intervals(ratings).select("inn", "category", *BOUNDS))
+    draft.replace(CATEGORY_INTERVALS, rating_intervals(ratings).select(*_INTERVAL_COLUMNS))
 
 
 def finished_runs(edition: Edition) -> list[datetime]:
@@ -76,7 +86,7 @@ def finished_runs(edition: Edition) -> list[datetime]:
 def standing_alerts(edition: Edition) -> DataFrame:
     """The alerts of the report history that are still raised, and since which run."""
     return (
-        read_history(edition, TRIGGER_HISTORY, [OPEN])
+        open_versions(edition, TRIGGER_HISTORY)
         .where("is_deleted = 0 AND trig = 1")
         .select(
             *("trg_num", "dates", "inn", "department", "curator", "trg_name"),
@@ -86,7 +96,7 @@ def standing_alerts(edition: Edition) -> DataFrame:
 
 
 class _Pass:
-    """One or more consecutive runs, computed together and published under the last."""
+    """One or more consecutive runs, computed together and published one by one."""
 
     def __init__(
         self, source: Source, warehouse: Warehouse, runs: Runs, rules: Rules, resume: bool = True
@@ -96,6 +106,7 @@ class _Pass:
         self.last_run = runs.times[-1]
         self.rules = rules
         self.job = f"run-{load_part_name(runs.times[0])}-{load_part_name(self.last_run)}"
+        self.base = warehouse.published()
         self.draft = warehouse.draft(self.job if resume else None)
 
     def run(self, stop_after: Step | None = None) -> None:
@@ -109,7 +120,8 @@ class _Pass:
         for step, action in actions.items():
             if step not in finished:
                 _log.info("%s: %s", self.job, step)
-                action()
+                with scratch_scope(self.draft.spark):
+                    action()
                 finished.append(step)
                 self.draft.save_progress(self.job)
             if step == stop_after:
@@ -121,39 +133,43 @@ class _Pass:
         stage(self.draft, self.source, previous, self.last_run)
 
     def _merge_registers(self) -> None:
-        staged = StagedSource(self.draft)
-        in_parallel(
-            staged.spark,
-            partial(merge_registers, self.draft, staged, REGISTER_HISTORIES),
-            partial(rebuild_category_intervals, self.draft, staged.rows(RATINGS)),
-        )
+        merge_registers(self.draft, StagedSource(self.draft), REGISTER_HISTORIES)
 
     def _report(self) -> None:
-        stored_history = partial(read_history, self.draft)
-        supervision = Supervision(StagedSource(self.draft), self.rules, self.runs, stored_history)
-        report = supervision.report().withColumn("update_date", timestamp(self.last_run))
-        self.draft.replace(REPORT.name, report)
+        staged, runs = StagedSource(self.draft), self.runs
 
-    def _merge_report(self) -> None:
-        report = self.draft.read(REPORT.name)
+        def keep_report() -> None:
+            self.draft.replace(REPORT.name, Supervision(staged, self.rules, runs).report())
 
-        def keep_history() -> None:
-            seen, sharing_a_key = self.runs.sightings(report, TRIGGER_HISTORY.tracking)
-            merge_sightings(self.draft, TRIGGER_HISTORY, seen, sharing_a_key, self.runs.times)
+        def keep_intervals() -> None:
+            ratings = runs.copy_per_run(runs.of_growing(staged.rows(RATINGS)))
+            intervals = rating_intervals(ratings, ["run_no"])
+            self.draft.replace(CATEGORY_INTERVALS, intervals.select("run_no", *_INTERVAL_COLUMNS))
 
-        def keep_last_report() -> None:
-            if not self.runs.is_single:
-                self.draft.replace(REPORT.name, self.runs.of_last_run(report))
-            self.draft.drop_column(REPORT.name, RUNS)
+        in_parallel(staged.spark, keep_report, keep_intervals)
+        self.draft.notes[RULES_NOTE] = self.rules.to_json()
 
-        in_parallel(self.draft.spark, keep_history, keep_last_report)
+    def _merge_report(self) -> None:
+        draft, runs = self.draft, self.runs
+        seen, sharing_a_key = runs.sightings(draft.read(REPORT.name), TRIGGER_HISTORY.tracking)
+        merge_sightings(draft, TRIGGER_HISTORY, seen, sharing_a_key, runs.times)
+        draft.replace(METADATA, marks_per_run(draft, ALL_HISTORIES, runs, finished_runs(draft)[0]))
 
     def _publish(self) -> None:
-        mark_histories(self.draft, ALL_HISTORIES, at_least=finished_runs(self.draft)[0])
-        drop_earlier_snapshots(self.draft)
         del self.draft.notes[self.job]
-        self.draft.publish(self.last_run)
-        _log.info("%s: published", self.job)
+        edition = self.base
+        for run_no, run_ts in enumerate(self.runs.times):
+            draft, stamp = self.draft.copy_after(edition), {"update_date": timestamp_sql(run_ts)}
+            draft.narrow(REPORT.name, f"bit_get({RUNS}, {run_no}) = 1", stamp, hidden=[RUNS])
+            for table in (CATEGORY_INTERVALS, METADATA):
+                draft.narrow(table, f"run_no = {run_no}", hidden=["run_no"])
+            for history in ALL_HISTORIES:
+                narrow_history(draft, history, run_ts)
+            keep_latest_snapshots(draft, run_ts)
+            if run_ts < self.last_run:
+                narrow_facts(draft, run_ts)
+            edition = draft.publish(run_ts)
+            _log.info("%s: published %s", self.job, run_ts)
 
 
 def run_month(
@@ -162,11 +178,13 @@ def run_month(
     run_ts: datetime,
     rules: Rules = STANDARD_RULES,
     *,
+    fixes: DataFrame | None = None,
     stop_after: Step | None = None,
     resume: bool = True,
 ) -> Edition:
     """Apply what the source has loaded up to ``run_ts`` as one run; return what readers now see.
 
+    ``fixes`` correct this run's curator list and client counts; the next delivery replaces them.
     ``stop_after`` ends the run early without publishing, to be resumed by a later call. If the
     delivery has been corrected in between, turn ``resume`` off to have it staged anew.
     """
@@ -176,22 +194,25 @@ def run_month(
     if run_ts not in finished:
         if finished and run_ts < finished[-1]:
             raise ValueError(f"the warehouse is at {finished[-1]}; roll it back to run {run_ts}")
+        if fixes is not None:
+            source = CorrectedSource(source, fixes, run_ts)
         _Pass(source, warehouse, Runs((run_ts,)), rules, resume).run(stop_after)
     return warehouse.published()
 
 
 def bootstrap(
-    source: Source,
-    warehouse: Warehouse,
-    run_ts: datetime,
-    rules: Rules = STANDARD_RULES,
-    *,
-    resume: bool = True,
+    source: Source, warehouse: Warehouse, run_ts: datetime, rules: Rules = STANDARD_RULES, **options
 ) -> Edition:
-    """Set up a warehouse from the first delivery. It must not hold any other run."""
+    """Set up a warehouse from the first delivery, as ``run_month`` would; it must be empty."""
     if finished_runs(warehouse.published()) not in ([], [run_ts]):
         raise ValueError(f"{warehouse.root} is already set up")
-    return run_month(source, warehouse, run_ts, rules, resume=resume)
+    return run_month(source, warehouse, run_ts, rules, **options)
+
+
+def pending_runs(source: Source, warehouse: Warehouse, until: datetime) -> list[datetime]:
+    """The loads of the register of firms since the warehouse's last run, up to ``until``."""
+    last = max(finished_runs(warehouse.published()), default=datetime.min)
+    return [load for load in source.loads(COMPANIES) if last < load <= until]
 
 
 def catch_up(
@@ -199,10 +220,15 @@ def catch_up(
     warehouse: Warehouse,
     until: datetime = datetime.max,
     rules: Rules = STANDARD_RULES,
+    fixes: FixesByRun | None = None,
 ) -> Edition:
-    """Make a run for every load of the register of firms since the warehouse's last run."""
-    last = max(finished_runs(warehouse.published()), default=datetime.min)
-    pending = [load for load in source.loads(COMPANIES) if last < load <= until]
-    for runs in Runs.in_passes(pending):
-        _Pass(source, warehouse, runs, rules).run()
+    """Make all ``pending_runs``. Each can be read and rolled back to as if it had run alone."""
+    fixes = fixes or {}
+    for corrected, times in groupby(pending_runs(source, warehouse, until), fixes.__contains__):
+        if corrected:
+            for run_ts in times:
+                run_month(source, warehouse, run_ts, rules, fixes=fixes[run_ts])
+        else:
+            for runs in Runs.in_passes(list(times)):
+                _Pass(source, warehouse, runs, rules).run()
     return warehouse.published()

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from firmwatch.functions.times import seconds, timestamp
 from firmwatch.jobs import extracts, histories, monthly, staging
 from firmwatch.jobs.histories import merge_snapshots, read_history
-from firmwatch.operators.history import scd2_apply, scd2_init
 from firmwatch.operators.membership import differences
 from firmwatch.plans import registers
 from firmwatch.plans.registers import (
@@ -28,7 +27,7 @@ from firmwatch.plans.registers import (
 )
 from firmwatch.plans.runs import RUNS
 from firmwatch.plans.supervision import Supervision
-from firmwatch.rules import STANDARD_RULES, Rules
+from firmwatch.rules import Rules
 from firmwatch.sources.fixes import CorrectedSource
 from firmwatch.sources.schemas import (
     CLIENT_COUNTS,
@@ -41,7 +40,15 @@ from firmwatch.sources.schemas import (
     SOURCE_TABLES,
 )
 from firmwatch.sources.sheets import SheetDelivery, findings_of, read_sheet_rows, validate
-from firmwatch.sources.source import LoadLog, Source, loaded_at, loaded_between, table_location
+from firmwatch.sources.source import (
+    LoadLog,
+    Origin,
+    Source,
+    loaded_at,
+    loaded_between,
+    open_source,
+    table_location,
+)
 from firmwatch.storage.scratch import materialize
 from firmwatch.storage.warehouse import Edition, Warehouse
 
@@ -71,14 +78,12 @@ def _before_latest_run(source: Source) -> Warehouse:
     return warehouse
 
 
-def trigger_report(
-    spark: SparkSession, source_dir: str, rules: Rules = STANDARD_RULES
-) -> DataFrame:
+def trigger_report(spark: SparkSession, origin: Origin, rules: Rules | None = None) -> DataFrame:
     """The report: per firm, date and indicator, the change, its trigger, and who must look.
 
     ``update_date`` is the time of the latest delivery, never the clock, so a rerun is identical.
     """
-    supervision = Supervision.over(spark, source_dir, rules)
+    supervision = Supervision.over(spark, origin, rules)
     report = supervision.report().drop(RUNS)
     run_ts = supervision.source.latest_load(COMPANIES)
     return _stored(REPORT.name, report.withColumn("update_date", timestamp(run_ts)))
@@ -154,10 +159,10 @@ def line_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return _register_history(spark, source_dir, LINE_HISTORY)
 
 
-def category_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+def category_intervals(spark: SparkSession, origin: Origin) -> DataFrame:
     """Every size rating with the interval in which it holds."""
     draft = Warehouse.scratch(spark).draft()
-    monthly.rebuild_category_intervals(draft, LoadLog(spark, source_dir).rows(RATINGS))
+    monthly.rebuild_category_intervals(draft, open_source(spark, origin).rows(RATINGS))
     return draft.publish().read(monthly.CATEGORY_INTERVALS)
 
 
@@ -220,21 +225,23 @@ def history_add_field(
     return _versions(draft.publish(), COMPANY_HISTORY)
 
 
-def history_close_all_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+def _under_older_rule(source: Source) -> Warehouse:
+    """A scratch warehouse whose license history took its latest load under the older rule."""
+    warehouse = Warehouse.scratch(source.spark)
+    snapshots, loads, draft = source.rows(LICENSES), source.loads(LICENSES), warehouse.draft()
+    merge_snapshots(draft, LICENSE_HISTORY, snapshots, loads[:-1])
+    merge_snapshots(draft, LICENSE_HISTORY, snapshots, loads[-1:], "all_versions")
+    draft.publish()
+    return warehouse
+
+
+def history_close_all_versions(spark: SparkSession, origin: Origin) -> DataFrame:
     """The license history with its latest load applied under the older deletion rule.
 
     That rule closes and copies every version of a missing key. Use it to compare with a warehouse
     that is being migrated.
     """
-    source, tracking = LoadLog(spark, source_dir), LICENSE_HISTORY.tracking
-    snapshots, loads = source.rows(LICENSES), source.loads(LICENSES)
-    if len(loads) < 2:
-        return scd2_init(snapshots, loads, tracking).select(*tracking.columns)
-    *earlier, latest = loads
-    start = scd2_init(loaded_between(snapshots, None, earlier[-1]), earlier, tracking)
-    start = materialize(start, LICENSE_HISTORY.name)
-    result = scd2_apply(start, loaded_at(snapshots, latest), latest, tracking, "all_versions")
-    return result.select(*tracking.columns)
+    return _versions(_under_older_rule(open_source(spark, origin)).published(), LICENSE_HISTORY)
 
 
 def sheet_validation(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmwatch.concurrency import computed_once, in_parallel
+from firmwatch.functions.times import timestamp_sql
+from firmwatch.jobs.histories import read_history
+from firmwatch.plans.registers import REGISTER_HISTORIES
 from firmwatch.sources.schemas import REGISTERS, SOURCE_TABLES, TEXT, Field, Table
-from firmwatch.sources.source import Delivery, Source, loaded_at, loaded_between
-from firmwatch.storage.parts import load_part_name
+from firmwatch.sources.source import Delivery, Source, loaded_between
+from firmwatch.storage.parts import load_part, load_part_name
 from firmwatch.storage.warehouse import Draft, Edition, Warehouse
 
-_EARLIER = "earlier"
-
 
 def staging_of(table: Table) -> str:
     """The name of a source table's staging table."""
@@ -21,7 +22,7 @@ def staging_of(table: Table) -> str:
 
 
 class StagedSource(Source):
-    """The staging tables of an edition as a source."""
+    """The staging tables of an edition as a source, with the histories of its registers."""
 
     def __init__(self, edition: Edition) -> None:
         super().__init__(edition.spark)
@@ -36,13 +37,18 @@ class StagedSource(Source):
             return self.edition.noted_times(staging_of(table))
         return super().loads(table)
 
+    def derived(self, name: str) -> DataFrame | None:
+        stored = (history for history in REGISTER_HISTORIES if history.name == name)
+        return next((read_history(self.edition, history) for history in stored), None)
+
 
 def stage(draft: Draft, source: Source, after: datetime | None, until: datetime) -> None:
     """Bring the staging tables from the delivery of ``after`` to that of ``until``.
 
     A growing table keeps the files it has and gains those of the new rows, so a monthly run does
-    not rewrite years of facts. A snapshot table gains every snapshot in between, for the run to
-    merge; ``drop_earlier_snapshots`` then leaves only the last.
+    not rewrite years of facts. It is replaced only if this delivery or the one before restates it,
+    as a corrected one does. A snapshot table gains every snapshot in between, for the run to
+    merge; ``keep_latest_snapshots`` then leaves only one.
     """
     tasks = (partial(_stage_table, draft, source, table, after, until) for table in SOURCE_TABLES)
     in_parallel(draft.spark, *tasks, partial(draft.replace_all, source.findings()))
@@ -56,38 +62,37 @@ def _stage_table(
         rows = rows.withColumn("update_date", F.col("load_ts"))
     if table.is_snapshot:
         loads = [load for load in source.loads(table) if (after or datetime.min) < load <= until]
-        _stage_snapshots(draft, name, loaded_between(rows, after, until), loads)
-    elif after is None or source.restates(table):
+        parted = loaded_between(rows, after, until).withColumn("load", load_part())
+        draft.add_by(name, "load", parted, [load_part_name(load) for load in loads])
+        draft.note_times(name, loads)
+        return
+    restated = f"restated/{name}"
+    if after is None or source.restates(table) or draft.notes.get(restated):
         draft.replace(name, loaded_between(rows, None, until))
     else:
         draft.append(name, loaded_between(rows, after, until))
+    draft.notes[restated] = source.restates(table)
 
 
-def _stage_snapshots(draft: Draft, name: str, rows: DataFrame, loads: list[datetime]) -> None:
-    """Store the last of the new snapshots as a part of its own, and any others as one more."""
-    if not loads:
-        draft.put_part(name, _EARLIER, rows.limit(0))
-        return
-    *earlier, latest = loads
-    parts = {load_part_name(latest): loaded_at(rows, latest)}
-    if earlier:
-        parts[_EARLIER] = loaded_between(rows, None, earlier[-1])
-    in_parallel(draft.spark, *(partial(draft.put_part, name, *part) for part in parts.items()))
-    draft.note_times(name, loads)
-
-
-def drop_earlier_snapshots(draft: Draft) -> None:
-    """Leave only the latest snapshot in each snapshot table."""
+def keep_latest_snapshots(draft: Draft, until: datetime) -> None:
+    """Leave in each snapshot table only the latest snapshot up to ``until``."""
     for name in (staging_of(table) for table in SOURCE_TABLES if table.is_snapshot):
-        draft.notes[name] = draft.notes.get(name, [])[-1:]
+        draft.forget_times(name, after=until)
+        draft.notes[name] = draft.notes[name][-1:]
         draft.keep_parts(name, [load_part_name(load) for load in draft.noted_times(name)])
 
 
+def narrow_facts(draft: Draft, until: datetime) -> None:
+    """Show of each growing table only the rows loaded up to ``until``."""
+    for name in (staging_of(table) for table in SOURCE_TABLES if not table.is_snapshot):
+        draft.narrow(name, f"load_ts <= {timestamp_sql(until)}")
+
+
 def load_delivery(warehouse: Warehouse, delivery: Delivery) -> Edition:
     """Replace all ten staging tables with a delivery and publish them, without making a run."""
     draft = warehouse.draft()
     stage(draft, delivery, None, delivery.load_ts)
-    drop_earlier_snapshots(draft)
+    keep_latest_snapshots(draft, delivery.load_ts)
     return draft.publish()
 
 

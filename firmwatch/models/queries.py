@@ -1,4 +1,4 @@
-"""The statistics and models as queries over a source folder."""
+"""The statistics and models as queries over a folder or a warehouse."""
 
 from datetime import datetime
 
@@ -10,61 +10,61 @@ from firmwatch.models.learned_bands import learn_bands
 from firmwatch.models.risk import trigger_risks
 from firmwatch.plans.supervision import Supervision
 from firmwatch.sources.schemas import OWN_FUNDS
-from firmwatch.sources.source import LoadLog
+from firmwatch.sources.source import Origin, open_source
 
 # Models learn from the months before this time and are applied to the others.
 LEARN_BEFORE = datetime(2022, 10, 1)
 
 
-def robust_change_limits(spark: SparkSession, source_dir: str) -> DataFrame:
+def robust_change_limits(spark: SparkSession, origin: Origin) -> DataFrame:
     """The ordinary range of monthly change under each threshold, once outliers are removed."""
-    changes = distributions.month_on_month(Supervision.over(spark, source_dir).flags())
+    changes = distributions.month_on_month(Supervision.over(spark, origin).flags())
     return clipped_limits(changes, ["trg_name", "threshold"], "otn_ch")
 
 
-def approx_change_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_change_quantiles(spark: SparkSession, origin: Origin) -> DataFrame:
     """How large monthly changes usually are under each threshold, to see how tight it is."""
-    return distributions.change_quantiles(Supervision.over(spark, source_dir).flags())
+    return distributions.change_quantiles(Supervision.over(spark, origin).flags())
 
 
-def approx_line_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_line_profile(spark: SparkSession, origin: Origin) -> DataFrame:
     """Per form line and month, about how many firms and forms report it, and its typical value."""
-    return distributions.line_profile(LoadLog(spark, source_dir).raw(OWN_FUNDS))
+    return distributions.line_profile(open_source(spark, origin).raw(OWN_FUNDS))
 
 
-def approx_peer_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_peer_rank(spark: SparkSession, origin: Origin) -> DataFrame:
     """Each monthly change among those of its size category: a lone move, or the whole market's?"""
-    return distributions.peer_ranks(Supervision.over(spark, source_dir).report())
+    return distributions.peer_ranks(Supervision.over(spark, origin).report())
 
 
 def trigger_risk_model(
-    spark: SparkSession, source_dir: str, learn_before: datetime = LEARN_BEFORE
+    spark: SparkSession, origin: Origin, learn_before: datetime = LEARN_BEFORE
 ) -> DataFrame:
     """The probability that a firm raises a trigger in a month, from its earlier months alone."""
-    return trigger_risks(Supervision.over(spark, source_dir).flags(), learn_before.date())
+    return trigger_risks(Supervision.over(spark, origin).flags(), learn_before.date())
 
 
 def own_funds_forecast(
-    spark: SparkSession, source_dir: str, learn_before: datetime = LEARN_BEFORE
+    spark: SparkSession, origin: Origin, learn_before: datetime = LEARN_BEFORE
 ) -> DataFrame:
     """Each firm's own funds forecast a month ahead, with a range that holds four in five."""
-    series = funds_series.monthly_series(Supervision.over(spark, source_dir).own_funds())
+    series = funds_series.monthly_series(Supervision.over(spark, origin).own_funds())
     return funds_series.forecasts(series, learn_before.date())
 
 
-def firm_peer_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+def firm_peer_groups(spark: SparkSession, origin: Origin) -> DataFrame:
     """Five peer groups of firms, learned from the size and steadiness of their own funds."""
-    series = funds_series.monthly_series(Supervision.over(spark, source_dir).own_funds())
+    series = funds_series.monthly_series(Supervision.over(spark, origin).own_funds())
     return funds_series.peer_groups(series)
 
 
-def filing_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+def filing_anomaly_scores(spark: SparkSession, origin: Origin) -> DataFrame:
     """Each form in force, scored by how unusual its mix of lines is for its firm and its peers."""
-    return anomalies.anomaly_scores(Supervision.over(spark, source_dir).detail_lines())
+    return anomalies.anomaly_scores(Supervision.over(spark, origin).detail_lines())
 
 
 def learned_threshold_bands(
-    spark: SparkSession, source_dir: str, learn_before: datetime = LEARN_BEFORE
+    spark: SparkSession, origin: Origin, learn_before: datetime = LEARN_BEFORE
 ) -> DataFrame:
     """Size bands and thresholds learned from past changes, with what they flag in later months."""
-    return learn_bands(Supervision.over(spark, source_dir).flags(), learn_before)
+    return learn_bands(Supervision.over(spark, origin).flags(), learn_before)

@@ -16,16 +16,19 @@ however many rows the key had.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmwatch.functions.times import OPEN_END, seconds, timestamp, timestamps
+from firmwatch.functions.times import OPEN_END, seconds, timestamp, timestamp_sql, timestamps
 
 VALIDITY = ("effective_from", "effective_to", "is_deleted")
 
+# Which versions of a key are ended when a snapshot lacks it; see ``scd2_apply``.
+DeleteScope = Literal["open", "all_versions"]
+
 
 @dataclass(frozen=True)
 class Tracking:
@@ -187,7 +190,7 @@ def scd2_apply(
     snapshot: DataFrame,
     load_ts: datetime,
     tracking: Tracking,
-    delete_scope: Literal["open", "all_versions"] = "open",
+    delete_scope: DeleteScope = "open",
 ) -> DataFrame:
     """The whole history after one more snapshot. Closed versions are passed on unshuffled.
 
@@ -239,12 +242,16 @@ def scd2_classify(history: DataFrame, snapshot: DataFrame, tracking: Tracking) -
     return both.select(key, change.alias("change"))
 
 
+def known_at_sql(moment: datetime) -> tuple[str, str]:
+    """As SQL: which versions the loads up to ``moment`` had opened, and their end at that time."""
+    then, open_end = timestamp_sql(moment), timestamp_sql(OPEN_END)
+    return f"load_ts <= {then}", f"IF(effective_to >= {then}, {open_end}, effective_to)"
+
+
 def rewind(history: DataFrame, before: datetime) -> DataFrame:
     """The history as it stood before the load of ``before`` and all later ones."""
-    closed_since = F.col("effective_to") >= timestamp(before) - seconds(1)
-    return history.where(F.col("load_ts") < timestamp(before)).withColumn(
-        "effective_to", F.when(closed_since, timestamp(OPEN_END)).otherwise(F.col("effective_to"))
-    )
+    opened, end = known_at_sql(before - timedelta(seconds=1))
+    return history.where(opened).withColumn("effective_to", F.expr(end))
 
 
 def past_sightings(

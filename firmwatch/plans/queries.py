@@ -1,4 +1,4 @@
-"""The steps of the report as queries over a source folder. None of them keeps any state."""
+"""The steps of the report as queries over a folder or a warehouse. None of them keeps any state."""
 
 from datetime import datetime
 from functools import partial
@@ -17,18 +17,18 @@ from firmwatch.plans.registers import COMPANY_HISTORY, CURATOR_HISTORY, LICENSE_
 from firmwatch.plans.report import with_defaults
 from firmwatch.plans.runs import RUNS
 from firmwatch.plans.supervision import Supervision
-from firmwatch.rules import STANDARD_RULES, Rules
+from firmwatch.rules import Rules
 from firmwatch.sources.schemas import COMPANIES, OWN_FUNDS, RATINGS
-from firmwatch.sources.source import LoadLog, loaded_at
+from firmwatch.sources.source import Origin, loaded_at, open_source
 from firmwatch.storage.scratch import materialize
 
 _FIRM_DATE = ("dates", "inn", "name")
 _FIGURES = ("trg_wasvalue", "trg_nowvalue", "abs_ch", "otn_ch")
 
 
-def company_change_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+def company_change_classes(spark: SparkSession, origin: Origin) -> DataFrame:
     """Preview the latest register load: what it would do to each firm of the history before it."""
-    source = LoadLog(spark, source_dir)
+    source = open_source(spark, origin)
     snapshots, latest = source.rows(COMPANIES), source.latest_load(COMPANIES)
     tracking = COMPANY_HISTORY.tracking
     earlier = snapshots.where(F.col("load_ts") < timestamp(latest))
@@ -37,22 +37,22 @@ def company_change_classes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def firm_register_as_of(
-    spark: SparkSession, source_dir: str, moment: datetime = datetime(2022, 9, 30)
+    spark: SparkSession, origin: Origin, moment: datetime = datetime(2022, 9, 30)
 ) -> DataFrame:
     """Each firm with the licenses, curator and category that it had at one moment."""
-    supervision = Supervision.over(spark, source_dir)
+    supervision = Supervision.over(spark, origin)
     histories = supervision.histories(COMPANY_HISTORY, LICENSE_HISTORY, CURATOR_HISTORY)
     categories = registers.ratings_in_force(supervision.facts(RATINGS))
     return registers.register_as_of(*histories, categories, moment)
 
 
-def funds_with_firm_at_date(spark: SparkSession, source_dir: str) -> DataFrame:
+def funds_with_firm_at_date(spark: SparkSession, origin: Origin) -> DataFrame:
     """Every form line with the firm, curator and category valid on its date, losing no row.
 
     The registers are read once per distinct firm and date. The lines then need a single join,
     on a key that spreads even the largest firm over its dates.
     """
-    supervision = Supervision.over(spark, source_dir)
+    supervision = Supervision.over(spark, origin)
     ratings = registers.ratings_in_force(supervision.facts(RATINGS))
     categories, (companies, curators) = in_parallel(
         spark,
@@ -72,70 +72,73 @@ def funds_with_firm_at_date(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def dealer_only_credit_orgs(spark: SparkSession, source_dir: str) -> DataFrame:
+def dealer_only_credit_orgs(spark: SparkSession, origin: Origin) -> DataFrame:
     """The credit organisations with only a dealer license, which the funds indicators omit."""
-    return Supervision.over(spark, source_dir).dealer_only().select("inn")
+    return Supervision.over(spark, origin).dealer_only().select("inn")
 
 
-def own_funds_indicator(spark: SparkSession, source_dir: str) -> DataFrame:
+def own_funds_indicator(spark: SparkSession, origin: Origin) -> DataFrame:
     """The own-funds total of each supervised firm and date, from the forms in force."""
-    return Supervision.over(spark, source_dir).own_funds().select(*_FIRM_DATE, "value")
+    return Supervision.over(spark, origin).own_funds().select(*_FIRM_DATE, "value")
 
 
-def required_funds_indicator(spark: SparkSession, source_dir: str) -> DataFrame:
+def required_funds_indicator(spark: SparkSession, origin: Origin) -> DataFrame:
     """The required minimum of each supervised firm and date, from the forms in force."""
-    return Supervision.over(spark, source_dir).required_funds().select(*_FIRM_DATE, "value")
+    return Supervision.over(spark, origin).required_funds().select(*_FIRM_DATE, "value")
 
 
-def client_indicator(spark: SparkSession, source_dir: str) -> DataFrame:
+def client_indicator(spark: SparkSession, origin: Origin) -> DataFrame:
     """The clients of each licensed firm per date and activity; equal counts are added once."""
-    clients = Supervision.over(spark, source_dir).clients()
+    clients = Supervision.over(spark, origin).clients()
     return clients.select("dates", "trg_name", "inn", "name", "value")
 
 
-def _beside_prior_month(readings: DataFrame, *subject: str) -> DataFrame:
-    pairs = indicators.with_earlier_reading(dated_after(readings, STANDARD_RULES.cut_off), readings)
+def _beside_prior_month(readings: DataFrame, rules: Rules, *subject: str) -> DataFrame:
+    pairs = indicators.with_earlier_reading(dated_after(readings, rules.cut_off), readings)
     return pairs.select(*subject, "prior_dates", "was_value", "now_value")
 
 
-def own_funds_prior_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def own_funds_prior_month(spark: SparkSession, origin: Origin) -> DataFrame:
     """Each firm's own funds beside every own-funds reading of a month earlier."""
-    return _beside_prior_month(Supervision.over(spark, source_dir).recent_own_funds(), *_FIRM_DATE)
+    supervision = Supervision.over(spark, origin)
+    return _beside_prior_month(supervision.recent_own_funds(), supervision.rules, *_FIRM_DATE)
 
 
-def client_prior_month(spark: SparkSession, source_dir: str) -> DataFrame:
+def client_prior_month(spark: SparkSession, origin: Origin) -> DataFrame:
     """Each firm's client totals beside those of a month earlier, per activity."""
-    readings = Supervision.over(spark, source_dir).recent_clients()
-    return _beside_prior_month(readings, *_FIRM_DATE, "trg_name")
+    supervision = Supervision.over(spark, origin)
+    readings = supervision.recent_clients()
+    return _beside_prior_month(readings, supervision.rules, *_FIRM_DATE, "trg_name")
 
 
-def funds_versus_minimum(spark: SparkSession, source_dir: str) -> DataFrame:
+def funds_versus_minimum(spark: SparkSession, origin: Origin) -> DataFrame:
     """Each required minimum (``was_value``) beside the own funds of its date (``now_value``)."""
-    readings = Supervision.over(spark, source_dir).recent_funds()
-    comparisons = indicators.minimum_comparisons(readings, STANDARD_RULES.cut_off)
+    supervision = Supervision.over(spark, origin)
+    readings = supervision.recent_funds()
+    comparisons = indicators.minimum_comparisons(readings, supervision.rules.cut_off)
     return comparisons.select(*_FIRM_DATE, "was_value", "now_value").distinct()
 
 
-def indicator_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+def indicator_changes(spark: SparkSession, origin: Origin) -> DataFrame:
     """All five indicators with their absolute and relative change, rounded exactly."""
-    return Supervision.over(spark, source_dir).changes().drop(RUNS)
+    return Supervision.over(spark, origin).changes().drop(RUNS)
 
 
 def indicator_thresholds(
-    spark: SparkSession, source_dir: str, rules: Rules = STANDARD_RULES
+    spark: SparkSession, origin: Origin, rules: Rules | None = None
 ) -> DataFrame:
     """Every change with its allowed size under the bands of ``rules``."""
-    flags = Supervision.over(spark, source_dir, rules).flags()
+    flags = Supervision.over(spark, origin, rules).flags()
     return flags.select(*_FIRM_DATE, "trg_name", *_FIGURES, "maximum", "threshold")
 
 
-def trigger_flags(spark: SparkSession, source_dir: str, rules: Rules = STANDARD_RULES) -> DataFrame:
+def trigger_flags(spark: SparkSession, origin: Origin, rules: Rules | None = None) -> DataFrame:
     """Every change with its business key, its allowed range and whether it raises a trigger."""
-    flags = Supervision.over(spark, source_dir, rules).flags()
+    flags = Supervision.over(spark, origin, rules).flags()
     return flags.select("trg_num", *_FIRM_DATE, "trg_name", *_FIGURES, "diapazon", "trig")
 
 
-def supervision_context(spark: SparkSession, source_dir: str) -> DataFrame:
+def supervision_context(spark: SparkSession, origin: Origin) -> DataFrame:
     """Who answers for each reported firm on each reporting date, with its category and sign."""
-    context = with_defaults(Supervision.over(spark, source_dir).reported_firms())
+    context = with_defaults(Supervision.over(spark, origin).reported_firms())
     return context.select("inn", "dates", "department", "curator", "category", "sign")

@@ -24,11 +24,15 @@ from firmwatch.sources.schemas import COMPANIES, CURATORS, LICENSES, LINES, REPO
 
 @dataclass(frozen=True)
 class History:
-    """A snapshot table kept as versions, keyed by its first column."""
+    """A snapshot table kept as versions, keyed by its first column.
+
+    If every key belongs to one calendar month for good, ``month_of`` names the field that tells it.
+    """
 
     name: str
     table: Table
     first_start: datetime | None = FIRST_LOAD_START
+    month_of: str | None = None
 
     @property
     def tracking(self) -> Tracking:
@@ -51,7 +55,7 @@ COMPANY_HISTORY = History("company_history", COMPANIES)
 LICENSE_HISTORY = History("license_history", LICENSES)
 CURATOR_HISTORY = History("curator_history", CURATORS)
 LINE_HISTORY = History("line_history", LINES)
-TRIGGER_HISTORY = History("trigger_history", REPORT, first_start=None)
+TRIGGER_HISTORY = History("trigger_history", REPORT, first_start=None, month_of="dates")
 
 REGISTER_HISTORIES = (COMPANY_HISTORY, LICENSE_HISTORY, CURATOR_HISTORY, LINE_HISTORY)
 ALL_HISTORIES = (*REGISTER_HISTORIES, TRIGGER_HISTORY)
@@ -60,9 +64,9 @@ ALL_HISTORIES = (*REGISTER_HISTORIES, TRIGGER_HISTORY)
 _RATING_PRECEDENCE = ("load_ts", "category")
 
 
-def rating_intervals(ratings: DataFrame) -> DataFrame:
+def rating_intervals(ratings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Every rating with the interval until the firm's next one, superseded ratings included."""
-    return intervals_from_snapshots(ratings, ["inn"], "dates", _RATING_PRECEDENCE)
+    return intervals_from_snapshots(ratings, [*within, "inn"], "dates", _RATING_PRECEDENCE)
 
 
 def ratings_in_force(ratings: DataFrame, within: Sequence[str] = ()) -> DataFrame:

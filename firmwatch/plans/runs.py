@@ -6,7 +6,7 @@ which it exists, as a number with one bit per run. A join keeps the runs that bo
 removing duplicates unites their runs. A backfill then costs little more than its last run.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import batched
@@ -14,7 +14,7 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmwatch.functions.times import END_OF_TIME, OPEN_END, timestamp, timestamp_sql, timestamps
+from firmwatch.functions.times import END_OF_TIME, OPEN_END, timestamp_sql, timestamps
 from firmwatch.operators.history import Tracking, live, sightings
 from firmwatch.operators.skew import splittable
 from firmwatch.storage.scratch import materialize
@@ -25,6 +25,7 @@ PARTNER_RUNS = "partner_runs"
 RUN = "run_ts"
 
 # Expressions grow with the runs of a pass, and a backfill that fails loses at most one pass.
+# No table that a reader sees depends on this number.
 RUNS_PER_PASS = 24
 
 
@@ -97,10 +98,15 @@ class Runs:
         """The rows of a growing table, each in the runs from its load on."""
         return only_in(rows, self.since("load_ts"))
 
-    def of_snapshots(self, snapshots: DataFrame, loads: Sequence[datetime]) -> DataFrame:
-        """The rows of a snapshot table, each in the runs whose latest snapshot it belongs to."""
+    def of_snapshots(
+        self, read: Callable[[list[datetime]], DataFrame], loads: Sequence[datetime]
+    ) -> DataFrame:
+        """The rows of a snapshot table, each in the runs whose latest snapshot it belongs to.
+
+        ``read`` gives the rows of some of the table's ``loads``.
+        """
         latest = [max((load for load in loads if load <= run), default=None) for run in self.times]
-        needed = snapshots.where(F.col("load_ts").isin(*map(timestamp, latest)))
+        needed = read([load for load in loads if load in latest])
         runs = _set_of(f"load_ts = {timestamp_sql(load)}" for load in latest)
         return needed.withColumn(RUNS, runs).drop("load_ts")
 
@@ -130,10 +136,6 @@ class Runs:
         rows = copies.withColumn(RUNS, F.expr("shiftleft(1L, run_no)")).drop("run_no", RUN)
         return rows if self.is_single else united(rows)
 
-    def of_last_run(self, rows: DataFrame) -> DataFrame:
-        """The rows that are in the last run."""
-        return rows.where(f"bit_get({RUNS}, {len(self.times) - 1}) = 1")
-
     def paired_or_alone(self, joined: DataFrame, taken: Sequence[str]) -> DataFrame:
         """Settle a left join: in runs without any partner, a row has nulls for the ``taken``."""
         if self.is_single:

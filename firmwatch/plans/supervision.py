@@ -1,6 +1,5 @@
 """Wires the steps of the report to a source."""
 
-from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import partial, reduce
 
@@ -28,15 +27,16 @@ from firmwatch.plans.report import (
     measure_changes,
     report_rows,
 )
-from firmwatch.plans.runs import AFTER_ALL_LOADS, RUN, RUNS, Runs, exclude_in_runs, united
-from firmwatch.rules import (
-    FUNDS,
-    MONTH_GAP_DAYS,
-    STANDARD_RULES,
-    SUPERVISED_LICENSES,
-    TOTAL_LINE,
-    Rules,
+from firmwatch.plans.runs import (
+    AFTER_ALL_LOADS,
+    RUN,
+    RUNS,
+    Runs,
+    exclude_in_runs,
+    in_single_run,
+    united,
 )
+from firmwatch.rules import FUNDS, MONTH_GAP_DAYS, SUPERVISED_LICENSES, TOTAL_LINE, Rules
 from firmwatch.sources.schemas import (
     CLIENT_COUNTS,
     COMPANIES,
@@ -45,10 +45,11 @@ from firmwatch.sources.schemas import (
     LINES,
     OWN_FUNDS,
     RATINGS,
+    REPORT,
     REQUIRED_FUNDS,
     Table,
 )
-from firmwatch.sources.source import LoadLog, Source, normalize
+from firmwatch.sources.source import Origin, Source, normalize, open_source
 from firmwatch.storage.scratch import materialize
 
 
@@ -56,33 +57,28 @@ class Supervision:
     """The report over a source and the tables that lead up to it, for the given runs.
 
     Tables that several steps read, the histories and the readings, are written to scratch space
-    once; those that do not depend on each other are computed side by side. Histories are built
-    from the source's snapshots unless ``stored_history`` supplies them.
+    once; those that do not depend on each other are computed side by side. Histories and the
+    report are built unless the source keeps them ready.
     """
 
     def __init__(
-        self,
-        source: Source,
-        rules: Rules = STANDARD_RULES,
-        runs: Runs = AFTER_ALL_LOADS,
-        stored_history: Callable[[History], DataFrame] | None = None,
+        self, source: Source, rules: Rules | None = None, runs: Runs = AFTER_ALL_LOADS
     ) -> None:
         self.source = source
         self.spark = source.spark
-        self.rules = rules
+        self.rules = rules or source.rules
         self.runs = runs
-        self._stored_history = stored_history
 
     @classmethod
-    def over(cls, spark: SparkSession, folder: str, rules: Rules = STANDARD_RULES) -> "Supervision":
-        """The report over everything that a ``LoadLog`` folder holds."""
-        return cls(LoadLog(spark, folder), rules)
+    def over(cls, spark: SparkSession, origin: Origin, rules: Rules | None = None) -> "Supervision":
+        """The report over everything that a source or a ``LoadLog`` folder holds."""
+        return cls(open_source(spark, origin), rules)
 
     @computed_once
     def history(self, history: History) -> DataFrame:
         """The versions of a register."""
-        if self._stored_history is not None:
-            return self._stored_history(history)
+        if (stored := self.source.derived(history.name)) is not None:
+            return stored
         snapshots, loads = self.source.rows(history.table), self.source.loads(history.table)
         return materialize(scd2_init(snapshots, loads, history.tracking), history.name)
 
@@ -95,7 +91,8 @@ class Supervision:
         return normalize(dated_after(self.source.raw(table), since), table)
 
     def _snapshot(self, table: Table) -> DataFrame:
-        return self.runs.of_snapshots(self.source.rows(table), self.source.loads(table))
+        read = partial(self.source.snapshots, table)
+        return self.runs.of_snapshots(read, self.source.loads(table))
 
     def _growing(self, table: Table, since: datetime | None = None) -> DataFrame:
         return self.runs.of_growing(self.facts(table, since))
@@ -239,15 +236,20 @@ class Supervision:
 
     def report(self) -> DataFrame:
         """The rows of the report, each with the runs that it is in."""
+        stored = self.source.derived(REPORT.name)
+        if stored is not None and self.rules == self.source.rules:
+            return in_single_run(stored.drop("update_date"))
         return report_rows(*in_parallel(self.spark, self.changes, self.reported_firms), self.rules)
 
 
-def report_history(source: Source, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """The versions of every report row over all runs of a source, without keeping a warehouse."""
+def report_history(source: Source) -> DataFrame:
+    """The versions of every report row over all runs of a source."""
+    if (stored := source.derived(TRIGGER_HISTORY.name)) is not None:
+        return stored
     times, tracking = source.loads(COMPANIES) or AFTER_ALL_LOADS.times, TRIGGER_HISTORY.tracking
 
     def seen_in(runs: Runs) -> DataFrame:
-        report = materialize(Supervision(source, rules, runs).report(), "report")
+        report = materialize(Supervision(source, runs=runs).report(), "report")
         return runs.sightings(report, tracking)[0]
 
     seen = reduce(DataFrame.unionByName, map(seen_in, Runs.in_passes(times)))

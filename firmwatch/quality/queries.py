@@ -1,4 +1,4 @@
-"""The data quality checks as queries over a source folder."""
+"""The data quality checks as queries over a folder or a warehouse."""
 
 from collections.abc import Callable
 from datetime import datetime
@@ -16,35 +16,35 @@ from firmwatch.plans.registers import COMPANY_HISTORY, LICENSE_HISTORY
 from firmwatch.plans.supervision import Supervision
 from firmwatch.quality import deliveries, filings, rule_effects
 from firmwatch.sources.schemas import CLIENT_COUNTS, COMPANIES, OWN_FUNDS
-from firmwatch.sources.source import LoadLog
+from firmwatch.sources.source import Origin, open_source
 from firmwatch.storage.scratch import materialize
 
 
-def snapshot_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+def snapshot_key_violations(spark: SparkSession, origin: Origin) -> DataFrame:
     """The missing, repeated and conflicting keys of every snapshot of the keyed files."""
-    return deliveries.key_violations(LoadLog(spark, source_dir))
+    return deliveries.key_violations(open_source(spark, origin))
 
 
-def text_length_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+def text_length_violations(spark: SparkSession, origin: Origin) -> DataFrame:
     """Text that is longer than the warehouse schema declares."""
-    return deliveries.overlong_texts(LoadLog(spark, source_dir))
+    return deliveries.overlong_texts(open_source(spark, origin))
 
 
-def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+def orphan_references(spark: SparkSession, origin: Origin) -> DataFrame:
     """Firms, forms and lines that the files point at but no register has ever listed."""
-    return deliveries.orphans(LoadLog(spark, source_dir))
+    return deliveries.orphans(open_source(spark, origin))
 
 
-def history_interval_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def history_interval_audit(spark: SparkSession, origin: Origin) -> DataFrame:
     """The keys whose intervals overlap, run backwards or are not open exactly once.
 
     It checks the two tables that can have such keys: the license history under the older deletion
     rule, and the category intervals.
     """
 
-    def keyed(query: Callable[[SparkSession, str], DataFrame], key: str) -> DataFrame:
+    def keyed(query: Callable[[SparkSession, Origin], DataFrame], key: str) -> DataFrame:
         source = F.lit(query.__name__).alias("source")
-        return query(spark, source_dir).select(source, F.col(key).alias("key_value"), *BOUNDS)
+        return query(spark, origin).select(source, F.col(key).alias("key_value"), *BOUNDS)
 
     licenses, categories = in_parallel(
         spark,
@@ -55,38 +55,38 @@ def history_interval_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.where("open_versions != 1 OR inverted > 0 OR overlapping_pairs > 0")
 
 
-def trigger_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+def trigger_key_conflicts(spark: SparkSession, origin: Origin) -> DataFrame:
     """The business keys that name more than one report row, and what makes their rows differ."""
-    flags = Supervision.over(spark, source_dir).flags()
+    flags = Supervision.over(spark, origin).flags()
     compared = flags.select("trg_num", "dates", "name", "trg_wasvalue", "trg_nowvalue", "trig")
     return rule_effects.ambiguous_keys(materialize(compared, "flags"))
 
 
-def funds_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+def funds_reconciliation(spark: SparkSession, origin: Origin) -> DataFrame:
     """Per month, how many form lines reach the own-funds indicator and what drops the rest."""
-    supervision = Supervision.over(spark, source_dir)
+    supervision = Supervision.over(spark, origin)
     totals, scope = in_parallel(spark, supervision.total_lines, supervision.funds_scope)
     companies, licensed = supervision.history(COMPANY_HISTORY), supervision.supervised_firms()
     lines = supervision.facts(OWN_FUNDS)
     return rule_effects.funds_outcomes(lines, totals, companies, licensed, scope)
 
 
-def client_sum_loss(spark: SparkSession, source_dir: str) -> DataFrame:
+def client_sum_loss(spark: SparkSession, origin: Origin) -> DataFrame:
     """Where adding equal client counts only once makes a total differ from the plain sum."""
-    return rule_effects.clients_lost_to_equal_counts(LoadLog(spark, source_dir).rows(CLIENT_COUNTS))
+    return rule_effects.clients_lost_to_equal_counts(open_source(spark, origin).rows(CLIENT_COUNTS))
 
 
-def unlicensed_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+def unlicensed_activity(spark: SparkSession, origin: Origin) -> DataFrame:
     """Firms that report clients for an activity for which they held no license on that date."""
-    supervision = Supervision.over(spark, source_dir)
+    supervision = Supervision.over(spark, origin)
     histories = supervision.histories(COMPANY_HISTORY, LICENSE_HISTORY)
     counts = counted_clients(supervision.facts(CLIENT_COUNTS))
     return rule_effects.clients_without_license(counts, *histories)
 
 
-def zero_base_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+def zero_base_causes(spark: SparkSession, origin: Origin) -> DataFrame:
     """The alerts raised against a base of zero, each with the reason why its base was missing."""
-    supervision = Supervision.over(spark, source_dir)
+    supervision = Supervision.over(spark, origin)
     funds, clients = in_parallel(spark, supervision.own_funds, supervision.clients)
     readings = materialize(funds.unionByName(clients), "readings")
     return rule_effects.causes_of_zero_base(readings, supervision.rules)
@@ -96,27 +96,27 @@ def _reported_month_ends(supervision: Supervision) -> list[datetime]:
     return filings.month_ends(supervision.rules.cut_off, supervision.source.latest_load(COMPANIES))
 
 
-def missing_filings(spark: SparkSession, source_dir: str) -> DataFrame:
+def missing_filings(spark: SparkSession, origin: Origin) -> DataFrame:
     """Licensed firms that filed no own-funds form for a month that the report covers.
 
     A firm without tax number must file too, although the report may leave it out.
     """
-    supervision = Supervision.over(spark, source_dir)
+    supervision = Supervision.over(spark, origin)
     excluded, forms = in_parallel(spark, supervision.dealer_only, supervision.forms_in_force)
     obliged = supervision.supervised_firms().join(splittable(excluded), "inn", "left_anti")
     lines = supervision.source.raw(OWN_FUNDS)
     return filings.unfiled_months(lines, obliged, forms, _reported_month_ends(supervision))
 
 
-def filing_delays(spark: SparkSession, source_dir: str) -> DataFrame:
+def filing_delays(spark: SparkSession, origin: Origin) -> DataFrame:
     """Per firm, how often and by how many loads its forms missed the load they were due for."""
-    source = LoadLog(spark, source_dir)
+    source = open_source(spark, origin)
     return filings.delays_per_firm(source.raw(OWN_FUNDS), source.loads(OWN_FUNDS))
 
 
-def exclusion_at_date(spark: SparkSession, source_dir: str) -> DataFrame:
+def exclusion_at_date(spark: SparkSession, origin: Origin) -> DataFrame:
     """Where excluding by every license ever held differs from judging each month end alone."""
-    supervision = Supervision.over(spark, source_dir)
+    supervision = Supervision.over(spark, origin)
     excluded = supervision.dealer_only()
     return rule_effects.exclusion_mismatches(
         supervision.credit_orgs(),

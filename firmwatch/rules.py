@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from typing import NamedTuple
 
@@ -131,6 +131,13 @@ class Rules:
         """The same rules with other bands for the indicators named."""
         return replace(self, bands={**self.bands, **bands})
 
+    def to_json(self) -> str:
+        """The rules as ``from_json`` reads them."""
+        settings = asdict(self)
+        for bands in settings["bands"].values():
+            bands["above"] = {str(limit): value for limit, value in bands["above"].items()}
+        return json.dumps(settings, default=str)
+
     @classmethod
     def from_json(cls, text: str) -> "Rules":
         """Read rules from a JSON object; whatever it leaves out stays standard."""

@@ -20,12 +20,16 @@ def read_fixes(spark: SparkSession, location: str) -> DataFrame:
 
 
 class CorrectedSource(Source):
-    """A source with fixes applied to all client counts and to the latest curator list."""
+    """A source with fixes applied to all client counts and to the curator list of one run.
 
-    def __init__(self, source: Source, fixes: DataFrame) -> None:
+    That list is the latest one loaded up to ``run_ts``.
+    """
+
+    def __init__(self, source: Source, fixes: DataFrame, run_ts: datetime = datetime.max) -> None:
         super().__init__(source.spark)
         self.source = source
         self.fixes = fixes
+        self.run_ts = run_ts
 
     @classmethod
     def over(cls, spark: SparkSession, folder: str) -> "CorrectedSource":
@@ -55,9 +59,10 @@ class CorrectedSource(Source):
 
     def _curators(self) -> DataFrame:
         """The curator lists; ``update_date`` is when a row was loaded or last corrected."""
+        known = (load for load in self.loads(CURATORS) if load <= self.run_ts)
         fixes = self.fixes_of(CURATORS).withColumns(
             {
-                "load_ts": timestamp(self.latest_load(CURATORS)),
+                "load_ts": timestamp(max(known, default=None)),
                 "curator": blank_to_null("curator"),
                 "update_date": whole_seconds("made_at"),
             }

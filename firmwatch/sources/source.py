@@ -1,7 +1,7 @@
 """Where jobs get the delivered tables from, whatever format those arrived in."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from firmwatch.concurrency import computed_once
 from firmwatch.functions.text import blank_to_null
 from firmwatch.functions.times import timestamp, whole_seconds
+from firmwatch.rules import STANDARD_RULES
 from firmwatch.sources.schemas import TEXT, TIME, Table
 
 
@@ -50,10 +51,14 @@ def load_times(rows: DataFrame) -> list[datetime]:
 
 
 class Source(ABC):
-    """The delivered tables, with each row tagged by the ``load_ts`` that brought it."""
+    """The delivered tables, with each row tagged by the ``load_ts`` that brought it.
+
+    ``rules`` are those by which the tables are judged unless a query is given others.
+    """
 
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
+        self.rules = STANDARD_RULES
 
     @abstractmethod
     def raw(self, table: Table) -> DataFrame:
@@ -63,6 +68,14 @@ class Source(ABC):
         """The normalized rows."""
         return normalize(self.raw(table), table)
 
+    def snapshots(self, table: Table, loads: Collection[datetime]) -> DataFrame:
+        """The normalized rows of some loads."""
+        return self.rows(table).where(F.col("load_ts").isin(*map(timestamp, loads)))
+
+    def derived(self, name: str) -> DataFrame | None:
+        """A history or the report, if the source keeps it ready."""
+        return None
+
     @computed_once
     def loads(self, table: Table) -> list[datetime]:
         """The loads of a table, in order."""
@@ -98,6 +111,15 @@ class LoadLog(Source):
         return reader.parquet(table_location(self.folder, table.name))
 
 
+# What a query reads: a source, or the folder of a ``LoadLog``.
+Origin = Source | str
+
+
+def open_source(spark: SparkSession, origin: Origin) -> Source:
+    """The source itself, or the ``LoadLog`` in a folder."""
+    return origin if isinstance(origin, Source) else LoadLog(spark, origin)
+
+
 class Delivery(Source):
     """The ten whole files of one load. An empty file is an empty snapshot, not a missing one."""
 

@@ -1,13 +1,15 @@
 """Deliveries as delimited text: ``<folder>/<table>.csv``, each a file or a folder of files.
 
-Values may span lines, so one task reads one file. Send a large table as many files.
+Each file may end its lines as on Unix or as on Windows. The tables without text, which include
+the largest, are read in splits. Text may span lines, so in the other tables one task reads one
+file; send a large one of those as many files.
 """
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmwatch.sources.schemas import SOURCE_TABLES, Table
+from firmwatch.sources.schemas import SOURCE_TABLES, TEXT, Table
 from firmwatch.sources.source import Delivery
 
 # UTF-8 with a header. A quote inside a value is doubled, a backslash is an ordinary character,
@@ -23,23 +25,23 @@ DIALECT = {
 
 
 def load_snapshot(
-    spark: SparkSession, location: str, table: Table, delimiter: str = ",", line_end: str = "\n"
+    spark: SparkSession, location: str, table: Table, delimiter: str = ","
 ) -> DataFrame:
     """Read one delivered table by position, whatever its header says.
 
     An unreadable row fails the load: leaving it out would look as if its key had been deleted.
     """
-    options = {**DIALECT, "sep": delimiter, "lineSep": line_end}
-    reader = spark.read.schema(table.schema).options(**options, multiLine=True, mode="FAILFAST")
-    return reader.csv(location)
+    has_text = any(field.data_type == TEXT for field in table.fields)
+    reader = spark.read.schema(table.schema).options(**DIALECT)
+    return reader.csv(location, sep=delimiter, multiLine=has_text, mode="FAILFAST")
 
 
 def text_delivery(
-    spark: SparkSession, folder: str, load_ts: datetime, delimiter: str = ",", line_end: str = "\n"
+    spark: SparkSession, folder: str, load_ts: datetime, delimiter: str = ","
 ) -> Delivery:
     """The ten text files in ``folder`` as the delivery of ``load_ts``."""
     files = {
-        table: load_snapshot(spark, f"{folder}/{table.name}.csv", table, delimiter, line_end)
+        table: load_snapshot(spark, f"{folder}/{table.name}.csv", table, delimiter)
         for table in SOURCE_TABLES
     }
     return Delivery(spark, files, load_ts)

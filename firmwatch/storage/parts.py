@@ -18,9 +18,14 @@ def load_part(column: str = "load_ts") -> Column:
     return F.expr(f"translate(CAST(`{column}` AS STRING), ' -:', 'T')")
 
 
-def month_part(moment: Column) -> Column:
+def month_part_sql(column: str) -> str:
+    """``month_part`` as SQL text."""
+    return f"coalesce(substring_index(string(date(`{column}`)), '-', 2), '{UNDATED}')"
+
+
+def month_part(column: str) -> Column:
     """The name of a calendar month's part, such as ``2022-01``; null has a part of its own."""
-    return F.coalesce(F.substring_index(moment.cast("date").cast("string"), "-", 2), F.lit(UNDATED))
+    return F.expr(month_part_sql(column))
 
 
 def hash_part(column: str, parts: int) -> Column:

@@ -9,6 +9,9 @@ JSON file that lists the folders of each table::
 
 Readers follow the edition with the greatest number. A job that dies before it publishes leaves
 only folders that no edition lists, and withdrawing a run is publishing an earlier list again.
+
+Runs that were computed together share their folders. Each run's edition then has a *view* on the
+table: a filter and a projection that leave what this run knew.
 """
 
 import json
@@ -77,18 +80,31 @@ class Edition:
         if table not in self.content["tables"]:
             raise KeyError(f"{self.warehouse.root} has no table {table!r}")
         entry = self.content["tables"][table]
-        schema = StructType.fromJson(entry["schema"])
+        schema, view = StructType.fromJson(entry["schema"]), entry.get("view")
+        moves_rows = view is not None and entry["by"] in view["changed"] and parts is not None
         base = f"{self.warehouse.root}/{table}"
         folders = [
             f"{base}/{folder}"
             for part, listed in entry["parts"].items()
-            if parts is None or part in parts
+            if parts is None or moves_rows or part in parts
             for folder in listed
         ]
         reader = self.spark.read.schema(schema).option("basePath", base)
         stored = reader.parquet(*folders) if folders else empty_table(self.spark, schema)
-        shown = [name for name in schema.names if with_part or name != entry["by"]]
-        return stored.selectExpr(*(f"`{name}`" for name in shown))
+        names, hidden = schema.names, [] if with_part else [entry["by"]]
+        if view is not None:
+            changed = {name: F.expr(value) for name, value in view["changed"].items()}
+            stored = stored.where(view["where"]).withColumns(changed)
+            names, hidden = dict.fromkeys([*names, *changed]), hidden + view["hidden"]
+        if moves_rows:
+            stored = stored.where(F.col(entry["by"]).isin(*parts))
+        return stored.selectExpr(*(f"`{name}`" for name in names if name not in hidden))
+
+    def of_run(self, run_ts: datetime) -> "Edition":
+        """The edition that one of the ``runs`` published."""
+        if run_ts not in self.runs:
+            raise KeyError(f"{self.warehouse.root} has no published run of {run_ts}")
+        return self.warehouse.edition(self.content["runs"][run_ts.isoformat()])
 
 
 class Draft(Edition):
@@ -106,22 +122,42 @@ class Draft(Edition):
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add ``rows`` to the table without touching what it holds."""
+        self._settle(table)
         self._list(table, rows, None, {_WHOLE: self._write(table, rows)}, ())
 
-    def put_part(self, table: str, part: str, rows: DataFrame) -> None:
-        """Make ``rows`` one named part of the table."""
-        self._list(table, rows, None, {part: self._write(table, rows)}, [part])
-
     def add_by(self, table: str, by: str, rows: DataFrame, replaced: Collection[str] = ()) -> None:
         """Empty the ``replaced`` parts, then add each row to the part its column ``by`` names."""
+        self._settle(table)
         self._list(table, rows, by, self._write_by(table, by, rows), replaced)
 
     def put_by(self, table: str, by: str, rows: DataFrame) -> list[str]:
         """Replace just the parts that the column ``by`` names in some row, and return them."""
+        self._settle(table)
         written = self._write_by(table, by, rows)
         self._list(table, rows, by, written, written)
         return list(written)
 
+    def narrow(
+        self,
+        table: str,
+        where: str,
+        changed: Mapping[str, str] | None = None,
+        hidden: Collection[str] = (),
+    ) -> None:
+        """Show only some rows of a table, with columns ``changed`` or ``hidden``; all in SQL."""
+        if table in self.tables:
+            self._settle(table)
+            view = {"where": where, "changed": dict(changed or {}), "hidden": list(hidden)}
+            self.content["tables"][table]["view"] = view
+
+    def _settle(self, table: str) -> None:
+        """Store what a table's view shows, before it gets rows that the view is not meant for."""
+        entry = self.content["tables"].get(table, {})
+        if "view" in entry:
+            rows, by = self.read(table, with_part=True), entry["by"]
+            written = self._write_by(table, by, rows) if by else {_WHOLE: self._write(table, rows)}
+            self._list(table, rows, by, written, self.parts(table))
+
     def _write_by(self, table: str, by: str, rows: DataFrame) -> dict[str, str]:
         write_id, base = _new_write_id(), f"{self.warehouse.root}/{table}"
         tagged = rows.withColumn(_WRITE, F.lit(write_id))
@@ -156,11 +192,13 @@ class Draft(Edition):
 
     def add_column(self, table: str, name: str, data_type: str) -> None:
         """Add a column that is null in all stored rows, without rewriting any of them."""
+        self._settle(table)
         widened = self.read(table, with_part=True).withColumn(name, F.lit(None).cast(data_type))
         self.content["tables"][table]["schema"] = widened.schema.jsonValue()
 
     def drop_column(self, table: str, name: str) -> None:
         """Take a column out of the table, without rewriting any rows."""
+        self._settle(table)
         narrowed = self.read(table, with_part=True).drop(name)
         self.content["tables"][table]["schema"] = narrowed.schema.jsonValue()
 
@@ -168,6 +206,15 @@ class Draft(Edition):
         """Add times to those kept under a note."""
         self.notes[note] = [time.isoformat() for time in sorted({*self.noted_times(note), *times})]
 
+    def forget_times(self, note: str, after: datetime) -> None:
+        """Take the later times out of a note."""
+        self.notes[note] = [time.isoformat() for time in self.noted_times(note) if time <= after]
+
+    def copy_after(self, edition: Edition) -> "Draft":
+        """A draft with the same tables, to be published next after ``edition``."""
+        content = deepcopy({**self.content, "runs": edition.content["runs"]})
+        return Draft(self.warehouse, edition.number + 1, content)
+
     def save_progress(self, job: str) -> None:
         """Keep the draft so that ``Warehouse.draft(job)`` finds it again; readers do not see it."""
         saved = self.warehouse.saved_drafts(job, self.number)
@@ -204,21 +251,18 @@ class Warehouse:
         """A new, empty warehouse that lasts as long as the application."""
         return cls(spark, scratch_location(spark, "warehouse"))
 
-    def _edition(self, number: int) -> Edition:
+    def edition(self, number: int) -> Edition:
+        """The edition that was published under a number."""
         return Edition(self, number, json.loads(self.folder.read_text(_edition_file(number))))
 
     def published(self, run_ts: datetime | None = None) -> Edition:
         """The current edition, or the one that the run of ``run_ts`` published."""
         names = self.folder.find("_editions/*.json")
         if names:
-            current = self._edition(int(names[-1].removeprefix("_editions/").removesuffix(".json")))
+            current = self.edition(int(names[-1].removeprefix("_editions/").removesuffix(".json")))
         else:
             current = Edition(self, 0, {"tables": {}, "runs": {}, "notes": {}})
-        if run_ts is None:
-            return current
-        if run_ts not in current.runs:
-            raise KeyError(f"{self.root} has no published run of {run_ts}")
-        return self._edition(current.content["runs"][run_ts.isoformat()])
+        return current if run_ts is None else current.of_run(run_ts)
 
     def saved_drafts(self, job: str, number: int) -> list[str]:
         """The files in which ``job`` saved its progress towards an edition, oldest first."""
@@ -243,7 +287,7 @@ class Warehouse:
         waiting to be resumed.
         """
         latest = self.published().number
-        editions = map(self._edition, range(latest, max(latest - editions_kept, 0), -1))
+        editions = map(self.edition, range(latest, max(latest - editions_kept, 0), -1))
         listed = {
             f"{table}/{folder}"
             for edition in editions

@@ -1,15 +1,16 @@
 """Standing alerts on own funds, raised as rows arrive and withdrawn when later rows disprove them.
 
 Each job stores the distinct readings it has seen. A batch finds the firms and months that its new
-readings bear on and checks just those again, with the same code as the monthly report.
+readings bear on and checks just those again, with the same code as the monthly report. ``buckets``
+is as in ``firmwatch.streaming.facts``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firmwatch.functions.numbers import AMOUNT, RATIO, REPORTED_AMOUNT
-from firmwatch.functions.times import days
+from firmwatch.functions.times import days, month_start
 from firmwatch.operators.membership import null_safe_join
 from firmwatch.plans.indicators import (
     dated_after,
@@ -21,27 +22,25 @@ from firmwatch.plans.runs import RUNS, in_single_run
 from firmwatch.plans.supervision import Supervision
 from firmwatch.rules import MONTH_GAP_DAYS
 from firmwatch.sources.schemas import TIME
-from firmwatch.storage.parts import month_part
 from firmwatch.storage.scratch import materialize
 from firmwatch.storage.warehouse import Draft, Warehouse
 from firmwatch.streaming.commits import PART, PartedTable, start_publishing
-from firmwatch.streaming.facts import reporting_month
 
 _FIRM_DATE = f"dates {TIME}, inn bigint, name string"
 _READING = f"{_FIRM_DATE}, trg_name string, value {AMOUNT}"
 
-SHORTFALL_READINGS = PartedTable("shortfall_readings", _READING, reporting_month)
+SHORTFALL_READINGS = PartedTable("shortfall_readings", _READING, "inn")
 SHORTFALL_ALERTS = PartedTable(
     "shortfall_alerts",
     f"{_FIRM_DATE}, was_value {AMOUNT}, now_value {AMOUNT}, shortfall {AMOUNT}",
-    reporting_month,
+    "inn",
 )
-FUNDS_READINGS = PartedTable("funds_readings", _READING, reporting_month)
+FUNDS_READINGS = PartedTable("funds_readings", _READING, "inn")
 FUNDS_ALERTS = PartedTable(
     "funds_alerts",
     f"trg_num string, {_FIRM_DATE}, trg_wasvalue {REPORTED_AMOUNT}, "
     f"trg_nowvalue {REPORTED_AMOUNT}, otn_ch {RATIO}, diapazon string",
-    reporting_month,
+    "inn",
 )
 
 
@@ -51,25 +50,28 @@ def keep_shortfall_alerts(
     registers: Supervision,
     warehouse: Warehouse,
     every: str | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keep ``SHORTFALL_ALERTS``: the minimums that the own funds of their date do not cover.
 
     Either stream may bring its side first. Until own funds arrive they count as 0.
     """
     totals, scope = registers.total_lines(), registers.stored_funds_scope()
+    seen = SHORTFALL_READINGS.within(warehouse, buckets)
+    standing = SHORTFALL_ALERTS.within(warehouse, buckets)
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         arrived = funds_indicators(batch.where("is_own"), batch.where("NOT is_own"), totals, scope)
-        new = SHORTFALL_READINGS.add_new(draft, arrived.drop(RUNS))
-        keys = SHORTFALL_ALERTS.with_part(new.select("inn", "dates").distinct())
-        readings = materialize(in_single_run(SHORTFALL_READINGS.lookup(draft, keys)), "readings")
+        new = seen.add_new(draft, arrived.drop(RUNS))
+        keys = standing.with_part(new.select("inn", "dates").distinct())
+        readings = materialize(in_single_run(seen.lookup(draft, keys)), "readings")
         alerts = (
             minimum_comparisons(readings, registers.rules.cut_off)
             .where("round(now_value, 2) < round(was_value, 2)")
             .distinct()
             .withColumn("shortfall", F.expr("was_value - now_value"))
         )
-        SHORTFALL_ALERTS.put(draft, keys, alerts)
+        standing.put(draft, keys, alerts)
 
     both = own_funds.withColumn("is_own", F.lit(True)).unionByName(
         required_funds.withColumn("is_own", F.lit(False))
@@ -78,12 +80,12 @@ def keep_shortfall_alerts(
     return start_publishing(recent, warehouse, SHORTFALL_ALERTS.name, apply_batch, every)
 
 
-def _each_month(moments: Column) -> Column:
-    return F.explode(F.transform(moments, month_part))
-
-
 def keep_funds_alerts(
-    own_funds: DataFrame, registers: Supervision, warehouse: Warehouse, every: str | None = None
+    own_funds: DataFrame,
+    registers: Supervision,
+    warehouse: Warehouse,
+    every: str | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keep ``FUNDS_ALERTS``: the own-funds alerts of the report.
 
@@ -91,18 +93,24 @@ def keep_funds_alerts(
     reopens its own month and every month in which a reading could be compared with it.
     """
     totals, scope = registers.total_lines(), registers.stored_funds_scope()
+    seen, standing = (table.within(warehouse, buckets) for table in (FUNDS_READINGS, FUNDS_ALERTS))
     reach = F.array(*(F.col("dates") + days(gap) for gap in (0, *MONTH_GAP_DAYS)))
     # A gap of 31 days can reach from the first days of March back into January.
-    compared_months = F.expr("sequence(add_months(date(part), -2), date(part), INTERVAL 1 MONTH)")
+    compared_months = F.expr("sequence(add_months(dates, -2), dates, INTERVAL 1 MONTH)")
+
+    def firm_months(rows: DataFrame) -> DataFrame:
+        return standing.with_part(rows).select("inn", PART).distinct()
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        new = FUNDS_READINGS.add_new(draft, indicator_own_funds(batch, totals, scope).drop(RUNS))
-        reopened = new.select("inn", _each_month(reach).alias(PART)).distinct()
-        needed = reopened.withColumn(PART, _each_month(compared_months))
-        readings = materialize(in_single_run(FUNDS_READINGS.lookup(draft, needed)), "readings")
+        new = seen.add_new(draft, indicator_own_funds(batch, totals, scope).drop(RUNS))
+        reached = new.select("inn", F.explode(reach).alias("dates"))
+        months = reached.withColumn("dates", month_start("dates"))
+        reopened = firm_months(months)
+        needed = firm_months(months.withColumn("dates", F.explode(compared_months)))
+        readings = materialize(in_single_run(seen.lookup(draft, needed)), "readings")
         raised = registers.monthly_flags(readings).where("trig = 1")
-        alerts = null_safe_join(FUNDS_ALERTS.with_part(raised), reopened, ["inn", PART], "semi")
-        FUNDS_ALERTS.put(draft, reopened, alerts)
+        alerts = null_safe_join(standing.with_part(raised), reopened, ["inn", PART], "semi")
+        standing.put(draft, reopened, alerts)
 
     recent = dated_after(in_single_run(own_funds), registers.horizon)
     return start_publishing(recent, warehouse, FUNDS_ALERTS.name, apply_batch, every)

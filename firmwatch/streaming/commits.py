@@ -5,20 +5,25 @@ The state is therefore kept in warehouse tables rather than in Spark's state sto
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from firmwatch.operators.membership import null_safe_join
 from firmwatch.sources.schemas import Table
 from firmwatch.sources.source import normalize
-from firmwatch.storage.scratch import materialize
+from firmwatch.storage.parts import hash_part, month_part
+from firmwatch.storage.scratch import materialize, scratch_scope
 from firmwatch.storage.warehouse import Draft, Edition, Warehouse, empty_table
 
 PART = "part"
 
+# A batch rewrites about one bucket for each key whose rows it changes.
+DEFAULT_BUCKETS = 512
+
 
 def read_stream(spark: SparkSession, location: str, table: Table, **options: str) -> DataFrame:
     """The normalized rows of the Parquet files that appear in a folder.
@@ -61,7 +66,7 @@ def start_publishing(
 
     The batch's number is published with its tables. If Spark replays it after a stop, the number
     shows that it has been applied. If the tables were rolled back or the stream's position lost,
-    the stream fails rather than lose or double rows.
+    the stream fails rather than lose or double rows. A batch's scratch tables go when it ends.
     """
     note = f"stream/{name}"
 
@@ -72,7 +77,8 @@ def start_publishing(
             return
         if batch_id != applied + 1:
             raise RuntimeError(f"{name} is at batch {batch_id} but its tables are at {applied}")
-        apply_batch(draft, batch)
+        with scratch_scope(warehouse.spark):
+            apply_batch(draft, batch)
         draft.notes[note] = batch_id
         draft.publish()
 
@@ -81,11 +87,27 @@ def start_publishing(
 
 @dataclass(frozen=True)
 class PartedTable:
-    """A warehouse table in parts, of which a batch reads and rewrites only those it must."""
+    """A warehouse table in parts, of which a batch reads and rewrites only those it must.
+
+    A part is a bucket of the column ``key``, within a month of ``dates`` if ``monthly``.
+    """
 
     name: str
     schema: str
-    part: Callable[[], Column]
+    key: str
+    monthly: bool = True
+    buckets: int = DEFAULT_BUCKETS
+
+    @property
+    def _buckets_note(self) -> str:
+        return f"buckets/{self.name}"
+
+    def within(self, warehouse: Warehouse, buckets: int | None) -> "PartedTable":
+        """The table as the warehouse has it, or with ``buckets`` if it is new there."""
+        stored = warehouse.published().notes.get(self._buckets_note)
+        if stored and buckets and stored != buckets:
+            raise ValueError(f"{self.name} is stored in {stored} buckets, not {buckets}")
+        return replace(self, buckets=stored or buckets or self.buckets)
 
     def read(self, edition: Edition, parts: Sequence[str] | None = None) -> DataFrame:
         """The rows of the named parts, or all; none before the first batch."""
@@ -95,7 +117,8 @@ class PartedTable:
 
     def with_part(self, rows: DataFrame) -> DataFrame:
         """The rows with the name of the part that each belongs to."""
-        return rows.withColumn(PART, self.part())
+        month = [month_part("dates")] if self.monthly else []
+        return rows.withColumn(PART, F.concat_ws("_", *month, hash_part(self.key, self.buckets)))
 
     def lookup(self, edition: Edition, keys: DataFrame) -> DataFrame:
         """The stored rows with one of the distinct ``keys``, which also name their part.
@@ -135,8 +158,9 @@ class PartedTable:
         declared = rows.to(StructType.fromDDL(self.schema))
         balanced = self.with_part(declared).hint("rebalance", PART)
         draft.add_by(self.name, PART, balanced, replaced)
+        draft.notes[self._buckets_note] = self.buckets
 
 
 def parts_of(rows: DataFrame) -> list[str]:
-    """The distinct part names among the rows: at most one per month or hash bucket."""
+    """The distinct part names among the rows: at most one per month and bucket."""
     return [row[PART] for row in rows.select(PART).distinct().collect()]

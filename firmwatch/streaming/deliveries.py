@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firmwatch.jobs.histories import mark_histories, merge_snapshots
-from firmwatch.jobs.monthly import catch_up
+from firmwatch.jobs.monthly import FixesByRun, pending_runs, run_month
 from firmwatch.plans.registers import History
 from firmwatch.rules import STANDARD_RULES, Rules
 from firmwatch.sources.schemas import TIME
@@ -44,7 +44,11 @@ def announce_delivery(spark: SparkSession, source_dir: str, load_ts: datetime) -
 
 
 def run_unattended(
-    source_dir: str, warehouse: Warehouse, rules: Rules = STANDARD_RULES, every: str | None = None
+    source_dir: str,
+    warehouse: Warehouse,
+    rules: Rules = STANDARD_RULES,
+    every: str | None = None,
+    fixes: FixesByRun | None = None,
 ) -> StreamingQuery:
     """Make a monthly run for each delivery to a ``LoadLog`` folder, once it has been announced.
 
@@ -56,7 +60,9 @@ def run_unattended(
 
     def run_announced(announced: DataFrame, batch_id: int) -> None:
         complete_until = announced.agg(F.max("load_ts")).first()[0]
-        catch_up(LoadLog(spark, source_dir), warehouse, complete_until, rules)
+        source = LoadLog(spark, source_dir)
+        for run_ts in pending_runs(source, warehouse, complete_until):
+            run_month(source, warehouse, run_ts, rules, fixes=(fixes or {}).get(run_ts))
 
     reader = spark.readStream.schema(f"load_ts {TIME}").option("mode", "FAILFAST")
     announcements = reader.json(Folder(spark, source_dir).create_folder(_ANNOUNCEMENTS))

@@ -1,8 +1,12 @@
-"""Streams of facts, which may arrive in any order, in any portions and any number of times."""
+"""Streams of facts, which may arrive in any order, in any portions and any number of times.
+
+A job's ``buckets`` is the number of parts into which it cuts a new table, or each month of it. The
+warehouse keeps that number. More buckets mean less to rewrite per batch, and smaller files.
+"""
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,39 +16,28 @@ from firmwatch.plans.registers import rating_intervals
 from firmwatch.plans.runs import in_single_run
 from firmwatch.plans.supervision import Supervision
 from firmwatch.sources.schemas import OWN_FUNDS, TIME
-from firmwatch.storage.parts import hash_part, month_part
 from firmwatch.storage.scratch import materialize
 from firmwatch.storage.warehouse import Draft, Warehouse
 from firmwatch.streaming.commits import PartedTable, start_publishing
 
 REJECTED_FORM_LINES = "quarantine/form_lines"
 
-# Changing this for a warehouse that already has the table would lose track of its rows.
-_RATING_PARTS = 16
-
-
-def reporting_month() -> Column:
-    """The part of a row in a table that is cut by the month of ``dates``."""
-    return month_part(F.col("dates"))
-
-
 FORM_LINES = PartedTable(
-    "form_lines", f"{OWN_FUNDS.schema}, first_load_ts {TIME}, copies bigint", reporting_month
+    "form_lines", f"{OWN_FUNDS.schema}, first_load_ts {TIME}, copies bigint", "form_id"
 )
 DISTINCT_COUNTS = PartedTable(
-    "distinct_client_counts",
-    f"dates {TIME}, inn bigint, trg_name string, value {AMOUNT}",
-    reporting_month,
+    "distinct_client_counts", f"dates {TIME}, inn bigint, trg_name string, value {AMOUNT}", "inn"
 )
 CLIENT_TOTALS = PartedTable(
     "client_totals",
     f"dates {TIME}, trg_name string, inn bigint, name string, value {AMOUNT}",
-    reporting_month,
+    "inn",
 )
 RATING_INTERVALS = PartedTable(
     "rating_intervals",
     f"inn bigint, category string, effective_from {TIME}, effective_to {TIME}, load_ts {TIME}",
-    lambda: hash_part("inn", _RATING_PARTS),
+    "inn",
+    monthly=False,
 )
 
 
@@ -59,12 +52,13 @@ def _with_stored_copies(arrived: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def ingest_form_lines(
-    own_funds: DataFrame, warehouse: Warehouse, every: str | None = None
+    own_funds: DataFrame, warehouse: Warehouse, every: str | None = None, buckets: int | None = None
 ) -> StreamingQuery:
     """Keep ``FORM_LINES``: each line once, with its first load and its number of copies.
 
     Lines that do not say their firm, form, line and date go to quarantine.
     """
+    lines = FORM_LINES.within(warehouse, buckets)
     is_complete = F.expr(
         "id IS NOT NULL AND form_id IS NOT NULL AND line_id IS NOT NULL AND dates IS NOT NULL"
     )
@@ -77,14 +71,18 @@ def ingest_form_lines(
             .agg(F.expr("min(load_ts) AS first_load_ts"), F.expr("count(*) AS copies"))
         )
         arrived = materialize(counted, "arrived")
-        keys = FORM_LINES.with_part(arrived.select(*OWN_FUNDS.columns))
-        FORM_LINES.upsert(draft, keys, partial(_with_stored_copies, arrived))
+        keys = lines.with_part(arrived.select(*OWN_FUNDS.columns))
+        lines.upsert(draft, keys, partial(_with_stored_copies, arrived))
 
     return start_publishing(own_funds, warehouse, FORM_LINES.name, apply_batch, every)
 
 
 def keep_client_totals(
-    client_counts: DataFrame, registers: Supervision, warehouse: Warehouse, every: str | None = None
+    client_counts: DataFrame,
+    registers: Supervision,
+    warehouse: Warehouse,
+    every: str | None = None,
+    buckets: int | None = None,
 ) -> StreamingQuery:
     """Keep ``CLIENT_TOTALS``, judging each count by the ``registers`` as they were on its date.
 
@@ -92,23 +90,25 @@ def keep_client_totals(
     count they have not seen are worked out again.
     """
     names = registers.client_serving_names()
+    seen, totals = (table.within(warehouse, buckets) for table in (DISTINCT_COUNTS, CLIENT_TOTALS))
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
-        new = DISTINCT_COUNTS.add_new(draft, counted_clients(batch).drop("load_ts").distinct())
-        keys = CLIENT_TOTALS.with_part(new.drop("value").distinct())
-        counts = in_single_run(DISTINCT_COUNTS.lookup(draft, keys))
-        CLIENT_TOTALS.put(draft, keys, indicator_clients(counts, names))
+        new = seen.add_new(draft, counted_clients(batch).drop("load_ts").distinct())
+        keys = totals.with_part(new.drop("value").distinct())
+        counts = in_single_run(seen.lookup(draft, keys))
+        totals.put(draft, keys, indicator_clients(counts, names))
 
     return start_publishing(client_counts, warehouse, CLIENT_TOTALS.name, apply_batch, every)
 
 
 def keep_rating_intervals(
-    ratings: DataFrame, warehouse: Warehouse, every: str | None = None
+    ratings: DataFrame, warehouse: Warehouse, every: str | None = None, buckets: int | None = None
 ) -> StreamingQuery:
     """Keep ``RATING_INTERVALS``, splitting a stored interval when a back-dated rating arrives.
 
     An interval still tells its rating, so those of a rated firm are simply cut anew.
     """
+    intervals = RATING_INTERVALS.within(warehouse, buckets)
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         def cut_anew(stored: DataFrame) -> DataFrame:
@@ -116,6 +116,6 @@ def keep_rating_intervals(
             return rating_intervals(known.unionByName(batch))
 
         rated = batch.where("inn IS NOT NULL AND dates IS NOT NULL").select("inn").distinct()
-        RATING_INTERVALS.upsert(draft, RATING_INTERVALS.with_part(rated), cut_anew)
+        intervals.upsert(draft, intervals.with_part(rated), cut_anew)
 
     return start_publishing(ratings, warehouse, RATING_INTERVALS.name, apply_batch, every)

@@ -110,7 +110,7 @@ def test_announced_stopped_and_resumed_runs_add_up_to_the_whole_history(
     command("announce", source=source, run_ts=LOADS[1])
     command("watch", source=source, warehouse=warehouse.root)
     before = warehouse.published()
-    assert monthly.finished_runs(before) == list(LOADS[:2])
+    assert monthly.finished_runs(before) == before.runs == list(LOADS[:2])
 
     stopped = monthly.run_month(
         LoadLog(spark, str(source)), warehouse, LOADS[2], stop_after=monthly.Step.REGISTERS

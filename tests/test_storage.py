@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from firmwatch.concurrency import in_parallel
 from firmwatch.jobs.extracts import extract_since_mark, store_by_month
 from firmwatch.jobs.marks import read_mark
-from firmwatch.storage.scratch import materialize, scratch_location
+from firmwatch.storage.scratch import materialize, scratch_location, scratch_scope
 from firmwatch.storage.warehouse import Warehouse
 from tests.helpers import bag
 
@@ -70,6 +71,26 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark, tmp_path, monkeypatc
     assert stored.count() == 3
 
 
+def test_a_scope_removes_its_own_scratch_tables_only(spark):
+    def exists(table):
+        return Path(table.inputFiles()[0].removeprefix("file://")).exists()
+
+    before = materialize(spark.range(1), "before")
+    with scratch_scope(spark):
+        (inner,) = in_parallel(spark, lambda: materialize(before, "inner"))
+        result = materialize(inner, "result", outlive_scope=True)
+    assert [exists(table) for table in (before, inner, result)] == [True, False, True]
+
+
+def test_a_view_does_not_apply_to_rows_added_later(spark, warehouse):
+    draft = warehouse.draft()
+    draft.replace("numbers", spark.range(4).selectExpr("id", "id AS run", "0 AS spare"))
+    draft.narrow("numbers", "run < 2", {"id": "id + 10"}, hidden=["run"])
+    draft.drop_column("numbers", "spare")
+    draft.append("numbers", spark.range(7, 8))
+    assert sorted(bag(draft.publish().read("numbers"))) == [(7,), (10,), (11,)]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", {}.get)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

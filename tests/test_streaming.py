@@ -1,18 +1,22 @@
 """Streams in shuffled portions, with restarts and crashes, against the SQL for the whole tables."""
 
 from functools import partial
+from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from firmwatch.jobs.histories import quarantine_of
 from firmwatch.plans.registers import COMPANY_HISTORY
 from firmwatch.plans.supervision import Supervision
 from firmwatch.sources.schemas import CLIENT_COUNTS, COMPANIES, OWN_FUNDS, RATINGS, REQUIRED_FUNDS
 from firmwatch.sql_specs import sql_spec
+from firmwatch.storage.scratch import application_folder
 from firmwatch.storage.warehouse import Draft
 from firmwatch.streaming import alerts, deliveries, facts
 from firmwatch.streaming.commits import read_stream
+from tests.helpers import bag
 from tests.parity import assert_matches_sql
 from tests.sample_sources import LOADS, messy_tables, write_table
 
@@ -62,7 +66,7 @@ def test_order_of_arrival_does_not_matter(
     feed, warehouse, registers, messy_dir, job, tables, stored, statement
 ):
     for portion in shuffled_halves(*tables):
-        feed(partial(job, registers=registers), portion)
+        feed(partial(job, registers=registers, buckets=2), portion)
     assert assert_matches_sql(stored.read(warehouse.published()), sql_spec(statement), messy_dir)
 
 
@@ -86,7 +90,7 @@ def test_a_crash_neither_loses_nor_doubles_a_batch(
     feed, warehouse, messy_dir, monkeypatch, after_publishing
 ):
     first, second = shuffled_halves(OWN_FUNDS)
-    publish = Draft.publish
+    publish, ingest = Draft.publish, partial(facts.ingest_form_lines, buckets=2)
 
     def crash(draft):
         if after_publishing:
@@ -95,11 +99,52 @@ def test_a_crash_neither_loses_nor_doubles_a_batch(
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
         patch.setattr(Draft, "publish", crash)
-        feed(facts.ingest_form_lines, first)
-    feed(facts.ingest_form_lines, second)
+        feed(ingest, first)
+    feed(ingest, second)
 
     edition = warehouse.published()
     lines = facts.FORM_LINES.read(edition)
     assert_matches_sql(lines, sql_spec("distinct_form_lines"), messy_dir)
     copies = lines.selectExpr("sum(copies)").first()[0]
     assert copies + edition.read(facts.REJECTED_FORM_LINES).count() == len(TABLES[OWN_FUNDS.name])
+
+
+def test_a_stream_of_snapshots_quarantines_null_and_conflicting_keys(feed, warehouse):
+    firms = [(1, "А"), (2, "Б"), (2, "В"), (None, "Г"), (None, "Г")]
+    rows = [(firm, 10, name, None, None, LOADS[0]) for firm, name in firms]
+    feed(partial(deliveries.keep_history, history=COMPANY_HISTORY), {COMPANIES: rows})
+    rejected = warehouse.published().read(quarantine_of(COMPANY_HISTORY))
+    assert sorted(bag(rejected, "name", "problem", "row_count")) == [
+        ("Б", "conflict", 1),
+        ("В", "conflict", 1),
+        ("Г", "null_key", 2),
+    ]
+
+
+def test_scratch_space_does_not_grow_with_the_batches(spark, warehouse, tmp_path):
+    for batch in range(10):
+        rating = batch % 3, "Малые", LOADS[batch % 5], LOADS[0]
+        write_table(tmp_path / "landing" / f"{batch}.parquet", RATINGS.name, [rating])
+    ratings = read_stream(spark, str(tmp_path / "landing"), RATINGS, maxFilesPerTrigger="1")
+    scratch = Path(application_folder(spark))
+    before = set(scratch.iterdir())
+    facts.keep_rating_intervals(ratings, warehouse).awaitTermination()
+    assert warehouse.published().number == 10
+    assert set(scratch.iterdir()) == before
+
+
+def test_a_few_changed_keys_rewrite_a_small_share_of_the_table(feed, warehouse):
+    def rate(firms, start):
+        return {RATINGS: [(inn, "Малые", start, start) for inn in range(firms)]}
+
+    table = facts.RATING_INTERVALS
+    feed(partial(facts.keep_rating_intervals, buckets=100), rate(20_000, LOADS[0]))
+    before = warehouse.published().parts(table.name)
+    feed(facts.keep_rating_intervals, rate(5, LOADS[1]))
+
+    edition = warehouse.published()
+    rewritten = [part for part, now in edition.parts(table.name).items() if now != before[part]]
+    assert table.read(edition).count() == 20_005
+    assert table.read(edition, rewritten).count() < 0.06 * 20_000
+    with pytest.raises(ValueError, match="stored in 100 buckets"):
+        feed(partial(facts.keep_rating_intervals, buckets=7), rate(1, LOADS[2]))

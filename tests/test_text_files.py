@@ -8,9 +8,9 @@ from itertools import product
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from firmwatch.sources.schemas import CLIENT_COUNTS, CREDIT_ORGS, CURATORS
+from firmwatch.sources.schemas import CLIENT_COUNTS, CREDIT_ORGS, CURATORS, FORMS, LICENSES
 from firmwatch.sources.text_files import load_snapshot, write_text_file
-from tests.helpers import bag
+from tests.helpers import bag, configured
 
 
 def write_and_read(spark, folder, table, rows):
@@ -38,7 +38,7 @@ def test_extreme_values_and_rows_of_nulls_survive(spark, tmp_path):
 def test_columns_bind_by_position(spark, tmp_path):
     path = tmp_path / "counts.csv"
     path.write_bytes(b"dates;clients;x;inn\r\n7;a;1.5;2022-01-31 00:00:00\r\n")
-    rows = load_snapshot(spark, str(path), CLIENT_COUNTS, delimiter=";", line_end="\r\n")
+    rows = load_snapshot(spark, str(path), CLIENT_COUNTS, delimiter=";")
     assert bag(rows) == {(7, "a", Decimal("1.5"), datetime(2022, 1, 31)): 1}
 
 
@@ -48,3 +48,20 @@ def test_an_unreadable_row_fails_the_load(spark, tmp_path):
     path.write_text("inn\n1\n#VALUE!\n")
     with pytest.raises(Py4JJavaError, match="MALFORMED"):
         load_snapshot(spark, str(path), CREDIT_ORGS).collect()
+
+
+@pytest.mark.parametrize(("table", "row"), [(LICENSES, (5, 1, "PT_BR")), (FORMS, (5, 0))])
+def test_files_of_one_table_may_end_their_lines_differently(spark, tmp_path, table, row):
+    lines = [",".join(table.columns), *[",".join(map(str, row))] * 2, ""]
+    for name, line_end in {"unix": "\n", "windows": "\r\n"}.items():
+        (tmp_path / f"{name}.csv").write_bytes(line_end.join(lines).encode())
+    assert bag(load_snapshot(spark, str(tmp_path), table)) == {row: 4}
+
+
+def test_a_large_file_without_text_is_read_by_many_tasks(spark, tmp_path):
+    path = tmp_path / "forms.csv"
+    path.write_text("form_id,version\n" + "".join(f"{form},0\n" for form in range(20_000)))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        forms = load_snapshot(spark, str(path), FORMS)
+        assert len(bag(forms.selectExpr("spark_partition_id()"))) > 5
+        assert bag(forms) == Counter((form, 0) for form in range(20_000))
