@@ -10,6 +10,7 @@ from firmwatch.insights import firms, funds, market, revisions, summaries, suppl
 from firmwatch.operators.history import field_changes
 from firmwatch.operators.intervals import spells
 from firmwatch.operators.membership import exclude_members
+from firmwatch.operators.skew import splittable
 from firmwatch.plans.registers import (
     COMPANY_HISTORY,
     CURATOR_HISTORY,
@@ -81,9 +82,9 @@ def trigger_line_drivers(spark: SparkSession, origin: Origin) -> DataFrame:
     """Each own-funds trigger with the three form lines that moved most since the month before."""
     supervision = Supervision.over(spark, origin)
     two_months_earlier = supervision.rules.cut_off - timedelta(days=63)
-    readings, details = in_parallel(
-        spark, supervision.recent_own_funds, partial(supervision.detail_lines, two_months_earlier)
-    )
+    readings, forms = in_parallel(spark, supervision.recent_own_funds, supervision.forms_in_force)
+    details = supervision.detail_lines(two_months_earlier)
+    details = splittable(details.join(splittable(forms), "form_id", "left_semi"))
     flags, companies = supervision.monthly_flags(readings), supervision.history(COMPANY_HISTORY)
     return funds.lines_that_moved_most(flags, details, companies)
 

@@ -3,5 +3,6 @@ SELECT r.curator, coalesce(today.curator, '-') AS new_curator, count(DISTINCT r.
        count(DISTINCT trg_num) AS trigger_count, max(dates) AS last_dates
 FROM trigger_report r
 LEFT JOIN live_curators today ON today.inn = r.inn AND today.effective_to = TIMESTAMP '2999-12-31'
-WHERE trig = 1 AND r.curator <> new_curator
+WHERE trig = 1 AND r.curator <> '-'
+  AND lower(nfc_normalize(trim(r.curator, ' '))) <> lower(nfc_normalize(trim(new_curator, ' ')))
 GROUP BY 1, 2

@@ -87,16 +87,17 @@ def workload(report: DataFrame) -> DataFrame:
 def handovers(report: DataFrame, curators: DataFrame) -> DataFrame:
     """The alerts addressed to a curator who no longer has the firm, by old and new curator.
 
-    The report names whoever answered for a firm on the reporting date.
+    The report names whoever answered for a firm on the reporting date. Alerts addressed to nobody
+    are left out, and a name retyped in another case, spacing or Unicode form is the same curator.
     """
     today = live(curators).where(is_open()).selectExpr("inn", "curator AS new_curator")
     return (
-        report.where("trig = 1")
+        report.where(F.expr("trig = 1") & (F.col("curator") != NOT_APPLICABLE))
         .groupBy("inn", "curator")
         .agg(F.expr("count(DISTINCT trg_num) AS raised"), F.expr("max(dates) AS dates"))
         .join(today, "inn", "left")
         .fillna(NOT_APPLICABLE, ["new_curator"])
-        .where("curator != new_curator")
+        .where("trim(curator) COLLATE UNICODE_CI != trim(new_curator) COLLATE UNICODE_CI")
         .groupBy("curator", "new_curator")
         .agg(
             F.expr("count(*) AS firms"),

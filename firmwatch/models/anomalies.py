@@ -1,7 +1,7 @@
 """Forms whose mix of lines is unusual, which can hide misreporting behind a steady total.
 
-A form's *mix* is the share of each detail line in the sum of their magnitudes. It is compared, by
-Hellinger distance, with two expectations:
+A form's *mix* is the share of each detail line in the sum of their magnitudes, a negative line
+being a component of its own. It is compared, by Hellinger distance, with two expectations:
 
 * the average mix of the firm's other forms;
 * the shares that its lines usually have at firms whose forms are of the same order of magnitude.
@@ -9,9 +9,10 @@ Hellinger distance, with two expectations:
 Both are averages that are joined back, so no form is ever compared with another one.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmwatch.operators.membership import member_flag
 from firmwatch.operators.skew import splittable
 from firmwatch.storage.scratch import materialize
 
@@ -19,17 +20,17 @@ from firmwatch.storage.scratch import materialize
 _FIRM_WEIGHT = 0.8
 
 _FORM = ["id", "form_id"]
+_COMPONENT = ["line_id", "is_negative"]
+_DISTANCES = ["firm_distance", "peer_distance"]
 
 
 def _mixes(details: DataFrame) -> DataFrame:
-    """One row per form and line with its ``share``. A line sent twice counts once."""
-    lines = details.groupBy(*_FORM, "line_id").agg(
-        F.expr("double(max(abs(value))) AS amount"), F.expr("min(dates) AS dates")
-    )
-    forms = lines.groupBy(*_FORM).agg(F.expr("sum(amount) AS size"), F.expr("min(dates) AS dates"))
+    """One row per form and component with its ``share``. A line sent twice counts once."""
+    signed = details.withColumn("is_negative", F.expr("value < 0"))
+    lines = signed.groupBy(*_FORM, *_COMPONENT).agg(F.expr("double(max(abs(value))) AS amount"))
+    forms = lines.groupBy(*_FORM).agg(F.expr("sum(amount) AS size"))
     return (
-        lines.drop("dates")
-        .join(splittable(forms), _FORM)
+        lines.join(splittable(forms), _FORM)
         .withColumns({"share": F.expr("amount / size"), "peers": F.expr("floor(log10(size))")})
         .drop("amount", "size")
     )
@@ -41,19 +42,26 @@ def _hellinger(overlap: str) -> Column:
 
 def _distances(mixes: DataFrame) -> DataFrame:
     """Per form, its distance from each expectation and the line most above its usual share."""
-    at_peers = mixes.groupBy("peers", "line_id").agg(F.expr("avg(share) AS peer_share"))
-    at_firm = mixes.groupBy("id", "line_id").agg(F.expr("sum(share) AS firm_total"))
+    either_sign = Window.partitionBy("peers", "line_id")
+    uses = F.sum("uses").over(either_sign)
+    at_peers = (
+        mixes.groupBy("peers", *_COMPONENT)
+        .agg(F.expr("sum(share) AS total"), F.expr("count(*) AS uses"))
+        .withColumn("peer_share", F.col("total") / uses)
+        .withColumn("line_share", F.sum("peer_share").over(either_sign))
+    )
+    at_firm = mixes.groupBy("id", *_COMPONENT).agg(F.expr("sum(share) AS firm_total"))
     # The shares of a form add up to one, so those of a firm add up to its number of forms.
     filed = at_firm.groupBy("id").agg(F.expr("round(sum(firm_total)) AS forms"))
     at_firm = at_firm.join(splittable(filed), "id")
     others_share = F.expr("try_divide(greatest(firm_total - share, 0), forms - 1)")
     # Firms use different lines, so the peers' shares are scaled to add up to one on this form.
-    peer_overlap = "sum(sqrt(share * peer_share)) / sqrt(sum(peer_share))"
+    peer_overlap = "sum(sqrt(share * peer_share)) / sqrt(sum(line_share))"
     return (
-        mixes.join(materialize(at_peers, "peer_shares"), ["peers", "line_id"])
-        .join(splittable(at_firm), ["id", "line_id"])
+        mixes.join(materialize(at_peers, "peer_shares"), ["peers", *_COMPONENT])
+        .join(splittable(at_firm), ["id", *_COMPONENT])
         .withColumn("firm_share", others_share)
-        .groupBy(*_FORM, "dates", "peers")
+        .groupBy(*_FORM, "peers")
         .agg(
             F.expr("count(*) AS lines"),
             _hellinger("sum(sqrt(share * firm_share))").alias("firm_distance"),
@@ -68,26 +76,33 @@ def _distances(mixes: DataFrame) -> DataFrame:
 
 def _standardized(distance: str) -> Column:
     """How many interquartile ranges the distance lies above the median of the form's peers."""
-    quartiles = F.col(f"{distance}_quartiles")
+    quartiles = F.coalesce(f"{distance}_quartiles", F.lit([0.0] * 3))
     return (F.col(distance) - quartiles[1]) / F.greatest(quartiles[2] - quartiles[0], F.lit(0.01))
 
 
-def anomaly_scores(details: DataFrame) -> DataFrame:
-    """One row per form among the non-zero detail lines; a high ``score`` is unusual.
+def anomaly_scores(own_funds: DataFrame, details: DataFrame, in_force: DataFrame) -> DataFrame:
+    """One row per firm and form in ``own_funds``, ``in_force`` or not; a high ``score`` is unusual.
 
     A score near 0 is ordinary and one above 2 deserves a look. A firm's only form has no
-    ``firm_distance`` and is scored against its peers alone.
+    ``firm_distance`` and is scored against its peers alone. A form without any of the non-zero
+    ``details`` has nothing in common with any mix, and all forms are its peers.
     """
     distances = materialize(_distances(materialize(_mixes(details), "mixes")), "forms")
-    quartiles = distances.groupBy("peers").agg(
+    quartiles = distances.rollup("peers").agg(
         *(
             F.percentile_approx(distance, [0.25, 0.5, 0.75]).alias(f"{distance}_quartiles")
-            for distance in ("firm_distance", "peer_distance")
+            for distance in _DISTANCES
         )
     )
-    from_firm, from_peers = _standardized("firm_distance"), _standardized("peer_distance")
+    quartiles = materialize(quartiles.withColumnRenamed("peers", "of_peers"), "quartiles")
+    filed = own_funds.dropna(subset=_FORM).groupBy(*_FORM).agg(F.expr("min(dates) AS dates"))
+    measured = filed.join(distances, _FORM, "left").fillna(0, ["lines"])
+    farthest = {distance: F.expr(f"IF(lines = 0, 1, {distance})") for distance in _DISTANCES}
+    from_firm, from_peers = map(_standardized, _DISTANCES)
     score = F.coalesce(_FIRM_WEIGHT * from_firm + (1 - _FIRM_WEIGHT) * from_peers, from_peers)
-    return distances.join(splittable(quartiles), "peers").select(
-        *(*_FORM, "dates", "lines", "firm_distance", "peer_distance", "swollen_line_id"),
-        score.alias("score"),
+    return (
+        member_flag(measured.withColumns(farthest), in_force, ["form_id"], "in_force")
+        .join(quartiles, F.expr("peers <=> of_peers"), "left")
+        .withColumn("score", score)
+        .select(*_FORM, "dates", "in_force", "lines", *_DISTANCES, "swollen_line_id", "score")
     )

@@ -19,11 +19,6 @@ from firmwatch.storage.scratch import materialize
 _BAND = ["trg_name", "band"]
 
 
-def ordinary_changes(flags: DataFrame) -> DataFrame:
-    """The changes between two non-zero figures; a fall to zero is mostly a blank cell."""
-    return month_on_month(flags).where("trg_nowvalue != 0")
-
-
 def _size_limits(past: DataFrame, bands: int) -> DataFrame:
     """Per indicator, the ascending ``limits`` between its bands, cut to two leading digits."""
     fractions = ", ".join(f"{step / bands}D" for step in range(1, bands))
@@ -44,9 +39,10 @@ def learn_bands(
 
     ``past_rate`` is the share of the ``observations`` before ``learn_before`` that the threshold
     flags. ``later_rate`` is that share among the later rows, which the learning never saw, and
-    ``standard_rate`` is what the rules in force flag among those.
+    ``standard_rate`` is what the rules in force flag among those. Every change that a threshold
+    decides counts, falls to zero included.
     """
-    changes = ordinary_changes(flags).select(
+    changes = month_on_month(flags).select(
         *("trg_name", "maximum", "trig"),
         F.abs("otn_ch").alias("change"),
         (F.col("dates") < timestamp(learn_before)).alias("is_past"),

@@ -59,8 +59,10 @@ def firm_peer_groups(spark: SparkSession, origin: Origin) -> DataFrame:
 
 
 def filing_anomaly_scores(spark: SparkSession, origin: Origin) -> DataFrame:
-    """Each form in force, scored by how unusual its mix of lines is for its firm and its peers."""
-    return anomalies.anomaly_scores(Supervision.over(spark, origin).detail_lines())
+    """Each filed form, scored by how unusual its mix of lines is for its firm and its peers."""
+    supervision = Supervision.over(spark, origin)
+    lines, details = supervision.facts(OWN_FUNDS), supervision.detail_lines()
+    return anomalies.anomaly_scores(lines, details, supervision.forms_in_force())
 
 
 def learned_threshold_bands(

@@ -162,13 +162,12 @@ class Supervision:
         return indicators.indicator_own_funds(self._growing(OWN_FUNDS, since), totals, scope)
 
     def detail_lines(self, since: datetime | None = None) -> DataFrame:
-        """The non-zero lines of the forms in force, but for lines that ever held the total."""
+        """The non-zero lines of all forms, but for lines that ever held the total."""
         totals = self.source.raw(LINES).where(F.col("line_name") == TOTAL_LINE)
         lines = (
             self.facts(OWN_FUNDS, since)
             .where("id IS NOT NULL AND line_id IS NOT NULL AND value != 0")
             .join(splittable(totals.select("line_id").distinct()), "line_id", "left_anti")
-            .join(splittable(self.forms_in_force()), "form_id", "left_semi")
         )
         return splittable(lines).select(*OWN_FUNDS.columns)
 

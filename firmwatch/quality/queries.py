@@ -87,8 +87,10 @@ def unlicensed_activity(spark: SparkSession, origin: Origin) -> DataFrame:
 def zero_base_causes(spark: SparkSession, origin: Origin) -> DataFrame:
     """The alerts raised against a base of zero, each with the reason why its base was missing."""
     supervision = Supervision.over(spark, origin)
-    funds, clients = in_parallel(spark, supervision.own_funds, supervision.clients)
-    readings = materialize(funds.unionByName(clients), "readings")
+    parts = supervision.own_funds, supervision.required_funds, supervision.clients
+    funds, minimums, clients = in_parallel(spark, *parts)
+    clients = rule_effects.with_blank_totals(clients, supervision.facts(CLIENT_COUNTS))
+    readings = materialize(funds.unionByName(minimums).unionByName(clients), "readings")
     return rule_effects.causes_of_zero_base(readings, supervision.rules)
 
 

@@ -8,15 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmwatch.functions.numbers import AMOUNT_SUM, change_metrics, or_zero
+from firmwatch.functions.text import recode
 from firmwatch.functions.times import month_start, timestamps
 from firmwatch.operators.intervals import at_moments, by_time, merge_periods
 from firmwatch.operators.membership import member_flag
 from firmwatch.operators.skew import GREATEST, running, splittable
 from firmwatch.operators.temporal import valid_time_join
-from firmwatch.plans.indicators import FundsScope, monthly_comparisons
+from firmwatch.plans.indicators import FundsScope, minimum_comparisons, monthly_comparisons
 from firmwatch.plans.registers import licensed_firms
 from firmwatch.plans.report import flag_changes
-from firmwatch.rules import ACTIVITIES, CLIENT_LICENSES, DEALER_LICENSE, LICENSE_FOR, Rules
+from firmwatch.rules import (
+    ACTIVITIES,
+    BELOW_MINIMUM,
+    CLIENT_LICENSES,
+    DEALER_LICENSE,
+    LICENSE_FOR,
+    Rules,
+)
 
 
 def _flag_valid(rows: DataFrame, versions: DataFrame, key: str, name: str) -> DataFrame:
@@ -124,29 +132,44 @@ def clients_without_license(
     )
 
 
+def with_blank_totals(readings: DataFrame, client_counts: DataFrame) -> DataFrame:
+    """The client readings, with null instead of 0 where every count was left blank."""
+    total = ["inn", "trg_name", "dates"]
+    filled = client_counts.where("clients IS NOT NULL")
+    filled = filled.withColumn("trg_name", recode("bo_du_dep", ACTIVITIES))
+    flagged = member_flag(readings, filled, total, "filled")
+    return flagged.withColumn("value", F.expr("IF(filled, value, NULL)")).drop("filled")
+
+
 def causes_of_zero_base(readings: DataFrame, rules: Rules) -> DataFrame:
     """Why each trigger that was measured against zero had nothing to be compared with.
 
-    The ``cause`` is ``no_tax_number``, ``zero_reported`` a month earlier, ``first_reading``,
-    ``shifted_date`` (there is a reading in this month or the last, but not a month away) or
-    ``missed_month``. ``last_dates`` is the date of the reading before.
+    The ``cause`` is ``no_tax_number``; ``zero_reported`` or ``blank_reported`` for the month before
+    or as the minimum; ``first_reading``; ``shifted_date`` (there is a reading in this month or the
+    last, but not a month away); or ``missed_month``. ``last_dates`` is that of the reading before.
     """
-    series = ["inn", "trg_name"]
+    series, is_minimum = ["inn", "trg_name"], F.col("trg_name") == BELOW_MINIMUM.name
     reported = readings.select(*series, "dates").dropna().distinct()
     preceded = running(reported, by_time(series, "dates"), "last_dates", GREATEST, F.col("dates"))
+    comparisons = monthly_comparisons(readings.where(~is_minimum), rules.cut_off).unionByName(
+        minimum_comparisons(readings, rules.cut_off).withColumn("prior_dates", F.col("dates"))
+    )
     metrics = change_metrics(F.col("was_value"), F.col("now_value"))
-    flags = flag_changes(monthly_comparisons(readings, rules.cut_off).withColumns(metrics), rules)
-    raised = (
-        flags.where("trig = 1 AND trg_wasvalue = 0")
+    flags = flag_changes(comparisons.withColumns(metrics), rules)
+    zeros = readings.where("round(value, 2) = 0").withColumnRenamed("dates", "prior_dates")
+    raised = flags.where("trig = 1 AND trg_wasvalue = 0")
+    bases = (
+        member_flag(raised, zeros, [*series, "prior_dates"], "is_zero")
         .groupBy("trg_num", *series, "dates")
-        .agg(F.expr("any(prior_dates IS NOT NULL) AS has_partner"))
+        .agg(F.expr("any(is_zero) AS is_zero"), F.expr("any(prior_dates IS NOT NULL) AS has_base"))
     )
     cause = """CASE WHEN inn IS NULL THEN 'no_tax_number'
-                    WHEN has_partner THEN 'zero_reported'
+                    WHEN is_zero THEN 'zero_reported'
+                    WHEN has_base THEN 'blank_reported'
                     WHEN last_dates IS NULL THEN 'first_reading'
                     WHEN last_day(last_dates) >= add_months(dates, -1) THEN 'shifted_date'
                     ELSE 'missed_month' END AS cause"""
-    explained = raised.join(preceded, [*series, "dates"], "left")
+    explained = bases.join(preceded, [*series, "dates"], "left")
     return explained.selectExpr("trg_num", "dates", *series, cause, "last_dates")
 
 

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from firmwatch.functions.times import month_start, timestamp
 from firmwatch.models import funds_series
 from firmwatch.models.anomalies import anomaly_scores
-from firmwatch.models.learned_bands import as_bands, learn_bands, ordinary_changes
+from firmwatch.models.distributions import month_on_month
+from firmwatch.models.learned_bands import as_bands, learn_bands
 from firmwatch.models.queries import LEARN_BEFORE
 from firmwatch.models.risk import trigger_risks
 from firmwatch.plans.report import flag_changes
 from firmwatch.plans.supervision import Supervision
 from firmwatch.rules import STANDARD_RULES
+from firmwatch.sources.schemas import OWN_FUNDS
 from firmwatch.storage.scratch import materialize
 
 FIRST_MONTH = LEARN_BEFORE.date()
@@ -115,15 +117,22 @@ def test_peer_groups_are_tight_and_numbered_by_size(readings):
     assert squares[firms.index, firms.peer_group].sum() <= 0.35 * (points**2).to_numpy().sum()
 
 
-def test_misreported_forms_get_the_highest_scores(supervision):
-    # Made-up misreporting: on one form in a hundred, the lines are scaled by unrelated factors.
-    is_misreported = "pmod(hash(form_id), 100) = 0"
-    distorted = f"IF({is_misreported}, value * pow(4, pmod(hash(line_id, form_id), 5) - 2), value)"
-    details = supervision.detail_lines().withColumn("value", F.expr(distorted))
-    forms = anomaly_scores(details).selectExpr("*", f"int({is_misreported}) AS label").toPandas()
+def test_every_form_is_scored_and_misreported_ones_rank_high(supervision):
+    # Made-up misreporting, each kind on one form in a hundred: lines scaled by unrelated factors,
+    # the signs of most lines flipped, and all details blanked.
+    kind = "pmod(hash(form_id), 100)"
+    distorted = f"""value * CASE {kind} WHEN 0 THEN pow(4, pmod(hash(line_id, form_id), 5) - 2)
+        WHEN 1 THEN IF(pmod(hash(line_id, form_id), 3) = 0, 1, -1) WHEN 2 THEN 0 ELSE 1 END"""
+    details = supervision.detail_lines().withColumn("value", F.expr(distorted)).where("value != 0")
+    lines = supervision.facts(OWN_FUNDS)
+    scores = anomaly_scores(lines, details, supervision.forms_in_force())
+    forms = scores.withColumn("kind", F.expr(kind)).toPandas()
+    assert len(forms) == lines.select("id", "form_id").dropna().distinct().count()
     assert not forms.duplicated(["id", "form_id"]).any()
-    assert np.isfinite(forms.score).all()
-    assert ranking_quality(forms.score, forms.label) > 0.9
+    assert np.isfinite(forms.score).all() and 0.5 < forms.in_force.mean() < 1
+    for misreporting in range(3):
+        compared = forms[(forms.kind == misreporting) | (forms.kind > 2)]
+        assert ranking_quality(compared.score, compared.kind == misreporting) > 0.9
 
 
 def test_learned_bands_keep_their_alert_rate_and_can_replace_the_standard_ones(flags):
@@ -132,6 +141,8 @@ def test_learned_bands_keep_their_alert_rate_and_can_replace_the_standard_ones(f
     assert all(own.threshold.is_monotonic_decreasing for _, own in bands.groupby("trg_name"))
     assert bands.past_rate.max() <= 0.051
 
-    later = ordinary_changes(flags).where(F.col("dates") >= timestamp(LEARN_BEFORE))
+    changes, is_later = month_on_month(flags), F.col("dates") >= timestamp(LEARN_BEFORE)
+    past, later = changes.where(~is_later), changes.where(is_later)
+    assert bands.observations.sum() == past.count() > past.where("trg_nowvalue != 0").count()
     flagged = flag_changes(later, STANDARD_RULES.with_bands(as_bands(learned)))
     assert flagged.agg(F.avg("trig")).first()[0] == pytest.approx(0.05, abs=0.02)
