@@ -5,24 +5,31 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from fractions import Fraction
 from pathlib import Path
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
 from firmwatch.catalog import QUERIES, ask_warehouse
 from firmwatch.jobs import monthly
-from firmwatch.jobs.histories import history_status
-from firmwatch.plans.registers import ALL_HISTORIES
+from firmwatch.jobs.exports import export_report
+from firmwatch.jobs.histories import history_status, mark_histories, merge_snapshots
+from firmwatch.jobs.repairs import repair_history
+from firmwatch.operators.history import DeleteScope
+from firmwatch.plans.registers import ALL_HISTORIES, REGISTER_HISTORIES
 from firmwatch.rules import STANDARD_RULES, Rules
 from firmwatch.session import build_session
 from firmwatch.sources.fixes import read_fixes
-from firmwatch.sources.schemas import COMPANIES
+from firmwatch.sources.schemas import COMPANIES, REPORT
 from firmwatch.sources.sheets import SheetDelivery, read_sheet_rows
 from firmwatch.sources.source import LoadLog, Source
 from firmwatch.sources.text_files import DIALECT, text_delivery
 from firmwatch.storage.warehouse import Edition, Warehouse
 from firmwatch.streaming.deliveries import announce_delivery, run_unattended
 
+_REGISTERS = {history.name: history for history in REGISTER_HISTORIES}
+
 
 def _warehouse(given: Namespace) -> Warehouse:
     return Warehouse(build_session(), given.warehouse)
@@ -50,6 +57,7 @@ def _apply_delivery(job: Callable[..., Edition], given: Namespace) -> None:
         given.run_ts,
         given.rules,
         fixes=_fixes(given, given.run_ts).get(given.run_ts),
+        gate=given.gate,
         resume=not given.start_over,
     )
 
@@ -93,6 +101,21 @@ def watch(given: Namespace) -> None:
     run_unattended(given.source, warehouse, given.rules, given.every, fixes).awaitTermination()
 
 
+def merge(given: Namespace) -> None:
+    """Merge the snapshots of a source folder into one register's history, without making a run."""
+    draft, history = _warehouse(given).draft(), _REGISTERS[given.history]
+    source = LoadLog(draft.spark, given.source)
+    snapshots, loads = source.rows(history.table), source.loads(history.table)
+    merge_snapshots(draft, history, snapshots, loads, given.delete_scope)
+    mark_histories(draft, [history])
+    draft.publish()
+
+
+def repair(given: Namespace) -> None:
+    """Mend a register's history that was kept under the older deletion rule."""
+    repair_history(_warehouse(given), _REGISTERS[given.history])
+
+
 def roll_back(given: Namespace) -> None:
     """Withdraw everything published after a run."""
     _warehouse(given).roll_back(given.run_ts)
@@ -111,6 +134,11 @@ def table(given: Namespace) -> None:
     _hand_over(_warehouse(given).published(given.as_of).read(given.name), given)
 
 
+def export(given: Namespace) -> None:
+    """Hand out the report as ordered text, as the next export in a folder."""
+    print(export_report(_warehouse(given).published(given.as_of).read(REPORT.name), given.exports))
+
+
 def unused(given: Namespace) -> None:
     """List the data folders that only older editions need."""
     for folder in _warehouse(given).unused_folders(given.keep):
@@ -146,6 +174,9 @@ _OPTIONS = {
     "--fixes": {"help": "Parquet table of manual corrections"},
     "--fixes-run": {"type": datetime.fromisoformat, "help": "the run that the fixes belong to"},
     "--every": {"help": "keep running and look for deliveries this often, as in '5 minutes'"},
+    "--history": {"required": True, "choices": sorted(_REGISTERS)},
+    "--delete-scope": {"default": "open", "choices": get_args(DeleteScope)},
+    "--exports": {"required": True, "help": "folder of the numbered exports"},
     "--keep": {"type": int, "default": 12, "help": "editions that must stay readable"},
     "--output": {"help": "new folder to write to, instead of showing the first rows"},
     "--order-by": {"help": "columns to sort by, separated by commas"},
@@ -159,6 +190,7 @@ def _add_delivery_options(parser: ArgumentParser) -> None:
     formats.add_argument("--text-files", help="folder with the ten files as delimited text")
     formats.add_argument("--sheet-rows", help="Parquet table of raw spreadsheet rows")
     parser.add_argument("--delimiter", default=",", help="delimiter of the text files")
+    parser.add_argument("--gate", type=Fraction, help="hold it back beyond this share of losses")
     parser.add_argument("--start-over", action="store_true", help="do not resume a stopped run")
 
 
@@ -178,9 +210,12 @@ def _parser() -> ArgumentParser:
     add(catch_up, "--source", "--warehouse", "--rules", "--fixes", "--fixes-run")
     add(announce, "--source", "--run-ts")
     add(watch, "--source", "--warehouse", "--rules", "--every", "--fixes", "--fixes-run")
+    add(merge, "--source", "--warehouse", "--history", "--delete-scope")
+    add(repair, "--warehouse", "--history")
     add(roll_back, "--warehouse", "--run-ts")
     add(status, "--warehouse")
     add(table, "--warehouse", "--as-of", "--output", "--format", "--order-by").add_argument("name")
+    add(export, "--warehouse", "--as-of", "--exports")
     add(unused, "--warehouse", "--keep")
     one_query = add(query, "--as-of", "--output", "--format", "--order-by")
     origins = one_query.add_mutually_exclusive_group(required=True)

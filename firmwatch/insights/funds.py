@@ -13,6 +13,7 @@ from firmwatch.operators.temporal import valid_time_join
 from firmwatch.plans.indicators import dated_after, with_earlier_reading
 from firmwatch.plans.report import threshold
 from firmwatch.rules import Rules
+from firmwatch.storage.scratch import materialize
 
 # Two reporting dates are a quarter apart if more than 88 and less than 93 days lie between them.
 QUARTER_GAP_DAYS = (88, 93)
@@ -66,3 +67,48 @@ def unnoticed_declines(readings: DataFrame, flags: DataFrame, rules: Rules) -> D
         .select("inn", "dates", "prior_dates", "was_value", "now_value", "otn_ch", "threshold")
         .distinct()
     )
+
+
+def refilings(
+    replacements: DataFrame, own_funds: DataFrame, required_funds: DataFrame, totals: DataFrame
+) -> DataFrame:
+    """Per firm and pair of a form and the one it replaces, both totals against the minimum.
+
+    A form that states several totals counts with the least, and with the greatest of several
+    minimums. Lines are reduced to one row per firm and form before anything is joined.
+    """
+    form = ["id", "form_id"]
+    links = replacements.where("form_id != replaced_form_id").drop("load_ts").distinct()
+    captioned = totals.withColumn("is_total", F.lit(True))
+    lines = valid_time_join(own_funds, captioned, ["line_id"], "dates", ["is_total"], "left")
+    stated = lines.selectExpr(*form, "dates", "IF(is_total, value, NULL) AS total", "true AS filed")
+    minimums = required_funds.selectExpr(*form, "value AS minimum")
+    forms = (
+        stated.unionByName(minimums, allowMissingColumns=True)
+        .dropna(subset=form)
+        .groupBy(*form)
+        .agg(
+            F.expr("min(total) AS total"),
+            *(F.expr(f"max({name}) AS {name}") for name in ("dates", "minimum", "filed")),
+        )
+        .where("filed")
+    )
+    forms = materialize(forms, "forms")
+    replaced = forms.selectExpr(
+        "id", "form_id AS replaced_form_id", "total AS old_total", "minimum AS old_minimum"
+    )
+    was_short, is_short = (
+        f"round(coalesce({total}, 0), 2) < round(minimum, 2)" for total in ("old_total", "total")
+    )
+    outcome = f"""CASE WHEN minimum IS NULL THEN 'no_minimum'
+                       WHEN {was_short} THEN IF({is_short}, 'still_short', 'lifted')
+                       ELSE IF({is_short}, 'fell_short', 'still_covered') END AS outcome"""
+    return (
+        links.join(forms, "form_id")
+        .join(replaced, ["id", "replaced_form_id"])
+        .withColumn("minimum", F.coalesce("minimum", "old_minimum"))
+        .selectExpr(
+            *(*form, "replaced_form_id", "dates", "old_total", "total AS new_total"),
+            *("coalesce(total, 0) - coalesce(old_total, 0) AS change", "minimum", outcome),
+        )
+    )

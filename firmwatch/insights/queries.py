@@ -1,12 +1,17 @@
 """The views of the report and the registers as queries over a folder or a warehouse."""
 
 from datetime import datetime, timedelta
-from functools import partial
+from functools import partial, reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from firmwatch.concurrency import in_parallel
+from firmwatch.functions.times import timestamp
 from firmwatch.insights import firms, funds, market, revisions, summaries, suppliers
+from firmwatch.jobs.monthly import catch_up
+from firmwatch.jobs.published import PublishedSource
 from firmwatch.operators.history import field_changes
 from firmwatch.operators.intervals import spells
 from firmwatch.operators.membership import exclude_members
@@ -18,10 +23,24 @@ from firmwatch.plans.registers import (
     ratings_in_force,
 )
 from firmwatch.plans.supervision import Supervision, report_history
+from firmwatch.quality.queries import funds_reconciliation
 from firmwatch.sources.fixes import CorrectedSource
-from firmwatch.sources.schemas import COMPANIES, CREDIT_ORGS, LICENSES, RATINGS
+from firmwatch.sources.schemas import (
+    COMPANIES,
+    CREDIT_ORGS,
+    FORM_REPLACEMENTS,
+    LICENSES,
+    OWN_FUNDS,
+    RATINGS,
+    REQUIRED_FUNDS,
+)
 from firmwatch.sources.source import Origin, open_source, table_location
-from firmwatch.storage.scratch import materialize
+from firmwatch.storage.scratch import materialize, scratch_scope
+from firmwatch.storage.warehouse import Warehouse, empty_table
+
+_RUNS_AT_ONCE = 4
+_OVERVIEW = """run_ts timestamp_ntz, month date, form_lines bigint, kept_lines bigint,
+    checks bigint, trigger_count bigint, firms_triggered bigint, standing bigint"""
 
 
 def trigger_rollup(spark: SparkSession, origin: Origin) -> DataFrame:
@@ -67,6 +86,24 @@ def report_restatements(spark: SparkSession, origin: Origin) -> DataFrame:
     return revisions.restatements(report_history(open_source(spark, origin)))
 
 
+def warehouse_queries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Backfill a warehouse, then show from it alone what each run knew about each month."""
+    edition = catch_up(open_source(spark, source_dir), Warehouse.scratch(spark))
+
+    def overview(run_ts: datetime) -> DataFrame:
+        run = PublishedSource(edition.of_run(run_ts))
+        with scratch_scope(spark):
+            answers = funds_reconciliation(spark, run), trigger_rollup(spark, run)
+            months = summaries.month_overview(*answers, report_as_known(spark, run, run_ts))
+            stamped = months.select(timestamp(run_ts).alias("run_ts"), "*")
+            return materialize(stamped, "overview", outlive_scope=True)
+
+    overviews = [empty_table(spark, StructType.fromDDL(_OVERVIEW))]
+    for runs in batched(edition.runs, _RUNS_AT_ONCE):
+        overviews += in_parallel(spark, *(partial(overview, run_ts) for run_ts in runs))
+    return reduce(DataFrame.unionByName, overviews)
+
+
 def threshold_what_if(spark: SparkSession, origin: Origin) -> DataFrame:
     """The report rows whose outcome would flip under the proposed amendments of the rules."""
     flags = Supervision.over(spark, origin).flags()
@@ -98,6 +135,13 @@ def quarter_drift_alerts(spark: SparkSession, origin: Origin) -> DataFrame:
     return funds.unnoticed_declines(readings, flags, supervision.rules)
 
 
+def refiled_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each refiled form moved its firm's total, and whether that met the minimum."""
+    supervision = Supervision.over(spark, source_dir)
+    tables = map(supervision.facts, (FORM_REPLACEMENTS, OWN_FUNDS, REQUIRED_FUNDS))
+    return funds.refilings(*tables, supervision.total_lines())
+
+
 def market_concentration(spark: SparkSession, origin: Origin) -> DataFrame:
     """Per month, how concentrated brokerage, trust and depository clients are among the firms."""
     return market.concentration(Supervision.over(spark, origin).clients())

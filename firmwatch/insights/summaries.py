@@ -161,3 +161,18 @@ def scorecard(flags: DataFrame) -> DataFrame:
         .withColumn("raised", sum(map(F.zeroifnull, SCORECARD_COLUMNS)))
         .withColumn("raised_3m", F.sum("raised").over(quarter).cast("int"))
     )
+
+
+def month_overview(outcomes: DataFrame, rolled_up: DataFrame, standing: DataFrame) -> DataFrame:
+    """Per month, side by side: the form lines and those kept, the checks, and standing alerts."""
+    lines = outcomes.selectExpr(
+        "month", "row_count AS form_lines", "IF(outcome = 'kept', row_count, 0) AS kept_lines"
+    )
+    checks = rolled_up.where("level = 2").select(
+        "month", "checks", "trigger_count", "firms_triggered"
+    )
+    counts = lines.unionByName(checks, allowMissingColumns=True).unionByName(
+        standing.select(_month(), F.expr("1L AS standing")), allowMissingColumns=True
+    )
+    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts.columns[1:])
+    return counts.groupBy("month").agg(*sums)

@@ -9,6 +9,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from enum import StrEnum
+from fractions import Fraction
 from functools import partial
 from itertools import groupby
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from firmwatch.concurrency import in_parallel
 from firmwatch.functions.times import timestamp_sql
+from firmwatch.jobs.gate import judge_delivery
 from firmwatch.jobs.histories import (
     marks_per_run,
     merge_sightings,
@@ -109,9 +111,9 @@ class _Pass:
         self.base = warehouse.published()
         self.draft = warehouse.draft(self.job if resume else None)
 
-    def run(self, stop_after: Step | None = None) -> None:
+    def run(self, stop_after: Step | None = None, gate: Fraction | None = None) -> None:
         actions = {
-            Step.STAGING: self._stage,
+            Step.STAGING: partial(self._stage, gate),
             Step.REGISTERS: self._merge_registers,
             Step.REPORT: self._report,
             Step.REPORT_HISTORY: self._merge_report,
@@ -128,7 +130,11 @@ class _Pass:
                 return
         self._publish()
 
-    def _stage(self) -> None:
+    def _stage(self, gate: Fraction | None) -> None:
+        if gate is not None:
+            judgement = judge_delivery(self.source, self.last_run, StagedSource(self.base), gate)
+            judgement.require_release()
+            self.draft.replace_all(judgement.tables)
         previous = max(finished_runs(self.draft), default=None)
         stage(self.draft, self.source, previous, self.last_run)
 
@@ -179,12 +185,14 @@ def run_month(
     rules: Rules = STANDARD_RULES,
     *,
     fixes: DataFrame | None = None,
+    gate: Fraction | None = None,
     stop_after: Step | None = None,
     resume: bool = True,
 ) -> Edition:
     """Apply what the source has loaded up to ``run_ts`` as one run; return what readers now see.
 
     ``fixes`` correct this run's curator list and client counts; the next delivery replaces them.
+    With a ``gate`` limit, a delivery that ``judge_delivery`` does not release changes nothing.
     ``stop_after`` ends the run early without publishing, to be resumed by a later call. If the
     delivery has been corrected in between, turn ``resume`` off to have it staged anew.
     """
@@ -196,7 +204,7 @@ def run_month(
             raise ValueError(f"the warehouse is at {finished[-1]}; roll it back to run {run_ts}")
         if fixes is not None:
             source = CorrectedSource(source, fixes, run_ts)
-        _Pass(source, warehouse, Runs((run_ts,)), rules, resume).run(stop_after)
+        _Pass(source, warehouse, Runs((run_ts,)), rules, resume).run(stop_after, gate)
     return warehouse.published()
 
 

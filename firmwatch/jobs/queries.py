@@ -5,13 +5,14 @@ tables, call the job itself with a warehouse of your own.
 """
 
 from datetime import datetime
+from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmwatch.functions.times import seconds, timestamp
-from firmwatch.jobs import extracts, histories, monthly, staging
+from firmwatch.jobs import exports, extracts, gate, histories, monthly, repairs, staging
 from firmwatch.jobs.histories import merge_snapshots, read_history
 from firmwatch.operators.membership import differences
 from firmwatch.plans import registers
@@ -49,9 +50,12 @@ from firmwatch.sources.source import (
     open_source,
     table_location,
 )
-from firmwatch.storage.scratch import materialize
+from firmwatch.storage.scratch import materialize, scratch_location
 from firmwatch.storage.warehouse import Edition, Warehouse
 
+# The load time given to a spreadsheet delivery, which has none of its own.
+_SHEET_LOAD = datetime(2023, 2, 15, 9)
+
 # All columns of the ten staging tables, as ``staging_load`` lays them side by side.
 _STAGED_COLUMNS = (
     *("id", "inn", "lic_id", "form_id", "line_id", "version", "value", "clients", "dates"),
@@ -89,6 +93,13 @@ def trigger_report(spark: SparkSession, origin: Origin, rules: Rules | None = No
     return _stored(REPORT.name, report.withColumn("update_date", timestamp(run_ts)))
 
 
+def report_export(spark: SparkSession, origin: Origin, location: str | None = None) -> DataFrame:
+    """Export the report as ordered text, and return what the files hold with each row's place."""
+    location = location or scratch_location(spark, "exports")
+    exports.export_report(trigger_report(spark, origin), location)
+    return exports.read_export(spark, location)
+
+
 def bootstrap_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Set up a warehouse from the first delivery and return its report history."""
     source, warehouse = LoadLog(spark, source_dir), Warehouse.scratch(spark)
@@ -103,6 +114,17 @@ def trigger_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return _versions(edition, TRIGGER_HISTORY)
 
 
+def catch_up_with_fixes(
+    spark: SparkSession, source_dir: str, corrected_run: datetime | None = None
+) -> DataFrame:
+    """The report history if the manual fixes correct one run, by default the last but one."""
+    source, fixes = LoadLog(spark, source_dir), CorrectedSource.over(spark, source_dir).fixes
+    corrected = [corrected_run] if corrected_run else source.loads(COMPANIES)[-2:][:1]
+    by_run = dict.fromkeys(corrected, fixes)
+    edition = monthly.catch_up(source, Warehouse.scratch(spark), fixes=by_run)
+    return _versions(edition, TRIGGER_HISTORY)
+
+
 def monthly_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply the latest delivery and return the report versions it ``opened`` or ``closed``."""
     source = LoadLog(spark, source_dir)
@@ -244,6 +266,25 @@ def history_close_all_versions(spark: SparkSession, origin: Origin) -> DataFrame
     return _versions(_under_older_rule(open_source(spark, origin)).published(), LICENSE_HISTORY)
 
 
+def legacy_history_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repair the history that the older deletion rule leaves, and show what each version lost."""
+    edition = repairs.repair_history(_under_older_rule(LoadLog(spark, source_dir)), LICENSE_HISTORY)
+    return edition.read(repairs.repairs_of(LICENSE_HISTORY)).drop("load_ts")
+
+
+def delivery_gate(
+    spark: SparkSession, source_dir: str, limit: Fraction = gate.STANDARD_LIMIT
+) -> DataFrame:
+    """Per file of a spreadsheet delivery, whether it is complete and readable enough to merge."""
+    sheet_rows = read_sheet_rows(spark, table_location(source_dir, "sheet_rows"))
+    delivery, known = SheetDelivery(sheet_rows, _SHEET_LOAD), LoadLog(spark, source_dir)
+    judgement = gate.judge_delivery(delivery, delivery.load_ts, known, limit)
+    draft = Warehouse.scratch(spark).draft()
+    draft.replace_all(judgement.tables)
+    draft.publish()
+    return judgement.verdicts
+
+
 def sheet_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check every row of a raw spreadsheet delivery and say why it cannot be loaded, if so."""
     draft = Warehouse.scratch(spark).draft()
@@ -255,7 +296,7 @@ def sheet_validation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def staging_load(
-    spark: SparkSession, source_dir: str, load_ts: datetime = datetime(2023, 2, 15, 9)
+    spark: SparkSession, source_dir: str, load_ts: datetime = _SHEET_LOAD
 ) -> DataFrame:
     """Load a raw spreadsheet delivery into staging and return the ten tables as one."""
     sheet_rows = read_sheet_rows(spark, table_location(source_dir, "sheet_rows"))

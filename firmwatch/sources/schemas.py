@@ -109,6 +109,11 @@ CREDIT_ORGS = Table("credit_org_snapshots", (Field("inn", NUMBER),), is_snapshot
 REGISTERS = (COMPANIES, LICENSES, CURATORS, LINES)
 SOURCE_TABLES = (OWN_FUNDS, REQUIRED_FUNDS, CLIENT_COUNTS, RATINGS, *REGISTERS, FORMS, CREDIT_ORGS)
 
+# Notices of which form a refiled one replaces. They are no part of a delivery.
+FORM_REPLACEMENTS = Table(
+    "form_replacements", (Field("form_id", NUMBER), Field("replaced_form_id", NUMBER))
+)
+
 # The report is a snapshot too: each run states all its rows anew.
 REPORT = Table(
     "trigger_report",

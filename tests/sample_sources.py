@@ -13,12 +13,17 @@ import pyarrow.parquet as pq
 
 from firmwatch import rules
 from firmwatch.insights.suppliers import SHIPMENT_SCHEMA
-from firmwatch.sources.schemas import FIXES_SCHEMA, SHEET_ROWS_SCHEMA, SOURCE_TABLES
+from firmwatch.sources.schemas import (
+    FIXES_SCHEMA,
+    FORM_REPLACEMENTS,
+    SHEET_ROWS_SCHEMA,
+    SOURCE_TABLES,
+)
 
 Tables = dict[str, list[tuple]]
 
 SCHEMAS = {
-    **{table.name: table.loaded_schema for table in SOURCE_TABLES},
+    **{table.name: table.loaded_schema for table in (*SOURCE_TABLES, FORM_REPLACEMENTS)},
     "staging_fixes": FIXES_SCHEMA,
     "sheet_rows": SHEET_ROWS_SCHEMA,
     "lineitem": SHIPMENT_SCHEMA,
@@ -221,6 +226,13 @@ def _shipments(dirt: _Dirt) -> list[tuple]:
     ]
 
 
+def _replacements(dirt: _Dirt) -> list[tuple]:
+    return [
+        (form, dirt.mostly(form - 1, None, form, form + 1, odds=0.3), dirt.choice(LOADS))
+        for form in dirt.choices(range(450), k=150)
+    ]
+
+
 def messy_tables(seed: int) -> Tables:
     """All source tables for two dozen firms, with every kind of dirt that a delivery may have."""
     dirt = _Dirt(seed)
@@ -230,4 +242,5 @@ def messy_tables(seed: int) -> Tables:
         "staging_fixes": _fixes(dirt, tables["client_counts"]),
         "sheet_rows": _sheet_rows(dirt),
         "lineitem": _shipments(dirt),
+        "form_replacements": _replacements(dirt),
     }

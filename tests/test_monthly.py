@@ -1,5 +1,6 @@
 """The life of a warehouse, driven through the command line where it has a command."""
 
+import csv
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -8,20 +9,25 @@ import pytest
 
 from firmwatch import rules
 from firmwatch.cli import main
-from firmwatch.jobs import monthly
-from firmwatch.jobs.histories import history_status
+from firmwatch.jobs import monthly, queries
+from firmwatch.jobs.exports import read_export
+from firmwatch.jobs.gate import DeliveryHeld
+from firmwatch.jobs.histories import history_status, quarantine_of
+from firmwatch.jobs.marks import METADATA
+from firmwatch.jobs.repairs import dropped_from
 from firmwatch.jobs.staging import staging_of, staging_profile
-from firmwatch.plans.registers import ALL_HISTORIES
-from firmwatch.sources.schemas import CURATORS, REPORT, SOURCE_TABLES
-from firmwatch.sources.sheets import REJECTED_ROWS
+from firmwatch.plans.registers import ALL_HISTORIES, LICENSE_HISTORY, TRIGGER_HISTORY
+from firmwatch.sources.schemas import CLIENT_COUNTS, CURATORS, REPORT, SOURCE_TABLES
+from firmwatch.sources.sheets import REJECTED_ROWS, VERDICT_COUNTS
 from firmwatch.sources.source import LoadLog
 from firmwatch.sources.text_files import text_delivery
 from firmwatch.sql_specs import sql_spec
+from firmwatch.storage.warehouse import Warehouse
 from tests.helpers import bag
 from tests.parity import assert_matches_sql
-from tests.sample_sources import LOADS, write_table
+from tests.sample_sources import LOADS, write_source, write_table
 
-FEBRUARY, MARCH = datetime(2022, 2, 15), datetime(2022, 3, 15)
+FEBRUARY, MARCH, APRIL = (datetime(2022, month, 15) for month in (2, 3, 4))
 BROKERING = next(iter(rules.ACTIVITIES))
 
 # One made-up firm.
@@ -87,6 +93,12 @@ def test_two_deliveries_of_text_files_with_a_fix_and_a_rollback(spark, warehouse
     staged = set(bag(staging_profile(warehouse.published()), "source", "row_count"))
     assert staged == {(each.name, len(SECOND_FILES.get(each.name, []))) for each in SOURCE_TABLES}
 
+    for run_ts, raised in {FEBRUARY: rules.FUNDS, MARCH: rules.BROKERAGE}.items():
+        answer = tmp_path / raised.suffix
+        command("query", "trigger_rollup", warehouse=warehouse.root, as_of=run_ts, output=answer)
+        details = spark.read.parquet(str(answer)).where("level = 0 AND trigger_count = 1")
+        assert bag(details, "trg_name") == {(raised.name,): 1}
+
     with pytest.raises(ValueError, match="already set up"):
         command("bootstrap", warehouse=warehouse.root, text_files=first, run_ts=FEBRUARY)
     with pytest.raises(ValueError, match="roll it back"):
@@ -142,6 +154,8 @@ def test_a_run_from_spreadsheet_rows_quarantines_the_unreadable(spark, warehouse
     edition = warehouse.published()
     assert bag(monthly.standing_alerts(edition), "trg_num") == {("ТР_10_2022_1_РСС",): 1}
     assert bag(edition.read(REJECTED_ROWS), "verdict", "bad_position") == {("bad_cell", 1): 1}
+    counts = edition.read(VERDICT_COUNTS).where("sheet = 'form_snapshots'")
+    assert sorted(bag(counts, "verdict", "row_count")) == [("bad_cell", 1), ("ok", 3)]
 
 
 def test_starting_over_stages_a_corrected_delivery(spark, warehouse, tmp_path):
@@ -152,3 +166,117 @@ def test_starting_over_stages_a_corrected_delivery(spark, warehouse, tmp_path):
     attempt("wrong", FIRST_FILES, stop_after=monthly.Step.STAGING)
     edition = attempt("corrected", SECOND_FILES, resume=False)
     assert set(bag(edition.read(REPORT.name), "trg_nowvalue")) == {(2,), (990,)}
+
+
+JANUARY_END, FEBRUARY_END, MARCH_END = (
+    datetime(2022, 1, 31),
+    datetime(2022, 2, 28),
+    datetime(2022, 3, 31),
+)
+
+
+@pytest.fixture(scope="module")
+def three_months(tmp_path_factory):
+    """One made-up broker, which reports twice in March, and fixes to its count and its curator."""
+    runs = FEBRUARY, MARCH, APRIL
+    tables = {
+        "company_snapshots": [(1, 10, "Фирма", None, None, run) for run in runs],
+        "license_snapshots": [(5, 1, "PT_BR", run) for run in runs],
+        "curator_snapshots": [(10, "Первый", "Север", None, run) for run in runs],
+        "client_counts": [
+            (10, BROKERING, Decimal(20), JANUARY_END, FEBRUARY),
+            (10, BROKERING, Decimal(21), FEBRUARY_END, MARCH),
+            (10, BROKERING, Decimal(22), MARCH_END, APRIL),
+            (10, BROKERING, Decimal(23), datetime(2022, 3, 30), APRIL),
+        ],
+        "staging_fixes": [
+            (1, "client_counts", "update", 10, BROKERING, FEBRUARY_END, None, Decimal(99), MARCH),
+            (2, "curator_snapshots", "update", 10, None, None, "Второй", None, MARCH),
+        ],
+    }
+    return write_source(tmp_path_factory.mktemp("three_months"), tables)
+
+
+def test_fixes_hold_for_their_own_run_and_unchanged_months_keep_their_files(
+    spark, warehouse, three_months
+):
+    fixes = f"{three_months}/staging_fixes.parquet"
+    command("catch-up", source=three_months, warehouse=warehouse.root, fixes=fixes, fixes_run=MARCH)
+    first, corrected, last = map(warehouse.published, (FEBRUARY, MARCH, APRIL))
+
+    staged = staging_of(CLIENT_COUNTS)
+    assert sorted(bag(corrected.read(staged), "clients")) == [(20,), (99,)]
+    assert bag(last.read(staged)) == bag(LoadLog(spark, three_months).rows(CLIENT_COUNTS))
+    curators = sorted(bag(last.read("curator_history"), "load_ts", "curator"))
+    assert curators == [(FEBRUARY, "Первый"), (MARCH, "Второй"), (APRIL, "Первый")]
+    history = last.read(TRIGGER_HISTORY.name)
+    assert sorted(bag(history, "effective_from", "dates", "trg_nowvalue")) == [
+        (FEBRUARY, JANUARY_END, 20),
+        (MARCH, FEBRUARY_END, 99),
+        (APRIL, FEBRUARY_END, 21),
+    ]
+    assert bag(queries.catch_up_with_fixes(spark, three_months)) == bag(history.drop("load_ts"))
+
+    rejected = last.read(quarantine_of(TRIGGER_HISTORY))
+    assert bag(rejected, "trg_num", "problem") == {("ТР_10_2022_3_КБО", "conflict"): 2}
+    early, middle, late = (each.parts(TRIGGER_HISTORY.name) for each in (first, corrected, last))
+    assert early["open-2022-01"] == late["open-2022-01"]
+    assert middle["open-2022-02"] != late["open-2022-02"]
+
+
+def test_the_stored_marks_are_those_of_the_last_load(spark, warehouse, messy_dir, monkeypatch):
+    monkeypatch.setattr(Warehouse, "scratch", lambda spark: warehouse)
+    ledger = queries.load_marks(spark, messy_dir).groupBy("source").agg({"mark": "max"})
+    expected = {(source.replace("snapshots", "history"), mark) for source, mark in bag(ledger)}
+    assert len(expected) == 4 and set(bag(warehouse.published().read(METADATA))) == expected
+
+
+def test_a_gated_run_and_its_ordered_exports(spark, warehouse, tmp_path):
+    complete = FIRST_FILES | {
+        "required_funds": ["1,2,3,600,2022-01-31 00:00:00"],
+        "categorization": ["10,Малые,2021-01-01 00:00:00"],
+        "credit_org_snapshots": ["77"],
+    }
+    first = write_files(tmp_path / "first", complete)
+    command("bootstrap", warehouse=warehouse.root, text_files=first, run_ts=FEBRUARY, gate="1/5")
+    assert bag(warehouse.published().read("gate/verdicts"), "released") == {(True,): 10}
+
+    stored = set(Path(warehouse.root).rglob("*"))
+    damaged = complete | {"form_snapshots": ["1,0"], "categorization": []}
+    second = write_files(tmp_path / "second", damaged)
+    with pytest.raises(DeliveryHeld, match="^categorization is missing, form_snapshots is shrunk$"):
+        command("run", warehouse=warehouse.root, text_files=second, run_ts=MARCH, gate="0.2")
+    assert set(Path(warehouse.root).rglob("*")) == stored
+
+    by_name = [rules.BROKERAGE.name, rules.BELOW_MINIMUM.name, rules.FUNDS.name]
+    for _ in range(2):
+        command("export", warehouse=warehouse.root, exports=tmp_path / "exports")
+    exported = read_export(spark, str(tmp_path / "exports"))
+    assert sorted(bag(exported, "row_no", "trg_name").elements()) == list(enumerate(by_name, 1))
+
+    ordered = {"order_by": "trg_name,inn", "output": tmp_path / "sorted", "format": "csv"}
+    command("table", REPORT.name, warehouse=warehouse.root, **ordered)
+    texts = (file.read_text("utf-8") for file in sorted(ordered["output"].glob("*.csv")))
+    rows = [row for text in texts for row in csv.DictReader(text.splitlines())]
+    assert [row["trg_name"] for row in rows] == by_name
+
+
+def test_a_history_kept_under_the_older_rule_is_repaired_once(warehouse, tmp_path):
+    # License 5 changes its type and then lapses for three loads.
+    licenses = [(5, 1, "PT_BR", LOADS[0]), (5, 1, "PT_DP", LOADS[1])]
+    licenses += [(6, 1, "PT_BR", load) for load in LOADS]
+    source = write_source(tmp_path / "source", {"license_snapshots": licenses})
+    target = {"warehouse": warehouse.root, "history": LICENSE_HISTORY.name}
+    command("merge", source=source, delete_scope="all_versions", **target)
+    assert warehouse.published().read(LICENSE_HISTORY.name).where("lic_id = 5").count() == 16
+
+    for _ in range(2):
+        command("repair", **target)
+        edition = warehouse.published()
+        lapsed = edition.read(LICENSE_HISTORY.name).where("lic_id = 5")
+        assert sorted(bag(lapsed, "load_ts", "lic_type", "is_deleted").elements()) == [
+            (LOADS[0], "PT_BR", 0),
+            (LOADS[1], "PT_DP", 0),
+            (LOADS[2], "PT_DP", 1),
+        ]
+        assert edition.read(dropped_from(LICENSE_HISTORY)).count() == 13
