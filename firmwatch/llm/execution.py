@@ -76,6 +76,8 @@ def map_batches(
     """A column that ``compute`` makes from Arrow arrays of ``columns``.
 
     A call gets about ``size`` bytes or list elements of the first column, and whole rows only.
+    The result is declared nondeterministic only so that the optimizer never copies the call into
+    a filter or another function, which would compute it twice.
     """
 
     @F.arrow_udf(result_type)
@@ -84,7 +86,7 @@ def map_batches(
         return pa.concat_arrays([compute(*(array[part] for array in arrays)) for part in parts])
 
     ship_package()
-    return in_slices(*columns)
+    return in_slices.asNondeterministic()(*columns)
 
 
 def whole_text() -> Column:
