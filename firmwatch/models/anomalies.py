@@ -1,12 +1,14 @@
 """Forms whose mix of lines is unusual, which can hide misreporting behind a steady total.
 
-A form's *mix* is the share of each detail line in the sum of their magnitudes, a negative line
-being a component of its own. It is compared, by Hellinger distance, with two expectations:
+A form's *mix* is the share of each detail line in the sum of their magnitudes. It is compared, by
+Hellinger distance, with two expectations:
 
 * the average mix of the firm's other forms;
 * the shares that its lines usually have at firms whose forms are of the same order of magnitude.
 
-Both are averages that are joined back, so no form is ever compared with another one.
+Magnitudes hide signs, so each negative line adds evidence of its own: the more rarely that line is
+negative among the form's peers, the more. All expectations are averages that are joined back, so no
+form is ever compared with another one.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,16 +20,18 @@ from firmwatch.storage.scratch import materialize
 
 # A firm's own habits say more than its peers', since firms differ for good reasons.
 _FIRM_WEIGHT = 0.8
+# Signs with a chance of one in ten thousand add one to a score.
+_SIGN_WEIGHT = 1 / 4
 
 _FORM = ["id", "form_id"]
-_COMPONENT = ["line_id", "is_negative"]
 _DISTANCES = ["firm_distance", "peer_distance"]
 
 
 def _mixes(details: DataFrame) -> DataFrame:
-    """One row per form and component with its ``share``. A line sent twice counts once."""
-    signed = details.withColumn("is_negative", F.expr("value < 0"))
-    lines = signed.groupBy(*_FORM, *_COMPONENT).agg(F.expr("double(max(abs(value))) AS amount"))
+    """One row per form and line with its ``share``. A line sent twice counts once."""
+    lines = details.groupBy(*_FORM, "line_id").agg(
+        F.expr("double(max(abs(value))) AS amount"), F.expr("any(value < 0) AS is_negative")
+    )
     forms = lines.groupBy(*_FORM).agg(F.expr("sum(amount) AS size"))
     return (
         lines.join(splittable(forms), _FORM)
@@ -41,31 +45,30 @@ def _hellinger(overlap: str) -> Column:
 
 
 def _distances(mixes: DataFrame) -> DataFrame:
-    """Per form, its distance from each expectation and the line most above its usual share."""
-    either_sign = Window.partitionBy("peers", "line_id")
-    uses = F.sum("uses").over(either_sign)
-    at_peers = (
-        mixes.groupBy("peers", *_COMPONENT)
-        .agg(F.expr("sum(share) AS total"), F.expr("count(*) AS uses"))
-        .withColumn("peer_share", F.col("total") / uses)
-        .withColumn("line_share", F.sum("peer_share").over(either_sign))
+    """Per form, its distance from each expectation and the line most above its usual share.
+
+    ``sign_surprise`` is minus the decimal logarithm of the chance of its negative lines.
+    """
+    at_peers = mixes.groupBy("peers", "line_id").agg(
+        F.expr("avg(share) AS peer_share"), F.expr("avg(int(is_negative)) AS negative_rate")
     )
-    at_firm = mixes.groupBy("id", *_COMPONENT).agg(F.expr("sum(share) AS firm_total"))
+    at_firm = mixes.groupBy("id", "line_id").agg(F.expr("sum(share) AS firm_total"))
     # The shares of a form add up to one, so those of a firm add up to its number of forms.
     filed = at_firm.groupBy("id").agg(F.expr("round(sum(firm_total)) AS forms"))
     at_firm = at_firm.join(splittable(filed), "id")
     others_share = F.expr("try_divide(greatest(firm_total - share, 0), forms - 1)")
     # Firms use different lines, so the peers' shares are scaled to add up to one on this form.
-    peer_overlap = "sum(sqrt(share * peer_share)) / sqrt(sum(line_share))"
+    peer_overlap = "sum(sqrt(share * peer_share)) / sqrt(sum(peer_share))"
     return (
-        mixes.join(materialize(at_peers, "peer_shares"), ["peers", *_COMPONENT])
-        .join(splittable(at_firm), ["id", *_COMPONENT])
+        mixes.join(materialize(at_peers, "peer_shares"), ["peers", "line_id"])
+        .join(splittable(at_firm), ["id", "line_id"])
         .withColumn("firm_share", others_share)
         .groupBy(*_FORM, "peers")
         .agg(
             F.expr("count(*) AS lines"),
             _hellinger("sum(sqrt(share * firm_share))").alias("firm_distance"),
             _hellinger(peer_overlap).alias("peer_distance"),
+            F.expr("sum(IF(is_negative, -log10(negative_rate), 0)) AS sign_surprise"),
             F.expr(
                 "max_by(line_id, (round(share - coalesce(firm_share, peer_share), 9), -line_id))"
                 " AS swollen_line_id"
@@ -96,13 +99,14 @@ def anomaly_scores(own_funds: DataFrame, details: DataFrame, in_force: DataFrame
     )
     quartiles = materialize(quartiles.withColumnRenamed("peers", "of_peers"), "quartiles")
     filed = own_funds.dropna(subset=_FORM).groupBy(*_FORM).agg(F.expr("min(dates) AS dates"))
-    measured = filed.join(distances, _FORM, "left").fillna(0, ["lines"])
+    measured = filed.join(distances, _FORM, "left").fillna(0, ["lines", "sign_surprise"])
     farthest = {distance: F.expr(f"IF(lines = 0, 1, {distance})") for distance in _DISTANCES}
     from_firm, from_peers = map(_standardized, _DISTANCES)
-    score = F.coalesce(_FIRM_WEIGHT * from_firm + (1 - _FIRM_WEIGHT) * from_peers, from_peers)
+    evidence = "lines", *_DISTANCES, "sign_surprise", "swollen_line_id"
+    of_mix = F.coalesce(_FIRM_WEIGHT * from_firm + (1 - _FIRM_WEIGHT) * from_peers, from_peers)
     return (
         member_flag(measured.withColumns(farthest), in_force, ["form_id"], "in_force")
         .join(quartiles, F.expr("peers <=> of_peers"), "left")
-        .withColumn("score", score)
-        .select(*_FORM, "dates", "in_force", "lines", *_DISTANCES, "swollen_line_id", "score")
+        .withColumn("score", of_mix + _SIGN_WEIGHT * F.col("sign_surprise"))
+        .select(*_FORM, "dates", "in_force", *evidence, "score")
     )
