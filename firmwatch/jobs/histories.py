@@ -122,7 +122,7 @@ def _store(
 def _changed_months(
     draft: Draft, history: History, versions: DataFrame, loads: Sequence[datetime]
 ) -> tuple[DataFrame, list[str]]:
-    """The merged ``versions`` of just the open parts that the ``loads`` changed, and those parts."""
+    """The merged ``versions`` of the open parts that the ``loads`` changed, and those parts."""
     is_change = ~is_open() | (F.col("load_ts") >= timestamp(loads[0]))
     changes = materialize(versions.where(is_change), "changes")
     opened_in = _with_part(changes.where(is_open()), history).select(_PART).distinct()

@@ -15,15 +15,16 @@ WITH listed (sheet, key, load_ts) AS (
                    'company_snapshots', 'license_snapshots', 'curator_snapshots', 'line_snapshots',
                    'form_snapshots', 'credit_org_snapshots']) AS name
 ), counted AS (
-    SELECT name AS sheet,
-           (SELECT count(*) FROM sheet_validation v WHERE v.sheet = name AND verdict = 'ok') accepted,
-           (SELECT count(*) FROM sheet_validation v WHERE v.sheet = name AND verdict <> 'ok') rejected,
-           (SELECT count(key) FROM known k WHERE k.sheet = name) known_keys,
-           (SELECT count(key) FROM (FROM known EXCEPT FROM delivered) k WHERE k.sheet = name) lost_keys,
-           (SELECT count(key) FROM (FROM delivered EXCEPT FROM known) k WHERE k.sheet = name) new_keys
+    SELECT name,
+           (SELECT count(*) FROM sheet_validation WHERE sheet = name AND verdict = 'ok') accepted,
+           (SELECT count(*) FROM sheet_validation WHERE sheet = name AND verdict <> 'ok') rejected,
+           (SELECT count(key) FROM known WHERE sheet = name) known_keys,
+           (SELECT count(key) FROM (FROM known EXCEPT FROM delivered) WHERE sheet = name) lost_keys,
+           (SELECT count(key) FROM (FROM delivered EXCEPT FROM known) WHERE sheet = name) new_keys
     FROM sheets
 ), judged AS (
-    SELECT sheet, accepted, rejected, if(sheet LIKE '%snapshots', COLUMNS('.*_keys'), NULL) AS "\0",
+    SELECT name AS sheet, accepted, rejected,
+           if(name LIKE '%snapshots', COLUMNS('.*_keys'), NULL) AS "\0",
            CASE WHEN accepted + rejected = 0 THEN 'missing'
                 WHEN 5 * rejected > accepted + rejected THEN 'unreadable'
                 WHEN 5 * lost_keys > known_keys THEN 'shrunk'

@@ -165,7 +165,11 @@ EXPECTED = {
         ("before", FEB, 33, 0),
         ("after", FEB, 90, 1),
     ),
-    "trigger_line_drivers": ("*", (10, APRIL, 1, 2, 500, 1070, 570), (10, APRIL, 2, 3, 50, 30, -20)),
+    "trigger_line_drivers": (
+        "*",
+        (10, APRIL, 1, 2, 500, 1070, 570),
+        (10, APRIL, 2, 3, 50, 30, -20),
+    ),
     "quarter_drift_alerts": ("*", (10, MAR, DEC, 1000, 550, Decimal("-0.45"), Decimal("0.4"))),
     "refiled_totals": ("*", (3, 33, 32, FEB, 50, 60, 10, 55, "lifted")),
     "market_concentration": (
