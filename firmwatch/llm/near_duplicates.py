@@ -3,7 +3,8 @@
 Documents with equal shingle sets become one node first. No bucket is capped, and none is expanded
 into all its pairs. Each member is compared with the bucket's least node, which joins a crowd of
 near copies with one comparison each. Where that leaves a bucket's other members in different
-groups, they go through an exact prefix filter that finds whatever links remain between groups.
+groups, they go through an exact prefix filter that finds whatever links remain between groups:
+first with the most central members, which settles nearly all, and only then with the others.
 """
 
 from dataclasses import dataclass
@@ -27,7 +28,7 @@ from firmwatch.llm.execution import (
 from firmwatch.llm.superminhash import MOST_SLOTS, band_keys, signatures
 from firmwatch.llm.union_find import find_roots
 from firmwatch.llm.words import SHINGLE_WORDS, shingle_sets
-from firmwatch.operators.skew import splittable
+from firmwatch.operators.skew import splittable, spread_pairs
 from firmwatch.storage.scratch import materialize
 
 
@@ -96,11 +97,11 @@ def _full_sets(
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs (``node``, ``other``) that are links.
+    """The distinct pairs (``node``, ``other``) that are links.
 
     ``other`` may be hot. It is joined last, when the rows are large enough to be seen as skew.
     """
-    both = pairs.join(sets, "node").join(sets.toDF("other", "other_shingles"), "other")
+    both = pairs.distinct().join(sets, "node").join(sets.toDF("other", "other_shingles"), "other")
     overlap = F.size(F.array_intersect("shingles", "other_shingles"))
     sizes = (F.size(name).cast("long") for name in ("shingles", "other_shingles"))
     return both.where(likeness.reached(overlap, *sizes)).select("node", "other")
@@ -133,52 +134,65 @@ def _prefixes(sets: DataFrame, likeness: Likeness) -> DataFrame:
     common_first = F.sort_array(F.collect_list(F.struct("holders", "shingle")), asc=False)
     return (
         entries.join(splittable(shared), "shingle")
-        .groupBy("node", "root", "size")
+        .groupBy("node", "size")
         .agg(common_first["shingle"].alias("shingles"))
-        .selectExpr("node", "root", "size", "posexplode(shingles) AS (commoner, shingle)")
-        .selectExpr("node", "root", "size", "shingle", "commoner + 1L AS left")
+        .selectExpr("node", "size", "posexplode(shingles) AS (commoner, shingle)")
+        .selectExpr("node", "size", "shingle", "commoner + 1L AS left")
         .where(likeness.reached(F.col("left"), F.col("size"), F.col("left")))
     )
 
 
+def _index(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
+    """The shorter prefixes by which a set is found as the smaller of a pair, the ``other``."""
+    found = prefixes.where(likeness.reached(F.col("left"), F.col("size"), F.col("size")))
+    renamed = (f"{name} AS other_{name}" for name in ("root", "size", "left"))
+    return found.selectExpr("shingle", "node AS other", *renamed)
+
+
+def _may_link(likeness: Likeness) -> Column:
+    """The positional filter, for a prefix and an index entry from different groups."""
+    overlap, sizes = F.least("left", "other_left"), (F.col("size"), F.col("other_size"))
+    return F.expr("root != other_root AND other_size <= size") & likeness.reached(overlap, *sizes)
+
+
+def _pairs_with_centres(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each set with the most central holder of each shingle of its prefix, if in another group."""
+    centre = F.expr("max(struct(other_left / other_size, other, other_root)) AS centre")
+    centres = _index(prefixes, likeness).groupBy("shingle").agg(centre)
+    met = prefixes.join(splittable(centres), "shingle").where("root != centre.other_root")
+    return met.select("node", "centre.other")
+
+
 def _pairs_across_groups(prefixes: DataFrame, likeness: Likeness) -> DataFrame:
-    """Pairs from different groups that pass the prefix and the positional filter.
+    """All pairs from different groups that pass the prefix and the positional filter.
 
-    The smaller set of a pair is found by a shorter prefix. A set first meets each other group
-    as a whole, at its most favourable, and meets the members only if that leaves a chance.
+    A set first meets each other group as a whole, at its most favourable, and meets the members
+    only if that leaves a chance.
     """
-    size, left = F.col("size"), F.col("left")
-    index = prefixes.where(likeness.reached(left, size, size)).toDF(
-        "other", "other_root", "other_size", "shingle", "other_left"
-    )
+
+    def met(probes: DataFrame, entries: DataFrame, keys: list[str]) -> DataFrame:
+        return probes.join(entries, keys).where(_may_link(likeness))
+
+    index = _index(prefixes, likeness)
     groups = index.groupBy("shingle", "other_root").agg(
         F.min("other_size").alias("other_size"), F.max("other_left").alias("other_left")
     )
-    possible = (F.col("other_size") <= size) & likeness.reached(
-        F.least(left, "other_left"), size, F.col("other_size")
-    )
-    return (
-        prefixes.join(groups, "shingle")
-        .where(possible & (F.col("root") != F.col("other_root")))
-        .drop("other_size", "other_left")
-        .join(index, ["shingle", "other_root"])
-        .where(possible)
-        .select("node", "other")
-        .distinct()
-    )
+    hopeful = spread_pairs(prefixes, groups, ["shingle"], met).drop("other_size", "other_left")
+    hopeful = materialize(hopeful, "hopeful")
+    return spread_pairs(index, hopeful, ["shingle", "other_root"], met).select("node", "other")
 
 
 def _roots(texts: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     followers = materialize(_followers(nodes), "followers")
     sets = materialize(_full_sets(texts, nodes, followers, likeness), "sets")
-    with_pivots = followers.selectExpr("node", "pivot AS other").distinct()
-    roots = find_roots(_verified(with_pivots, sets, likeness))
+    roots = find_roots(_verified(followers.selectExpr("node", "pivot AS other"), sets, likeness))
 
     undecided = materialize(sets.join(_undecided(followers, roots), "node"), "undecided")
     prefixes = materialize(_prefixes(undecided, likeness), "prefixes")
-    pairs = materialize(_pairs_across_groups(prefixes, likeness), "pairs")
-    links = materialize(_verified(pairs, undecided.drop("root"), likeness), "links")
-    return roots if links.isEmpty() else find_roots(roots.union(links))
+    for candidates in (_pairs_with_centres, _pairs_across_groups):
+        pairs = candidates(_with_roots(prefixes, roots), likeness)
+        roots = find_roots(roots.union(_verified(pairs, undecided.drop("root"), likeness)))
+    return roots
 
 
 def _keepers(docs: DataFrame, likeness: Likeness) -> DataFrame:
