@@ -81,9 +81,11 @@ def map_batches(
     """
 
     @F.arrow_udf(result_type)
-    def in_slices(*arrays: pa.Array) -> pa.Array:
-        parts = _slices(arrays[0], size)
-        return pa.concat_arrays([compute(*(array[part] for array in arrays)) for part in parts])
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            arrays = batch if isinstance(batch, tuple) else (batch,)
+            for part in _slices(arrays[0], size):
+                yield compute(*(array[part] for array in arrays))
 
     ship_package()
     return in_slices.asNondeterministic()(*columns)
