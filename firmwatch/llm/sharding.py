@@ -2,8 +2,8 @@
 
 In a uniform shuffle, the numbers of rows that go from each partition to each shard follow a
 multivariate hypergeometric law (Gustedt, "Efficient Sampling of Random Permutations", 2008). So
-that small matrix is drawn first. Each partition then permutes its rows and cuts them into runs of
-the drawn lengths, the runs are exchanged, and each shard permutes what it got.
+that matrix is drawn first. Each partition then permutes its rows and cuts them into runs of the
+drawn lengths, the runs are exchanged, and each shard permutes what it got.
 """
 
 import numpy as np
@@ -16,6 +16,7 @@ from firmwatch.storage.scratch import materialize
 
 # Spark's increasing ids hold the row's number in these low bits and its partition above them.
 _ROW_BITS = 33
+_PARTITIONS_PER_BAND = 1024
 _MOST_CELLS_TO_BROADCAST = 8_000_000
 
 
@@ -35,18 +36,46 @@ def draw_without_replacement(random: np.random.Generator, urn: np.ndarray, n: in
     return drawn
 
 
-def communication_matrix(partition_sizes: np.ndarray, shards: int, seed: int) -> np.ndarray:
-    """How many rows each partition sends to each shard; the first shards take the odd rows."""
-    random = np.random.default_rng(seed)
-    each, odd = divmod(int(partition_sizes.sum()), shards)
-    free = each + (np.arange(shards) < odd)
-    matrix = np.zeros((len(partition_sizes), shards), np.int64)
-    for partition, size in enumerate(partition_sizes):
-        matrix[partition] = draw_without_replacement(random, free, size)
-        free -= matrix[partition]
+def communication_matrix(
+    random: np.random.Generator, sent: np.ndarray, received: np.ndarray
+) -> np.ndarray:
+    """How many rows go from each sender to each receiver, given the totals of both."""
+    matrix = np.zeros((len(sent), len(received)), np.int64)
+    for sender, count in enumerate(sent):
+        matrix[sender] = draw_without_replacement(random, received, count)
+        received = received - matrix[sender]
     return matrix
 
 
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    return pa.array(list(matrix), pa.list_(pa.int64()))
+
+
+def _run_ends(sizes: DataFrame, shards: int, seed: int) -> DataFrame:
+    """Per ``partition`` with its ``count``, where the run for each shard ends.
+
+    The matrix is first drawn for bands of partitions. A task then splits each band's row, which is
+    the same problem again, so no process holds the whole matrix. Odd rows go to the first shards.
+    """
+    banded = sizes.withColumn("band", F.expr(f"partition DIV {_PARTITIONS_PER_BAND}"))
+    bands = banded.groupBy("band").agg(F.sum("count").alias("sent")).toArrow().sort_by("band")
+    sent = bands["sent"].to_numpy()
+    each, odd = divmod(int(sent.sum()), shards)
+    shard_sizes = each + (np.arange(shards) < odd)
+    coarse = communication_matrix(np.random.default_rng(seed), sent, shard_sizes)
+    quotas = sizes.sparkSession.createDataFrame(bands.append_column("quota", _as_lists(coarse)))
+
+    def split_band(partitions: pa.Table, quota: pa.Table) -> pa.Table:
+        partitions, (band,) = partitions.sort_by("partition"), quota.to_pylist()
+        random = np.random.default_rng([seed, band["band"] + 1])
+        fine = communication_matrix(random, partitions["count"].to_numpy(), np.array(band["quota"]))
+        run_ends = _as_lists(fine.cumsum(axis=1))
+        return pa.table({"partition": partitions["partition"], "run_ends": run_ends})
+
+    paired = banded.groupBy("band").cogroup(quotas.groupBy("band"))
+    return paired.applyInArrow(split_band, "partition long, run_ends array<long>")
+
+
 def _run_holding(rank: Column, run_ends: Column, runs: int) -> Column:
     """By binary search, the number of runs that end at or before ``rank``."""
 
@@ -63,7 +92,8 @@ def shuffle_into_shards(frame: DataFrame, shards: int, seed: int = 0) -> DataFra
 
     Shard sizes differ by one at most, and every such arrangement is equally likely. No value is
     looked at, so nulls, repeated rows and hot keys are rows like any other. The same files, split
-    alike, give the same result for a seed. The rows are stored once and shuffled once.
+    alike, give the same result for a seed. The rows are stored once and shuffled once, or twice if
+    the matrix is too large to broadcast.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -72,14 +102,11 @@ def shuffle_into_shards(frame: DataFrame, shards: int, seed: int = 0) -> DataFra
         ordered = wrapped(frame, draw=F.rand(seed)).sortWithinPartitions("draw")
         placed = ordered.select("row", F.monotonically_increasing_id().alias("place"))
         permuted = materialize(placed, "permuted", outlive_scope=True)
-    permuted = permuted.withColumn("partition", F.shiftright("place", _ROW_BITS))
-
-    sizes = permuted.groupBy("partition").count().toArrow().sort_by("partition")
-    matrix = communication_matrix(sizes["count"].to_numpy(), shards, seed)
-    run_ends = pa.array(list(matrix.cumsum(axis=1)), pa.list_(pa.int64()))
-    runs = spark.createDataFrame(pa.table({"partition": sizes["partition"], "run_ends": run_ends}))
-    if matrix.size <= _MOST_CELLS_TO_BROADCAST:
-        runs = F.broadcast(runs)
+        permuted = permuted.withColumn("partition", F.shiftright("place", _ROW_BITS))
+        sizes = materialize(permuted.groupBy("partition").count(), "sizes")
+        runs = materialize(_run_ends(sizes, shards, seed), "runs", outlive_scope=True)
+        if sizes.count() * shards <= _MOST_CELLS_TO_BROADCAST:
+            runs = F.broadcast(runs)
 
     shard = _run_holding(F.col("place") % 2**_ROW_BITS, F.col("run_ends"), shards)
     dealt = permuted.join(runs, "partition").select("row", "place", shard.alias("shard"))

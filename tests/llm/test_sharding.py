@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from firmwatch.llm import sharding
 from firmwatch.llm.sharding import (
     communication_matrix,
     draw_without_replacement,
@@ -26,10 +27,10 @@ def test_draws_follow_the_hypergeometric_law():
 
 
 def test_the_matrix_has_exact_margins_beyond_a_billion_rows():
-    sizes = np.array([0, 7, 30_000_000_000, 5_000_000_001])
-    matrix = communication_matrix(sizes, 3, seed=0)
-    assert matrix.min() >= 0 and matrix.sum(axis=1).tolist() == sizes.tolist()
-    assert np.ptp(matrix.sum(axis=0)) <= 1
+    sent, received = np.array([0, 7, 30_000_000_000, 5_999_999_993]), np.full(3, 12_000_000_000)
+    matrix = communication_matrix(np.random.default_rng(0), sent, received)
+    assert matrix.min() >= 0
+    assert (matrix.sum(axis=1) == sent).all() and (matrix.sum(axis=0) == received).all()
 
 
 @pytest.mark.parametrize("shards", [1, 5, 40])
@@ -45,12 +46,14 @@ def test_an_empty_table_gives_no_rows(spark):
     assert not shuffle_into_shards(documents(spark, []), 8).collect()
 
 
-def test_places_are_independent_of_the_input_order_and_repeatable(spark):
+def test_places_are_independent_of_the_input_order_and_repeatable(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "_PARTITIONS_PER_BAND", 2)
     rows = spark.range(0, 8000, numPartitions=5)
     first, again, other = (
         shuffle_into_shards(rows, 4, seed).toPandas().sort_values("id").to_numpy()
         for seed in (1, 1, 2)
     )
+    assert np.bincount(first[:, 1]).tolist() == [2000] * 4
     assert np.abs(np.corrcoef(first.T)[0, 1:]).max() < 0.04
     assert (first[1:, 1] == first[:-1, 1]).mean() == pytest.approx(0.25, abs=0.02)
     assert (first == again).all()
