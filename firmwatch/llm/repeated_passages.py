@@ -47,7 +47,8 @@ def _suffixes(texts: DataFrame, anchors: DataFrame, min_words: int) -> DataFrame
 
     # The outer transform binds the words, so that a text is split once and not once per anchor.
     split = F.array(F.regexp_extract_all("text", F.lit(_WORD), 0))
-    return texts.join(wanted, "key").select("key", F.inline(F.transform(split, spelled)[0]))
+    with_anchors = texts.join(splittable(wanted), "key")
+    return with_anchors.select("key", F.inline(F.transform(split, spelled)[0]))
 
 
 def _firsts_by_sorting(suffixes: DataFrame, index: SparseSuffixes) -> DataFrame:
