@@ -24,6 +24,11 @@ from firmwatch.storage.scratch import materialize
 MOST_TEMPLATE_WORDS = 200_000
 
 
+def _positions_in(values: pa.Array | np.ndarray, known: pa.Array) -> np.ndarray:
+    """Where each value stands among the known ones, or -1."""
+    return pc.index_in(values, known).fill_null(-1).to_numpy()
+
+
 class TemplateTokens:
     """Numbers for the word pairs of the templates. No other pair can add to an overlap."""
 
@@ -43,10 +48,10 @@ class TemplateTokens:
     def find(self, texts: pa.Array) -> pa.Array:
         """Per text, ``n_words`` and its ``hits``: each known ``token`` with its ``position``."""
         words = Words(texts, ALPHANUMERIC, lower=True)
-        known = pc.index_in(words.spellings(), self._words).fill_null(-1).to_numpy().astype(np.int64)
+        known = _positions_in(words.spellings(), self._words).astype(np.int64)
         following = np.roll(known, -1)
         following[words.offsets[1:][words.counts > 0] - 1] = -1
-        tokens = pc.index_in(known << 32 | following, pa.array(self._pairs)).fill_null(-1).to_numpy()
+        tokens = _positions_in(known << 32 | following, pa.array(self._pairs))
         hits = Ragged(np.arange(len(tokens)), words.offsets).filter(tokens >= 0)
         found = struct_of(
             position=hits.values - words.offsets[hits.owners], token=tokens[hits.values]

@@ -87,8 +87,9 @@ def _feature_rows(described: pa.StructArray, centre: np.ndarray, spread: np.ndar
     counts = Ragged.from_lists(described.field("counts"))
     totals = np.repeat(counts.reduce(), counts.lengths)
     shares = np.sqrt(np.divide(counts.values, totals, dtype=np.float32))
-    standard = ((_statistics(described) - centre) / spread).clip(-_MOST_DEVIATIONS, _MOST_DEVIATIONS)
-    dense = np.column_stack([standard, np.ones(len(described))])
+    standard = (_statistics(described) - centre) / spread
+    bounded = standard.clip(-_MOST_DEVIATIONS, _MOST_DEVIATIONS)
+    dense = np.column_stack([bounded, np.ones(len(described))])
     places = np.repeat(buckets.offsets[1:], dense.shape[1])
     dense_columns = np.tile(WORD_BUCKETS + np.arange(dense.shape[1]), len(described))
     columns = np.insert(buckets.values, places, dense_columns)
@@ -175,7 +176,7 @@ def fit_quality_model(
     sample = _training_sample(docs, labels, metadata, most_rows)
     described = sample["described"].combine_chunks()
     if not len(sample):
-        described = describe(pa.array([""]), pa.array([[0] * len(metadata)], pa.list_(pa.float64())))
+        described = describe(pa.array([""]), pa.array([np.zeros(len(metadata))]))
     statistics = _statistics(described)
     centre, spread = statistics.mean(axis=0), np.maximum(statistics.std(axis=0), 0.01)
     penalties = np.repeat([_WORD_PENALTY, _STATISTIC_PENALTY, 0], [WORD_BUCKETS, len(centre), 1])

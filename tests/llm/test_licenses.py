@@ -26,7 +26,8 @@ def by_all_blocks(rows, templates=STANDARD_TEMPLATES, percent=80):
     expected = Counter()
     for doc_id, text in rows:
         words = words_of(text)
-        blocks = [set(pairwise(words[at : at + 2 * stride + 1])) for at in range(0, len(words), stride)]
+        pairs = list(pairwise(words))
+        blocks = [set(pairs[at : at + 2 * stride]) for at in range(0, len(words), stride)]
         matches = [
             (label, len(tokens & block) / len(tokens))
             for label, tokens in token_sets
@@ -83,7 +84,7 @@ def test_wrapped_edited_and_lookalike_notices(spark):
 
 
 def test_odd_rows_and_empty_tables(spark):
-    rows = odd_rows() + [(None, "mit license"), (4, "mit license " * 500), (4, "mit license " * 500)]
+    rows = odd_rows() + [(None, "mit license"), *[(4, "mit license " * 500)] * 2]
     assert bag(scan_licenses(documents(spark, rows))) == by_all_blocks(rows)
     assert not scan_licenses(documents(spark, [])).collect()
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from firmwatch.llm import near_duplicates
 from firmwatch.llm.arrays import GOLDEN_GAMMA, Ragged, mix, offsets_of
-from firmwatch.llm.near_duplicates import Likeness, drop_near_duplicates, group_near_duplicates
+from firmwatch.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from firmwatch.llm.queries import near_duplicate_groups
 from firmwatch.llm.superminhash import signatures
 from firmwatch.llm.union_find import find_roots
@@ -109,7 +109,8 @@ def test_no_link_is_lost_when_everything_shares_one_bucket(spark, monkeypatch):
 
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
     text = " ".join(prose(1, 200))
-    rows = [(2, text), (2, text), (2, text + " more"), (1, None), (7, ""), (None, text), (None, "x")]
+    rows = [(2, text), (2, text), (2, text + " more"), (1, None), (7, "")]
+    rows += [(None, text), (None, "x")]
     docs = documents(spark, rows + [(number, text) for number in range(10, 400)])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -71,7 +71,8 @@ def expected_pieces(library, rows, capacity):
 def sequence_lengths(packed):
     """The length of each sequence, after asserting that its pieces leave no gap."""
     filled = defaultdict(int)
-    for sequence, offset, length in sorted(packed.select("sequence_id", "offset", "length").collect()):
+    pieces = packed.select("sequence_id", "offset", "length").collect()
+    for sequence, offset, length in sorted(pieces):
         assert offset == filled[sequence]
         filled[sequence] += length
     return list(filled.values())

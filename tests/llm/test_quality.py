@@ -25,9 +25,9 @@ def test_the_linear_time_score_equals_the_sum_over_all_pairs():
     parameters = random.normal(size=(4, 9))
     matrix = random.normal(size=(6, 9)) * (random.random((6, 9)) < 0.7)
     weights, factors = parameters[0], parameters[1:].T
+    pairs = list(combinations(range(9), 2))
     expected = [
-        weights @ x + sum(factors[i] @ factors[j] * x[i] * x[j] for i, j in combinations(range(9), 2))
-        for x in matrix
+        weights @ x + sum(factors[i] @ factors[j] * x[i] * x[j] for i, j in pairs) for x in matrix
     ]
     assert FactorizationMachine(parameters).logits(sparse(matrix)) == pytest.approx(expected)
 

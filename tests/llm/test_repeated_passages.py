@@ -33,9 +33,10 @@ def by_all_windows(rows, size):
 
 
 def outcome(result):
+    rows = result.select("doc_id", "text", "removed_spans", "n_removed_words").collect()
     return {
-        row.doc_id: (ascii_words(row.text), list(map(tuple, row.removed_spans)), row.n_removed_words)
-        for row in result.collect()
+        doc_id: (ascii_words(text), list(map(tuple, spans)), removed)
+        for doc_id, text, spans, removed in rows
     }
 
 

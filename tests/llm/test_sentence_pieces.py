@@ -66,7 +66,8 @@ def test_broken_bytes_and_empty_tables(spark, piece_model, vocabulary):
     broken = spark.range(1).select(F.expr("string(X'61FF')").alias("text"))
     ids = encode_pieces(broken, piece_model, add_end=False).select("ids").first().ids
     assert ids == vocabulary.library.encode("a�")
-    assert not decode_pieces(encode_pieces(documents(spark, []), piece_model), piece_model).collect()
+    nothing = encode_pieces(documents(spark, []), piece_model)
+    assert not decode_pieces(nothing, piece_model).collect()
 
 
 def test_digests_of_the_sample(spark, data_dir, vocabulary):

@@ -68,7 +68,8 @@ def test_prefix_scan_equals_walking_the_maps():
 def test_odd_rows_and_empty_tables(spark, piece_model, vocabulary):
     ids, texts = zip(*odd_rows())
     counted = count_tokens(documents(spark, odd_rows()), piece_model)
-    assert bag(counted, "doc_id", "n_tokens") == Counter(zip(ids, library_counts(vocabulary, texts)))
+    expected = Counter(zip(ids, library_counts(vocabulary, texts)))
+    assert bag(counted, "doc_id", "n_tokens") == expected
     assert not count_tokens(documents(spark, []), piece_model).collect()
 
 
