@@ -12,7 +12,7 @@ from firmwatch.concurrency import in_parallel
 from firmwatch.operators.history import as_of, is_open, with_previous
 from firmwatch.operators.membership import differences
 from firmwatch.operators.skew import splittable
-from firmwatch.plans.indicators import counted_clients, indicator_clients
+from firmwatch.plans.indicators import client_totals, counted_clients, indicator_clients
 from firmwatch.plans.report import threshold, trigger_flag
 from firmwatch.plans.runs import in_single_run
 from firmwatch.plans.supervision import Supervision
@@ -100,7 +100,8 @@ def rows_altered_by_fixes(corrected: CorrectedSource, rules: Rules = STANDARD_RU
 
     def reported(source: Source) -> DataFrame:
         counts = source.rows(CLIENT_COUNTS).join(splittable(fixed_firms), "inn", "left_semi")
-        readings = indicator_clients(in_single_run(counted_clients(splittable(counts))), names)
+        totals = client_totals(in_single_run(counted_clients(splittable(counts))))
+        readings = indicator_clients(totals, names)
         flags = supervision.monthly_flags(materialize(readings, "clients"))
         return flags.select("trg_num", "dates", "trg_wasvalue", "trg_nowvalue", "otn_ch", "trig")
 

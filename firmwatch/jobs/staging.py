@@ -61,10 +61,7 @@ def _stage_table(
     if table in REGISTERS and "update_date" not in rows.columns:
         rows = rows.withColumn("update_date", F.col("load_ts"))
     if table.is_snapshot:
-        loads = [load for load in source.loads(table) if (after or datetime.min) < load <= until]
-        parted = loaded_between(rows, after, until).withColumn("load", load_part())
-        draft.add_by(name, "load", parted, [load_part_name(load) for load in loads])
-        draft.note_times(name, loads)
+        _stage_snapshots(draft, source, table, loaded_between(rows, after, until), after, until)
         return
     restated = f"restated/{name}"
     if after is None or source.restates(table) or draft.notes.get(restated):
@@ -74,6 +71,23 @@ def _stage_table(
     draft.notes[restated] = source.restates(table)
 
 
+def _stage_snapshots(
+    draft: Draft,
+    source: Source,
+    table: Table,
+    rows: DataFrame,
+    after: datetime | None,
+    until: datetime,
+) -> None:
+    """Store each new snapshot as a part, in place of any that no run has merged."""
+    name, after = staging_of(table), after or datetime.min
+    unmerged = [part for part in draft.parts(name) if part > load_part_name(after)]
+    store = partial(draft.add_by, name, "load", rows.withColumn("load", load_part()), unmerged)
+    _, loads = in_parallel(draft.spark, store, partial(source.loads, table))
+    draft.forget_times(name, after)
+    draft.note_times(name, [load for load in loads if after < load <= until])
+
+
 def keep_latest_snapshots(draft: Draft, until: datetime) -> None:
     """Leave in each snapshot table only the latest snapshot up to ``until``."""
     for name in (staging_of(table) for table in SOURCE_TABLES if table.is_snapshot):

@@ -27,6 +27,7 @@ from firmwatch.plans.runs import (
     united,
 )
 from firmwatch.rules import ACTIVITIES, BELOW_MINIMUM, FUNDS, MONTH_GAP_DAYS
+from firmwatch.storage.scratch import materialize
 
 SUBJECT = (RUNS, "dates", "inn", "name", "trg_name")
 READING = (*SUBJECT, "value")
@@ -107,15 +108,17 @@ def counted_clients(client_counts: DataFrame) -> DataFrame:
     )
 
 
-def indicator_clients(
-    counts: DataFrame, names: DataFrame, runs: Runs = AFTER_ALL_LOADS
-) -> DataFrame:
-    """The readings of the client indicators, from ``counted_clients``.
+def client_totals(counts: DataFrame, runs: Runs = AFTER_ALL_LOADS) -> DataFrame:
+    """The ``counted_clients`` totalled per date, tax number and indicator, stored."""
+    return materialize(runs.distinct_sum(counts, ["dates", "inn", "trg_name"], "value"), "totals")
+
+
+def indicator_clients(totals: DataFrame, names: DataFrame) -> DataFrame:
+    """The readings of the client indicators, from ``client_totals``.
 
-    Counts are totalled per tax number first. Each total then goes to every name under which that
-    number was licensed on its date; ``names`` should be stored, since a number may have many.
+    Each total goes to every name under which its tax number was licensed on its date. ``names``
+    should be stored too, since a number may have many of both.
     """
-    totals = runs.distinct_sum(counts, ["dates", "inn", "trg_name"], "value")
     with_name = partial(valid_time_join, at="dates", take=["name", PARTNER_RUNS])
     named = spread_pairs(totals, as_partner(names), ["inn"], with_name)
     return in_shared_runs(named).select(*READING)

@@ -178,8 +178,9 @@ class Supervision:
     def clients(self, since: datetime | None = None) -> DataFrame:
         """The readings of the three client indicators."""
         counts = indicators.counted_clients(self.facts(CLIENT_COUNTS, since))
-        names = self.client_serving_names()
-        return indicators.indicator_clients(self.runs.of_growing(counts), names, self.runs)
+        totals = partial(indicators.client_totals, self.runs.of_growing(counts), self.runs)
+        parts = in_parallel(self.spark, totals, self.client_serving_names)
+        return indicators.indicator_clients(*parts)
 
     @property
     def horizon(self) -> datetime:

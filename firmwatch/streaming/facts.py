@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firmwatch.functions.numbers import AMOUNT
-from firmwatch.plans.indicators import counted_clients, indicator_clients
+from firmwatch.plans.indicators import client_totals, counted_clients, indicator_clients
 from firmwatch.plans.registers import rating_intervals
 from firmwatch.plans.runs import in_single_run
 from firmwatch.plans.supervision import Supervision
@@ -96,7 +96,7 @@ def keep_client_totals(
         new = seen.add_new(draft, counted_clients(batch).drop("load_ts").distinct())
         keys = totals.with_part(new.drop("value").distinct())
         counts = in_single_run(seen.lookup(draft, keys))
-        totals.put(draft, keys, indicator_clients(counts, names))
+        totals.put(draft, keys, indicator_clients(client_totals(counts), names))
 
     return start_publishing(client_counts, warehouse, CLIENT_TOTALS.name, apply_batch, every)
 
