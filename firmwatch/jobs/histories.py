@@ -111,9 +111,13 @@ def _store(
     delivered: DataFrame,
     loads: Sequence[datetime],
 ) -> None:
+    parted = _with_part(versions, history)
+    if history.month_of:
+        # Otherwise every task would write a small file for every month.
+        parted = parted.hint("rebalance", _PART)
     in_parallel(
         draft.spark,
-        partial(draft.add_by, history.name, _PART, _with_part(versions, history), replaced),
+        partial(draft.add_by, history.name, _PART, parted, replaced),
         lambda: draft.append(quarantine_of(history), rejected_rows(delivered, history.tracking)),
     )
     draft.note_times(history.name, loads)
