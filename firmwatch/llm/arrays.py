@@ -53,7 +53,7 @@ class Ragged(NamedTuple):
         return cls(values, offsets - offsets[0])
 
     @classmethod
-    def from_lists(cls, lists: pa.Array, null: int = 0) -> Self:
+    def from_lists(cls, lists: pa.Array, null: float = 0) -> Self:
         """The numbers of Arrow lists; a null list is empty, and a null number is ``null``."""
         lengths = lists.value_lengths().fill_null(0).to_numpy()
         return cls(lists.flatten().fill_null(null).to_numpy(), offsets_of(lengths))

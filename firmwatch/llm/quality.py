@@ -67,8 +67,7 @@ def describe(texts: pa.Array, metadata: pa.Array) -> pa.StructArray:
     """Per text, its word ``buckets`` with their ``counts``, and its dense ``statistics``."""
     words = Words(texts)
     buckets, counts = Ragged((words.hashes % WORD_BUCKETS).astype(np.int16), words.offsets).tally()
-    given = Ragged.from_lists(metadata).values.reshape(len(texts), -1)
-    given = np.nan_to_num(given, posinf=0, neginf=0)
+    given = Ragged.from_lists(metadata, null=np.nan).values.reshape(len(texts), -1)
     statistics = np.hstack([_structure(words), np.arcsinh(given)])
     return struct_of(
         buckets=buckets.to_lists(),
@@ -77,8 +76,9 @@ def describe(texts: pa.Array, metadata: pa.Array) -> pa.StructArray:
     )
 
 
-def _statistics(described: pa.StructArray) -> np.ndarray:
-    return Ragged.from_lists(described.field("statistics")).values.reshape(len(described), -1)
+def _statistics(described: pa.StructArray) -> np.ma.MaskedArray:
+    values = Ragged.from_lists(described.field("statistics")).values
+    return np.ma.masked_invalid(values.reshape(len(described), -1))
 
 
 def _feature_rows(described: pa.StructArray, centre: np.ndarray, spread: np.ndarray) -> SparseRows:
@@ -88,7 +88,7 @@ def _feature_rows(described: pa.StructArray, centre: np.ndarray, spread: np.ndar
     totals = np.repeat(counts.reduce(), counts.lengths)
     shares = np.sqrt(np.divide(counts.values, totals, dtype=np.float32))
     standard = (_statistics(described) - centre) / spread
-    bounded = standard.clip(-_MOST_DEVIATIONS, _MOST_DEVIATIONS)
+    bounded = standard.filled(0).clip(-_MOST_DEVIATIONS, _MOST_DEVIATIONS)
     dense = np.column_stack([bounded, np.ones(len(described))])
     places = np.repeat(buckets.offsets[1:], dense.shape[1])
     dense_columns = np.tile(WORD_BUCKETS + np.arange(dense.shape[1]), len(described))
@@ -117,8 +117,8 @@ class QualityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add or replace ``score``: the probability that the whole ``text`` is of good quality.
 
-        A null text is scored as empty, and metadata that is null or not finite as zero. Every row
-        is kept, and equal inputs get equal scores.
+        A null text is scored as empty, and metadata that is null or not finite as average. Every
+        row is kept, and equal inputs get equal scores.
         """
         return docs.withColumn("score", self._score())
 
@@ -178,7 +178,7 @@ def fit_quality_model(
     if not len(sample):
         described = describe(pa.array([""]), pa.array([np.zeros(len(metadata))]))
     statistics = _statistics(described)
-    centre, spread = statistics.mean(axis=0), np.maximum(statistics.std(axis=0), 0.01)
+    centre, spread = statistics.mean(axis=0).filled(0), statistics.std(axis=0).filled(1).clip(0.01)
     penalties = np.repeat([_WORD_PENALTY, _STATISTIC_PENALTY, 0], [WORD_BUCKETS, len(centre), 1])
     machine = fit_machine(
         _feature_rows(described, centre, spread),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from firmwatch.llm.arrays import Ragged
 from firmwatch.llm.factorization import FactorizationMachine, SparseRows, fit_machine
 from firmwatch.llm.quality import fit_quality_model
-from firmwatch.llm.queries import quality_scores, read_table
+from firmwatch.llm.queries import quality_scores, read_table, trained_quality_model
 from tests.helpers import bag
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -80,6 +80,17 @@ def test_held_out_accuracy_on_the_sample(spark, data_dir):
     assert len(by_class) == 2 and min(accuracy for _, accuracy in by_class) > 0.95
 
 
+def test_good_texts_stay_good_without_metadata_and_at_any_length(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    labelled_docs = read_table(spark, folder, "documents").join(
+        read_table(spark, folder, "labels").where("quality = 1"), "doc_id"
+    )
+    texts = sorted({row.text for row in labelled_docs.collect()})
+    rows = [*((text, None) for text in texts), ("\n".join(texts), sum(map(len, texts)))]
+    docs = spark.createDataFrame(rows, "text string, n_chars long")
+    assert trained_quality_model(spark, folder).accept(docs).count() == len(rows)
+
+
 def test_held_out_labels_and_provenance_have_no_say(spark, data_dir, tmp_path):
     folder = f"{data_dir}/sf0.001"
     flipped = F.expr("IF(crc32(string(doc_id)) % 3 = 1, 1 - quality, quality)")
