@@ -1,6 +1,7 @@
 """How the corpus operators run: Arrow batches of bounded size, and steps that free their disk."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -44,6 +45,31 @@ def ship_package() -> None:
     _ship_once(SparkSession.active().sparkContext.applicationId)
 
 
+class _StepSettings:
+    """Holds ``_STEP_SETTINGS`` in a session for as long as any thread is within it."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._conf, self._lock, self._users = spark.conf, threading.Lock(), 0
+        self._other = dict(_STEP_SETTINGS)
+
+    def _count(self, change: int) -> None:
+        with self._lock:
+            if 0 in (self._users, self._users + change):
+                for name, value in self._other.items():
+                    self._other[name] = self._conf.get(name)
+                    self._conf.set(name, value)
+            self._users += change
+
+    def __enter__(self) -> None:
+        self._count(+1)
+
+    def __exit__(self, *error: object) -> None:
+        self._count(-1)
+
+
+_SETTINGS_OF: dict[SparkSession, _StepSettings] = {}
+
+
 @contextmanager
 def stored_steps(spark: SparkSession) -> Iterator[None]:
     """A block of steps that each end in a scratch table, which goes when the block ends.
@@ -52,15 +78,8 @@ def stored_steps(spark: SparkSession) -> Iterator[None]:
     table. So the disk holds the largest shuffle of a job and not the sum of them.
     """
     ship_package()
-    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
-    for name, value in _STEP_SETTINGS.items():
-        spark.conf.set(name, value)
-    try:
-        with scratch_scope(spark):
-            yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+    with _SETTINGS_OF.setdefault(spark, _StepSettings(spark)), scratch_scope(spark):
+        yield
 
 
 def _slices(column: pa.Array, size: int) -> Iterator[slice]:
