@@ -1,5 +1,6 @@
 """A factorisation machine (Rendle, 2010) with logistic loss, over sparse rows."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,11 +15,6 @@ class SparseRows(NamedTuple):
     columns: Ragged
     values: np.ndarray
 
-    def take(self, rows: np.ndarray) -> "SparseRows":
-        """The rows with these numbers."""
-        values = Ragged(self.values, self.columns.offsets).take(rows).values
-        return SparseRows(self.columns.take(rows), values)
-
     def row_sums(self, terms: np.ndarray) -> np.ndarray:
         """Add up, along the last axis, one term per value."""
         return np.add.reduceat(terms, self.columns.offsets[:-1], axis=-1)
@@ -61,7 +57,7 @@ def logistic(logits: np.ndarray) -> np.ndarray:
 
 
 def fit_machine(
-    rows: SparseRows,
+    rows_of: Callable[[np.ndarray], SparseRows],
     labels: np.ndarray,
     penalties: np.ndarray,
     *,
@@ -73,7 +69,8 @@ def fit_machine(
 ) -> FactorizationMachine:
     """Fit by AdaGrad on random batches, with an L2 penalty per feature.
 
-    The result is the mean of the second half of the steps. Without rows, all parameters are zero.
+    ``rows_of`` gives the rows with some numbers. The result is the mean of the second half of the
+    steps. Without labels, all parameters are zero.
     """
     mean = np.zeros((1 + factors, len(penalties)))
     if not len(labels):
@@ -83,7 +80,7 @@ def fit_machine(
     squares = np.full(mean.shape, 1e-4)
     for step in range(steps):
         chosen = random.choice(len(labels), min(batch, len(labels)), replace=False)
-        gradient = FactorizationMachine(parameters).gradient(rows.take(chosen), labels[chosen])
+        gradient = FactorizationMachine(parameters).gradient(rows_of(chosen), labels[chosen])
         gradient += penalties * parameters
         squares += gradient**2
         parameters -= rate * gradient / np.sqrt(squares)

@@ -181,7 +181,7 @@ def fit_quality_model(
     centre, spread = statistics.mean(axis=0).filled(0), statistics.std(axis=0).filled(1).clip(0.01)
     penalties = np.repeat([_WORD_PENALTY, _STATISTIC_PENALTY, 0], [WORD_BUCKETS, len(centre), 1])
     machine = fit_machine(
-        _feature_rows(described, centre, spread),
+        lambda chosen: _feature_rows(described.take(chosen), centre, spread),
         sample["label"].to_numpy(),
         penalties / len(described),
         factors=factors,

@@ -37,7 +37,9 @@ def test_interactions_learn_what_no_linear_model_can():
     labels = (matrix[:, 0] * matrix[:, 1] > 0).astype(float)
 
     def held_out_accuracy(factors):
-        machine = fit_machine(sparse(matrix[:1000]), labels[:1000], np.zeros(3), factors=factors)
+        machine = fit_machine(
+            lambda chosen: sparse(matrix[chosen]), labels[:1000], np.zeros(3), factors=factors
+        )
         return ((machine.logits(sparse(matrix[1000:])) > 0) == labels[1000:]).mean()
 
     assert held_out_accuracy(factors=4) > 0.95
