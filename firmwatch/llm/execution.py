@@ -137,6 +137,17 @@ def unwrapped(frame: DataFrame, *added: str) -> DataFrame:
     return frame.select(*(F.col("row")[name].alias(name) for name in names), *added)
 
 
+def count_up_to(value: Column, ascending: Column, length: int) -> Column:
+    """By binary search, how many of an array's ``length`` elements are at most ``value``."""
+
+    def advance(passed: Column, step: Column) -> Column:
+        reached = F.try_element_at(ascending, passed + step) <= value
+        return F.when(reached, passed + step).otherwise(passed)
+
+    steps = F.lit([2**bit for bit in range(length.bit_length(), -1, -1)])
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def number_randomly(frame: DataFrame, group: str, identity: str, name: str, seed: int) -> DataFrame:
     """Add ``name``: the numbers from 0 up, dealt in random order to the rows of each ``group``.
 

@@ -8,10 +8,10 @@ drawn lengths, the runs are exchanged, and each shard permutes what it got.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmwatch.llm.execution import number_randomly, stored_steps, unwrapped, wrapped
+from firmwatch.llm.execution import count_up_to, number_randomly, stored_steps, unwrapped, wrapped
 from firmwatch.storage.scratch import materialize
 
 # Spark's increasing ids hold the row's number in these low bits and its partition above them.
@@ -76,17 +76,6 @@ def _run_ends(sizes: DataFrame, shards: int, seed: int) -> DataFrame:
     return paired.applyInArrow(split_band, "partition long, run_ends array<long>")
 
 
-def _run_holding(rank: Column, run_ends: Column, runs: int) -> Column:
-    """By binary search, the number of runs that end at or before ``rank``."""
-
-    def advance(passed: Column, step: Column) -> Column:
-        ended = F.try_element_at(run_ends, passed + step) <= rank
-        return F.when(ended, passed + step).otherwise(passed)
-
-    steps = F.lit([2**bit for bit in reversed(range(runs.bit_length()))])
-    return F.aggregate(steps, F.lit(0), advance)
-
-
 def shuffle_into_shards(frame: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Add or replace ``shard`` and ``slot``, the row's place in its shard; both count from 0.
 
@@ -108,7 +97,7 @@ def shuffle_into_shards(frame: DataFrame, shards: int, seed: int = 0) -> DataFra
         if sizes.count() * shards <= _MOST_CELLS_TO_BROADCAST:
             runs = F.broadcast(runs)
 
-    shard = _run_holding(F.col("place") % 2**_ROW_BITS, F.col("run_ends"), shards)
+    shard = count_up_to(F.col("place") % 2**_ROW_BITS, F.col("run_ends"), shards)
     dealt = permuted.join(runs, "partition").select("row", "place", shard.alias("shard"))
     return unwrapped(number_randomly(dealt, "shard", "place", "slot", seed), "shard", "slot")
 
