@@ -130,17 +130,21 @@ class QualityModel:
         return map_batches(self._probabilities, "double", whole_text(), _metadata(self.metadata))
 
 
+def _sampled_labels(labels: DataFrame, most_rows: int) -> DataFrame:
+    """The ``label`` of the ``most_rows`` ids with the least hashes.
+
+    They are thinned out first, or every partition would send that many to one process.
+    """
+    usable = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
+    per_id = usable.groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    return per_id.where(draw * per_id.count() <= 2 * most_rows).orderBy(draw).limit(most_rows)
+
+
 def _training_sample(
     docs: DataFrame, labels: DataFrame, metadata: Sequence[str], most_rows: int
 ) -> pa.Table:
     """The ``label`` and description of at most ``most_rows`` documents, chosen by a hash."""
-    chosen = (
-        labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
-        .groupBy("doc_id")
-        .agg(F.avg("quality").alias("label"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(most_rows)
-    )
     inputs = docs.select(
         "doc_id",
         document_key().alias("key"),
@@ -149,7 +153,7 @@ def _training_sample(
     )
     fields = "buckets array<short>, counts array<int>, statistics array<double>"
     return (
-        inputs.join(F.broadcast(chosen), "doc_id")
+        inputs.join(F.broadcast(_sampled_labels(labels, most_rows)), "doc_id")
         .withColumn("described", map_batches(describe, fields, F.col("text"), F.col("metadata")))
         .groupBy("doc_id", "label")
         .agg(F.min_by("described", F.struct("key", "metadata")).alias("described"))
