@@ -14,6 +14,13 @@ from firmwatch.storage.folder import Folder
 # The folders of the open ``scratch_scope`` blocks, innermost last.
 _SCOPES: ContextVar[tuple[str, ...]] = ContextVar("scratch_scopes", default=())
 
+# On a mounted folder, Hadoop writes a checksum file beside each file and may start a chmod process
+# for both. Parquet pages have checksums of their own. Other file systems are not affected.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -63,5 +70,5 @@ def materialize(frame: DataFrame, label: str, *, outlive_scope: bool = False) ->
     """
     spark = frame.sparkSession
     location = scratch_location(spark, label, outlive_scope=outlive_scope)
-    frame.write.parquet(location)
+    frame.write.options(**_WITHOUT_CHECKSUM_FILES).parquet(location)
     return spark.read.schema(frame.schema).parquet(location)
