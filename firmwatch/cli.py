@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame
 from firmwatch.catalog import QUERIES, ask_warehouse
 from firmwatch.jobs import monthly
 from firmwatch.jobs.exports import export_report
+from firmwatch.jobs.gate import STANDARD_LIMIT, judge_delivery
 from firmwatch.jobs.histories import history_status, mark_histories, merge_snapshots
 from firmwatch.jobs.repairs import repair_history
+from firmwatch.jobs.staging import StagedSource
 from firmwatch.operators.history import DeleteScope
 from firmwatch.plans.registers import ALL_HISTORIES, REGISTER_HISTORIES
 from firmwatch.rules import STANDARD_RULES, Rules
@@ -82,6 +84,16 @@ def run(given: Namespace) -> None:
     _apply_delivery(monthly.run_month, given)
 
 
+def gate(given: Namespace) -> None:
+    """Judge a delivery without applying it; the output has the keys that it would delete."""
+    known = StagedSource(_warehouse(given).published())
+    judgement = judge_delivery(_delivery(given), given.run_ts, known, given.gate)
+    judgement.verdicts.orderBy("sheet").show(truncate=False)
+    if given.output:
+        for name, rows in judgement.tables.items():
+            rows.write.parquet(f"{given.output}/{name}")
+
+
 def catch_up(given: Namespace) -> None:
     """Apply every delivery of a source folder that the warehouse lacks."""
     source, fixes = LoadLog(build_session(), given.source), _fixes(given, given.fixes_run)
@@ -173,6 +185,7 @@ _OPTIONS = {
     "--as-of": {"type": datetime.fromisoformat, "help": "read what this earlier run published"},
     "--fixes": {"help": "Parquet table of manual corrections"},
     "--fixes-run": {"type": datetime.fromisoformat, "help": "the run that the fixes belong to"},
+    "--start-over": {"action": "store_true", "help": "do not resume a stopped run"},
     "--every": {"help": "keep running and look for deliveries this often, as in '5 minutes'"},
     "--history": {"required": True, "choices": sorted(_REGISTERS)},
     "--delete-scope": {"default": "open", "choices": get_args(DeleteScope)},
@@ -191,7 +204,6 @@ def _add_delivery_options(parser: ArgumentParser) -> None:
     formats.add_argument("--sheet-rows", help="Parquet table of raw spreadsheet rows")
     parser.add_argument("--delimiter", default=",", help="delimiter of the text files")
     parser.add_argument("--gate", type=Fraction, help="hold it back beyond this share of losses")
-    parser.add_argument("--start-over", action="store_true", help="do not resume a stopped run")
 
 
 def _parser() -> ArgumentParser:
@@ -205,8 +217,12 @@ def _parser() -> ArgumentParser:
             command.add_argument(option, **_OPTIONS[option])
         return command
 
-    _add_delivery_options(add(bootstrap, "--warehouse", "--run-ts", "--rules", "--fixes"))
-    _add_delivery_options(add(run, "--warehouse", "--run-ts", "--rules", "--fixes"))
+    delivered = "--warehouse", "--run-ts"
+    for action in (bootstrap, run):
+        _add_delivery_options(add(action, *delivered, "--rules", "--fixes", "--start-over"))
+    judging = add(gate, *delivered, "--output")
+    _add_delivery_options(judging)
+    judging.set_defaults(gate=STANDARD_LIMIT)
     add(catch_up, "--source", "--warehouse", "--rules", "--fixes", "--fixes-run")
     add(announce, "--source", "--run-ts")
     add(watch, "--source", "--warehouse", "--rules", "--every", "--fixes", "--fixes-run")

@@ -246,6 +246,8 @@ def test_a_gated_run_and_its_ordered_exports(spark, warehouse, tmp_path):
     second = write_files(tmp_path / "second", damaged)
     with pytest.raises(DeliveryHeld, match="^categorization is missing, form_snapshots is shrunk$"):
         command("run", warehouse=warehouse.root, text_files=second, run_ts=MARCH, gate="0.2")
+    command("gate", warehouse=warehouse.root, text_files=second, run_ts=MARCH, output=tmp_path)
+    assert bag(spark.read.parquet(f"{tmp_path}/gate/lost_keys")) == {("form_snapshots", 2): 1}
     assert set(Path(warehouse.root).rglob("*")) == stored
 
     by_name = [rules.BROKERAGE.name, rules.BELOW_MINIMUM.name, rules.FUNDS.name]

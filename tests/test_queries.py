@@ -20,11 +20,14 @@ ON_ONE_LOAD_OR_NONE = (
     "history_close_all_versions",
     "history_late_snapshot",
     "history_rollback",
+    "legacy_history_repair",
     "monthly_run_restart",
+    "report_export",
 )
 CASES = [
     *((name, "messy") for name in EXACT),
     *((name, "sample") for name in ON_SAMPLE),
+    *((name, "empty") for name in ("catch_up_with_fixes", "delivery_gate", "warehouse_queries")),
     *((name, source) for name in ON_ONE_LOAD_OR_NONE for source in ("one_load", "empty")),
 ]
 
