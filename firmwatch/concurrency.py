@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 def in_parallel(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Run the tasks at once, in the caller's job group and context; return results in order."""
     with ThreadPoolExecutor(max(len(tasks), 1)) as pool:
-        inheriting = map(inheritable_thread_target(spark), tasks)
+        inheriting = (inheritable_thread_target(spark)(task) for task in tasks)
         futures = [pool.submit(copy_context().run, task) for task in inheriting]
         return [future.result() for future in futures]
 
