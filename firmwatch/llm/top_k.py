@@ -3,15 +3,19 @@
 Queries and rows are cut into blocks, and a task scores one block against another. Scores are never
 stored or sorted. Each pass adds up a histogram per query over the range that is known to hold its
 kth score, and narrows the range to one bin. A last pass keeps what reaches that score.
+
+Only the first pass scores everything. After it, a query returns just to the blocks whose best score
+reaches its range. Ties aside, those are about k, however many blocks there are.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmwatch.llm.arrays import Ragged, ranges
@@ -22,6 +26,8 @@ _BIN_BITS = 10
 _SCORES_AT_ONCE = 2**19
 _LONG = np.iinfo(np.int64)
 _EXACT_IN_DOUBLE = 2.0**52
+_HISTOGRAMS = "serial long, row_block long, needed long, lowest long, count long"
+_SURVIVORS = "serial long, query_id long, vec_id long, score long"
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -60,10 +66,15 @@ def _scored(queries: pa.Table, rows: pa.Table) -> Iterator[tuple[pa.Table, np.nd
         yield some, scores, some["vec_id"].to_numpy()[:, None] != rows["vec_id"].to_numpy()
 
 
+def _bins(visits: pa.Table, lowest: np.ndarray, counts: np.ndarray) -> pa.Table:
+    return visits.append_column("lowest", pa.array(lowest)).append_column("count", pa.array(counts))
+
+
 def _histograms(shift: int, bins: int, queries: pa.Table, rows: pa.Table) -> Iterator[pa.Table]:
     """Per query, how many scores fall in each of ``bins`` bins of ``2**shift`` from ``lowest`` up.
 
     Bins below those that already hold the ``needed`` scores cannot hold the kth, and are not sent.
+    One more row, with a ``count`` of 0, has the query's best score in this block as its ``lowest``.
     """
     for some, scores, eligible in _scored(queries, rows):
         first_bin, coarse = some["lowest"].to_numpy()[:, None] >> shift, scores >> shift
@@ -72,14 +83,10 @@ def _histograms(shift: int, bins: int, queries: pa.Table, rows: pa.Table) -> Ite
         counts = np.bincount(cells, minlength=len(some) * bins).reshape(-1, bins)
         above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
         query, cell = np.nonzero((counts > 0) & (above < some["needed"].to_numpy()[:, None]))
-        yield pa.table(
-            {
-                "serial": some["serial"].take(query),
-                "needed": some["needed"].take(query),
-                "lowest": first_bin[query, 0] + cell << shift,
-                "count": counts[query, cell],
-            }
-        )
+        visits = some.select(["serial", "row_block", "needed"])
+        yield _bins(visits.take(query), first_bin[query, 0] + cell << shift, counts[query, cell])
+        best = scores.max(axis=1, where=eligible, initial=_LONG.min)
+        yield _bins(visits, best, np.zeros_like(best))
 
 
 def _survivors(queries: pa.Table, rows: pa.Table) -> Iterator[pa.Table]:
@@ -115,22 +122,30 @@ class _Side:
         self.longest = longest or 0
 
 
-def _over_tiles(
-    queries: DataFrame, rows: DataFrame, grid: tuple[int, int], work: Callable, schema: str
-) -> DataFrame:
-    """Apply ``work`` to each block of queries with each block of rows."""
+def _block_among(count: str | int) -> Column:
+    return F.pmod(F.xxhash64("serial"), count)
 
-    def dealt(side: DataFrame, own: int) -> DataFrame:
-        blocks = [F.explode(F.sequence(F.lit(0), F.lit(count - 1))) for count in grid]
-        blocks[own] = F.pmod(F.xxhash64("serial"), F.lit(grid[own])).cast("int")
-        return side.select("*", blocks[0].alias("query_block"), blocks[1].alias("row_block"))
 
-    def on_tile(query_block: pa.Table, row_block: pa.Table) -> pa.Table:
-        return pa.concat_tables(work(query_block, row_block))
+class _Pass(NamedTuple):
+    """The rows, and each query once per ``row_block`` that it visits.
 
-    tile = "query_block", "row_block"
-    paired = dealt(queries, 0).groupBy(*tile).cogroup(dealt(rows, 1).groupBy(*tile))
-    return paired.applyInArrow(on_tile, schema)
+    Both say into how many ``query_blocks`` the visitors of their ``row_block`` are dealt.
+    """
+
+    visits: DataFrame
+    rows: DataFrame
+
+    def over_tiles(self, work: Callable, schema: str) -> DataFrame:
+        """Apply ``work`` to each block of rows with each block of its visitors."""
+
+        def on_tile(query_block: pa.Table, row_block: pa.Table) -> pa.Table:
+            return pa.concat_tables(work(query_block, row_block))
+
+        tile = "query_block", "row_block"
+        dealt = self.visits.withColumn("query_block", _block_among("query_blocks"))
+        copies = self.rows.selectExpr("*", "explode(sequence(0L, query_blocks - 1)) AS query_block")
+        asking, searched = (side.drop("query_blocks").groupBy(*tile) for side in (dealt, copies))
+        return asking.cogroup(searched).applyInArrow(on_tile, schema)
 
 
 def _narrowed(histograms: DataFrame) -> DataFrame:
@@ -146,6 +161,19 @@ def _narrowed(histograms: DataFrame) -> DataFrame:
     )
 
 
+def _next_pass(
+    histograms: DataFrame, queries: DataFrame, rows: DataFrame, block_rows: int
+) -> _Pass:
+    """Each query, with its narrowed range, at the blocks that have a score in or above it."""
+    bests = histograms.where("count = 0").selectExpr("serial", "row_block", "lowest AS best")
+    ranges = _narrowed(histograms.where("count > 0"))
+    visits = materialize(bests.join(ranges, "serial").where("best >= lowest"), "visits")
+    query_blocks = F.ceil(F.count("*") / block_rows).alias("query_blocks")
+    loads = materialize(visits.groupBy("row_block").agg(query_blocks), "loads")
+    visitors = queries.join(visits.join(loads, "row_block"), "serial")
+    return _Pass(visitors, rows.join(loads, "row_block"))
+
+
 def top_k(queries: DataFrame, rows: DataFrame, k: int, block_rows: int = 8192) -> DataFrame:
     """For each query, its ``k`` best rows: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -159,25 +187,24 @@ def top_k(queries: DataFrame, rows: DataFrame, k: int, block_rows: int = 8192) -
     with stored_steps(spark):
         asked, searched = _Side(queries, "queries"), _Side(rows, "rows")
         query_blocks = max(1, math.ceil(asked.count / block_rows))
-        grid = query_blocks, math.ceil(max(searched.count / block_rows, tasks / query_blocks))
+        row_blocks = math.ceil(max(searched.count / block_rows, tasks / query_blocks))
+        blocked = searched.table.withColumn("row_block", _block_among(row_blocks))
 
         # By the Cauchy-Schwarz inequality, all scores lie in a range of 2**bits around zero.
         bits = min(64, math.ceil(asked.longest * searched.longest * 1.001 + 1).bit_length() + 1)
-        whole_range = {"lowest": -(2 ** (bits - 1)), "needed": k}
-        open_queries = asked.table.withColumns(
-            {name: F.lit(value).cast("long") for name, value in whole_range.items()}
-        )
+        start = {"lowest": -(2 ** (bits - 1)), "needed": k, "query_blocks": query_blocks}
+        everywhere = asked.table.withColumns(
+            {name: F.lit(value).cast("long") for name, value in start.items()}
+        ).selectExpr("*", f"explode(sequence(0L, {row_blocks - 1})) AS row_block")
+        current = _Pass(everywhere, blocked.withColumn("query_blocks", F.lit(query_blocks)))
         while bits:
             shift = max(0, bits - _BIN_BITS)
             count = partial(_histograms, shift, 2 ** (bits - shift))
-            schema = "serial long, needed long, lowest long, count long"
-            histograms = _over_tiles(open_queries, searched.table, grid, count, schema)
-            open_queries = asked.table.join(materialize(_narrowed(histograms), "ranges"), "serial")
-            bits = shift
+            histograms = materialize(current.over_tiles(count, _HISTOGRAMS), "histograms")
+            current, bits = _next_pass(histograms, asked.table, blocked, block_rows), shift
 
-        schema = "serial long, query_id long, vec_id long, score long"
         best_first = Window.partitionBy("serial").orderBy(F.desc("score"), "vec_id")
-        ranked = _over_tiles(open_queries, searched.table, grid, _survivors, schema).select(
+        ranked = current.over_tiles(_survivors, _SURVIVORS).select(
             "query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score"
         )
         return materialize(ranked.where(F.col("rank") <= k), "neighbours", outlive_scope=True)

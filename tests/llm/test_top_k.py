@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from firmwatch.llm.queries import nearest_vectors
 from firmwatch.llm.top_k import quantize, top_k
 from firmwatch.sql_specs import sql_spec
+from firmwatch.storage.scratch import materialize
 from tests.helpers import bag
 from tests.parity import assert_matches_sql
 
@@ -43,6 +44,23 @@ def test_neighbours_equal_those_of_sorting(spark, largest):
     assert bag(result) == by_sorting(queries, rows, 5)
 
 
+def test_the_last_pass_visits_only_the_blocks_that_hold_a_neighbour(spark, monkeypatch):
+    visits = []
+
+    def counting(frame, label, **options):
+        stored = materialize(frame, label, **options)
+        if label == "visits":
+            visits.append(stored.count())
+        return stored
+
+    monkeypatch.setattr("firmwatch.llm.top_k.materialize", counting)
+    rows = [(vec_id, [vec_id, 1]) for vec_id in range(1, 801)]
+    queries = rows[::100]
+    result = top_k(vectors(spark, queries), vectors(spark, rows), 3, block_rows=16)
+    assert bag(result) == by_sorting(queries, rows, 3)
+    assert len(queries) <= visits[-1] <= 3 * len(queries)
+
+
 def test_fewer_rows_than_asked_for_and_none_at_all(spark):
     rows = [(1, [-3]), (2, [5]), (3, [0])]
     given = vectors(spark, [*rows, (None, [9]), (4, None)])
