@@ -43,9 +43,11 @@ def timeline(companies: DataFrame, curators: DataFrame, ratings: DataFrame) -> D
     assignments = merge_periods(_from_start_of_time(assigned), ["inn", "curator", "department"])
     rated = materialize(_from_start_of_time(ratings), "ratings")
     categories = materialize(spells(rated, ["inn"], "category"), "spells")
+    categories = categories.withColumn("found", F.lit(True))
     states = overlap_join(identities, assignments, ["inn"], ["curator", "department"], "left")
-    with_category = partial(overlap_join, take=["category"], how="left")
-    states = spread_pairs(materialize(states, "states"), categories, ["inn"], with_category)
+    with_category = partial(overlap_join, take=["category", "found"], how="left")
+    states = materialize(states, "states")
+    states = spread_pairs(states, categories, ["inn"], with_category, "found")
     return states.selectExpr(
         "id",
         "effective_from AS valid_from",

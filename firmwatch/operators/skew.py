@@ -11,7 +11,9 @@ from firmwatch.storage.scratch import materialize
 # A join group is crowded if both sides have more rows than this. Otherwise its pairs are at most
 # that many times its input, whose skew adaptive execution can see.
 MOST_PARTNERS = 64
-_SLICE = "_slice"
+# A group's right rows are cut into parts of about this many, so that no task reads them all.
+PARTNERS_PER_CUT = 65_536
+_CUTS, _CELL = "_cuts", "_cell"
 
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
@@ -26,8 +28,16 @@ def splittable(frame: DataFrame) -> DataFrame:
     return frame.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
-def _large_groups(side: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    return side.groupBy(*keys).agg(F.count("*").alias(name)).where(F.col(name) > MOST_PARTNERS)
+def _group_sizes(side: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    return side.groupBy(*keys).agg(F.count("*").alias(name))
+
+
+def _across_cuts(pairs: DataFrame, found: str) -> DataFrame:
+    """Keep a left row without partner only if it found none in any cut, and then just once."""
+    same_row = Window.partitionBy(*pairs.drop(_CELL).columns).orderBy(_CELL)
+    alone = pairs.where(F.isnull(found)).withColumn("_misses", F.dense_rank().over(same_row))
+    always_alone = alone.where(f"_misses = {_CUTS}").drop("_misses")
+    return pairs.where(F.isnotnull(found)).unionByName(always_alone)
 
 
 def spread_pairs(
@@ -35,6 +45,7 @@ def spread_pairs(
     right: DataFrame,
     on: Sequence[str],
     join: Callable[[DataFrame, DataFrame, list[str]], DataFrame],
+    found: str | None = None,
 ) -> DataFrame:
     """The rows of ``join(left, right, on)``, an inner or left many-to-many join on equal keys.
 
@@ -42,31 +53,47 @@ def spread_pairs(
     are countless. Crowded groups are therefore counted first, for which both sides should be
     stored. Their left rows are dealt into slices that each meet a copy of their right rows. All
     other groups go through an ordinary join, and rows with a null key through none.
+
+    Nor does it ever split the right side of a left join. So if ``join`` keeps all left columns, let
+    ``found`` name a result column that is null just for the rows without partner. The right rows of
+    a huge group are then cut too, and each slice meets each cut. Equal rows stay together.
     """
     on = list(on)
     has_key = F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in on))
-    many_partners = _large_groups(right.where(has_key), on, "_partners")
+    partners = _group_sizes(right.where(has_key), on, "_partners")
+    many_partners = partners.where(f"_partners > {MOST_PARTNERS}")
     if many_partners.isEmpty():
         return join(left, right, on)
 
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = _large_groups(left, on, "_rows").join(many_partners, on)
-    slices = f"least(ceil(_rows / {MOST_PARTNERS**2} * _partners), _rows, {4 * tasks}) AS _slices"
-    crowded = materialize(sizes.selectExpr(*on, slices), "crowded")
+    cuts = f"least(ceil(_partners / {PARTNERS_PER_CUT}), {4 * tasks if found else 1})"
+    slices = f"ceil(least(_rows / {MOST_PARTNERS**2} * _partners, _rows, {4 * tasks} / {_CUTS}))"
+    sizes = _group_sizes(left, on, "_rows").join(many_partners, on).withColumn(_CUTS, F.expr(cuts))
+    sizes = sizes.where(f"_rows > {MOST_PARTNERS} OR {_CUTS} > 1")
+    crowded = materialize(sizes.selectExpr(*on, _CUTS, f"{slices} AS _slices"), "crowded")
 
     def uncrowded(side: DataFrame) -> DataFrame:
         return splittable(side.where(has_key).join(crowded, on, "anti").select(*side.columns))
 
-    def sliced(side: DataFrame, slice_of: Column) -> DataFrame:
-        return side.join(crowded, on).select(*side.columns, slice_of.alias(_SLICE))
-
-    keys = [*on, _SLICE]
-    dealt = sliced(left, F.pmod(F.xxhash64(*left.columns), "_slices")).repartition(tasks, *keys)
-    copies = sliced(right, F.expr("explode(sequence(0, _slices - 1))")).repartition(tasks, *keys)
+    keys = [*on, _CUTS, _CELL]
+
+    def in_cells(side: DataFrame, cells: Column) -> DataFrame:
+        placed = side.join(crowded, on).select(*side.columns, _CUTS, F.explode(cells).alias(_CELL))
+        return placed.repartition(tasks, *keys)
+
+    # A group's cells form a grid, with a row per slice and a column per cut.
+    width = F.col(_CUTS)
+    start = F.pmod(F.xxhash64(*left.columns), "_slices") * width
+    cut = F.pmod(F.xxhash64(*right.columns), width)
+    dealt = in_cells(left, F.sequence(start, start + width - 1))
+    copies = in_cells(right, F.sequence(cut, F.col("_slices") * width - 1, width))
+    pairs = join(dealt, copies, keys)
+    if found and not crowded.where(width > 1).isEmpty():
+        pairs = _across_cuts(pairs, found)
     return (
         join(uncrowded(left), uncrowded(right), on)
         .unionByName(join(left.where(~has_key), right.where("false"), on))
-        .unionByName(join(dealt, copies, keys).drop(_SLICE))
+        .unionByName(pairs.drop(_CUTS, _CELL))
     )
 
 

@@ -137,7 +137,7 @@ def prior_period_join(
         partners = before if repeats_matter else splittable(before.distinct())
         matches = _same_keys(keys, "now", "before") & in_gap
         joined = now.alias("now").join(partners.alias("before"), matches, "left")
-        return joined.selectExpr("now.*", *take.values())
+        return joined.selectExpr("now.*", *take.values(), "_then")
 
     slotted = current.withColumn("_slot", slot(0))
-    return spread_pairs(slotted, offered, [*on, "_slot"], paired).drop("_slot")
+    return spread_pairs(slotted, offered, [*on, "_slot"], paired, "_then").drop("_slot", "_then")

@@ -120,7 +120,7 @@ def indicator_clients(totals: DataFrame, names: DataFrame) -> DataFrame:
     should be stored too, since a number may have many of both.
     """
     with_name = partial(valid_time_join, at="dates", take=["name", PARTNER_RUNS])
-    named = spread_pairs(totals, as_partner(names), ["inn"], with_name)
+    named = spread_pairs(totals, as_partner(names), ["inn"], with_name, found=PARTNER_RUNS)
     return in_shared_runs(named).select(*READING)
 
 
@@ -168,6 +168,7 @@ def minimum_comparisons(
         own_funds.selectExpr(*same_date, "value AS reported", PARTNER_RUNS),
         same_date,
         lambda minimums, funds, keys: minimums.join(splittable(funds.distinct()), keys, "left"),
+        found=PARTNER_RUNS,
     )
     pairs = runs.paired_or_alone(joined, ["reported"])
     values = {"was_value": or_zero("value"), "now_value": or_zero("reported")}

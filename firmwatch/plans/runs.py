@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmwatch.functions.times import END_OF_TIME, OPEN_END, timestamp_sql, timestamps
@@ -137,20 +137,22 @@ class Runs:
         return rows if self.is_single else united(rows)
 
     def paired_or_alone(self, joined: DataFrame, taken: Sequence[str]) -> DataFrame:
-        """Settle a left join: in runs without any partner, a row has nulls for the ``taken``."""
+        """Settle a left join: in runs without any partner, a row has nulls for the ``taken``.
+
+        The result is a set: how often an equal row comes means nothing.
+        """
         if self.is_single:
             return joined.drop(PARTNER_RUNS)
-        own = [column for column in joined.columns if column not in (*taken, PARTNER_RUNS)]
-        unpaired = F.bitwise_not(F.bit_or(PARTNER_RUNS).over(Window.partitionBy(*own)))
+        paired = f"bit_or({PARTNER_RUNS})"
         both = (
             splittable(joined)
-            .withColumn("_unpaired", unpaired)
             .withColumn("_alone", F.expr("explode(array(false, true))"))
             .where(f"_alone OR {PARTNER_RUNS} IS NOT NULL")
-            .withColumn(PARTNER_RUNS, F.expr(f"IF(_alone, _unpaired, {PARTNER_RUNS})"))
             .withColumns({column: F.expr(f"IF(_alone, NULL, `{column}`)") for column in taken})
+            .groupBy(*joined.drop(PARTNER_RUNS).columns, "_alone")
+            .agg(F.expr(f"IF(_alone, ~{paired}, {paired}) AS {PARTNER_RUNS}"))
         )
-        return in_shared_runs(both).drop("_unpaired", "_alone")
+        return in_shared_runs(both).drop("_alone")
 
     def distinct_sum(self, rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         """Per group and run, the sum of its distinct values, in the type of ``value``.

@@ -124,6 +124,29 @@ def test_a_crowded_group_does_not_change_the_rows_of_others(spark, repeats_matte
     assert rows_of_first_key(crowd=0) == rows_of_first_key(crowd=100) == expected
 
 
+def test_the_partners_of_a_single_row_reach_many_tasks(spark):
+    now = spark.range(1).selectExpr("id AS k", f"{DAY_ONE} + INTERVAL '30' DAY AS t")
+    before = spark.range(1_500_000).selectExpr("bigint(id < 0) AS k", f"{DAY_ONE} AS t", "id AS v")
+    assert_spread(prior_period_join(now, before, ["k"], "t", {"v": "was"}, (27, 32)), 1_500_000)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_cutting_the_partners_does_not_change_the_rows(spark, monkeypatch, how):
+    def greater(low, high, keys):
+        same = [low[key] == high[key] for key in keys]
+        return low.join(high, [*same, high.other > low.v], how).select(low["*"], "other", "blank")
+
+    monkeypatch.setattr("firmwatch.operators.skew.PARTNERS_PER_CUT", 80)
+    values = [None, None, 0, 149, 149, 298, 299, 299, 500]
+    few = [(key, value) for key in (None, 0, 1, 2, 3, 4) for value in values]
+    left = spark.createDataFrame(few + [(1, value) for value in range(250, 350)], "k int, v int")
+    sizes = {None: 200, 0: 300, 1: 300, 2: 70, 3: 5}
+    partners = [(key, other, None) for key, size in sizes.items() for other in [*range(size), 1]]
+    right = spark.createDataFrame(partners, "k int, other int, blank int")
+    spread = spread_pairs(left, right, ["k"], greater, found="other")
+    assert bag(spread) == bag(greater(left, right, ["k"]))
+
+
 def test_many_dates_and_names_of_one_tax_number_reach_many_tasks(spark):
     counts = spark.range(400).selectExpr(f"{NTH_DAY} dates", ONE_INN, "'x' trg_name", "id value")
     names = spark.range(400).selectExpr(ONE_INN, "string(id) AS name", *ALWAYS)
