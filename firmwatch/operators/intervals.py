@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from firmwatch.functions.times import OPEN_END, day_number, seconds, timestamp, timestamps
 from firmwatch.operators.history import is_open
-from firmwatch.operators.skew import GREATEST, LEAST, TOTAL, Ordering, running
+from firmwatch.operators.skew import GREATEST, LEAST, TOTAL, Ordering, never_broadcast, running
 from firmwatch.storage.scratch import materialize
 
 BOUNDS = ("effective_from", "effective_to")
@@ -38,7 +38,8 @@ def holding_intervals(
         .groupBy(*keys, F.col(at).alias("effective_from"))
         .agg(F.max(F.struct(*precedence)).alias("winner"))
     )
-    in_order = by_time(keys, "effective_from")
+    # Most events are alone on their day, so there are about as many tiles to join as events.
+    winners, in_order = never_broadcast(winners), by_time(keys, "effective_from")
     followed = running(winners, in_order, "next", LEAST, F.col("effective_from"), backwards=True)
     end = F.coalesce(F.col("next") - seconds(1), timestamp(OPEN_END))
     return followed.select(*keys, "winner.*", "effective_from", end.alias("effective_to"))

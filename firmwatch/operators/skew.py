@@ -28,6 +28,15 @@ def splittable(frame: DataFrame) -> DataFrame:
     return frame.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
+def never_broadcast(frame: DataFrame) -> DataFrame:
+    """The same rows, which their next join shuffles however small Spark takes them to be.
+
+    Its estimate starts from compressed files and does not grow when rows are copied, so a table
+    that passes for a few megabytes can take a gigabyte once it is broadcast.
+    """
+    return frame.hint("merge")
+
+
 def _group_sizes(side: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return side.groupBy(*keys).agg(F.count("*").alias(name))
 
