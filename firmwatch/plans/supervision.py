@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from firmwatch.concurrency import computed_once, in_parallel
 from firmwatch.operators.history import next_versions, scd2_init
-from firmwatch.operators.skew import splittable
+from firmwatch.operators.skew import never_broadcast, splittable
 from firmwatch.operators.temporal import IntervalLookup
 from firmwatch.plans import indicators, registers
 from firmwatch.plans.indicators import FundsScope, dated_after
@@ -140,20 +140,25 @@ class Supervision:
         stored = (partial(materialize, frame, name) for name, frame in parts)
         return FundsScope(*in_parallel(self.spark, *stored))
 
+    def _to_join(self, copies: DataFrame) -> DataFrame:
+        # Copies per run compress to next to nothing, so not even storing them shows their size.
+        return copies if self.runs.is_single else never_broadcast(copies)
+
     def _categories(self) -> IntervalLookup:
         ratings = self.runs.copy_per_run(self._growing(RATINGS))
         intervals = materialize(registers.ratings_in_force(ratings, [RUN]), "categories")
-        return IntervalLookup(intervals, [RUN, "inn"])
+        return IntervalLookup(self._to_join(intervals), [RUN, "inn"])
 
     def _curators(self) -> DataFrame:
         versions = self.runs.of_history(self.history(CURATOR_HISTORY))
-        copies = self.runs.copy_per_run(versions)
-        # Spark's size estimate does not know that rows were copied, but a stored table's does.
-        return copies if self.runs.is_single else materialize(copies, "curators")
+        return self._to_join(self.runs.copy_per_run(versions))
+
+    def _credit_orgs(self) -> DataFrame:
+        return self._to_join(self.runs.copy_per_run(self.credit_orgs()))
 
     def context(self) -> Context:
         """What tells who answers for a firm."""
-        parts = self._curators, self._categories, lambda: self.runs.copy_per_run(self.credit_orgs())
+        parts = self._curators, self._categories, self._credit_orgs
         return Context(*in_parallel(self.spark, *parts))
 
     def own_funds(self, since: datetime | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from firmwatch.plans.registers import ratings_in_force
 from firmwatch.plans.runs import RUN, Runs
+from firmwatch.plans.supervision import Supervision
 from firmwatch.sources.schemas import RATINGS
 from firmwatch.sources.source import LoadLog
 from tests.helpers import executed_plan
@@ -13,3 +14,8 @@ ALL_RUNS = Runs(tuple(LOADS))
 def test_the_ratings_of_many_runs_are_not_broadcast(spark, messy_dir):
     ratings = ALL_RUNS.copy_per_run(ALL_RUNS.of_growing(LoadLog(spark, messy_dir).rows(RATINGS)))
     assert "Broadcast" not in executed_plan(ratings_in_force(ratings, [RUN]))
+
+
+def test_the_registers_of_many_runs_are_not_broadcast(spark, messy_dir):
+    supervision = Supervision(LoadLog(spark, messy_dir), runs=ALL_RUNS)
+    assert "Broadcast" not in executed_plan(supervision.reported_firms())
