@@ -39,6 +39,7 @@ from firmwatch.plans.registers import (
 from firmwatch.plans.runs import RUNS, Runs
 from firmwatch.plans.supervision import Supervision
 from firmwatch.rules import STANDARD_RULES, Rules
+from firmwatch.session import report_settings
 from firmwatch.sources.fixes import CorrectedSource
 from firmwatch.sources.schemas import COMPANIES, RATINGS, REPORT
 from firmwatch.sources.source import Source
@@ -152,7 +153,8 @@ class _Pass:
             intervals = rating_intervals(ratings, ["run_no"])
             self.draft.replace(CATEGORY_INTERVALS, intervals.select("run_no", *_INTERVAL_COLUMNS))
 
-        in_parallel(staged.spark, keep_report, keep_intervals)
+        with report_settings(staged.spark):
+            in_parallel(staged.spark, keep_report, keep_intervals)
         self.draft.notes[RULES_NOTE] = self.rules.to_json()
 
     def _merge_report(self) -> None:

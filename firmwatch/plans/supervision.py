@@ -37,6 +37,7 @@ from firmwatch.plans.runs import (
     united,
 )
 from firmwatch.rules import FUNDS, MONTH_GAP_DAYS, SUPERVISED_LICENSES, TOTAL_LINE, Rules
+from firmwatch.session import report_settings
 from firmwatch.sources.schemas import (
     CLIENT_COUNTS,
     COMPANIES,
@@ -254,7 +255,8 @@ def report_history(source: Source) -> DataFrame:
     times, tracking = source.loads(COMPANIES) or AFTER_ALL_LOADS.times, TRIGGER_HISTORY.tracking
 
     def seen_in(runs: Runs) -> DataFrame:
-        report = materialize(Supervision(source, runs=runs).report(), "report")
+        with report_settings(source.spark):
+            report = materialize(Supervision(source, runs=runs).report(), "report")
         return runs.sightings(report, tracking)[0]
 
     seen = reduce(DataFrame.unionByName, map(seen_in, Runs.in_passes(times)))

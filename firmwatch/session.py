@@ -1,6 +1,9 @@
 """The Spark settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +23,16 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_REPORT_SETTINGS = {
+    # Registers and lists of forms repeat themselves, and are many times larger than their files.
+    "spark.sql.sources.fileCompressionFactor": "8",
+}
+
+# Per session and setting: how many blocks hold it, and its value before the first of them.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_before: dict[tuple[SparkSession, str], str | None] = {}
+_holding = threading.Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session with the recommended settings, overridden by ``settings``.
@@ -28,3 +41,31 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """
     merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("firmwatch").config(map=merged).getOrCreate()
+
+
+@contextmanager
+def _held(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Keep each setting in a session until the last block that holds it ends, in any thread."""
+    with _holding:
+        for name, value in settings.items():
+            if not _holders[spark, name]:
+                _before[spark, name] = spark.conf.get(name, None)
+                spark.conf.set(name, value)
+            _holders[spark, name] += 1
+    try:
+        yield
+    finally:
+        with _holding:
+            for name in settings:
+                _holders[spark, name] -= 1
+                if not _holders[spark, name]:
+                    del _holders[spark, name]
+                    if (value := _before.pop((spark, name))) is None:
+                        spark.conf.unset(name)
+                    else:
+                        spark.conf.set(name, value)
+
+
+def report_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block that computes and stores the report, or exports or summarises it."""
+    return _held(spark, _REPORT_SETTINGS)

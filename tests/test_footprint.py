@@ -1,16 +1,34 @@
 """What the jobs broadcast, shuffle and hold in one task, under Spark's default size limits."""
 
+import pytest
+
+from firmwatch.jobs import monthly
 from firmwatch.plans.registers import ratings_in_force
 from firmwatch.plans.runs import RUN, Runs
 from firmwatch.plans.supervision import Supervision
+from firmwatch.session import report_settings
 from firmwatch.sources.schemas import RATINGS
 from firmwatch.sources.source import LoadLog
-from tests.helpers import executed_plan
+from tests.helpers import configured, executed_plan
 from tests.sample_sources import LOADS
 
 ALL_RUNS = Runs(tuple(LOADS))
 
 
+@pytest.fixture
+def trusts_file_size(spark, tmp_path):
+    """Tells whether a table would be broadcast whose files, but not its rows, fit the limit."""
+    location = str(tmp_path / "repetitive")
+    spark.range(0, 100_000, numPartitions=1).selectExpr("id % 20000 AS id").write.parquet(location)
+
+    def is_broadcast():
+        joined = spark.range(10**9).join(spark.read.parquet(location), "id", "left")
+        return "Broadcast" in joined._jdf.queryExecution().executedPlan().toString()
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "512k"}):
+        yield is_broadcast
+
+
 def test_the_ratings_of_many_runs_are_not_broadcast(spark, messy_dir):
     ratings = ALL_RUNS.copy_per_run(ALL_RUNS.of_growing(LoadLog(spark, messy_dir).rows(RATINGS)))
     assert "Broadcast" not in executed_plan(ratings_in_force(ratings, [RUN]))
@@ -19,3 +37,29 @@ def test_the_ratings_of_many_runs_are_not_broadcast(spark, messy_dir):
 def test_the_registers_of_many_runs_are_not_broadcast(spark, messy_dir):
     supervision = Supervision(LoadLog(spark, messy_dir), runs=ALL_RUNS)
     assert "Broadcast" not in executed_plan(supervision.reported_firms())
+
+
+def test_a_run_allows_for_compression_when_it_broadcasts(
+    spark, warehouse, tmp_path, monkeypatch, trusts_file_size
+):
+    trusted, report = [], Supervision.report
+
+    def noted_report(supervision):
+        trusted.append(trusts_file_size())
+        return report(supervision)
+
+    monkeypatch.setattr(Supervision, "report", noted_report)
+    source = LoadLog(spark, write_source(tmp_path / "source", {}))
+    monthly.run_month(source, warehouse, LOADS[0], stop_after=monthly.Step.REPORT)
+    assert trusted == [False]
+    assert trusts_file_size()
+
+
+def test_overlapping_runs_give_the_session_its_settings_back(spark):
+    before, runs = spark.conf.getAll, [report_settings(spark) for _ in range(2)]
+    for run in runs:
+        run.__enter__()
+    for run in runs:
+        assert spark.conf.getAll != before
+        run.__exit__(None, None, None)
+    assert spark.conf.getAll == before
