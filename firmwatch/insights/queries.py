@@ -25,6 +25,7 @@ from firmwatch.plans.registers import (
 from firmwatch.plans.supervision import Supervision, report_history
 from firmwatch.quality.queries import funds_reconciliation
 from firmwatch.sources.fixes import CorrectedSource
+from firmwatch.session import report_settings
 from firmwatch.sources.schemas import (
     COMPANIES,
     CREDIT_ORGS,
@@ -92,7 +93,7 @@ def warehouse_queries(spark: SparkSession, source_dir: str) -> DataFrame:
 
     def overview(run_ts: datetime) -> DataFrame:
         run = PublishedSource(edition.of_run(run_ts))
-        with scratch_scope(spark):
+        with report_settings(spark), scratch_scope(spark):
             answers = funds_reconciliation(spark, run), trigger_rollup(spark, run)
             months = summaries.month_overview(*answers, report_as_known(spark, run, run_ts))
             stamped = months.select(timestamp(run_ts).alias("run_ts"), "*")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from firmwatch.insights import queries as insights
 from firmwatch.jobs import monthly
 from firmwatch.plans.registers import ratings_in_force
 from firmwatch.plans.runs import RUN, Runs
@@ -10,7 +11,7 @@ from firmwatch.session import report_settings
 from firmwatch.sources.schemas import RATINGS
 from firmwatch.sources.source import LoadLog
 from tests.helpers import configured, executed_plan
-from tests.sample_sources import LOADS
+from tests.sample_sources import LOADS, write_source
 
 ALL_RUNS = Runs(tuple(LOADS))
 
@@ -63,3 +64,16 @@ def test_overlapping_runs_give_the_session_its_settings_back(spark):
         assert spark.conf.getAll != before
         run.__exit__(None, None, None)
     assert spark.conf.getAll == before
+
+
+def test_the_overviews_of_all_runs_allow_for_compression(
+    spark, tmp_path, monkeypatch, trusts_file_size
+):
+    def month_overview(*answers):
+        return spark.createDataFrame([(trusts_file_size(),)], "trusted boolean")
+
+    monkeypatch.setattr(insights.summaries, "month_overview", month_overview)
+    monkeypatch.setattr(insights, "_OVERVIEW", "run_ts timestamp_ntz, trusted boolean")
+    firms = {"company_snapshots": [(1, 10, "Фирма", None, None, LOADS[0])]}
+    overviews = insights.warehouse_queries(spark, write_source(tmp_path / "source", firms))
+    assert overviews.collect() == [(LOADS[0], False)]
