@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firmwatch.jobs.histories import mark_histories, merge_snapshots
-from firmwatch.jobs.monthly import FixesByRun, pending_runs, run_month
+from firmwatch.jobs.monthly import FixesByRun, catch_up
 from firmwatch.plans.registers import History
 from firmwatch.rules import STANDARD_RULES, Rules
 from firmwatch.sources.schemas import TIME
@@ -55,14 +55,13 @@ def run_unattended(
     Ten tables cannot gain their files at one instant, and a run on half a delivery would take the
     rest for deleted. So the stream follows the announcements, not the tables. The warehouse knows
     its finished runs and resumes an unfinished one, which makes a replayed batch harmless.
+    Deliveries that are waiting together are computed in one pass, and each gets its own edition.
     """
     spark = warehouse.spark
 
     def run_announced(announced: DataFrame, batch_id: int) -> None:
         complete_until = announced.agg(F.max("load_ts")).first()[0]
-        source = LoadLog(spark, source_dir)
-        for run_ts in pending_runs(source, warehouse, complete_until):
-            run_month(source, warehouse, run_ts, rules, fixes=(fixes or {}).get(run_ts))
+        catch_up(LoadLog(spark, source_dir), warehouse, complete_until, rules, fixes)
 
     reader = spark.readStream.schema(f"load_ts {TIME}").option("mode", "FAILFAST")
     announcements = reader.json(Folder(spark, source_dir).create_folder(_ANNOUNCEMENTS))

@@ -10,7 +10,8 @@ from firmwatch.plans.supervision import Supervision
 from firmwatch.session import report_settings
 from firmwatch.sources.schemas import RATINGS
 from firmwatch.sources.source import LoadLog
-from tests.helpers import configured, executed_plan
+from firmwatch.streaming import deliveries
+from tests.helpers import bag, configured, executed_plan
 from tests.sample_sources import LOADS, write_source
 
 ALL_RUNS = Runs(tuple(LOADS))
@@ -77,3 +78,25 @@ def test_the_overviews_of_all_runs_allow_for_compression(
     firms = {"company_snapshots": [(1, 10, "Фирма", None, None, LOADS[0])]}
     overviews = insights.warehouse_queries(spark, write_source(tmp_path / "source", firms))
     assert overviews.collect() == [(LOADS[0], False)]
+
+
+def test_waiting_deliveries_share_one_report_but_not_their_editions(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    loads, passes, report = tuple(LOADS[:3]), [], Supervision.report
+
+    def noted_report(supervision):
+        passes.append(supervision.runs.times)
+        return report(supervision)
+
+    monkeypatch.setattr(Supervision, "report", noted_report)
+    firms = [(1, 10, f"Фирма {number}", None, None, load) for number, load in enumerate(loads)]
+    source = write_source(tmp_path / "source", {"company_snapshots": firms})
+    for load in loads:
+        deliveries.announce_delivery(spark, source, load)
+    deliveries.run_unattended(source, warehouse).awaitTermination()
+
+    assert passes == [loads]
+    for run_ts in loads:
+        versions = bag(warehouse.published(run_ts).read("company_history"), "load_ts")
+        assert versions == {(load,): 1 for load in loads if load <= run_ts}
