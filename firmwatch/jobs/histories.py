@@ -124,15 +124,14 @@ def _store(
 
 
 def _changed_months(
-    draft: Draft, history: History, versions: DataFrame, loads: Sequence[datetime]
+    history: History, versions: DataFrame, loads: Sequence[datetime]
 ) -> tuple[DataFrame, list[str]]:
     """The merged ``versions`` of the open parts that the ``loads`` changed, and those parts."""
-    is_change = ~is_open() | (F.col("load_ts") >= timestamp(loads[0]))
-    changes = materialize(versions.where(is_change), "changes")
-    opened_in = _with_part(changes.where(is_open()), history).select(_PART).distinct()
-    parts = [part for (part,) in opened_in.collect()]
-    unchanged = read_history(draft, history, parts).join(changes, history.tracking.key, "anti")
-    return unchanged.unionByName(changes), parts
+    # Storing the unchanged versions too takes far fewer bytes than finding them again by a join.
+    merged = _with_part(materialize(versions, "versions"), history)
+    opened = merged.where(is_open() & (F.col("load_ts") >= timestamp(loads[0])))
+    parts = [part for (part,) in opened.select(_PART).distinct().collect()]
+    return merged.where(F.col(_PART).isin(CLOSED, *parts)).drop(_PART), parts
 
 
 def merge_sightings(
@@ -142,7 +141,7 @@ def merge_sightings(
     stored = open_versions(draft, history) if merged_loads(draft, history) else None
     versions, replaced = next_versions(stored, seen, loads, history.tracking), [OPEN]
     if history.month_of and stored is not None:
-        versions, replaced = _changed_months(draft, history, versions, loads)
+        versions, replaced = _changed_months(history, versions, loads)
     _store(draft, history, versions, replaced, delivered, loads)
 
 

@@ -4,12 +4,14 @@ import pytest
 
 from firmwatch.insights import queries as insights
 from firmwatch.jobs import monthly
-from firmwatch.plans.registers import ratings_in_force
+from firmwatch.jobs.histories import merge_snapshots
+from firmwatch.plans.registers import History, ratings_in_force
 from firmwatch.plans.runs import RUN, Runs
 from firmwatch.plans.supervision import Supervision
 from firmwatch.session import report_settings
 from firmwatch.sources.schemas import RATINGS
 from firmwatch.sources.source import LoadLog
+from firmwatch.storage.warehouse import Draft
 from firmwatch.streaming import deliveries
 from tests.helpers import bag, configured, executed_plan
 from tests.sample_sources import LOADS, write_source
@@ -100,3 +102,21 @@ def test_waiting_deliveries_share_one_report_but_not_their_editions(
     for run_ts in loads:
         versions = bag(warehouse.published(run_ts).read("company_history"), "load_ts")
         assert versions == {(load,): 1 for load in loads if load <= run_ts}
+
+
+def test_a_changed_month_keeps_its_other_versions_without_a_join(spark, warehouse, monkeypatch):
+    plans, add_by = [], Draft.add_by
+
+    def noted_add_by(draft, table, by, rows, replaced):
+        plans.append(executed_plan(rows))
+        add_by(draft, table, by, rows, replaced)
+
+    monkeypatch.setattr(Draft, "add_by", noted_add_by)
+    first, second = LOADS[:2]
+    rated = [(1, "а", first), (2, "а", first), (1, "б", second), (2, "а", second)]
+    rows = [(inn, category, first, load) for inn, category, load in rated]
+    history, draft = History("ratings", RATINGS, None, month_of="dates"), warehouse.draft()
+    for load in (first, second):
+        merge_snapshots(draft, history, spark.createDataFrame(rows, RATINGS.loaded_schema), [load])
+    assert bag(draft.read("ratings"), "inn", "category", "load_ts") == dict.fromkeys(rated[:3], 1)
+    assert "Join" not in plans[1]
