@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firmwatch.storage.scratch import materialize
@@ -28,6 +28,14 @@ def splittable(frame: DataFrame) -> DataFrame:
     return frame.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
+def splits_before_grouping(spark: SparkSession) -> bool:
+    """Whether the session splits a hot join key even if a grouping relies on the join's tasks.
+
+    The join's result then need not be ``splittable``, which saves the grouping its shuffle.
+    """
+    return spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
 def never_broadcast(frame: DataFrame) -> DataFrame:
     """The same rows, which their next join shuffles however small Spark takes them to be.
 

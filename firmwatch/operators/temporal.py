@@ -13,6 +13,8 @@ from firmwatch.operators.skew import GREATEST, running, splittable, spread_pairs
 # Up to this many intervals per key, testing each of them is cheaper than sorting the facts.
 MOST_INTERVALS_TO_SCAN = 256
 
+SLOT = "_slot"
+
 
 def _same_keys(keys: Sequence[str], left: str, right: str) -> Column:
     return F.expr(" AND ".join(f"{left}.`{key}` = {right}.`{key}`" for key in keys))
@@ -109,6 +111,7 @@ def prior_period_join(
     gap_days: tuple[int, int],
     *,
     repeats_matter: bool = True,
+    with_slot: bool = False,
 ) -> DataFrame:
     """Pair each current row with the earlier rows of its key that lie one period before it.
 
@@ -117,6 +120,7 @@ def prior_period_join(
     meet in slots of a few weeks rather than by key alone, so a long series is never compared with
     itself whole, and crowded slots are sliced by ``spread_pairs``. Unless ``repeats_matter``,
     earlier rows that agree in their key, their time and all that is taken count once.
+    ``with_slot`` keeps the column ``SLOT``: grouping by it and the key needs no further shuffle.
     """
     shortest, longest = gap_days
     slot_days = 4 * (longest - shortest)
@@ -128,7 +132,7 @@ def prior_period_join(
         *on,
         *(F.col(column).alias(name) for column, name in take.items()),
         F.col(at).alias("_then"),
-        F.explode(F.sequence(slot(shortest), slot(longest))).alias("_slot"),
+        F.explode(F.sequence(slot(shortest), slot(longest))).alias(SLOT),
     )
     later, then = F.col(at), F.col("_then")
     in_gap = (later > then + days(shortest)) & (later < then + days(longest))
@@ -139,5 +143,6 @@ def prior_period_join(
         joined = now.alias("now").join(partners.alias("before"), matches, "left")
         return joined.selectExpr("now.*", *take.values(), "_then")
 
-    slotted = current.withColumn("_slot", slot(0))
-    return spread_pairs(slotted, offered, [*on, "_slot"], paired, "_then").drop("_slot", "_then")
+    slotted = current.withColumn(SLOT, slot(0))
+    pairs = spread_pairs(slotted, offered, [*on, SLOT], paired, "_then").drop("_then")
+    return pairs if with_slot else pairs.drop(SLOT)

@@ -16,7 +16,7 @@ from firmwatch.functions.numbers import or_zero
 from firmwatch.functions.text import recode
 from firmwatch.functions.times import timestamp
 from firmwatch.operators.skew import splittable, spread_pairs
-from firmwatch.operators.temporal import prior_period_join, valid_time_join
+from firmwatch.operators.temporal import SLOT, prior_period_join, valid_time_join
 from firmwatch.plans.runs import (
     AFTER_ALL_LOADS,
     PARTNER_RUNS,
@@ -138,10 +138,9 @@ def with_earlier_reading(
     """
     take = {"dates": "prior_dates", "value": "was_value", RUNS: PARTNER_RUNS}
     series = ["inn", "trg_name"]
-    pairs = prior_period_join(
-        current, earlier, series, "dates", take, gap_days, repeats_matter=repeats_matter
-    )
-    pairs = runs.paired_or_alone(pairs, ["prior_dates", "was_value"])
+    options = {"repeats_matter": repeats_matter, "with_slot": True}
+    pairs = prior_period_join(current, earlier, series, "dates", take, gap_days, **options)
+    pairs = runs.paired_or_alone(pairs, ["prior_dates", "was_value"]).drop(SLOT)
     values = {"was_value": or_zero("was_value"), "now_value": or_zero("value")}
     return pairs.withColumns(values).drop("value")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from firmwatch.functions.times import END_OF_TIME, OPEN_END, timestamp_sql, timestamps
 from firmwatch.operators.history import Tracking, live, sightings
-from firmwatch.operators.skew import splittable
+from firmwatch.operators.skew import splits_before_grouping, splittable
 from firmwatch.storage.scratch import materialize
 
 RUNS = "runs"
@@ -144,9 +144,9 @@ class Runs:
         if self.is_single:
             return joined.drop(PARTNER_RUNS)
         paired = f"bit_or({PARTNER_RUNS})"
+        pairs = joined if splits_before_grouping(joined.sparkSession) else splittable(joined)
         both = (
-            splittable(joined)
-            .withColumn("_alone", F.expr("explode(array(false, true))"))
+            pairs.withColumn("_alone", F.expr("explode(array(false, true))"))
             .where(f"_alone OR {PARTNER_RUNS} IS NOT NULL")
             .withColumns({column: F.expr(f"IF(_alone, NULL, `{column}`)") for column in taken})
             .groupBy(*joined.drop(PARTNER_RUNS).columns, "_alone")

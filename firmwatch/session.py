@@ -23,9 +23,15 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_TASK_INPUT = "8m"
+
 _REPORT_SETTINGS = {
     # Registers and lists of forms repeat themselves, and are many times larger than their files.
     "spark.sql.sources.fileCompressionFactor": "8",
+    # Joined rows are grouped where they are, and shuffled again only if a hot key was split.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task that both joins and groups holds many times the bytes that it reads.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": _TASK_INPUT,
 }
 
 # Per session and setting: how many blocks hold it, and its value before the first of them.

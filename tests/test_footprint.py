@@ -1,10 +1,11 @@
-"""What the jobs broadcast, shuffle and hold in one task, under Spark's default size limits."""
+"""What the jobs broadcast, shuffle and hold in one task."""
 
 import pytest
 
 from firmwatch.insights import queries as insights
 from firmwatch.jobs import monthly
 from firmwatch.jobs.histories import merge_snapshots
+from firmwatch.plans.indicators import with_earlier_reading
 from firmwatch.plans.registers import History, ratings_in_force
 from firmwatch.plans.runs import RUN, Runs
 from firmwatch.plans.supervision import Supervision
@@ -15,8 +16,20 @@ from firmwatch.storage.warehouse import Draft
 from firmwatch.streaming import deliveries
 from tests.helpers import bag, configured, executed_plan
 from tests.sample_sources import LOADS, write_source
+from tests.test_plans import AS_IF_LARGE, DAY_ONE
 
 ALL_RUNS = Runs(tuple(LOADS))
+ALWAYS_SPLITTING = AS_IF_LARGE | {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+
+def final_plan(frame):
+    return executed_plan(frame).partition("== Initial Plan ==")[0]
+
+
+def readings(spark, inn="id"):
+    subject = f"{inn} AS inn", f"{DAY_ONE} + make_dt_interval(id % 2 * 30) AS dates"
+    others = "string(id) AS name", "string(id DIV 99999) AS trg_name", "id % 7 + 1 AS runs"
+    return spark.range(0, 20_000, numPartitions=4).selectExpr(*subject, *others, "id AS value")
 
 
 @pytest.fixture
@@ -120,3 +133,12 @@ def test_a_changed_month_keeps_its_other_versions_without_a_join(spark, warehous
         merge_snapshots(draft, history, spark.createDataFrame(rows, RATINGS.loaded_schema), [load])
     assert bag(draft.read("ratings"), "inn", "category", "load_ts") == dict.fromkeys(rated[:3], 1)
     assert "Join" not in plans[1]
+
+
+def test_pairs_are_settled_where_they_meet_unless_a_key_is_hot(spark):
+    def plan(current):
+        return final_plan(with_earlier_reading(current, readings(spark), runs=ALL_RUNS))
+
+    with configured(spark, ALWAYS_SPLITTING):
+        assert plan(readings(spark)).count("Exchange") == 2
+        assert "skew=true" in plan(readings(spark, "IF(id % 2 = 0, 0, id)"))
