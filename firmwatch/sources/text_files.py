@@ -2,7 +2,7 @@
 
 Each file may end its lines as on Unix or as on Windows. The tables without text, which include
 the largest, are read in splits. Text may span lines, so in the other tables one task reads one
-file; send a large one of those as many files.
+file; send a large one of those as many files. The same goes for files compressed as ``.gz``.
 """
 
 from datetime import datetime
@@ -23,6 +23,8 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 def load_snapshot(
     spark: SparkSession, location: str, table: Table, delimiter: str = ","
@@ -47,12 +49,14 @@ def text_delivery(
     return Delivery(spark, files, load_ts)
 
 
-def write_text_file(rows: DataFrame, folder: str, table: Table) -> None:
+def write_text_file(rows: DataFrame, folder: str, table: Table, compressed: bool = False) -> None:
     """Write a table into a delivery folder so that ``text_delivery`` reads it back unchanged.
 
     Every value is quoted, since a lone null would otherwise be a blank line, which readers skip.
     """
     writer = rows.select(*table.columns).write.options(**DIALECT, quoteAll=True, lineSep="\n")
+    if compressed:
+        writer = writer.options(**_FAST_GZIP)
     writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(
         f"{folder}/{table.name}.csv"
     )

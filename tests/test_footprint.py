@@ -12,6 +12,7 @@ from firmwatch.plans.supervision import Supervision
 from firmwatch.session import report_settings
 from firmwatch.sources.schemas import RATINGS
 from firmwatch.sources.source import LoadLog
+from firmwatch.sources.text_files import load_snapshot, write_text_file
 from firmwatch.storage.warehouse import Draft
 from firmwatch.streaming import deliveries
 from tests.helpers import bag, configured, executed_plan
@@ -142,3 +143,15 @@ def test_pairs_are_settled_where_they_meet_unless_a_key_is_hot(spark):
     with configured(spark, ALWAYS_SPLITTING):
         assert plan(readings(spark)).count("Exchange") == 2
         assert "skew=true" in plan(readings(spark, "IF(id % 2 = 0, 0, id)"))
+
+
+def test_a_compressed_delivery_is_smaller_and_reads_back_unchanged(spark, tmp_path):
+    texts = ['a "b", \\c', " два\nряда ", None]
+    rated = [(inn, texts[inn % 3], LOADS[0]) for inn in range(3000)] + [(None, None, None)]
+    rows, sizes = spark.createDataFrame(rated, RATINGS.schema).coalesce(1), {}
+    for compressed in (False, True):
+        folder = tmp_path / str(compressed)
+        write_text_file(rows, str(folder), RATINGS, compressed)
+        assert bag(load_snapshot(spark, f"{folder}/{RATINGS.name}.csv", RATINGS)) == bag(rows)
+        sizes[compressed] = sum(file.stat().st_size for file in folder.rglob("part-*"))
+    assert sizes[True] < sizes[False] / 4
