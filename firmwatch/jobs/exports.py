@@ -7,6 +7,7 @@ complete one with the greatest number. In order of their names, its files hold t
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from firmwatch.session import report_settings
 from firmwatch.sources.schemas import REPORT, TIME, Field, Table
 from firmwatch.sources.text_files import load_snapshot, write_text_file
 from firmwatch.storage.folder import Folder
@@ -27,7 +28,8 @@ def export_report(report: DataFrame, location: str) -> str:
     number = f"{max(map(int, exports.find('[0-9]' * 8)), default=0) + 1:08}"
     order = dict.fromkeys([*_LEADING, *EXPORTED.columns])
     folder = f"{exports.location}/{number}"
-    write_text_file(report.orderBy(*map(F.asc_nulls_last, order)), folder, EXPORTED)
+    with report_settings(report.sparkSession):
+        write_text_file(report.orderBy(*map(F.asc_nulls_last, order)), folder, EXPORTED)
     exports.create_text(f"{number}/{_COMPLETE}", "")
     return folder
 
@@ -50,4 +52,6 @@ def read_export(spark: SparkSession, location: str) -> DataFrame:
         .agg(F.expr("count(*) AS size"), F.expr("min(serial) AS first"))
         .select("file", (rows_before - F.col("first") + 1).alias("shift"))
     )
+    # Once they are stored, Spark sees how few they are and leaves the rows unshuffled.
+    shifts = materialize(shifts, "shifts")
     return rows.join(shifts, "file").selectExpr("serial + shift AS row_no", *EXPORTED.columns)

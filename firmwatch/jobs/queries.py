@@ -29,6 +29,7 @@ from firmwatch.plans.registers import (
 from firmwatch.plans.runs import RUNS
 from firmwatch.plans.supervision import Supervision
 from firmwatch.rules import Rules
+from firmwatch.session import report_settings
 from firmwatch.sources.fixes import CorrectedSource
 from firmwatch.sources.schemas import (
     CLIENT_COUNTS,
@@ -96,7 +97,9 @@ def trigger_report(spark: SparkSession, origin: Origin, rules: Rules | None = No
 def report_export(spark: SparkSession, origin: Origin, location: str | None = None) -> DataFrame:
     """Export the report as ordered text, and return what the files hold with each row's place."""
     location = location or scratch_location(spark, "exports")
-    exports.export_report(trigger_report(spark, origin), location)
+    with report_settings(spark):
+        report = trigger_report(spark, origin)
+    exports.export_report(report, location)
     return exports.read_export(spark, location)
 
 

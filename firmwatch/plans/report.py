@@ -1,5 +1,6 @@
 """From comparisons to the trigger report: changes, thresholds, flags and who must look."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from firmwatch.functions.bands import band_threshold
 from firmwatch.functions.numbers import change_metrics
 from firmwatch.functions.text import business_key, compact_number, recode
 from firmwatch.operators.membership import member_flag
-from firmwatch.operators.skew import splittable
+from firmwatch.operators.skew import splits_before_grouping, splittable
 from firmwatch.operators.temporal import IntervalLookup, valid_time_join
 from firmwatch.plans.indicators import SUBJECT
 from firmwatch.plans.runs import RUN, RUNS, Runs, as_partner, in_shared_runs, united
@@ -37,10 +38,10 @@ def _has_zero_base() -> Column:
     return F.expr("trg_wasvalue = 0")
 
 
-def measure_changes(comparisons: DataFrame) -> DataFrame:
+def measure_changes(comparisons: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
     """The distinct changes: rounded values, absolute and relative change, and the greater value."""
     metrics = change_metrics(F.col("was_value"), F.col("now_value"))
-    return united(comparisons.withColumns(metrics).select(*SUBJECT, *metrics))
+    return united(comparisons.withColumns(metrics).select(*SUBJECT, *kept, *metrics))
 
 
 def threshold(rules: Rules) -> Column:
@@ -122,13 +123,23 @@ def with_defaults(looked_up: DataFrame) -> DataFrame:
     ).drop("other_dep", "is_credit_org")
 
 
-def enrich(rows: DataFrame, looked_up: DataFrame) -> DataFrame:
-    """Add who answers for each row's firm on its date, with its category and sign."""
-    joined = rows.join(splittable(as_partner(looked_up)), _FIRM_DATE, "left")
-    return with_defaults(in_shared_runs(joined))
+def enrich(comparisons: DataFrame, looked_up: DataFrame) -> DataFrame:
+    """The distinct changes, with who answers for each firm on its date, its category and sign.
+
+    Measuring after the join shuffles narrow rows once instead of wide rows twice. That order is
+    taken wherever it does not keep a hot firm and date in one task.
+    """
+
+    def with_context(rows: DataFrame) -> DataFrame:
+        return in_shared_runs(rows.join(splittable(as_partner(looked_up)), _FIRM_DATE, "left"))
+
+    if splits_before_grouping(comparisons.sparkSession):
+        context = looked_up.drop(*_FIRM_DATE, RUNS).columns
+        return with_defaults(measure_changes(with_context(comparisons), context))
+    return with_defaults(with_context(measure_changes(comparisons)))
 
 
-def report_rows(changes: DataFrame, looked_up: DataFrame, rules: Rules) -> DataFrame:
+def report_rows(comparisons: DataFrame, looked_up: DataFrame, rules: Rules) -> DataFrame:
     """The report's columns and ``run_ts``.
 
     The funds indicators of firms that are neither large nor with the head office are referred to
@@ -145,5 +156,5 @@ def report_rows(changes: DataFrame, looked_up: DataFrame, rules: Rules) -> DataF
         "ed_izm": recode("trg_name", {indicator.name: indicator.unit for indicator in INDICATORS}),
         "trg_dep": F.when(is_referred, labels.REFERRAL_OFFICE).otherwise(labels.NOT_APPLICABLE),
     }
-    flags = flag_changes(enrich(changes, looked_up), rules)
+    flags = flag_changes(enrich(comparisons, looked_up), rules)
     return flags.withColumns(printed).selectExpr(*REPORT.columns, RUNS)

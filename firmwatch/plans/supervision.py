@@ -215,8 +215,8 @@ class Supervision:
         comparisons = indicators.monthly_comparisons(readings, self.rules.cut_off, self.runs)
         return flag_changes(measure_changes(comparisons), self.rules)
 
-    def changes(self) -> DataFrame:
-        """The changes of all five indicators."""
+    def comparisons(self) -> DataFrame:
+        """The comparisons of all five indicators; some may be repeated."""
         funds, clients = in_parallel(self.spark, self.recent_funds, self.recent_clients)
         series = indicators.of_indicator(funds, FUNDS.name).unionByName(clients)
         comparisons = in_parallel(
@@ -224,7 +224,11 @@ class Supervision:
             partial(indicators.monthly_comparisons, series, self.rules.cut_off, self.runs),
             partial(indicators.minimum_comparisons, funds, self.rules.cut_off, self.runs),
         )
-        return measure_changes(indicators.union_indicators(*comparisons))
+        return indicators.union_indicators(*comparisons)
+
+    def changes(self) -> DataFrame:
+        """The changes of all five indicators."""
+        return measure_changes(self.comparisons())
 
     def flags(self) -> DataFrame:
         """The changes with their thresholds, keys and trigger flags."""
@@ -245,7 +249,8 @@ class Supervision:
         stored = self.source.derived(REPORT.name)
         if stored is not None and self.rules == self.source.rules:
             return in_single_run(stored.drop("update_date"))
-        return report_rows(*in_parallel(self.spark, self.changes, self.reported_firms), self.rules)
+        parts = in_parallel(self.spark, self.comparisons, self.reported_firms)
+        return report_rows(*parts, self.rules)
 
 
 def report_history(source: Source) -> DataFrame:

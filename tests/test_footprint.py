@@ -1,12 +1,14 @@
 """What the jobs broadcast, shuffle and hold in one task."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from firmwatch.insights import queries as insights
-from firmwatch.jobs import monthly
+from firmwatch.jobs import exports, monthly
 from firmwatch.jobs.histories import merge_snapshots
 from firmwatch.plans.indicators import with_earlier_reading
 from firmwatch.plans.registers import History, ratings_in_force
+from firmwatch.plans.report import enrich
 from firmwatch.plans.runs import RUN, Runs
 from firmwatch.plans.supervision import Supervision
 from firmwatch.session import report_settings
@@ -155,3 +157,33 @@ def test_a_compressed_delivery_is_smaller_and_reads_back_unchanged(spark, tmp_pa
         assert bag(load_snapshot(spark, f"{folder}/{RATINGS.name}.csv", RATINGS)) == bag(rows)
         sizes[compressed] = sum(file.stat().st_size for file in folder.rglob("part-*"))
     assert sizes[True] < sizes[False] / 4
+
+
+@pytest.mark.parametrize("is_hot", [False, True])
+def test_changes_are_shuffled_once_unless_a_firm_is_hot(spark, is_hot):
+    values = "explode(array(-1.000001, -1.000001, -1.0)) AS was_value", "value * 1.0 AS now_value"
+    inn = "IF(id % 2 = 0, 0, id)" if is_hot else "id"
+    comparisons = readings(spark, inn).selectExpr("*", *values)
+    texts = (f"name AS {name}" for name in ("category", "curator", "department", "other_dep"))
+    known = readings(spark).where("inn % 5 != 4")
+    looked_up = known.selectExpr("inn", "dates", "5L AS runs", "inn > 9 AS is_credit_org", *texts)
+
+    with configured(spark, AS_IF_LARGE):
+        measured_first = bag(enrich(comparisons, looked_up))
+        columns = enrich(comparisons, looked_up).columns
+    with configured(spark, ALWAYS_SPLITTING):
+        changes = enrich(comparisons, looked_up)
+        assert bag(changes, *columns) == measured_first
+        plan = final_plan(changes)
+    assert ("skew=true" in plan, plan.count("Exchange")) == (is_hot, 3 if is_hot else 2)
+
+
+def test_an_export_is_numbered_without_shuffling_its_rows(spark, tmp_path):
+    place = str(tmp_path)
+    blank = (f"CAST(NULL AS {each.data_type}) AS {each.name}" for each in exports.EXPORTED.fields)
+    filled = {"inn": F.col("id"), "name": F.expr("md5(string(id))")}
+    exports.export_report(spark.range(20_000).selectExpr("id", *blank).withColumns(filled), place)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        exported = exports.read_export(spark, place)
+        assert "hashpartitioning" not in executed_plan(exported)
+    assert bag(exported, "row_no", "inn") == {(inn + 1, inn): 1 for inn in range(20_000)}
