@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from firmwatch.functions.numbers import AMOUNT_SUM
 from firmwatch.functions.times import timestamp
 from firmwatch.jobs.marks import advance_marks, high_water_mark, read_mark, read_since
+from firmwatch.session import small_tasks
 from firmwatch.sources.source import loaded_at
 from firmwatch.storage.parts import load_part, month_part
 from firmwatch.storage.warehouse import Edition, Warehouse
@@ -23,7 +24,9 @@ def extract_since_mark(warehouse: Warehouse, table: str, rows: DataFrame) -> Dat
     draft = warehouse.draft()
     mark = read_mark(draft, table)
     extract = read_since(rows, "load_ts", mark).withColumn("load", load_part())
-    copied = draft.read(table, draft.put_by(table, "load", extract))
+    # Each task sorts its rows by load before it writes them.
+    with small_tasks(rows.sparkSession):
+        copied = draft.read(table, draft.put_by(table, "load", extract))
     advance_marks(draft, {table: high_water_mark(copied, "load_ts")})
     draft.publish()
     return copied.withColumn("is_new", ~F.col("load_ts").eqNullSafe(timestamp(mark)))

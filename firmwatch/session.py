@@ -75,3 +75,17 @@ def _held(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
 def report_settings(spark: SparkSession) -> AbstractContextManager[None]:
     """A block that computes and stores the report, or exports or summarises it."""
     return _held(spark, _REPORT_SETTINGS)
+
+
+def small_tasks(spark: SparkSession, size: str = _TASK_INPUT) -> AbstractContextManager[None]:
+    """A block whose tasks each read about ``size``, for steps that hold all the rows they read.
+
+    Narrow rows take a few bytes in a file or shuffle, but over a hundred when sorted or grouped.
+    """
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 200)
+    settings = {
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+    }
+    return _held(spark, settings)

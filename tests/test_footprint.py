@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from firmwatch.insights import queries as insights
 from firmwatch.jobs import exports, monthly
+from firmwatch.jobs.extracts import extract_since_mark
 from firmwatch.jobs.histories import merge_snapshots
 from firmwatch.plans.indicators import with_earlier_reading
 from firmwatch.plans.registers import History, ratings_in_force
@@ -35,6 +36,14 @@ def readings(spark, inn="id"):
     return spark.range(0, 20_000, numPartitions=4).selectExpr(*subject, *others, "id AS value")
 
 
+@pytest.fixture
+def full_tasks(spark):
+    """As on large input, tasks are filled up to their size limit however many cores there are."""
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    yield
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 @pytest.fixture
 def trusts_file_size(spark, tmp_path):
     """Tells whether a table would be broadcast whose files, but not its rows, fit the limit."""
@@ -187,3 +196,12 @@ def test_an_export_is_numbered_without_shuffling_its_rows(spark, tmp_path):
         exported = exports.read_export(spark, place)
         assert "hashpartitioning" not in executed_plan(exported)
     assert bag(exported, "row_no", "inn") == {(inn + 1, inn): 1 for inn in range(20_000)}
+
+
+def test_no_task_sorts_a_whole_large_extract(spark, warehouse, tmp_path, full_tasks):
+    rows = spark.range(0, 900_000, numPartitions=6)
+    noise = (f"xxhash64(id, {seed}) AS v{seed}" for seed in range(3))
+    rows.selectExpr(*noise, f"{DAY_ONE} AS load_ts").write.parquet(str(tmp_path / "rows"))
+    extract = extract_since_mark(warehouse, "copy", spark.read.parquet(str(tmp_path / "rows")))
+    sizes = [spark.read.parquet(file).count() for file in extract.inputFiles()]
+    assert sum(sizes) == 900_000 and max(sizes) <= 300_000
