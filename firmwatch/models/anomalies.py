@@ -11,11 +11,12 @@ negative among the form's peers, the more. All expectations are averages that ar
 form is ever compared with another one.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmwatch.operators.membership import member_flag
-from firmwatch.operators.skew import splittable
+from firmwatch.operators.skew import never_broadcast, splittable
+from firmwatch.session import small_tasks
 from firmwatch.storage.scratch import materialize
 
 # A firm's own habits say more than its peers', since firms differ for good reasons.
@@ -23,18 +24,20 @@ _FIRM_WEIGHT = 0.8
 # Signs with a chance of one in ten thousand add one to a score.
 _SIGN_WEIGHT = 1 / 4
 
+# A firm's lines are looked up in pages of this many consecutive line numbers.
+_LINES_PER_PAGE = 4096
+
 _FORM = ["id", "form_id"]
 _DISTANCES = ["firm_distance", "peer_distance"]
 
 
 def _mixes(details: DataFrame) -> DataFrame:
     """One row per form and line with its ``share``. A line sent twice counts once."""
-    lines = details.groupBy(*_FORM, "line_id").agg(
-        F.expr("double(max(abs(value))) AS amount"), F.expr("any(value < 0) AS is_negative")
-    )
-    forms = lines.groupBy(*_FORM).agg(F.expr("sum(amount) AS size"))
     return (
-        lines.join(splittable(forms), _FORM)
+        details.dropna(subset=_FORM)
+        .groupBy(*_FORM, "line_id")
+        .agg(F.expr("max(double(abs(value))) AS amount"), F.expr("any(value < 0) AS is_negative"))
+        .withColumn("size", F.sum("amount").over(Window.partitionBy(*_FORM)))
         .withColumns({"share": F.expr("amount / size"), "peers": F.expr("floor(log10(size))")})
         .drop("amount", "size")
     )
@@ -44,6 +47,30 @@ def _hellinger(overlap: str) -> Column:
     return F.expr(f"IF({overlap} > 1, 0, sqrt(1 - {overlap}))")
 
 
+def _with_firm_totals(mixes: DataFrame) -> DataFrame:
+    """Add the sum of each line's shares at its firm, ``firm_total``, and the firm's ``forms``.
+
+    Joining by page and not by line keeps the lines of a form together, so that they can be added
+    up before they are shuffled again.
+    """
+    paged = mixes.withColumn("page", F.expr(f"line_id DIV {_LINES_PER_PAGE}"))
+    totals = F.expr("map_from_entries(collect_list((line_id, total))) AS totals")
+    # The shares of a form add up to one, so those of a firm add up to its number of forms.
+    forms = F.round(F.sum("shares").over(Window.partitionBy("id"))).alias("forms")
+    pages = (
+        paged.groupBy("id", "page", "line_id")
+        .agg(F.expr("sum(share) AS total"))
+        .groupBy("id", "page")
+        .agg(totals, F.expr("sum(total) AS shares"))
+        .select("id", "page", "totals", forms)
+    )
+    return (
+        paged.join(never_broadcast(splittable(pages)), ["id", "page"])
+        .withColumn("firm_total", F.expr("totals[line_id]"))
+        .drop("page", "totals")
+    )
+
+
 def _distances(mixes: DataFrame) -> DataFrame:
     """Per form, its distance from each expectation and the line most above its usual share.
 
@@ -52,16 +79,12 @@ def _distances(mixes: DataFrame) -> DataFrame:
     at_peers = mixes.groupBy("peers", "line_id").agg(
         F.expr("avg(share) AS peer_share"), F.expr("avg(int(is_negative)) AS negative_rate")
     )
-    at_firm = mixes.groupBy("id", "line_id").agg(F.expr("sum(share) AS firm_total"))
-    # The shares of a form add up to one, so those of a firm add up to its number of forms.
-    filed = at_firm.groupBy("id").agg(F.expr("round(sum(firm_total)) AS forms"))
-    at_firm = at_firm.join(splittable(filed), "id")
     others_share = F.expr("try_divide(greatest(firm_total - share, 0), forms - 1)")
     # Firms use different lines, so the peers' shares are scaled to add up to one on this form.
     peer_overlap = "sum(sqrt(share * peer_share)) / sqrt(sum(peer_share))"
     return (
-        mixes.join(materialize(at_peers, "peer_shares"), ["peers", "line_id"])
-        .join(splittable(at_firm), ["id", "line_id"])
+        _with_firm_totals(mixes)
+        .join(materialize(at_peers, "peer_shares"), ["peers", "line_id"])
         .withColumn("firm_share", others_share)
         .groupBy(*_FORM, "peers")
         .agg(
@@ -90,7 +113,8 @@ def anomaly_scores(own_funds: DataFrame, details: DataFrame, in_force: DataFrame
     ``firm_distance`` and is scored against its peers alone. A form without any of the non-zero
     ``details`` has nothing in common with any mix, and all forms are its peers.
     """
-    distances = materialize(_distances(materialize(_mixes(details), "mixes")), "forms")
+    with small_tasks(details.sparkSession):
+        distances = materialize(_distances(materialize(_mixes(details), "mixes")), "forms")
     quartiles = distances.rollup("peers").agg(
         *(
             F.percentile_approx(distance, [0.25, 0.5, 0.75]).alias(f"{distance}_quartiles")

@@ -7,6 +7,7 @@ from firmwatch.insights import queries as insights
 from firmwatch.jobs import exports, monthly
 from firmwatch.jobs.extracts import extract_since_mark
 from firmwatch.jobs.histories import merge_snapshots
+from firmwatch.models import anomalies
 from firmwatch.plans.indicators import with_earlier_reading
 from firmwatch.plans.registers import History, ratings_in_force
 from firmwatch.plans.report import enrich
@@ -16,6 +17,7 @@ from firmwatch.session import report_settings
 from firmwatch.sources.schemas import RATINGS
 from firmwatch.sources.source import LoadLog
 from firmwatch.sources.text_files import load_snapshot, write_text_file
+from firmwatch.storage.scratch import materialize
 from firmwatch.storage.warehouse import Draft
 from firmwatch.streaming import deliveries
 from tests.helpers import bag, configured, executed_plan
@@ -205,3 +207,22 @@ def test_no_task_sorts_a_whole_large_extract(spark, warehouse, tmp_path, full_ta
     extract = extract_since_mark(warehouse, "copy", spark.read.parquet(str(tmp_path / "rows")))
     sizes = [spark.read.parquet(file).count() for file in extract.inputFiles()]
     assert sum(sizes) == 900_000 and max(sizes) <= 300_000
+
+
+def test_forms_are_measured_in_one_reading_of_their_lines(spark, monkeypatch):
+    plans = {}
+
+    def noted_materialize(frame, label):
+        plans[label] = final_plan(frame)
+        return materialize(frame, label)
+
+    monkeypatch.setattr(anomalies, "materialize", noted_materialize)
+    # The two lines lie on different pages.
+    filed = [(1, 1, 9.0), (1, 10**9, 1.0), (2, 1, 1.0), (2, 10**9, 9.0), (None, 1, 5.0)]
+    rows = spark.createDataFrame(
+        [(7, *line, LOADS[0]) for line in filed],
+        "id bigint, form_id bigint, line_id bigint, value double, dates timestamp_ntz",
+    )
+    scores = anomalies.anomaly_scores(rows, rows, rows.select("form_id"))
+    assert [row.firm_distance for row in scores.collect()] == pytest.approx([0.4**0.5] * 2)
+    assert plans["mixes"].count("Exchange") == 2
