@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmwatch.session import small_tasks
 from firmwatch.sources.schemas import (
     CLIENT_COUNTS,
     COMPANIES,
@@ -21,6 +22,7 @@ from firmwatch.sources.schemas import (
     Table,
 )
 from firmwatch.sources.source import Source
+from firmwatch.storage.scratch import materialize
 
 # The columns that list the known values, and the columns of the same name that point at them.
 _LISTING = {COMPANIES: ("id", "inn"), FORMS: ("form_id",), LINES: ("line_id",)}
@@ -50,9 +52,12 @@ def key_violations(source: Source) -> DataFrame:
         )
 
     problem = "CASE WHEN key_value IS NULL THEN 'null_key' WHEN variants > 1 THEN 'conflict' END"
+    # Nearly every row is a group of its own, and a megabyte of snapshots can hold a million rows.
+    with small_tasks(source.spark, "2m"):
+        of_all_tables = reduce(DataFrame.unionByName, map(violations, (*REGISTERS, FORMS)))
+        found = materialize(of_all_tables, "violations")
     return (
-        reduce(DataFrame.unionByName, map(violations, (*REGISTERS, FORMS)))
-        .withColumn("problem", F.coalesce(F.expr(problem), F.lit("repeat")))
+        found.withColumn("problem", F.coalesce(F.expr(problem), F.lit("repeat")))
         .select("source", "load_ts", "key_value", "problem", "row_count", "variants")
     )
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from firmwatch.concurrency import in_parallel
 from firmwatch.insights import queries as insights
 from firmwatch.jobs import exports, monthly
 from firmwatch.jobs.extracts import extract_since_mark
@@ -13,15 +14,16 @@ from firmwatch.plans.registers import History, ratings_in_force
 from firmwatch.plans.report import enrich
 from firmwatch.plans.runs import RUN, Runs
 from firmwatch.plans.supervision import Supervision
+from firmwatch.quality.deliveries import key_violations
 from firmwatch.session import report_settings
-from firmwatch.sources.schemas import RATINGS
+from firmwatch.sources.schemas import FORMS, RATINGS
 from firmwatch.sources.source import LoadLog
 from firmwatch.sources.text_files import load_snapshot, write_text_file
 from firmwatch.storage.scratch import materialize
 from firmwatch.storage.warehouse import Draft
 from firmwatch.streaming import deliveries
 from tests.helpers import bag, configured, executed_plan
-from tests.sample_sources import LOADS, write_source
+from tests.sample_sources import LOADS, write_source, write_table
 from tests.test_plans import AS_IF_LARGE, DAY_ONE
 
 ALL_RUNS = Runs(tuple(LOADS))
@@ -226,3 +228,22 @@ def test_forms_are_measured_in_one_reading_of_their_lines(spark, monkeypatch):
     scores = anomalies.anomaly_scores(rows, rows, rows.select("form_id"))
     assert [row.firm_distance for row in scores.collect()] == pytest.approx([0.4**0.5] * 2)
     assert plans["mixes"].count("Exchange") == 2
+
+
+def test_the_keys_of_many_files_are_checked_in_many_tasks(spark, tmp_path, monkeypatch, full_tasks):
+    for number in range(30):
+        write_table(tmp_path / "forms" / f"{number}.parquet", FORMS.name, [(1, number, LOADS[0])])
+    forms = spark.read.schema(FORMS.loaded_schema).parquet(str(tmp_path / "forms"))
+    source = LoadLog(spark, write_source(tmp_path / "source", {}))
+    others = source.raw
+    monkeypatch.setattr(source, "raw", lambda table: forms if table == FORMS else others(table))
+
+    def check():
+        spark.sparkContext.setJobGroup("keys", "")
+        return bag(key_violations(source), "problem", "row_count", "variants")
+
+    assert in_parallel(spark, check) == [{("conflict", 30, 30): 1}]
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("keys"))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) >= 15
