@@ -15,6 +15,7 @@ from firmwatch.plans.indicators import client_totals, counted_clients, indicator
 from firmwatch.plans.registers import rating_intervals
 from firmwatch.plans.runs import in_single_run
 from firmwatch.plans.supervision import Supervision
+from firmwatch.session import small_tasks
 from firmwatch.sources.schemas import OWN_FUNDS, TIME
 from firmwatch.storage.scratch import materialize
 from firmwatch.storage.warehouse import Draft, Warehouse
@@ -57,6 +58,10 @@ def ingest_form_lines(
     """Keep ``FORM_LINES``: each line once, with its first load and its number of copies.
 
     Lines that do not say their firm, form, line and date go to quarantine.
+
+    Nearly every line is distinct, so a task holds all that it reads, and the stream keeps to
+    ``small_tasks``. Only the arriving files are split by the caller's session; for a large
+    backlog, await the stream within ``small_tasks`` too.
     """
     lines = FORM_LINES.within(warehouse, buckets)
     is_complete = F.expr(
@@ -74,7 +79,9 @@ def ingest_form_lines(
         keys = lines.with_part(arrived.select(*OWN_FUNDS.columns))
         lines.upsert(draft, keys, partial(_with_stored_copies, arrived))
 
-    return start_publishing(own_funds, warehouse, FORM_LINES.name, apply_batch, every)
+    # A stream takes a copy of the session's settings when it starts.
+    with small_tasks(own_funds.sparkSession):
+        return start_publishing(own_funds, warehouse, FORM_LINES.name, apply_batch, every)
 
 
 def keep_client_totals(

@@ -16,12 +16,13 @@ from firmwatch.plans.runs import RUN, Runs
 from firmwatch.plans.supervision import Supervision
 from firmwatch.quality.deliveries import key_violations
 from firmwatch.session import report_settings
-from firmwatch.sources.schemas import FORMS, RATINGS
+from firmwatch.sources.schemas import FORMS, OWN_FUNDS, RATINGS
 from firmwatch.sources.source import LoadLog
 from firmwatch.sources.text_files import load_snapshot, write_text_file
 from firmwatch.storage.scratch import materialize
 from firmwatch.storage.warehouse import Draft
-from firmwatch.streaming import deliveries
+from firmwatch.streaming import deliveries, facts
+from firmwatch.streaming.commits import read_stream
 from tests.helpers import bag, configured, executed_plan
 from tests.sample_sources import LOADS, write_source, write_table
 from tests.test_plans import AS_IF_LARGE, DAY_ONE
@@ -247,3 +248,21 @@ def test_the_keys_of_many_files_are_checked_in_many_tasks(spark, tmp_path, monke
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("keys"))
     stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
     assert max(stage.numTasks for stage in stages if stage) >= 15
+
+
+def test_a_stream_of_lines_keeps_small_tasks_to_itself(spark, warehouse, tmp_path, monkeypatch):
+    task_size, sizes = "spark.sql.adaptive.advisoryPartitionSizeInBytes", []
+
+    def noted_materialize(frame, label):
+        sizes.append(frame.sparkSession.conf.get(task_size))
+        return materialize(frame, label)
+
+    monkeypatch.setattr(facts, "materialize", noted_materialize)
+    write_table(tmp_path / "lines" / "0.parquet", OWN_FUNDS.name, [(1, 2, 3, None, *LOADS[:2])] * 2)
+    before = spark.conf.get(task_size)
+    lines = read_stream(spark, str(tmp_path / "lines"), OWN_FUNDS)
+    stream = facts.ingest_form_lines(lines, warehouse)
+    assert spark.conf.get(task_size) == before
+    stream.awaitTermination()
+    assert sizes == ["8m"]
+    assert bag(facts.FORM_LINES.read(warehouse.published()), "copies") == {(2,): 1}
