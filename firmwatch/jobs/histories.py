@@ -28,6 +28,7 @@ from firmwatch.operators.history import (
     scd2_apply,
     sightings,
 )
+from firmwatch.operators.skew import key_by_key
 from firmwatch.plans.registers import History
 from firmwatch.plans.runs import Runs
 from firmwatch.sources.schemas import Field
@@ -115,10 +116,21 @@ def _store(
     if history.month_of:
         # Otherwise every task would write a small file for every month.
         parted = parted.hint("rebalance", _PART)
+    _write(draft, history, parted, replaced, rejected_rows(delivered, history.tracking), loads)
+
+
+def _write(
+    draft: Draft,
+    history: History,
+    parted: DataFrame,
+    replaced: Collection[str],
+    rejected: DataFrame,
+    loads: Sequence[datetime],
+) -> None:
     in_parallel(
         draft.spark,
         partial(draft.add_by, history.name, _PART, parted, replaced),
-        lambda: draft.append(quarantine_of(history), rejected_rows(delivered, history.tracking)),
+        partial(draft.append, quarantine_of(history), rejected),
     )
     draft.note_times(history.name, loads)
 
@@ -145,6 +157,27 @@ def merge_sightings(
     _store(draft, history, versions, replaced, delivered, loads)
 
 
+def merge_runs(draft: Draft, history: History, rows: DataFrame, runs: Runs) -> None:
+    """Merge stored ``rows`` that carry their runs, as one snapshot for each of the new ``runs``.
+
+    Only the keys that may vary are shuffled. The versions of all others go from file to file.
+    """
+    tracking, loads = history.tracking, runs.times
+    stored = open_versions(draft, history) if merged_loads(draft, history) else None
+    may_vary = runs.may_vary(rows, stored, tracking)
+    seen, sharing_a_key = runs.sightings(materialize(rows.where(may_vary), "rows"), tracking)
+    if stored is None:
+        versions, replaced = next_versions(None, seen, loads, tracking), [OPEN]
+        steady = runs.first_versions(rows.where(~may_vary), tracking)
+    else:
+        merged = next_versions(stored.where(may_vary), seen, loads, tracking)
+        versions, replaced = _changed_months(history, merged, loads)
+        steady = read_history(draft, history, replaced).where(~may_vary)
+    parted = _with_part(versions.unionByName(steady), history)
+    rejected = key_by_key(sharing_a_key, tracking.key, partial(rejected_rows, tracking=tracking))
+    _write(draft, history, parted, replaced, rejected, loads)
+
+
 def merge_snapshots(
     draft: Draft,
     history: History,

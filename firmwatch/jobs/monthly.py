@@ -20,7 +20,7 @@ from firmwatch.functions.times import timestamp_sql
 from firmwatch.jobs.gate import judge_delivery
 from firmwatch.jobs.histories import (
     marks_per_run,
-    merge_sightings,
+    merge_runs,
     merge_snapshots,
     merged_loads,
     narrow_history,
@@ -39,7 +39,7 @@ from firmwatch.plans.registers import (
 from firmwatch.plans.runs import RUNS, Runs
 from firmwatch.plans.supervision import Supervision
 from firmwatch.rules import STANDARD_RULES, Rules
-from firmwatch.session import report_settings
+from firmwatch.session import run_settings
 from firmwatch.sources.fixes import CorrectedSource
 from firmwatch.sources.schemas import COMPANIES, RATINGS, REPORT
 from firmwatch.sources.source import Source
@@ -123,7 +123,7 @@ class _Pass:
         for step, action in actions.items():
             if step not in finished:
                 _log.info("%s: %s", self.job, step)
-                with scratch_scope(self.draft.spark):
+                with run_settings(self.draft.spark), scratch_scope(self.draft.spark):
                     action()
                 finished.append(step)
                 self.draft.save_progress(self.job)
@@ -153,14 +153,12 @@ class _Pass:
             intervals = rating_intervals(ratings, ["run_no"])
             self.draft.replace(CATEGORY_INTERVALS, intervals.select("run_no", *_INTERVAL_COLUMNS))
 
-        with report_settings(staged.spark):
-            in_parallel(staged.spark, keep_report, keep_intervals)
+        in_parallel(staged.spark, keep_report, keep_intervals)
         self.draft.notes[RULES_NOTE] = self.rules.to_json()
 
     def _merge_report(self) -> None:
         draft, runs = self.draft, self.runs
-        seen, sharing_a_key = runs.sightings(draft.read(REPORT.name), TRIGGER_HISTORY.tracking)
-        merge_sightings(draft, TRIGGER_HISTORY, seen, sharing_a_key, runs.times)
+        merge_runs(draft, TRIGGER_HISTORY, draft.read(REPORT.name), runs)
         draft.replace(METADATA, marks_per_run(draft, ALL_HISTORIES, runs, finished_runs(draft)[0]))
 
     def _publish(self) -> None:

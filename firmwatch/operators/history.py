@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmwatch.functions.times import OPEN_END, seconds, timestamp, timestamp_sql, timestamps
+from firmwatch.operators.skew import splittable
 
 VALIDITY = ("effective_from", "effective_to", "is_deleted")
 
@@ -90,21 +91,17 @@ def rejected_rows(snapshots: DataFrame, tracking: Tracking) -> DataFrame:
     for all rows of its key.
     """
     rows = snapshots.select(tracking.key, *tracking.fields, "load_ts")
-    group, lacks_key = F.struct(tracking.key, "load_ts"), f"`{tracking.key}` IS NULL"
-    suspects = (
-        rows.groupBy(tracking.key, "load_ts")
-        .count()
-        .where(f"count > 1 OR {lacks_key}")
-        .select(group.alias("_suspect"), F.expr("count AS _rows_of_key"))
-    )
-    return (
-        rows.join(suspects, group == F.col("_suspect"))
+    group, row_count = [tracking.key, "load_ts"], F.expr("count(*) AS row_count")
+    sizes = rows.groupBy(*group).agg(F.expr("count(*) AS _rows_of_key"))
+    conflicts = (
+        splittable(rows.join(splittable(sizes.where("_rows_of_key > 1")), group))
         .groupBy(*rows.columns, "_rows_of_key")
-        .agg(F.expr("count(*) AS row_count"))
-        .where(f"row_count < _rows_of_key OR {lacks_key}")
-        .withColumn("problem", F.expr(f"IF({lacks_key}, 'null_key', 'conflict')"))
-        .drop("_rows_of_key")
+        .agg(row_count)
+        .where("row_count < _rows_of_key")
+        .select(*rows.columns, "row_count", F.lit("conflict").alias("problem"))
     )
+    keyless = rows.where(F.isnull(tracking.key)).groupBy(*rows.columns).agg(row_count)
+    return conflicts.unionByName(keyless.withColumn("problem", F.lit("null_key")))
 
 
 def next_versions(

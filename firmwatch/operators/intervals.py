@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 
 from firmwatch.functions.times import OPEN_END, day_number, seconds, timestamp, timestamps
 from firmwatch.operators.history import is_open
-from firmwatch.operators.skew import GREATEST, LEAST, TOTAL, Ordering, never_broadcast, running
+from firmwatch.operators.skew import (
+    GREATEST,
+    LEAST,
+    TOTAL,
+    Ordering,
+    key_by_key,
+    never_broadcast,
+    running,
+    splittable,
+)
 from firmwatch.storage.scratch import materialize
 
 BOUNDS = ("effective_from", "effective_to")
@@ -54,15 +63,18 @@ def intervals_from_snapshots(
     interval by a row number, so even countless copies of one event spread over all tasks.
     """
     numbered = events.dropna(subset=[*keys, at]).withColumn("_row", F.monotonically_increasing_id())
-    numbered = materialize(numbered, "events")
-    ends = holding_intervals(numbered, keys, at, [*precedence, "_row"])
-    superseded_end = F.col("effective_from") - seconds(1)
-    return (
-        numbered.withColumnRenamed(at, "effective_from")
-        .join(ends.select("_row", "effective_to"), "_row", "left")
-        .withColumn("effective_to", F.coalesce("effective_to", superseded_end))
-        .drop("_row")
-    )
+    same_row, superseded_end = [keys[-1], "_row"], F.col("effective_from") - seconds(1)
+
+    def with_ends(rows: DataFrame) -> DataFrame:
+        starts = rows.withColumnRenamed(at, "effective_from")
+        ends = holding_intervals(rows, keys, at, [*precedence, "_row"])
+        return (
+            starts.join(splittable(ends.select(*same_row, "effective_to")), same_row, "left")
+            .withColumn("effective_to", F.coalesce("effective_to", superseded_end))
+            .select(*starts.drop("_row").columns, "effective_to")
+        )
+
+    return key_by_key(materialize(numbered, "events"), keys[-1], with_ends)
 
 
 def merge_periods(

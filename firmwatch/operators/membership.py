@@ -2,10 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmwatch.operators.skew import splittable
+from firmwatch.storage.scratch import materialize
+
+# A sieve has this many bits per member until it reaches its greatest size, 32 MB.
+_BITS_PER_MEMBER = 32
+MOST_SIEVE_WORDS = 2**22
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -38,6 +43,29 @@ def member_flag(rows: DataFrame, members: DataFrame, on: Sequence[str], name: st
     return rows.join(splittable(listed), list(on), "left").fillna(False, [name])
 
 
+def sieve(hashes: DataFrame, column: str) -> Column:
+    """A test that passes every value of ``column`` whose ``xxhash64`` is a stored ``hash``.
+
+    It needs no join, so it sorts out rows before they are shuffled. About one in thirty other
+    values passes too, and more once there are over eight million members.
+    """
+    words = min(hashes.count() * _BITS_PER_MEMBER // 64 + 1, MOST_SIEVE_WORDS)
+
+    def place(value: str) -> tuple[Column, Column]:
+        word, bit = f"int(pmod({value} >> 6, {words}))", f"shiftleft(1L, int({value} & 63))"
+        return F.expr(word), F.expr(bit)
+
+    blank = hashes.sparkSession.range(words).selectExpr("int(id) AS word", "0L AS bits")
+    marked = blank.union(hashes.select(*place("hash")))
+    bitmap = (
+        marked.groupBy("word")
+        .agg(F.expr("bit_or(bits) AS bits"))
+        .agg(F.expr("sort_array(collect_list(struct(word, bits))).bits AS bitmap"))
+    )
+    word, bit = place(f"xxhash64(`{column}`)")
+    return F.get(materialize(bitmap, "sieve").scalar(), word).bitwiseAND(bit) != 0
+
+
 def differences(before: DataFrame, after: DataFrame) -> DataFrame:
     """The distinct rows found on one ``side`` only, ``before`` or ``after``, in one shuffle."""
     sides = before.selectExpr("*", "false AS _is_after").unionByName(

@@ -1,6 +1,7 @@
 """Building blocks that keep a hot key from landing in a single task."""
 
 from collections.abc import Callable, Sequence
+from contextvars import ContextVar
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,8 +16,14 @@ MOST_PARTNERS = 64
 PARTNERS_PER_CUT = 65_536
 _CUTS, _CELL = "_cuts", "_cell"
 
+# A key with up to this many rows is left to one task, even if they are all paired with each other.
+MOST_ROWS_TOGETHER = 1024
+
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
+# Set while ``key_by_key`` builds the plan for rows among which it has found no hot key.
+_NO_HOT_KEY: ContextVar[bool] = ContextVar("no_hot_key", default=False)
+
 
 def splittable(frame: DataFrame) -> DataFrame:
     """The same rows, in a form that lets adaptive execution split the hot keys of a join.
@@ -25,7 +32,7 @@ def splittable(frame: DataFrame) -> DataFrame:
     it relies on the join's partitioning. Grouping by the join key just before or after the join
     defeats that. A ``coalesce`` that merges nothing makes Spark forget the partitioning between.
     """
-    return frame.coalesce(_ANY_NUMBER_OF_PARTITIONS)
+    return frame if _NO_HOT_KEY.get() else frame.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
 def splits_before_grouping(spark: SparkSession) -> bool:
@@ -49,6 +56,34 @@ def _group_sizes(side: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return side.groupBy(*keys).agg(F.count("*").alias(name))
 
 
+def key_by_key(rows: DataFrame, key: str, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The result of ``compute(rows)``, if rows that differ in ``key`` never meet in it.
+
+    Keys are counted first, for which the rows should be stored. Those of ordinary keys are then
+    shuffled once, and every join, grouping and window that includes the key finds them in place.
+    Hot keys and null are computed apart, and are spread anew by each step. So are all rows in a
+    session that shuffles for every join anyway.
+    """
+    if rows.sparkSession.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true":
+        return compute(rows)
+    keyed, apart = rows.where(F.isnotnull(key)), rows.where(F.isnull(key))
+    sizes = _group_sizes(keyed, [key], "_rows")
+    hot = materialize(sizes.where(f"_rows > {MOST_ROWS_TOGETHER}").select(key), "hot")
+    if not hot.isEmpty():
+        apart = apart.unionByName(splittable(keyed.join(hot, key, "semi")))
+        keyed = keyed.join(hot, key, "anti")
+
+    # A key's rows compress well side by side, and no reader's filter or projection gets into a
+    # list, so all readers share this shuffle.
+    packed = keyed.groupBy(key).agg(F.collect_list(F.struct(*rows.drop(key).columns)).alias("_own"))
+    entered = _NO_HOT_KEY.set(True)
+    try:
+        result = compute(packed.select(key, F.inline("_own")).select(*rows.columns))
+    finally:
+        _NO_HOT_KEY.reset(entered)
+    return splittable(result) if apart.isEmpty() else splittable(result).unionByName(compute(apart))
+
+
 def _across_cuts(pairs: DataFrame, found: str) -> DataFrame:
     """Keep a left row without partner only if it found none in any cut, and then just once."""
     same_row = Window.partitionBy(*pairs.drop(_CELL).columns).orderBy(_CELL)
@@ -79,7 +114,7 @@ def spread_pairs(
     has_key = F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in on))
     partners = _group_sizes(right.where(has_key), on, "_partners")
     many_partners = partners.where(f"_partners > {MOST_PARTNERS}")
-    if many_partners.isEmpty():
+    if _NO_HOT_KEY.get() or many_partners.isEmpty():
         return join(left, right, on)
 
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -174,7 +209,7 @@ def running(
     )
     return (
         tiled.withColumn("_within", accumulation.aggregate("_value").over(rows_before))
-        .join(carried, tile, "left")
+        .join(splittable(carried), tile, "left")
         .withColumn(name, accumulation.combine(F.col("_carried"), F.col("_within")))
         .drop("_tile", "_value", "_within", "_carried")
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from firmwatch.functions.numbers import or_zero
 from firmwatch.functions.text import recode
 from firmwatch.functions.times import timestamp
-from firmwatch.operators.skew import splittable, spread_pairs
+from firmwatch.operators.skew import key_by_key, splittable, spread_pairs
 from firmwatch.operators.temporal import SLOT, prior_period_join, valid_time_join
 from firmwatch.plans.runs import (
     AFTER_ALL_LOADS,
@@ -75,27 +75,36 @@ def _stated_totals(own_funds: DataFrame, totals: DataFrame, forms: DataFrame) ->
 
 def _of_supervised_firms(stated: DataFrame, firms: DataFrame) -> DataFrame:
     # A firm repeats its total on the form of every branch; these are united before the join by id.
-    return united(_with_version(united(stated), firms, "id", "inn", "name").select(*READING))
+    return _with_version(united(stated), firms, "id", "inn", "name").select(*READING)
 
 
 def indicator_own_funds(own_funds: DataFrame, totals: DataFrame, scope: FundsScope) -> DataFrame:
     """The distinct readings of own funds, by the registers as they were on each date."""
-    return _of_supervised_firms(_stated_totals(own_funds, totals, scope.forms), scope.firms)
+    return united(_of_supervised_firms(_stated_totals(own_funds, totals, scope.forms), scope.firms))
 
 
 def indicator_required(required_funds: DataFrame, scope: FundsScope) -> DataFrame:
     """The distinct readings of the required minimum, from any line of a form in force."""
     minimums = _stated(required_funds, scope.forms, BELOW_MINIMUM.name)
-    return _of_supervised_firms(minimums, scope.firms)
+    return united(_of_supervised_firms(minimums, scope.firms))
 
 
 def funds_indicators(
-    own_funds: DataFrame, required_funds: DataFrame, totals: DataFrame, scope: FundsScope
+    own_funds: DataFrame,
+    required_funds: DataFrame,
+    totals: DataFrame,
+    scope: FundsScope,
+    *,
+    repeats_matter: bool = True,
 ) -> DataFrame:
-    """The readings of both funds indicators, which share their way through the registers."""
+    """The readings of both funds indicators, which share their way through the registers.
+
+    Unless ``repeats_matter``, a reading comes once for each firm of its tax number and name.
+    """
     minimums = _stated(required_funds, scope.forms, BELOW_MINIMUM.name)
     stated = _stated_totals(own_funds, totals, scope.forms).unionByName(minimums)
-    return _of_supervised_firms(stated, scope.firms)
+    readings = _of_supervised_firms(stated, scope.firms)
+    return united(readings) if repeats_matter else readings
 
 
 def counted_clients(client_counts: DataFrame) -> DataFrame:
@@ -110,7 +119,9 @@ def counted_clients(client_counts: DataFrame) -> DataFrame:
 
 def client_totals(counts: DataFrame, runs: Runs = AFTER_ALL_LOADS) -> DataFrame:
     """The ``counted_clients`` totalled per date, tax number and indicator, stored."""
-    return materialize(runs.distinct_sum(counts, ["dates", "inn", "trg_name"], "value"), "totals")
+    keys = ["dates", "inn", "trg_name"]
+    total = partial(runs.distinct_sum, keys=keys, value="value")
+    return materialize(key_by_key(counts.select(*keys, "value", RUNS), "inn", total), "totals")
 
 
 def indicator_clients(totals: DataFrame, names: DataFrame) -> DataFrame:

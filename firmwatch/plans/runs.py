@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from firmwatch.functions.times import END_OF_TIME, OPEN_END, timestamp_sql, timestamps
 from firmwatch.operators.history import Tracking, live, sightings
+from firmwatch.operators.membership import sieve
 from firmwatch.operators.skew import splits_before_grouping, splittable
 from firmwatch.storage.scratch import materialize
 
@@ -71,6 +72,20 @@ def in_single_run(rows: DataFrame) -> DataFrame:
     return rows.withColumn(RUNS, F.expr("1L"))
 
 
+def _digests(rows: DataFrame, tracking: Tracking, side: str) -> DataFrame:
+    """Per row: its key's ``hash``, its ``side``, and 120 bits of the SHA-256 of key and state."""
+    text = F.to_json(
+        F.struct(tracking.key, *tracking.fields),
+        {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"},
+    )
+    return rows.withColumn("_digest", F.sha2(text, 256)).selectExpr(
+        f"xxhash64(`{tracking.key}`) AS hash",
+        f"{side} AS side",
+        "bigint(conv(left(_digest, 15), 16, 10)) AS high",
+        "bigint(conv(right(_digest, 15), 16, 10)) AS low",
+    )
+
+
 @dataclass(frozen=True)
 class Runs:
     """The runs of one pass, in order. Each sees what had been loaded up to its time."""
@@ -169,26 +184,58 @@ class Runs:
         totals = only_in(totals, _set_of(self._each_bit(f"_sums[{{bit}}] = `{value}`")))
         return totals.select(*keys, F.col(value).cast(rows.schema[value].dataType), RUNS)
 
+    def may_vary(self, rows: DataFrame, stored: DataFrame | None, tracking: Tracking) -> Column:
+        """A test of the key that only steady keys fail, given a history's ``stored`` open versions.
+
+        Every run finds a steady key as it was stored. Where there is no history yet, a steady key
+        has one row, which stays from its first run on.
+        """
+        key, every_run = tracking.key, (1 << len(self.times)) - 1
+        if stored is None:
+            stays = f"({RUNS} | ({RUNS} - 1)) = {every_run} AND `{key}` IS NOT NULL"
+            narrow = rows.selectExpr(f"xxhash64(`{key}`) AS hash", f"IF({stays}, 1, 2) AS weight")
+            steady = "sum(weight) = 1"
+        else:
+            # Only one row of each of the sides 2 and 3 add up to 5.
+            reported = _digests(rows, tracking, f"IF({RUNS} = {every_run}, 2, 6)")
+            narrow = reported.union(_digests(live(stored), tracking, "3"))
+            steady = "sum(side) = 5 AND bit_xor(high) = 0 AND bit_xor(low) = 0"
+        varying = narrow.groupBy("hash").agg(F.expr(f"{steady} AS steady")).where("NOT steady")
+        return sieve(materialize(varying.select("hash"), "varying"), key)
+
+    def first_versions(self, rows: DataFrame, tracking: Tracking) -> DataFrame:
+        """The only version that each row of a steady key has in a new history."""
+        first_run = F.expr(f"{len(self.times)} - bit_count({RUNS})")
+        starts = [tracking.first_start or self.times[0], *self.times[1:]]
+        validity = {
+            "effective_from": F.get(timestamps(starts), first_run),
+            "effective_to": F.expr(timestamp_sql(OPEN_END)),
+            "is_deleted": F.lit(0),
+            "load_ts": F.get(timestamps(self.times), first_run),
+        }
+        return rows.withColumns(validity).select(*tracking.columns, "load_ts")
+
     def sightings(self, rows: DataFrame, tracking: Tracking) -> tuple[DataFrame, DataFrame]:
-        """Stored rows as a snapshot per run: their ``sightings``, and the rows that share a key.
+        """Stored rows as a snapshot per run: their ``sightings``, and those that may share a key.
 
-        Only where a key has several rows are they copied per run and compared. A key's sole row
-        brings its state in the first run of a stretch, and after that just stays as it was.
+        Only where a key may have several rows are they copied per run and compared. A key's sole
+        row brings its state in the first run of a stretch, and after that just stays as it was.
         """
         key = tracking.key
-        several = _set_of(self._each_bit(f"sum(bit_get({RUNS}, {{bit}})) > 1")).alias("_several")
-        repeated = materialize(rows.groupBy(key).agg(several).where("_several != 0"), "repeated")
-        marked = rows.join(repeated, key, "left").fillna(0, ["_several"])
+        repeated = (
+            rows.groupBy(F.xxhash64(key).alias("hash"))
+            .agg(F.expr(f"sum(bit_count({RUNS})) > bit_count(bit_or({RUNS})) AS several"))
+            .where("several")
+        )
+        may_repeat = sieve(materialize(repeated.select("hash"), "repeated"), key) | F.isnull(key)
 
-        def snapshots(runs: str) -> DataFrame:
-            copies = self.copy_per_run(only_in(marked, F.expr(runs)))
-            return splittable(copies).withColumnRenamed(RUN, "load_ts")
+        def snapshots(chosen: Column) -> DataFrame:
+            return self.copy_per_run(rows.where(chosen)).withColumnRenamed(RUN, "load_ts")
 
-        sharing = snapshots(f"{RUNS} & _several").where("_several != 0")
+        sharing = snapshots(may_repeat)
         starts = F.expr(f"bit_get(shiftleft({RUNS}, 1), run_no) = 0")
-        state = F.when(starts, tracking.state).alias("state")
-        sole = snapshots(f"{RUNS} & ~_several").select(key, "load_ts", state)
-        return sole.unionByName(sightings(sharing, tracking)), sharing
+        sole = snapshots(~may_repeat).select(key, "load_ts", F.when(starts, tracking.state))
+        return sightings(sharing, tracking).union(sole), sharing
 
 
 # A single run that sees every load.

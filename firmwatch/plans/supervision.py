@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from firmwatch.concurrency import computed_once, in_parallel
 from firmwatch.operators.history import next_versions, scd2_init
-from firmwatch.operators.skew import never_broadcast, splittable
+from firmwatch.operators.skew import key_by_key, never_broadcast, splittable
 from firmwatch.operators.temporal import IntervalLookup
 from firmwatch.plans import indicators, registers
 from firmwatch.plans.indicators import FundsScope, dated_after
@@ -36,7 +36,7 @@ from firmwatch.plans.runs import (
     in_single_run,
     united,
 )
-from firmwatch.rules import FUNDS, MONTH_GAP_DAYS, SUPERVISED_LICENSES, TOTAL_LINE, Rules
+from firmwatch.rules import BELOW_MINIMUM, MONTH_GAP_DAYS, SUPERVISED_LICENSES, TOTAL_LINE, Rules
 from firmwatch.session import report_settings
 from firmwatch.sources.schemas import (
     CLIENT_COUNTS,
@@ -146,8 +146,10 @@ class Supervision:
         return copies if self.runs.is_single else never_broadcast(copies)
 
     def _categories(self) -> IntervalLookup:
-        ratings = self.runs.copy_per_run(self._growing(RATINGS))
-        intervals = materialize(registers.ratings_in_force(ratings, [RUN]), "categories")
+        def in_force(ratings: DataFrame) -> DataFrame:
+            return registers.ratings_in_force(self.runs.copy_per_run(ratings), [RUN])
+
+        intervals = materialize(key_by_key(self._growing(RATINGS), "inn", in_force), "categories")
         return IntervalLookup(self._to_join(intervals), [RUN, "inn"])
 
     def _curators(self) -> DataFrame:
@@ -199,11 +201,14 @@ class Supervision:
         return materialize(self.own_funds(self.horizon), "own_funds")
 
     @computed_once
-    def recent_funds(self) -> DataFrame:
+    def recent_funds(self, repeats_matter: bool = True) -> DataFrame:
         """The readings of own funds and of minimums that the report needs, stored."""
         totals, scope = in_parallel(self.spark, self.total_lines, self.funds_scope)
         own, required = (self._growing(each, self.horizon) for each in (OWN_FUNDS, REQUIRED_FUNDS))
-        return materialize(indicators.funds_indicators(own, required, totals, scope), "funds")
+        readings = indicators.funds_indicators(
+            own, required, totals, scope, repeats_matter=repeats_matter
+        )
+        return materialize(readings, "funds")
 
     @computed_once
     def recent_clients(self) -> DataFrame:
@@ -215,17 +220,25 @@ class Supervision:
         comparisons = indicators.monthly_comparisons(readings, self.rules.cut_off, self.runs)
         return flag_changes(measure_changes(comparisons), self.rules)
 
-    def comparisons(self) -> DataFrame:
-        """The comparisons of all five indicators; some may be repeated."""
-        funds, clients = in_parallel(self.spark, self.recent_funds, self.recent_clients)
-        series = indicators.of_indicator(funds, FUNDS.name).unionByName(clients)
+    def _readings(self) -> DataFrame:
+        """All readings that the report needs; some may be repeated."""
+        parts = partial(self.recent_funds, False), self.recent_clients
+        funds, clients = in_parallel(self.spark, *parts)
+        return funds.unionByName(clients)
+
+    def _compared(self, readings: DataFrame) -> DataFrame:
+        series = readings.where(F.col("trg_name") != BELOW_MINIMUM.name)
         comparisons = in_parallel(
             self.spark,
             partial(indicators.monthly_comparisons, series, self.rules.cut_off, self.runs),
-            partial(indicators.minimum_comparisons, funds, self.rules.cut_off, self.runs),
+            partial(indicators.minimum_comparisons, readings, self.rules.cut_off, self.runs),
         )
         return indicators.union_indicators(*comparisons)
 
+    def comparisons(self) -> DataFrame:
+        """The comparisons of all five indicators; some may be repeated."""
+        return self._compared(self._readings())
+
     def changes(self) -> DataFrame:
         """The changes of all five indicators."""
         return measure_changes(self.comparisons())
@@ -234,23 +247,27 @@ class Supervision:
         """The changes with their thresholds, keys and trigger flags."""
         return flag_changes(self.changes(), self.rules)
 
+    def _looked_up(self, readings: DataFrame, context: Context) -> DataFrame:
+        return look_up_context(dated_after(readings, self.rules.cut_off), context, self.runs)
+
     def reported_firms(self) -> DataFrame:
         """The firms and dates of the report, with what the registers say about them.
 
         Every reading after the cut-off gives a report row, so the readings name them all.
         """
-        parts = self.recent_funds, self.recent_clients, self.context
-        funds, clients, context = in_parallel(self.spark, *parts)
-        reported = dated_after(funds.unionByName(clients), self.rules.cut_off)
-        return look_up_context(reported, context, self.runs)
+        return self._looked_up(*in_parallel(self.spark, self._readings, self.context))
 
     def report(self) -> DataFrame:
         """The rows of the report, each with the runs that it is in."""
         stored = self.source.derived(REPORT.name)
         if stored is not None and self.rules == self.source.rules:
             return in_single_run(stored.drop("update_date"))
-        parts = in_parallel(self.spark, self.comparisons, self.reported_firms)
-        return report_rows(*parts, self.rules)
+        readings, context = in_parallel(self.spark, self._readings, self.context)
+
+        def of_firms(own: DataFrame) -> DataFrame:
+            return report_rows(self._compared(own), self._looked_up(own, context), self.rules)
+
+        return key_by_key(readings, "inn", of_firms)
 
 
 def report_history(source: Source) -> DataFrame:

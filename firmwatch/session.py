@@ -32,8 +32,15 @@ _REPORT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task that both joins and groups holds many times the bytes that it reads.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": _TASK_INPUT,
+    "spark.sql.files.maxPartitionBytes": _TASK_INPUT,
+    # Tasks of that size should still take many small files each.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Rows that lie together by firm are joined by firm and date where they are.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
+_RUN_SETTINGS = _REPORT_SETTINGS | {"spark.sql.parquet.compression.codec": "zstd"}
+
 # Per session and setting: how many blocks hold it, and its value before the first of them.
 _holders: Counter[tuple[SparkSession, str]] = Counter()
 _before: dict[tuple[SparkSession, str], str | None] = {}
@@ -77,6 +84,11 @@ def report_settings(spark: SparkSession) -> AbstractContextManager[None]:
     return _held(spark, _REPORT_SETTINGS)
 
 
+def run_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block that makes a step of a monthly run."""
+    return _held(spark, _RUN_SETTINGS)
+
+
 def small_tasks(spark: SparkSession, size: str = _TASK_INPUT) -> AbstractContextManager[None]:
     """A block whose tasks each read about ``size``, for steps that hold all the rows they read.
 
