catch_up_with_fixes: make the corrected run in the backlog's pass

Symptom: A catch-up with manual fixes read every source table three times and computed and merged the whole report three times.
Evidence: The corrected run cut the backlog into three passes; at sf0.01 they read 1,388,443 rows in 276 scans and 459 stages and shuffled 8.1 MB, with 222 MB in the largest task.
Fix: One pass now carries the corrected run too: its curator list replaces the staged one, and its client counts are staged apart and count in that run only. So that the report's tasks do not grow, the list of credit organisations is deduplicated once, outside them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 6123 -> 4294 s, shuffle 9.76 -> 7.92 GB, spill 0.00 -> 0.00 GB, read 10.77 -> 7.32 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 562 -> 470 MB; at 6 GB of input CPU 21761 -> 15702 s, shuffle 59.47 -> 48.44 GB, spill 0.00 -> 0.00 GB, read 64.93 -> 43.80 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 973 -> 1141 MB.

@@ -10,7 +10,16 @@ from firmwatch.concurrency import computed_once, in_parallel
 from firmwatch.functions.times import timestamp_sql
 from firmwatch.jobs.histories import read_history
 from firmwatch.plans.registers import REGISTER_HISTORIES
-from firmwatch.sources.schemas import REGISTERS, SOURCE_TABLES, TEXT, Field, Table
+from firmwatch.sources.fixes import CorrectedSource
+from firmwatch.sources.schemas import (
+    CLIENT_COUNTS,
+    CURATORS,
+    REGISTERS,
+    SOURCE_TABLES,
+    TEXT,
+    Field,
+    Table,
+)
 from firmwatch.sources.source import Delivery, Source, loaded_between
 from firmwatch.storage.parts import load_part, load_part_name
 from firmwatch.storage.warehouse import Draft, Edition, Warehouse
@@ -21,6 +30,10 @@ def staging_of(table: Table) -> str:
     return f"staging/{table.name}"
 
 
+def _restated_note(table: Table) -> str:
+    return f"restated/{staging_of(table)}"
+
+
 class StagedSource(Source):
     """The staging tables of an edition as a source, with the histories of its registers."""
 
@@ -63,7 +76,7 @@ def _stage_table(
     if table.is_snapshot:
         _stage_snapshots(draft, source, table, loaded_between(rows, after, until), after, until)
         return
-    restated = f"restated/{name}"
+    restated = _restated_note(table)
     if after is None or source.restates(table) or draft.notes.get(restated):
         draft.replace(name, loaded_between(rows, None, until))
     else:
@@ -88,6 +101,30 @@ def _stage_snapshots(
     draft.note_times(name, [load for load in loads if after < load <= until])
 
 
+def stage_corrections(
+    draft: Draft, corrections: Draft, source: CorrectedSource, after: datetime | None
+) -> None:
+    """Correct one of the runs that ``draft`` has staged, given the run before it in ``after``.
+
+    Its curator list takes the place of the delivered one. The other runs need the client counts
+    as delivered, so the corrected ones are staged apart, in ``corrections``.
+    """
+    name, until = staging_of(CURATORS), source.run_ts
+    loads = (load for load in draft.noted_times(name) if (after or datetime.min) < load <= until)
+    curators = loaded_between(source.rows(CURATORS), after, until).withColumn("load", load_part())
+    in_parallel(
+        draft.spark,
+        partial(draft.add_by, name, "load", curators, [load_part_name(load) for load in loads]),
+        partial(_stage_table, corrections, source, CLIENT_COUNTS, after, until),
+    )
+
+
+def show_corrections(draft: Draft, corrections: Draft) -> None:
+    """Show the client counts of ``stage_corrections``, for the next delivery to replace."""
+    draft.adopt(staging_of(CLIENT_COUNTS), corrections)
+    draft.notes[_restated_note(CLIENT_COUNTS)] = True
+
+
 def keep_latest_snapshots(draft: Draft, until: datetime) -> None:
     """Leave in each snapshot table only the latest snapshot up to ``until``."""
     for name in (staging_of(table) for table in SOURCE_TABLES if table.is_snapshot):

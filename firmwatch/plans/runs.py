@@ -141,6 +141,12 @@ class Runs:
         }
         return only_in(both, runs).withColumns(bounds).drop("_presumed", "load_ts")
 
+    def replaced_in(self, run_ts: datetime, rows: DataFrame, others: DataFrame) -> DataFrame:
+        """The distinct rows if one run sees the ``others`` in their place."""
+        run = 1 << self.times.index(run_ts)
+        kept = only_in(rows, F.col(RUNS).bitwiseAND(~run))
+        return united(kept.unionByName(only_in(others, F.col(RUNS).bitwiseAND(run))))
+
     def copy_per_run(self, rows: DataFrame) -> DataFrame:
         """One copy of each row for every run it is in, with the run's time and ``run_no``."""
         copies = rows.select("*", F.posexplode(timestamps(self.times)).alias("run_no", RUN))

@@ -157,7 +157,8 @@ class Supervision:
         return self._to_join(self.runs.copy_per_run(versions))
 
     def _credit_orgs(self) -> DataFrame:
-        return self._to_join(self.runs.copy_per_run(self.credit_orgs()))
+        # The lookup removes repeats itself, before the list reaches the report's largest tasks.
+        return self._to_join(self.runs.copy_per_run(self._snapshot(CREDIT_ORGS)))
 
     def context(self) -> Context:
         """What tells who answers for a firm."""
@@ -270,6 +271,29 @@ class Supervision:
         return key_by_key(readings, "inn", of_firms)
 
 
+class CorrectedSupervision(Supervision):
+    """The report of several runs, of which that of ``run_ts`` has ``corrected`` client counts."""
+
+    def __init__(
+        self, source: Source, rules: Rules, runs: Runs, corrected: Source, run_ts: datetime
+    ) -> None:
+        super().__init__(source, rules, runs)
+        self.corrected = Supervision(corrected, rules, runs)
+        self.run_ts = run_ts
+
+    def clients(self, since: datetime | None = None) -> DataFrame:
+        def counted(supervision: Supervision) -> DataFrame:
+            counts = indicators.counted_clients(supervision.facts(CLIENT_COUNTS, since))
+            return self.runs.of_growing(counts).drop("load_ts")
+
+        def totals() -> DataFrame:
+            counts = self.runs.replaced_in(self.run_ts, counted(self), counted(self.corrected))
+            return indicators.client_totals(materialize(counts, "counts"), self.runs)
+
+        parts = in_parallel(self.spark, totals, self.client_serving_names)
+        return indicators.indicator_clients(*parts)
+
+
 def report_history(source: Source) -> DataFrame:
     """The versions of every report row over all runs of a source."""
     if (stored := source.derived(TRIGGER_HISTORY.name)) is not None:

@@ -185,6 +185,10 @@ class Draft(Edition):
                 parts[part] = [*parts.get(part, []), folder]
             self.content["tables"][table] = {"schema": schema, "by": by, "parts": parts}
 
+    def adopt(self, table: str, other: Edition) -> None:
+        """Make the table what it is in another draft or edition, without copying any rows."""
+        self.content["tables"][table] = deepcopy(other.content["tables"][table])
+
     def keep_parts(self, table: str, kept: Collection[str]) -> None:
         """Take all other parts out of the table."""
         parts = {part: folders for part, folders in self.parts(table).items() if part in kept}
