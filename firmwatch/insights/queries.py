warehouse_queries: answer all runs of a pass in one reading

Symptom: The overview read all stored form lines, the report and its history again for every run, although runs that were computed together share those files.
Evidence: With eight runs at sf0.01 the query read 1,394,487 rows in 209 scans and 413 stages and shuffled 11.0 MB, with 205 MB in the largest task.
Fix: funds_reconciliation, trigger_rollup and report_as_known can now answer for several runs at once, with rows carrying their set of runs up to the last grouping, and the overview asks each of them once per pass.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3768 -> 2538 s, shuffle 15.82 -> 6.70 GB, spill 0.00 -> 0.00 GB, read 6.62 -> 3.56 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 565 -> 537 MB; at 6 GB of input CPU 16637 -> 10235 s, shuffle 97.51 -> 40.96 GB, spill 0.00 -> 0.00 GB, read 37.72 -> 20.90 GB, longest task 12 -> 24 s, peak JVM execution memory of a task 1141 -> 1141 MB.

@@ -11,7 +11,7 @@ from firmwatch.concurrency import in_parallel
 from firmwatch.functions.times import timestamp
 from firmwatch.insights import firms, funds, market, revisions, summaries, suppliers
 from firmwatch.jobs.monthly import catch_up
-from firmwatch.jobs.published import PublishedSource
+from firmwatch.jobs.published import PublishedSource, passes_of
 from firmwatch.operators.history import field_changes
 from firmwatch.operators.intervals import spells
 from firmwatch.operators.membership import exclude_members
@@ -22,6 +22,7 @@ from firmwatch.plans.registers import (
     LICENSE_HISTORY,
     ratings_in_force,
 )
+from firmwatch.plans.runs import AFTER_ALL_LOADS, RUN, Runs
 from firmwatch.plans.supervision import Supervision, report_history
 from firmwatch.quality.queries import funds_reconciliation
 from firmwatch.sources.fixes import CorrectedSource
@@ -39,14 +40,14 @@ from firmwatch.sources.source import Origin, open_source, table_location
 from firmwatch.storage.scratch import materialize, scratch_scope
 from firmwatch.storage.warehouse import Warehouse, empty_table
 
-_RUNS_AT_ONCE = 4
+_PASSES_AT_ONCE = 4
 _OVERVIEW = """run_ts timestamp_ntz, month date, form_lines bigint, kept_lines bigint,
     checks bigint, trigger_count bigint, firms_triggered bigint, standing bigint"""
 
 
-def trigger_rollup(spark: SparkSession, origin: Origin) -> DataFrame:
+def trigger_rollup(spark: SparkSession, origin: Origin, runs: Runs = AFTER_ALL_LOADS) -> DataFrame:
     """The report by month, department and indicator (level 0), up to the grand total (level 3)."""
-    return summaries.rollup(Supervision.over(spark, origin).report())
+    return summaries.rollup(Supervision.over(spark, origin).in_runs(runs).report(), runs)
 
 
 def curator_workload(spark: SparkSession, origin: Origin) -> DataFrame:
@@ -76,10 +77,10 @@ def firm_month_scorecard(spark: SparkSession, origin: Origin) -> DataFrame:
 
 
 def report_as_known(
-    spark: SparkSession, origin: Origin, moment: datetime = datetime(2022, 10, 1)
+    spark: SparkSession, origin: Origin, moment: datetime = datetime(2022, 10, 1), *later: datetime
 ) -> DataFrame:
     """The alerts that supervisors had before them at a moment, and what became of each."""
-    return revisions.alerts_known_at(report_history(open_source(spark, origin)), moment)
+    return revisions.alerts_known_at(report_history(open_source(spark, origin)), moment, *later)
 
 
 def report_restatements(spark: SparkSession, origin: Origin) -> DataFrame:
@@ -88,20 +89,25 @@ def report_restatements(spark: SparkSession, origin: Origin) -> DataFrame:
 
 
 def warehouse_queries(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Backfill a warehouse, then show from it alone what each run knew about each month."""
+    """Backfill a warehouse, then show from it alone what each run knew about each month.
+
+    Runs that were computed together share their files, and are answered in one reading of them.
+    """
     edition = catch_up(open_source(spark, source_dir), Warehouse.scratch(spark))
 
-    def overview(run_ts: datetime) -> DataFrame:
-        run = PublishedSource(edition.of_run(run_ts))
+    def overview(runs: Runs) -> DataFrame:
+        stored = PublishedSource(edition.of_run(runs.times[-1]))
         with report_settings(spark), scratch_scope(spark):
-            answers = funds_reconciliation(spark, run), trigger_rollup(spark, run)
-            months = summaries.month_overview(*answers, report_as_known(spark, run, run_ts))
-            stamped = months.select(timestamp(run_ts).alias("run_ts"), "*")
-            return materialize(stamped, "overview", outlive_scope=True)
+            answers = funds_reconciliation(spark, stored, runs), trigger_rollup(spark, stored, runs)
+            standing = report_as_known(spark, stored, *runs.times)
+            months = summaries.month_overview(*answers, standing, runs.told_by)
+            if runs.is_single:
+                months = months.withColumn(RUN, timestamp(runs.times[0]))
+            return materialize(months, "overview", outlive_scope=True)
 
     overviews = [empty_table(spark, StructType.fromDDL(_OVERVIEW))]
-    for runs in batched(edition.runs, _RUNS_AT_ONCE):
-        overviews += in_parallel(spark, *(partial(overview, run_ts) for run_ts in runs))
+    for passes in batched(passes_of(edition), _PASSES_AT_ONCE):
+        overviews += in_parallel(spark, *(partial(overview, runs) for runs in passes))
     return reduce(DataFrame.unionByName, overviews)
 
 

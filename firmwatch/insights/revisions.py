@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmwatch.concurrency import in_parallel
+from firmwatch.functions.times import timestamps
 from firmwatch.operators.history import as_of, is_open, with_previous
 from firmwatch.operators.membership import differences
 from firmwatch.operators.skew import splittable
 from firmwatch.plans.indicators import client_totals, counted_clients, indicator_clients
 from firmwatch.plans.report import threshold, trigger_flag
-from firmwatch.plans.runs import in_single_run
+from firmwatch.plans.runs import RUN, Runs, in_single_run
 from firmwatch.plans.supervision import Supervision
 from firmwatch.rules import FUNDS, STANDARD_BANDS, STANDARD_RULES, Rules
 from firmwatch.sources.fixes import CorrectedSource
@@ -35,8 +36,12 @@ PROPOSED_AMENDMENTS = {
 }
 
 
-def alerts_known_at(report_history: DataFrame, moment: datetime) -> DataFrame:
-    """The alerts that stood at ``moment``, with the ``status`` that each has today."""
+def alerts_known_at(report_history: DataFrame, moment: datetime, *later: datetime) -> DataFrame:
+    """The alerts that stood at ``moment``, with the ``status`` that each has today.
+
+    Given ``later`` moments too, an alert comes once for each at which it stood, told by ``run_ts``.
+    """
+    moments = Runs((moment, *later))
     latest_first = Window.partitionBy("trg_num").orderBy(F.desc("effective_from"))
     today = F.first(F.struct("is_deleted", "trig")).over(latest_first)
     status = (
@@ -45,10 +50,12 @@ def alerts_known_at(report_history: DataFrame, moment: datetime) -> DataFrame:
         .when(F.expr("today.trig = 0"), "cleared")
         .otherwise("restated")
     )
+    versions = report_history.withColumn("today", today)
     return (
-        as_of(report_history.withColumn("today", today), moment)
+        as_of(versions.withColumn(RUN, F.explode(timestamps(moments.times))), F.col(RUN))
         .where("trig = 1")
         .select(
+            *moments.told_by,
             *("trg_num", "inn", "dates", "curator", "trg_wasvalue", "trg_nowvalue"),
             F.expr("effective_from AS known_since"),
             status.alias("status"),

@@ -4,12 +4,15 @@ Rows are first reduced to one per firm, month and indicator. Every window then h
 row per month, however many report rows a firm has.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmwatch.functions.times import month_number, month_start
 from firmwatch.operators.history import is_open, live
 from firmwatch.operators.rankings import rank_by_count, top_per_group
+from firmwatch.plans.runs import AFTER_ALL_LOADS, RUNS, Runs, in_single_run
 from firmwatch.rules import (
     BELOW_MINIMUM,
     BROKERAGE,
@@ -34,26 +37,33 @@ def _month() -> Column:
     return month_start("dates").alias("month")
 
 
-def rollup(report: DataFrame) -> DataFrame:
+def rollup(report: DataFrame, runs: Runs = AFTER_ALL_LOADS) -> DataFrame:
     """Checks, alerts and firms by month, department and indicator, with all subtotals.
 
     A check is a business key, that is a firm, month and indicator. It can fall to two departments
-    within a month, so checks are counted distinctly at every level, like firms.
+    within a month, so checks are counted distinctly at every level, like firms. Several ``runs``
+    are counted side by side, and only a firm's counts are copied for each of them.
     """
     levels = ("month", "department", "trg_name")
     level = F.expr("int(bit_count(grouping_id())) AS level")
-    return (
-        report.select(_month(), "department", "trg_name", "inn", "trg_num", "trig")
+    rows = in_single_run(report) if runs.is_single else report
+    in_any = F.bit_or(RUNS).alias(RUNS)
+    firms = (
+        rows.select(_month(), "department", "trg_name", "inn", "trg_num", "trig", RUNS)
         .groupingSets(
             [[*levels[:depth], "inn", "trg_num"] for depth in range(len(levels) + 1)],
             *levels,
             "inn",
             "trg_num",
         )
-        .agg(level, F.expr("max(trig) AS trig"))
+        .agg(level, in_any, F.expr(f"bit_or(trig * {RUNS}) AS raised_in"))
         .groupBy("level", *levels, "inn")
-        .agg(F.expr("count(*) AS checks"), F.expr("sum(trig) AS raised"))
-        .groupBy("level", *levels)
+        .agg(in_any, runs.counts(RUNS).alias("checks"), runs.counts("raised_in").alias("raised"))
+    )
+    return (
+        runs.copy_per_run(firms)
+        .withColumns({name: F.get(name, "run_no") for name in ("checks", "raised")})
+        .groupBy(*runs.told_by, "level", *levels)
         .agg(
             F.expr("sum(checks) AS checks"),
             F.expr("sum(raised) AS trigger_count"),
@@ -163,16 +173,19 @@ def scorecard(flags: DataFrame) -> DataFrame:
     )
 
 
-def month_overview(outcomes: DataFrame, rolled_up: DataFrame, standing: DataFrame) -> DataFrame:
+def month_overview(
+    outcomes: DataFrame, rolled_up: DataFrame, standing: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
     """Per month, side by side: the form lines and those kept, the checks, and standing alerts."""
+    keys = [*within, "month"]
     lines = outcomes.selectExpr(
-        "month", "row_count AS form_lines", "IF(outcome = 'kept', row_count, 0) AS kept_lines"
+        *keys, "row_count AS form_lines", "IF(outcome = 'kept', row_count, 0) AS kept_lines"
     )
     checks = rolled_up.where("level = 2").select(
-        "month", "checks", "trigger_count", "firms_triggered"
+        *keys, "checks", "trigger_count", "firms_triggered"
     )
     counts = lines.unionByName(checks, allowMissingColumns=True).unionByName(
-        standing.select(_month(), F.expr("1L AS standing")), allowMissingColumns=True
+        standing.select(*within, _month(), F.expr("1L AS standing")), allowMissingColumns=True
     )
-    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts.columns[1:])
-    return counts.groupBy("month").agg(*sums)
+    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts.drop(*keys).columns)
+    return counts.groupBy(*keys).agg(*sums)

@@ -3,18 +3,27 @@
 from collections.abc import Collection
 from datetime import datetime
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from firmwatch.concurrency import computed_once
 from firmwatch.jobs.monthly import RULES_NOTE, finished_runs
 from firmwatch.jobs.staging import StagedSource, staging_of
 from firmwatch.plans.registers import TRIGGER_HISTORY
+from firmwatch.plans.runs import RUNS, Runs, only_in
 from firmwatch.rules import Rules
 from firmwatch.sources.schemas import REPORT, Table
 from firmwatch.storage.warehouse import Edition
 
 
+def passes_of(edition: Edition) -> list[Runs]:
+    """The runs of an edition, grouped as they were computed: a pass shares its report's files."""
+    grouped = groupby(edition.runs, lambda run_ts: edition.of_run(run_ts).parts(REPORT.name))
+    return [Runs(tuple(times)) for _, times in grouped]
+
+
 class PublishedSource(StagedSource):
     """The stored facts, histories and report of an edition, and the rules that its run applied.
 
@@ -52,3 +61,11 @@ class PublishedSource(StagedSource):
         if name in (REPORT.name, TRIGGER_HISTORY.name):
             return self.edition.read(name)
         return super().derived(name)
+
+    def reports(self, runs: Runs) -> DataFrame:
+        """The stored report rows of one of the edition's passes, each with the runs it is in."""
+        if runs not in passes_of(self.edition):
+            raise ValueError(f"the runs from {runs.times[0]} to {runs.times[-1]} are not one pass")
+        shared = self.edition.of_run(runs.times[-1]).without_view(REPORT.name).read(REPORT.name)
+        # The files also hold the later runs of a pass that was rolled back to its middle.
+        return only_in(shared, F.col(RUNS).bitwiseAND((1 << len(runs.times)) - 1))

@@ -63,9 +63,10 @@ def is_open() -> Column:
     return F.col("effective_to") == timestamp(OPEN_END)
 
 
-def as_of(versions: DataFrame, moment: datetime) -> DataFrame:
+def as_of(versions: DataFrame, moment: datetime | Column) -> DataFrame:
     """The live versions, or the plain intervals, that hold ``moment``."""
-    held = timestamp(moment).between(F.col("effective_from"), F.col("effective_to"))
+    then = moment if isinstance(moment, Column) else timestamp(moment)
+    held = then.between(F.col("effective_from"), F.col("effective_to"))
     return live(versions).where(held)
 
 

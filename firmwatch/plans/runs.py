@@ -11,12 +11,12 @@ from dataclasses import dataclass
 from datetime import datetime
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmwatch.functions.times import END_OF_TIME, OPEN_END, timestamp_sql, timestamps
+from firmwatch.functions.times import END_OF_TIME, OPEN_END, seconds, timestamp_sql, timestamps
 from firmwatch.operators.history import Tracking, live, sightings
-from firmwatch.operators.membership import sieve
+from firmwatch.operators.membership import member_flag, sieve
 from firmwatch.operators.skew import splits_before_grouping, splittable
 from firmwatch.storage.scratch import materialize
 
@@ -102,6 +102,11 @@ class Runs:
         """Whether there is only one run, which all rows are then in."""
         return len(self.times) == 1
 
+    @property
+    def told_by(self) -> list[str]:
+        """The columns that tell the runs apart in an answer. A single run needs none."""
+        return [] if self.is_single else [RUN]
+
     def _each_bit(self, template: str) -> list[str]:
         return [template.format(bit=bit) for bit in range(len(self.times))]
 
@@ -141,6 +146,36 @@ class Runs:
         }
         return only_in(both, runs).withColumns(bounds).drop("_presumed", "load_ts")
 
+    def without_overlaps(self, versions: DataFrame, key: str) -> DataFrame:
+        """The periods of each key, none overlapping, with the runs in which a version holds them.
+
+        Versions may overlap only if they share no run, like those ``of_history``. So each start
+        and end switches its runs on or off, and a key's window holds a few rows per load.
+        """
+        if self.is_single:
+            return versions
+        in_order = Window.partitionBy(key).orderBy("effective_from")
+        edges = F.explode(F.array("effective_from", F.col("effective_to") + seconds(1)))
+        periods = versions.select(key, edges.alias("effective_from"), RUNS).withColumns(
+            {
+                "effective_to": F.lead("effective_from").over(in_order) - seconds(1),
+                RUNS: F.bit_xor(RUNS).over(in_order),
+            }
+        )
+        return splittable(periods.where(f"effective_from <= effective_to AND {RUNS} != 0"))
+
+    def membership(self, rows: DataFrame, members: DataFrame, key: str, name: str) -> DataFrame:
+        """Add ``name``: the runs in which the row's key is among the ``united`` members."""
+        if self.is_single:
+            flagged = member_flag(rows, members, [key], name)
+            return flagged.withColumn(name, F.col(name).cast("bigint"))
+        listed = members.select(key, F.col(RUNS).alias(name))
+        return rows.join(splittable(listed), key, "left").fillna(0, [name])
+
+    def counts(self, runs: str) -> Column:
+        """An aggregate that lists by ``run_no`` how many rows have the run in their ``runs``."""
+        return F.array(*map(F.expr, self._each_bit(f"sum(bit_get(`{runs}`, {{bit}}))")))
+
     def replaced_in(self, run_ts: datetime, rows: DataFrame, others: DataFrame) -> DataFrame:
         """The distinct rows if one run sees the ``others`` in their place."""
         run = 1 << self.times.index(run_ts)

@@ -75,6 +75,10 @@ class Supervision:
         """The report over everything that a source or a ``LoadLog`` folder holds."""
         return cls(open_source(spark, origin), rules)
 
+    def in_runs(self, runs: Runs) -> "Supervision":
+        """The same source as the given runs saw it."""
+        return Supervision(self.source, self.rules, runs)
+
     @computed_once
     def history(self, history: History) -> DataFrame:
         """The versions of a register."""
@@ -262,6 +266,8 @@ class Supervision:
         """The rows of the report, each with the runs that it is in."""
         stored = self.source.derived(REPORT.name)
         if stored is not None and self.rules == self.source.rules:
+            if self.runs != AFTER_ALL_LOADS:
+                return self.source.reports(self.runs)
             return in_single_run(stored.drop("update_date"))
         readings, context = in_parallel(self.spark, self._readings, self.context)
 

@@ -13,6 +13,7 @@ from firmwatch.operators.intervals import BOUNDS, audit_intervals
 from firmwatch.operators.skew import splittable
 from firmwatch.plans.indicators import counted_clients
 from firmwatch.plans.registers import COMPANY_HISTORY, LICENSE_HISTORY
+from firmwatch.plans.runs import AFTER_ALL_LOADS, Runs
 from firmwatch.plans.supervision import Supervision
 from firmwatch.quality import deliveries, filings, rule_effects
 from firmwatch.sources.schemas import CLIENT_COUNTS, COMPANIES, OWN_FUNDS
@@ -62,13 +63,15 @@ def trigger_key_conflicts(spark: SparkSession, origin: Origin) -> DataFrame:
     return rule_effects.ambiguous_keys(materialize(compared, "flags"))
 
 
-def funds_reconciliation(spark: SparkSession, origin: Origin) -> DataFrame:
+def funds_reconciliation(
+    spark: SparkSession, origin: Origin, runs: Runs = AFTER_ALL_LOADS
+) -> DataFrame:
     """Per month, how many form lines reach the own-funds indicator and what drops the rest."""
-    supervision = Supervision.over(spark, origin)
+    supervision = Supervision.over(spark, origin).in_runs(runs)
     totals, scope = in_parallel(spark, supervision.total_lines, supervision.funds_scope)
     companies, licensed = supervision.history(COMPANY_HISTORY), supervision.supervised_firms()
     lines = supervision.facts(OWN_FUNDS)
-    return rule_effects.funds_outcomes(lines, totals, companies, licensed, scope)
+    return rule_effects.funds_outcomes(lines, totals, companies, licensed, scope, runs)
 
 
 def client_sum_loss(spark: SparkSession, origin: Origin) -> DataFrame:

@@ -17,6 +17,7 @@ from firmwatch.operators.temporal import valid_time_join
 from firmwatch.plans.indicators import FundsScope, minimum_comparisons, monthly_comparisons
 from firmwatch.plans.registers import licensed_firms
 from firmwatch.plans.report import flag_changes
+from firmwatch.plans.runs import AFTER_ALL_LOADS, RUNS, Runs, in_single_run
 from firmwatch.rules import (
     ACTIVITIES,
     BELOW_MINIMUM,
@@ -27,10 +28,10 @@ from firmwatch.rules import (
 )
 
 
-def _flag_valid(rows: DataFrame, versions: DataFrame, key: str, name: str) -> DataFrame:
-    """Add the boolean ``name``: whether a version of the row's key holds its date."""
-    flagged = versions.withColumn(name, F.lit(True))
-    return valid_time_join(rows, flagged, [key], "dates", [name], "left").fillna(False, [name])
+def _flag_valid(rows: DataFrame, versions: DataFrame, key: str, name: str, runs: Runs) -> DataFrame:
+    """Add ``name``: the runs in which a version of the row's key holds its date."""
+    flagged = runs.without_overlaps(versions, key).withColumnRenamed(RUNS, name)
+    return valid_time_join(rows, flagged, [key], "dates", [name], "left").fillna(0, [name])
 
 
 def funds_outcomes(
@@ -39,20 +40,25 @@ def funds_outcomes(
     companies: DataFrame,
     licensed: DataFrame,
     scope: FundsScope,
+    runs: Runs = AFTER_ALL_LOADS,
 ) -> DataFrame:
     """Per month, the form lines that the own-funds indicator keeps or drops, by the first reason.
 
-    Lines are summed as soon as a column has been tested, so each join sees fewer rows.
+    Lines are summed as soon as a column has been tested, so each join sees fewer rows. Each test
+    gives the set of ``runs`` in which it holds, so all of them share one reading of the lines.
     """
     sums = F.expr("sum(row_count) AS row_count"), F.expr("sum(value_sum) AS value_sum")
     lines = own_funds.selectExpr("*", "1 AS row_count", f"CAST(value AS {AMOUNT_SUM}) AS value_sum")
-    lines = _flag_valid(lines, totals, "line_id", "is_total")
-    forms = lines.groupBy("id", "dates", "is_total", "form_id").agg(*sums)
-    forms = member_flag(forms, scope.forms, ["form_id"], "in_force")
-    firms = forms.groupBy("id", "dates", "is_total", "in_force").agg(*sums)
-    tests = {"registered": companies, "licensed": licensed, "included": scope.firms}
+    lines = in_single_run(lines) if runs == AFTER_ALL_LOADS else runs.of_growing(lines)
+    lines = _flag_valid(lines, totals, "line_id", "is_total", runs)
+    forms = lines.groupBy("id", "dates", RUNS, "is_total", "form_id").agg(*sums)
+    forms = runs.membership(forms, scope.forms, "form_id", "in_force")
+    firms = forms.groupBy("id", "dates", RUNS, "is_total", "in_force").agg(*sums)
+    registered = runs.of_history(companies)
+    tests = {"registered": registered, "licensed": licensed, "included": scope.firms}
     for name, versions in tests.items():
-        firms = _flag_valid(splittable(firms), versions, "id", name)
+        firms = _flag_valid(splittable(firms), versions, "id", name, runs)
+    passed = {name: F.bit_get(name, "run_no") == 1 for name in ("is_total", "in_force", *tests)}
     outcome = """CASE WHEN dates IS NULL THEN 'no_date'
                       WHEN NOT registered THEN 'no_firm'
                       WHEN NOT licensed THEN 'no_license'
@@ -61,9 +67,11 @@ def funds_outcomes(
                       WHEN NOT included THEN 'excluded'
                       ELSE 'kept' END AS outcome"""
     return (
-        firms.groupBy(month_start("dates").alias("month"), F.expr(outcome))
+        runs.copy_per_run(firms)
+        .withColumns(passed)
+        .groupBy(*runs.told_by, month_start("dates").alias("month"), F.expr(outcome))
         .agg(*sums, F.expr("count(DISTINCT id) AS firms"))
-        .select("month", "outcome", "row_count", "firms", "value_sum")
+        .select(*runs.told_by, "month", "outcome", "row_count", "firms", "value_sum")
     )
 
 

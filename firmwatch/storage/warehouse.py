@@ -100,6 +100,12 @@ class Edition:
             stored = stored.where(F.col(entry["by"]).isin(*parts))
         return stored.selectExpr(*(f"`{name}`" for name in names if name not in hidden))
 
+    def without_view(self, table: str) -> "Edition":
+        """The same edition, but showing all that the folders of a table hold."""
+        content = deepcopy(self.content)
+        content["tables"][table].pop("view", None)
+        return Edition(self.warehouse, self.number, content)
+
     def of_run(self, run_ts: datetime) -> "Edition":
         """The edition that one of the ``runs`` published."""
         if run_ts not in self.runs:
