@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from contextvars import ContextVar
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -66,11 +67,14 @@ def key_by_key(rows: DataFrame, key: str, compute: Callable[[DataFrame], DataFra
     """
     if rows.sparkSession.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true":
         return compute(rows)
-    keyed, apart = rows.where(F.isnotnull(key)), rows.where(F.isnull(key))
-    sizes = _group_sizes(keyed, [key], "_rows")
-    hot = materialize(sizes.where(f"_rows > {MOST_ROWS_TOGETHER}").select(key), "hot")
-    if not hot.isEmpty():
-        apart = apart.unionByName(splittable(keyed.join(hot, key, "semi")))
+    is_hot = F.isnull(key) | (F.col("_rows") > MOST_ROWS_TOGETHER)
+    hot = materialize(_group_sizes(rows, [key], "_rows").where(is_hot).select(key), "hot")
+    # The first two keys tell whether null occurs and whether any other key is hot.
+    first_keys = [value for (value,) in hot.orderBy(F.asc_nulls_first(key)).take(2)]
+    keyed = rows.where(F.isnotnull(key))
+    apart = [rows.where(F.isnull(key))] if None in first_keys else []
+    if any(value is not None for value in first_keys):
+        apart.append(splittable(keyed.join(hot, key, "semi")))
         keyed = keyed.join(hot, key, "anti")
 
     # A key's rows compress well side by side, and no reader's filter or projection gets into a
@@ -81,7 +85,9 @@ def key_by_key(rows: DataFrame, key: str, compute: Callable[[DataFrame], DataFra
         result = compute(packed.select(key, F.inline("_own")).select(*rows.columns))
     finally:
         _NO_HOT_KEY.reset(entered)
-    return splittable(result) if apart.isEmpty() else splittable(result).unionByName(compute(apart))
+    if not apart:
+        return splittable(result)
+    return splittable(result).unionByName(compute(reduce(DataFrame.unionByName, apart)))
 
 
 def _across_cuts(pairs: DataFrame, found: str) -> DataFrame:

@@ -153,7 +153,8 @@ class Supervision:
         def in_force(ratings: DataFrame) -> DataFrame:
             return registers.ratings_in_force(self.runs.copy_per_run(ratings), [RUN])
 
-        intervals = materialize(key_by_key(self._growing(RATINGS), "inn", in_force), "categories")
+        of_firms = self._growing(RATINGS).where("inn IS NOT NULL")
+        intervals = materialize(key_by_key(of_firms, "inn", in_force), "categories")
         return IntervalLookup(self._to_join(intervals), [RUN, "inn"])
 
     def _curators(self) -> DataFrame:

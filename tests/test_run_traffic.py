@@ -103,6 +103,37 @@ def test_a_hot_firm_and_null_are_not_gathered_in_one_task(spark):
     assert {inn for inn in firms if firms.count(inn) > 1} == {0, None}
 
 
+@pytest.mark.parametrize(
+    ("inn", "times_read"),
+    [
+        ("id DIV 4", 2),
+        ("IF(id % 2 = 0, 0, id)", 3),
+        ("IF(id = 7, NULL, id)", 3),
+        ("CASE WHEN id = 7 THEN NULL WHEN id < 9000 THEN id % 3 ELSE id END", 4),
+    ],
+    ids=["ordinary", "hot", "null", "hot_and_null"],
+)
+def test_rows_are_read_again_only_for_the_kinds_of_key_that_occur(spark, inn, times_read):
+    rows, read = readings(spark, inn).select("runs", "inn"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    with report_settings(spark):
+        result = skew.key_by_key(rows.mapInArrow(counted, rows.schema), "inn", lambda own: own)
+        assert bag(result) == bag(rows)
+    assert read.value == times_read * rows.count()
+
+
+def test_a_table_without_rows_or_keys_is_computed_whole(spark):
+    keyless = readings(spark, "bigint(NULL)")
+    with report_settings(spark):
+        for rows in (keyless, keyless.where("value < 0")):
+            assert bag(skew.key_by_key(rows, "inn", lambda own: own)) == bag(rows)
+
+
 def test_the_history_is_the_same_whichever_firms_are_hot(spark, warehouse, messy_dir, monkeypatch):
     monkeypatch.setattr(skew, "MOST_ROWS_TOGETHER", 12)
     edition = monthly.catch_up(LoadLog(spark, messy_dir), warehouse)
