catch_up_with_fixes: end a pass with its corrected run

Symptom: The run after a corrected one shared that run's history files instead of writing the months that it changes.
Evidence: The existing test that a changed month gets new files after a corrected run failed.
Fix: A corrected run still shares a pass with the runs before it, and the next delivery starts a new one, so the query makes two passes where it first made three.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 6123 -> 4294 s, shuffle 9.76 -> 7.92 GB, spill 0.00 -> 0.00 GB, read 10.77 -> 7.32 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 562 -> 470 MB; at 6 GB of input CPU 21761 -> 15702 s, shuffle 59.47 -> 48.44 GB, spill 0.00 -> 0.00 GB, read 64.93 -> 43.80 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 973 -> 1141 MB.

@@ -6,7 +6,7 @@ step and a finished one does nothing. Runs that are computed together each get t
 """
 
 import logging
-from bisect import bisect_right
+from bisect import bisect_left
 from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 from enum import StrEnum
@@ -279,9 +279,9 @@ def pending_runs(source: Source, warehouse: Warehouse, until: datetime) -> list[
 
 
 def _passes(times: Sequence[datetime], fixes: FixesByRun) -> list[Runs]:
-    """The runs cut into passes that each have at most one corrected run."""
-    cuts = [run_ts for run_ts in times if run_ts in fixes][1:]
-    stretches = groupby(times, partial(bisect_right, cuts))
+    """The runs cut into passes. A corrected run ends its pass, and the next one replaces it."""
+    corrected = [run_ts for run_ts in times if run_ts in fixes]
+    stretches = groupby(times, partial(bisect_left, corrected))
     return [runs for _, stretch in stretches for runs in Runs.in_passes(list(stretch))]
 
 

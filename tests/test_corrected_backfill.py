@@ -44,7 +44,7 @@ TABLES = {
 }
 
 
-def test_a_corrected_run_shares_one_report_with_its_neighbours(
+def test_a_corrected_run_shares_one_report_with_the_runs_before_it(
     spark, warehouse, tmp_path, monkeypatch
 ):
     passes, report = [], Supervision.report
@@ -62,7 +62,7 @@ def test_a_corrected_run_shares_one_report_with_its_neighbours(
     assert bag(edition.read("curator_history"), "curator", "is_deleted") == {("Первый", 0): 1}
     history = edition.read("trigger_history").drop("load_ts")
     assert assert_matches_sql(history, sql_spec("catch_up_with_fixes"), folder)
-    assert passes == [TIMES]
+    assert passes == [TIMES[:2], TIMES[2:]]
 
 
 def test_a_resumed_or_rolled_back_pass_reads_as_if_each_run_had_been_alone(
@@ -87,10 +87,10 @@ def test_a_resumed_or_rolled_back_pass_reads_as_if_each_run_had_been_alone(
         assert contents(edition) == contents(alone[edition.runs[-1]])
 
 
-def test_each_further_corrected_run_starts_a_pass():
+def test_each_corrected_run_ends_a_pass():
     times = [datetime(2022, month, 15) for month in range(1, 7)]
     passes = monthly._passes(times, dict.fromkeys([times[1], times[3], times[4]]))
-    assert [[run.month for run in runs.times] for runs in passes] == [[1, 2, 3], [4], [5, 6]]
+    assert [[run.month for run in runs.times] for runs in passes] == [[1, 2], [3, 4], [5], [6]]
     assert monthly._passes([], {}) == []
 
 
